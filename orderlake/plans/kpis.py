@@ -101,7 +101,8 @@ def delivery_by_state(fact_orders: DataFrame, dim_customer: DataFrame) -> DataFr
 
 def deliveries_at_home(fact_orders: DataFrame, dim_customer: DataFrame, *address: str) -> DataFrame:
     """The timed deliveries to known persons, with the given columns of that person's latest address."""
-    deliveries = fact_orders.where(f"{IS_DELIVERED} AND delivery_days IS NOT NULL")
+    timed = fact_orders.where(f"{IS_DELIVERED} AND delivery_days IS NOT NULL")
+    deliveries = timed.select("customer_unique_id", "delivery_days", "is_late")
     return lookup(deliveries, dim_customer.select("customer_unique_id", *address), "customer_unique_id", "inner")
 
 
