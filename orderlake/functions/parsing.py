@@ -1,7 +1,7 @@
 """Tolerant typing of raw text: whatever cannot be read becomes null and never stops a job.
 
-Each reader checks the shape of the text before casting. Spark's casts alone accept too much (``2018`` as a
-time, ``1e3`` as money, ``NaN`` as a coordinate) and raise an exception internally for every bad value.
+Where Spark's cast accepts too much (``2018`` as a time, ``1e3`` as money, ``NaN`` as a coordinate), the shape of
+the text is checked first. Outer white space is always ignored.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from orderlake.functions import ColumnOrName, as_column
 
 ISO_TIME = r"\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?)?"
-WHOLE_NUMBER = r"[+-]?\d+"
 DECIMAL_NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)"
 FLOATING_NUMBER = DECIMAL_NUMBER + r"([eE][+-]?\d{1,2})?"
 
@@ -29,7 +28,7 @@ def to_time(text: ColumnOrName) -> Column:
 
 def to_int(text: ColumnOrName) -> Column:
     """Optionally signed digits within 32 bits; ``3.0`` is not an integer."""
-    return _read(text, WHOLE_NUMBER, "int")
+    return as_column(text).try_cast("int")
 
 
 def to_money(text: ColumnOrName) -> Column:

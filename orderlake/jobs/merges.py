@@ -81,5 +81,5 @@ class OrderFactStore:
             for source in ("orders", "order_items", "order_payments", "order_reviews")
         )
         customers = self.sources["customers"].read(None if order_ids is None else orders.select("customer_id"))
-        reviewed_orders = gold.with_review(gold.customer_orders(orders, customers), reviews)
-        return gold.order_details(reviewed_orders, items, payments).select(*gold.FACT_ORDERS_COLUMNS)
+        details = gold.order_details(orders, customers, gold.basket_totals(items), payments, reviews)
+        return details.select(*gold.FACT_ORDERS_COLUMNS)

@@ -55,14 +55,13 @@ def quality_history(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Write the dashboard's data sets and give its headline figures."""
     tables, warehouse = _setup(spark, folder)
-    shared = ("customer_orders", "silver_order_items", "silver_order_payments", "review_scores")
-    return reports.refresh_dashboard(tables.staged(*shared), warehouse)
+    return reports.refresh_dashboard(tables.staged("order_details"), warehouse)
 
 
 def insight_datasets_build(spark: SparkSession, folder: str) -> DataFrame:
     """Write the data of the six insight charts and give the figures for their captions."""
     tables, warehouse = _setup(spark, folder)
-    return reports.build_insights(tables.staged("customer_orders", "silver_order_items", "review_scores"), warehouse)
+    return reports.build_insights(tables.staged("reviewed_orders", "silver_order_items"), warehouse)
 
 
 def features_base(spark: SparkSession, folder: str) -> DataFrame:

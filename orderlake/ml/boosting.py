@@ -105,8 +105,7 @@ class _Request(NamedTuple):
     def sums(self, codes: np.ndarray, labels: np.ndarray, log_odds: np.ndarray) -> Sums:
         log_odds = add_trees(log_odds, self.unstored, codes)
         per_row = derivatives(log_odds, labels, np.take(self.class_weights, labels))
-        per_bin = [histograms(tree, self.widths, codes, per_row) for tree in self.growing]
-        return [*leaf_sums(self.complete, codes, per_row), *per_bin]
+        return [*leaf_sums(self.complete, codes, per_row), *histograms(self.growing, self.widths, codes, per_row)]
 
 
 class _Fit:

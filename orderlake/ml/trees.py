@@ -20,7 +20,8 @@ class Tree:
     """A tree that may split on ``features``.
 
     It starts as leaf 0. The n-th split, ``(leaf, feature, low, high)``, moves the rows of ``leaf`` whose code
-    lies from ``low`` to ``high`` into the new leaf n. ``open_leaves`` are those that may still be split.
+    lies from ``low`` to ``high`` into the new leaf n; that range starts at 0 or is a single code. ``open_leaves``
+    are those that may still be split.
     """
 
     features: list[int]
@@ -34,10 +35,10 @@ class Tree:
 
     def leaves(self, codes: np.ndarray) -> np.ndarray:
         """The leaf of each row."""
-        leaves = np.zeros(codes.shape[1], np.int16)
+        leaves = np.zeros(codes.shape[1], np.min_scalar_type(self.size))
         for new_leaf, (leaf, feature, low, high) in enumerate(self.splits, 1):
-            moves = (leaves == leaf) & (codes[feature] >= low) & (codes[feature] <= high)
-            leaves += moves * np.int16(new_leaf - leaf)
+            moves = (leaves == leaf) & (codes[feature] == high if low else codes[feature] <= high)
+            leaves += moves.view(np.uint8) * leaves.dtype.type(new_leaf - leaf)
         return leaves
 
 
@@ -59,19 +60,42 @@ def derivatives(log_odds: np.ndarray, labels: np.ndarray, weights: np.ndarray) -
     return np.rint(exact / PRECISION) * PRECISION
 
 
-def histograms(tree: Tree, widths: np.ndarray, codes: np.ndarray, row_derivatives: np.ndarray) -> np.ndarray:
-    """Slope, curvature and row count, by open leaf and by bin of the tree's features laid end to end."""
-    slot_of_leaf = np.full(tree.size, -1)
-    slot_of_leaf[tree.open_leaves] = range(len(tree.open_leaves))
-    slots = slot_of_leaf[tree.leaves(codes)]
-    rows = np.flatnonzero(slots >= 0)
-    slots, amounts = slots[rows], [*row_derivatives.take(rows, axis=1), None]
-    parts = []
-    for feature in tree.features:
-        cells = slots * widths[feature] + codes[feature].take(rows)
-        sums = [np.bincount(cells, amount, len(tree.open_leaves) * widths[feature]) for amount in amounts]
-        parts.append(np.reshape(sums, (3, -1, widths[feature])))
-    return np.concatenate(parts, axis=2)
+def histograms(
+    trees: Sequence[Tree], widths: np.ndarray, codes: np.ndarray, row_derivatives: np.ndarray
+) -> list[np.ndarray]:
+    """Per tree: slope, curvature and row count, by open leaf and by bin of its features laid end to end.
+
+    Most rows of a tree tend to lie in one leaf. Its sums are those of the whole block less those of the others.
+    """
+    whole = [_bin_sums(codes[[feature]], row_derivatives, width) for feature, width in enumerate(widths)]
+    results = []
+    for tree in trees:
+        leaves, own_widths = tree.leaves(codes), widths[tree.features]
+        sizes = [np.count_nonzero(leaves == leaf) for leaf in tree.open_leaves]
+        largest = np.argmax(sizes)
+        # The closed leaves take the slot of the largest, so that all slots together hold everything but it.
+        slot_of_leaf = np.full(tree.size, largest)
+        slot_of_leaf[tree.open_leaves] = range(len(sizes))
+        by_difference = sizes[largest] > len(leaves) - sum(sizes)
+        rows = np.flatnonzero(leaves != tree.open_leaves[largest] if by_difference else np.isin(leaves, tree.open_leaves))
+
+        cells = np.add.outer(np.cumsum(own_widths) - own_widths, slot_of_leaf.take(leaves.take(rows)) * own_widths.sum())
+        cells += codes[tree.features].take(rows, axis=1)
+        sums = _bin_sums(cells, row_derivatives.take(rows, axis=1), len(sizes) * own_widths.sum())
+        sums = sums.reshape(3, len(sizes), -1)
+        if by_difference:
+            sums[:, largest] = np.hstack([whole[feature] for feature in tree.features]) - sums.sum(axis=1)
+        results.append(sums)
+    return results
+
+
+def _bin_sums(cells: np.ndarray, row_derivatives: np.ndarray, length: int) -> np.ndarray:
+    """Slope, curvature and row count per cell, where each row counts in every cell of its column of ``cells``."""
+    # As one complex number, both derivatives are added in a single sweep.
+    pairs, sums = row_derivatives[0] + 1j * row_derivatives[1], np.zeros(length, complex)
+    for of_feature in cells:
+        np.add.at(sums, of_feature, pairs)
+    return np.array([sums.real, sums.imag, np.bincount(cells.ravel(), minlength=length)])
 
 
 def grow(

@@ -2,24 +2,51 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderlake.operators.joins import flag_missing, stack
+from orderlake.operators.joins import stack
 from orderlake.operators.reshape import melt
 
 
 @dataclass(frozen=True)
 class Key:
-    """A primary key, or a foreign key if it ``references`` a table with a column of the same name."""
+    """A primary key, or a foreign key if it ``references`` a table with a column of the same name.
+
+    The methods give SQL aggregates over :func:`key_usage`.
+    """
 
     name: str
     table: str
     column: str
     references: str | None = None
 
+    @property
+    def tables(self) -> list[str]:
+        return [self.table, self.references] if self.references else [self.table]
+
+    def rows(self) -> str:
+        return self._sum(self.table, "true")
+
+    def nulls(self) -> str:
+        return self._sum(self.table, "value IS NULL")
+
+    def violations(self) -> str:
+        if self.references:
+            return self._sum(self.table, f"value IS NOT NULL AND {self.references} = 0")
+        return self._sum(f"{self.table} - 1", f"value IS NOT NULL AND {self.table} > 1")
+
+    def faults(self) -> str:
+        """The rows whose key is null or a violation."""
+        return f"({self.nulls()} + {self.violations()})"
+
+    def _sum(self, amount: str, condition: str) -> str:
+        return f"coalesce(sum({amount}) FILTER (WHERE key = '{self.column}' AND {condition}), 0)"
+
 
 def judge(measurements: Iterable[DataFrame], rules: Mapping[str, str]) -> DataFrame:
     """One row per check, with its ``check_name``, ``value`` and whether it ``passed``.
@@ -37,47 +64,30 @@ def audit_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFram
 
     Repeats violate a primary key and unknown values a foreign key. Only a foreign key may be null.
     """
-    foreign: dict[str, list[Key]] = {}
-    for key in keys:
-        if key.references:
-            foreign.setdefault(key.table, []).append(key)
-    return stack(
-        [
-            *(_audit_primary(tables[key.table], key) for key in keys if not key.references),
-            *(_audit_foreign(tables[name], tables, its_keys) for name, its_keys in foreign.items()),
-        ]
-    )
-
-
-def _audit_primary(table: DataFrame, key: Key) -> DataFrame:
-    return table.selectExpr(
-        f"'{key.name}' AS constraint_name",
-        "count(*) AS checked_rows",
-        f"count(*) - count({key.column}) AS null_keys",
-        f"count({key.column}) - count(DISTINCT {key.column}) AS violations",
-    ).selectExpr("*", "null_keys + violations = 0 AS holds")
-
-
-def _audit_foreign(table: DataFrame, tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
-    """Rows are counted per key value first: one pass serves all keys, and no hot value reaches the join."""
-    usage = melt(table, [], [key.column for key in keys], "key", "value", "string").groupBy("key", "value").count()
-    known = stack(melt(tables[key.references], [], [key.column], "key", "value", "string") for key in keys)
-    as_pair = "struct(key, value) AS pair"
-    flagged = flag_missing(usage.selectExpr("*", as_pair), known.selectExpr(as_pair), "pair", "is_unknown")
     audits = ", ".join(
         f"""named_struct(
             'constraint_name', '{key.name}',
-            'checked_rows', {_rows(key, "true")},
-            'null_keys', {_rows(key, "value IS NULL")},
-            'violations', {_rows(key, "value IS NOT NULL AND is_unknown")})"""
+            'checked_rows', {key.rows()},
+            'null_keys', {key.nulls()},
+            'violations', {key.violations()},
+            'holds', {key.violations() if key.references else key.faults()} = 0)"""
         for key in keys
     )
-    return (
-        flagged.selectExpr(f"array({audits}) AS audits")
-        .selectExpr("inline(audits)")
-        .selectExpr("*", "violations = 0 AS holds")
-    )
+    return key_usage(tables, keys).selectExpr(f"array({audits}) AS audits").selectExpr("inline(audits)")
 
 
-def _rows(key: Key, condition: str) -> str:
-    return f"coalesce(sum(count) FILTER (WHERE key = '{key.column}' AND {condition}), 0)"
+def key_usage(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame:
+    """One row per ``key`` column and ``value``, with a column per table that counts the rows having it.
+
+    Each table is read once and all keys share one shuffle. Nothing is joined, so a hot value is just a large count.
+    """
+    columns: dict[str, set[str]] = defaultdict(set)
+    for key in keys:
+        for table in key.tables:
+            columns[table].add(key.column)
+    uses = stack(
+        melt(tables[table], [f"{number} AS origin"], sorted(columns[table]), "key", "value", "string")
+        for number, table in enumerate(columns)
+    )
+    counts = (F.expr(f"count_if(origin = {number}) AS {table}") for number, table in enumerate(columns))
+    return uses.groupBy("key", "value").agg(*counts)

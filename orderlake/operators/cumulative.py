@@ -21,11 +21,13 @@ def running_totals(
     order_by: Sequence[ColumnOrName],
     measures: Mapping[str, ColumnOrName],
     keys: Sequence[str] = (),
+    lowest: Sequence[str] = (),
 ) -> DataFrame:
     """Add two columns per measure: ``name``, its sum up to and including the row, and ``name_total``.
 
     Both are taken within the row's group of ``keys``, where null is a key like any other. Rows that tie in
-    ``order_by`` are summed in no particular order and share a task, so end it with a unique column.
+    ``order_by`` are summed in no particular order and share a task, so end it with a unique column. The columns
+    named in ``lowest`` are replaced by their group's minimum on the way.
     """
     amounts = {name: as_column(measure) for name, measure in measures.items()}
     # Range bounds come from a sample, so the assignment is stored before it is read twice.
@@ -36,14 +38,15 @@ def running_totals(
     ranges = Window.partitionBy(*keys).orderBy("_range")
     earlier_ranges = ranges.rowsBetween(Window.unboundedPreceding, -1)
     all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {name: F.sum(name) for name in measures}
+    sums, minimums = {name: F.sum(name) for name in measures}, {name: F.min(name) for name in lowest}
     opening_rows = (
         ranged.groupBy("_range", *keys)
-        .agg(*(total.alias(name) for name, total in sums.items()))
+        .agg(*(aggregate.alias(name) for name, aggregate in (sums | minimums).items()))
         .withColumns(
             {
                 **{f"{name}_total": total.over(all_ranges) for name, total in sums.items()},
                 **{name: total.over(earlier_ranges) for name, total in sums.items()},
+                **{name: minimum.over(all_ranges) for name, minimum in minimums.items()},
                 "_opening": F.lit(True),
             }
         )
@@ -56,7 +59,7 @@ def running_totals(
     )
     summed = stack([ranged, opening_rows]).withColumns(
         {
-            **{name: total.over(so_far) for name, total in sums.items()},
+            **{name: aggregate.over(so_far) for name, aggregate in (sums | minimums).items()},
             **{f"{name}_total": F.max(f"{name}_total").over(so_far) for name in measures},
         }
     )
@@ -69,19 +72,27 @@ def with_position(frame: DataFrame, order_by: Sequence[ColumnOrName], keys: Sequ
 
 
 def totals_before(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, row_id: str, measures: Sequence[str]
+    probes: DataFrame,
+    events: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    row_id: str,
+    measures: Sequence[str],
+    lowest: Sequence[str] = (),
 ) -> DataFrame:
     """Give each probe the sum of each measure over its key's events strictly before the probe's time.
 
     Both frames have the columns ``keys``, ``at`` and ``row_id``; the last only spreads the rows of a busy
-    instant over tasks. Events without a key or a time never count, and a probe without a past gets zeros.
+    instant over tasks. Events without a key or a time never count, and a probe without a past gets zeros. Each
+    probe also gets the minimum of the ``lowest`` columns over all events of its key, whatever their time.
     Probes and events are merged into one timeline, so the work is a sort, not a join of all pairs.
     """
+    timed = {name: F.expr(f"if({at} IS NULL, 0, {name})") for name in measures}
     timeline = stack(
         [
             probes.withColumns({"_is_event": F.lit(False), **dict.fromkeys(measures, F.lit(0))}),
-            events.dropna(subset=[*keys, at]).withColumn("_is_event", F.lit(True)),
+            events.dropna(subset=list(keys)).withColumns({"_is_event": F.lit(True), **timed}),
         ]
     )
-    summed = running_totals(timeline, [at, "_is_event", row_id], {name: name for name in measures}, keys)
-    return summed.where("NOT _is_event").select(*probes.columns, *measures)
+    summed = running_totals(timeline, [at, "_is_event", row_id], {name: name for name in measures}, keys, lowest)
+    return summed.where("NOT _is_event").select(*probes.columns, *measures, *lowest)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions import ColumnOrName
@@ -27,7 +27,9 @@ def greatest_per_key(
     return winners if rank_column else winners.drop(winner)
 
 
-def most_frequent(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each key's most frequent non-null ``value``, the lowest on ties; keys without one are absent."""
-    tallies = frame.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    return tallies.groupBy(*keys).agg(F.min_by(value, F.struct(-F.col("count"), value)).alias(value))
+def most_frequent(value: str, count: str) -> Column:
+    """Aggregate over tallied values: the non-null ``value`` with the highest ``count``, the lowest on ties.
+
+    Unlike Spark's ``mode``, it holds one candidate per group in memory and not every distinct value.
+    """
+    return F.expr(f"min_by({value}, if({value} IS NULL, NULL, struct(-{count}, {value})))")

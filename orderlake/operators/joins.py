@@ -1,4 +1,4 @@
-"""Many-to-one joins that tolerate a hot key on the many side."""
+"""Joins that keep the grain of their left side, and tolerate a hot key there."""
 
 from __future__ import annotations
 
@@ -18,11 +18,20 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: str | Sequence[str], ho
     shuffle, and lets the sort compare numbers instead of strings.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.expr(f"xxhash64({', '.join(keys)})")
     facts, dimension = (side.withColumn("_key_hash", key_hash) for side in (facts, dimension))
     return facts.join(dimension, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def attach(frame: DataFrame, details: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join two frames that each have one row per key, so that no key is hot.
+
+    Sides that were just aggregated by the key are already partitioned by it, and mostly sorted. Merging them
+    then moves nothing, whereas a broadcast would send one of them to every executor.
+    """
+    return frame.join(details.hint("merge"), key, how)
+
+
 def flag_missing(children: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean ``flag``: true where a child's key is null or absent from ``parents``."""
     known = parents.select(key).distinct().withColumn(flag, F.lit(False))

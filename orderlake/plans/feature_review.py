@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.measures import edge_bucket, rank_bucket
 from orderlake.operators.cumulative import with_position
-from orderlake.operators.joins import lookup, side_by_side, stack
+from orderlake.operators.joins import attach, lookup, side_by_side, stack
 from orderlake.operators.quantiles import exact_quantiles
 from orderlake.operators.reshape import melt
-from orderlake.plans.features import priciest_items
+from orderlake.plans.features import of_main_item
 from orderlake.session import materialize
 
 QUINTILES = 5
@@ -40,11 +40,9 @@ def leakage_audit(
     first_answers = (
         lookup(items, reviews, "order_id", "inner").groupBy("seller_id").agg(F.min("answered_ts").alias("first_answer"))
     )
-    rows = (
-        extended.select("order_id", "seller_past_reviews")
-        .join(orders, "order_id")
-        .join(priciest_items(items, "seller_id"), "order_id")
-    )
+    main_sellers = items.groupBy("order_id").agg(*of_main_item("seller_id"))
+    deliveries = attach(orders, main_sellers, "order_id", "inner")
+    rows = attach(deliveries, extended.select("order_id", "seller_past_reviews"), "order_id", "inner")
     without_past = lookup(rows, first_answers, "seller_id", "inner").where("delivered_ts <= first_answer")
     leaks = without_past.selectExpr("count(*) AS checked_orders", "count_if(seller_past_reviews > 0) AS violations")
     return side_by_side(grain(base, extended), leaks).selectExpr("*", f"violations = 0 AND {KEEPS_GRAIN} AS passed")

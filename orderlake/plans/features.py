@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from orderlake.functions.geo import great_circle_km
 from orderlake.functions.measures import rounded_ratio, smoothed_rate
 from orderlake.operators.cumulative import totals_before
-from orderlake.operators.dedup import greatest_per_key
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import attach, lookup
 from orderlake.operators.series import with_trailing_sums
-from orderlake.plans.gold import IS_BAD_REVIEW, IS_DELIVERED, IS_LATE, with_coordinates
+from orderlake.plans.gold import IS_BAD_REVIEW, IS_DELIVERED, IS_LATE, basket_totals, with_coordinates, with_review
 
 # Models learn from the purchases before this day and are tested on the rest.
 TEST_START = date(2018, 5, 1)
@@ -58,38 +57,57 @@ FEATURE_GROUPS = {
 ADDED_FEATURES = tuple(name for group in FEATURE_GROUPS.values() for name in group)
 
 SELLER_RECORD = ("past_reviews", "past_bad", "past_deliveries", "past_late")
+SELLER_HISTORY_COLUMNS = (
+    "order_id",
+    "seller_id",
+    *SELLER_RECORD,
+    "prior_bad",
+    "prior_late",
+    "seller_past_bad_rate",
+    "seller_past_late_rate",
+    "seller_tenure_days",
+)
+TIMELINE_COLUMNS = ("order_id", "purchase_ts", "carrier_ts", "delivered_ts", "is_late", "seller_shipped_late")
+
 
+def of_main_item(*columns: str, among: str = "true") -> list[Column]:
+    """Aggregates over an order's items: the ``columns`` of the most expensive one, the first on ties.
 
-def priciest_items(items: DataFrame, *carried: str) -> DataFrame:
-    """Each order's most expensive item, the first on ties, with the ``carried`` columns of that one item."""
-    ranking = ["price", F.expr("-bigint(order_item_id) AS _earliness"), *carried]
-    return greatest_per_key(items, ["order_id"], ranking).drop("_earliness")
+    No two items of an order rank the same, so all columns come from one item. Only the items that meet the
+    condition ``among`` compete.
+    """
+    rank = f"if({among}, struct(price, -bigint(order_item_id)), NULL)"
+    return [F.expr(f"max_by({column}, {rank}) AS {column}") for column in columns]
 
 
 def main_item(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each order's most expensive item, with its seller, product and category."""
-    mains = priciest_items(items, "order_item_id", "seller_id", "product_id")
+    ids = ("order_item_id", "seller_id", "product_id")
+    mains = items.groupBy("order_id").agg(*of_main_item(*ids), F.max("price").alias("price"))
     described = lookup(mains, products.select("product_id", "category"), "product_id")
-    return described.select("order_id", "order_item_id", "seller_id", "product_id", "category", "price")
+    return described.select("order_id", *ids, "category", "price")
 
 
-def delivery_features(
-    order_details: DataFrame, items: DataFrame, dim_product: DataFrame, dim_seller: DataFrame, geolocation: DataFrame
-) -> DataFrame:
+def described_baskets(items: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The basket totals of each order, with the seller and category of its most expensive known product."""
+    described = lookup(items, dim_product.selectExpr("product_id", "category", "true AS is_known"), "product_id")
+    return basket_totals(described, *of_main_item("seller_id", "category", among="is_known"))
+
+
+def delivery_features(described_orders: DataFrame, dim_seller: DataFrame, geolocation: DataFrame) -> DataFrame:
     """The base features of every delivered order; ``label`` is null while the order has no review.
 
-    Category and seller are those of the most expensive known product. The address is the order's own, not the
+    The input is the order details over :func:`described_baskets`. The address is thus the order's own, not the
     buyer's latest, which may lie in the future.
     """
-    categories = dim_product.selectExpr("product_id", "category AS main_category")
     origins = dim_seller.selectExpr("seller_id", "state AS seller_state", "lat AS seller_lat", "lng AS seller_lng")
-    mains = priciest_items(lookup(items, categories, "product_id", "inner"), "seller_id", "main_category")
-    deliveries = order_details.where(f"{IS_DELIVERED} AND delivery_days IS NOT NULL").join(mains, "order_id")
+    deliveries = described_orders.where(f"{IS_DELIVERED} AND delivery_days IS NOT NULL")
     routes = with_coordinates(lookup(deliveries, origins, "seller_id", "inner"), geolocation)
     return routes.withColumns(
         {
             "freight_ratio": rounded_ratio("freight_value", "order_value", 3),
             "promised_days": F.datediff("estimated_delivery_ts", "purchase_ts"),
+            "main_category": F.col("category"),
             "customer_state": F.col("state"),
             "same_state": F.expr("int(state = seller_state)"),
             "distance_km": F.round(great_circle_km("seller_lat", "seller_lng", "lat", "lng"), 1),
@@ -98,16 +116,12 @@ def delivery_features(
     ).select("order_id", "date_key", *BASE_FEATURES, "label", "delivered_ts")
 
 
-def order_timeline(tracked_orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each order's times, and whether the carrier got it after the earliest deadline of its items."""
-    deadlines = items.groupBy("order_id").agg(F.min("shipping_limit_ts").alias("deadline"))
-    return tracked_orders.join(deadlines, "order_id", "left").selectExpr(
-        "order_id",
-        "purchase_ts",
-        "carrier_ts",
-        "delivered_ts",
-        f"{IS_LATE} AS is_late",
-        "int(carrier_ts > deadline) AS seller_shipped_late",
+def dispatches(tracked_orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each order with its main seller and product, and whether the carrier got it after an item's deadline."""
+    deadline = F.min("shipping_limit_ts").alias("deadline")
+    baskets = items.groupBy("order_id").agg(deadline, *of_main_item("seller_id", "product_id"))
+    return attach(tracked_orders, baskets, "order_id").selectExpr(
+        "*", f"{IS_LATE} AS is_late", "int(carrier_ts > deadline) AS seller_shipped_late"
     )
 
 
@@ -125,61 +139,53 @@ def _rate_before_test(frame: DataFrame, condition: str, known_at: str) -> Column
     return frame.where(f"{known_at} < DATE '{TEST_START}'").selectExpr(f"avg(int({condition}))").scalar()
 
 
-def seller_history(labelled: DataFrame, orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """For each order of ``labelled``, its main seller's record as it stood just before the delivery.
-
-    Every order puts up to two events on the timeline of each of its sellers, a delivery and a review, and the
-    record is a running total over that timeline. A late order is often reviewed before it arrives; that review
-    is its own label, so it is taken out again.
-    """
-    outcomes = orders.join(reviews, "order_id", "left").selectExpr(
-        "order_id",
-        "purchase_ts",
-        "delivered_ts",
-        "answered_ts",
-        f"int({IS_LATE}) AS late",
-        f"int({IS_BAD_REVIEW}) AS bad",
-    )
-    shipments = lookup(items.select("seller_id", "order_id").distinct(), outcomes, "order_id", "inner")
-    events = shipments.selectExpr(
+def seller_events(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """What each order adds to the record of each of its sellers, and when: once reviewed, and once delivered."""
+    shipments = lookup(items.select("seller_id", "order_id").distinct(), with_review(orders, reviews), "order_id", "inner")
+    return shipments.selectExpr(
         "seller_id",
         "xxhash64(order_id) AS spread",
+        "purchase_ts AS debut_ts",
         f"""stack(2,
-            answered_ts, 1, bad, 0, 0,
-            if(late IS NULL, NULL, delivered_ts), 0, 0, 1, late
+            answered_ts, 1, int(is_bad_review), 0, 0,
+            if(delivery_delay_days IS NULL, NULL, delivered_ts), 0, 0, 1, int({IS_LATE})
         ) AS (known_at, {", ".join(SELLER_RECORD)})""",
     )
 
-    debuts = shipments.groupBy("seller_id").agg(F.min("purchase_ts").alias("debut_ts"))
-    mains = priciest_items(items, "seller_id").join(outcomes, "order_id").join(labelled, "order_id", "left_semi")
-    probes = lookup(mains, debuts, "seller_id").selectExpr(
+
+def delivery_histories(dispatches: DataFrame, orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The delivered :func:`dispatches`, each with its main seller's record as it stood just before the delivery.
+
+    The record is a running total over :func:`seller_events`. A late order is often reviewed before it arrives;
+    that review is its own label, so it is taken out again.
+    """
+    probes = with_review(dispatches.where(IS_DELIVERED), reviews).selectExpr(
         "order_id",
         "seller_id",
+        "product_id",
+        "purchase_ts",
+        "seller_shipped_late",
         "xxhash64(order_id) AS spread",
         "delivered_ts AS known_at",
-        "if(answered_ts < delivered_ts, 1, 0) AS own_reviews",
-        "if(answered_ts < delivered_ts, bad, 0) AS own_bad",
-        "datediff(purchase_ts, debut_ts) AS seller_tenure_days",
+        "if(answered_ts < delivered_ts, is_bad_review, NULL) AS own_verdict",
     )
-
-    records = totals_before(probes, events, ["seller_id"], "known_at", "spread", SELLER_RECORD).withColumns(
+    events = seller_events(orders, items, reviews)
+    records = totals_before(probes, events, ["seller_id"], "known_at", "spread", SELLER_RECORD, lowest=["debut_ts"])
+    return records.withColumns(
         {
-            "past_reviews": F.expr("past_reviews - own_reviews"),
-            "past_bad": F.expr("past_bad - own_bad"),
+            "past_reviews": F.expr("past_reviews - int(own_verdict IS NOT NULL)"),
+            "past_bad": F.expr("past_bad - int(own_verdict IS TRUE)"),
             "prior_bad": bad_review_prior(reviews),
             "prior_late": late_prior(orders),
         }
-    )
-    return records.select(
-        "order_id",
-        "seller_id",
-        *SELLER_RECORD,
-        "prior_bad",
-        "prior_late",
-        smoothed_rate("past_bad", "past_reviews", "prior_bad", SELLER_SMOOTHING).alias("seller_past_bad_rate"),
-        smoothed_rate("past_late", "past_deliveries", "prior_late", SELLER_SMOOTHING).alias("seller_past_late_rate"),
-        "seller_tenure_days",
-    )
+    ).withColumns(
+        {
+            "seller_past_bad_rate": smoothed_rate("past_bad", "past_reviews", "prior_bad", SELLER_SMOOTHING),
+            "seller_past_late_rate": smoothed_rate("past_late", "past_deliveries", "prior_late", SELLER_SMOOTHING),
+            "seller_tenure_days": F.datediff("purchase_ts", "debut_ts"),
+            "day": F.to_date("known_at"),
+        }
+    ).select(*SELLER_HISTORY_COLUMNS, "product_id", "purchase_ts", "seller_shipped_late", "day")
 
 
 def state_deliveries(customer_orders: DataFrame) -> DataFrame:
@@ -206,30 +212,15 @@ def state_late_rates(customer_orders: DataFrame, orders: DataFrame) -> DataFrame
     return with_recent_deliveries(state_days).withColumn("state_late_rate_30d", rate)
 
 
-def extended_features(
-    base: DataFrame,
-    seller_history: DataFrame,
-    timeline: DataFrame,
-    state_rates: DataFrame,
-    items: DataFrame,
-    dim_product: DataFrame,
-    rate_without_state: Column,
-) -> DataFrame:
-    """The base table with the five groups of added features. All joins are many-to-one and keep every row."""
-    per_order = [
-        seller_history.withColumnRenamed("past_reviews", "seller_past_reviews"),
-        timeline.withColumn("day", F.to_date("delivered_ts")),
-        priciest_items(items, "product_id"),
-    ]
-    extended = base
-    for addition in per_order:
-        extended = extended.join(addition, "order_id", "left")
+def extended_features(base: DataFrame, histories: DataFrame, state_rates: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """The base table with the five groups of added features. All joins are to-one and keep every row."""
     rates = state_rates.selectExpr("state AS customer_state", "day", "state_late_rate_30d")
-    extended = lookup(extended, rates, ["customer_state", "day"])
+    extended = lookup(attach(base, histories, "order_id"), rates, ["customer_state", "day"])
     extended = lookup(extended, dim_product.select("product_id", *FEATURE_GROUPS["product_attributes"]), "product_id")
     return extended.withColumns(
         {
-            "state_late_rate_30d": F.coalesce("state_late_rate_30d", rate_without_state),
+            "seller_past_reviews": F.col("past_reviews"),
+            "state_late_rate_30d": F.coalesce("state_late_rate_30d", "prior_late"),
             "purchase_month": F.month("purchase_ts"),
             "purchase_dow": F.dayofweek("purchase_ts"),
             "purchase_hour": F.hour("purchase_ts"),

@@ -8,20 +8,21 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import MONEY_TOTAL, rounded_ratio
 from orderlake.operators.checks import Key
-from orderlake.operators.joins import lookup
+from orderlake.operators.joins import attach, lookup
 
 CALENDAR_SPAN = (date(2016, 1, 1), date(2018, 12, 31))
 
-# Business terms, as SQL conditions. Each is null where its input is.
+# Business terms, as SQL expressions. Each is null where its input is.
 IS_SALE = "order_status NOT IN ('canceled', 'unavailable')"
 IS_DELIVERED = "order_status = 'delivered'"
 IS_LATE = "delivery_delay_days > 0"
 IS_BAD_REVIEW = "review_score <= 2"
+ITEM_VALUE = "price + freight_value"
 
 KEYS = (
     Key("pk_customer", "dim_customer", "customer_unique_id"),
@@ -69,9 +70,9 @@ def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def with_review(orders: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Add each order's review score and whether it is a bad one; both are null without a review."""
-    scores = reviews.selectExpr("order_id", "review_score", f"{IS_BAD_REVIEW} AS is_bad_review")
-    return orders.join(scores, "order_id", "left")
+    """Add when each order was reviewed, its score and whether that is a bad one; all null without a review."""
+    scores = reviews.selectExpr("order_id", "answered_ts", "review_score", f"{IS_BAD_REVIEW} AS is_bad_review")
+    return attach(orders, scores, "order_id")
 
 
 def with_coordinates(addresses: DataFrame, geolocation: DataFrame) -> DataFrame:
@@ -141,7 +142,7 @@ def fact_sales(items: DataFrame, customer_orders: DataFrame) -> DataFrame:
         "order_status",
         "price",
         "freight_value",
-        (F.col("price") + F.col("freight_value")).alias("total_value"),
+        F.expr(ITEM_VALUE).alias("total_value"),
     )
 
 
@@ -160,13 +161,15 @@ def fact_payments(payments: DataFrame, customer_orders: DataFrame) -> DataFrame:
     )
 
 
-def basket_totals(items: DataFrame) -> DataFrame:
-    """Per order: how many items and sellers it has, and what its goods and their freight cost."""
+def basket_totals(items: DataFrame, *more: Column) -> DataFrame:
+    """Per order: how many items and sellers it has, what goods and freight cost, and any ``more`` aggregates."""
     return items.groupBy("order_id").agg(
-        F.count("*").alias("items_qty"),
-        F.count_distinct("seller_id").alias("sellers_qty"),
-        F.sum("price").alias("items_value"),
-        F.sum("freight_value").alias("freight_value"),
+        F.expr("count(*) AS items_qty"),
+        F.expr("count(DISTINCT seller_id) AS sellers_qty"),
+        F.expr("sum(price) AS items_value"),
+        F.expr("sum(freight_value) AS freight_value"),
+        F.expr(f"cast(sum(price) + sum(freight_value) AS {MONEY_TOTAL}) AS order_value"),
+        *more,
     )
 
 
@@ -174,18 +177,21 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     """Per order: what was paid and how. The main type is that of the largest payment, the first on ties."""
     rank = "if(payment_value IS NULL, NULL, struct(payment_value, -bigint(payment_sequential)))"
     return payments.groupBy("order_id").agg(
-        F.sum("payment_value").alias("paid_value"),
-        F.max_by("payment_type", F.expr(rank)).alias("main_payment_type"),
-        F.max("installments").alias("max_installments"),
-        F.count("*").alias("payments_qty"),
+        F.expr("sum(payment_value) AS paid_value"),
+        F.expr(f"max_by(payment_type, {rank}) AS main_payment_type"),
+        F.expr("max(installments) AS max_installments"),
+        F.expr("count(*) AS payments_qty"),
     )
 
 
-def order_details(reviewed_orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Everything known about each order; the order fact is a selection of these columns.
+def order_details(
+    orders: DataFrame, customers: DataFrame, baskets: DataFrame, payments: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """Everything known about each order of a known customer; the order fact is a selection of these columns.
 
     Children are reduced to one row per order before they are joined, so nothing fans out. An order without
-    items or payments has nulls there, not zeros, and so stays out of sums and means.
+    items or payments has nulls there, not zeros, and so stays out of sums and means. The customer comes last,
+    because that is the only join for which the orders have to move.
     """
-    baskets = basket_totals(items).selectExpr("*", f"cast(items_value + freight_value AS {MONEY_TOTAL}) AS order_value")
-    return reviewed_orders.join(baskets, "order_id", "left").join(payment_totals(payments), "order_id", "left")
+    itemized = attach(with_review(orders, reviews), baskets, "order_id")
+    return customer_orders(attach(itemized, payment_totals(payments), "order_id"), customers)

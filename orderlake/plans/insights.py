@@ -14,7 +14,7 @@ from orderlake.operators.joins import flag_missing, lookup, side_by_side, stack
 from orderlake.operators.quantiles import MEDIAN, exact_quantiles
 from orderlake.operators.reshape import count_on_grid, melt
 from orderlake.operators.series import fill_days, with_centred_mean
-from orderlake.plans.gold import IS_BAD_REVIEW, IS_DELIVERED, IS_SALE
+from orderlake.plans.gold import IS_BAD_REVIEW, IS_DELIVERED, IS_SALE, ITEM_VALUE
 from orderlake.plans.kpis import deliveries_at_home, reviewed_deliveries
 from orderlake.plans.silver import SCORE_RANGE, UNKNOWN_CATEGORY
 from orderlake.session import materialize
@@ -156,7 +156,7 @@ def seller_concentration(ranked: DataFrame) -> DataFrame:
 
 
 def large_categories(
-    fact_sales: DataFrame, fact_orders: DataFrame, dim_product: DataFrame, min_orders: int = MIN_CATEGORY_ORDERS
+    items: DataFrame, fact_orders: DataFrame, dim_product: DataFrame, min_orders: int = MIN_CATEGORY_ORDERS
 ) -> DataFrame:
     """Lateness, score and value of the deliveries in each large category, stored for repeated reading.
 
@@ -164,12 +164,13 @@ def large_categories(
     """
     categories = dim_product.where(F.col("category") != UNKNOWN_CATEGORY).select("product_id", "category")
     per_order = (
-        lookup(fact_sales.where(IS_DELIVERED), categories, "product_id", "inner")
+        lookup(items, categories, "product_id", "inner")
         .groupBy("order_id", "category")
-        .agg(F.sum("total_value").alias("gmv"))
+        .agg(F.expr(f"sum({ITEM_VALUE}) AS gmv"))
     )
+    deliveries = fact_orders.where(IS_DELIVERED).select("order_id", "is_late", "review_score")
     figures = (
-        lookup(per_order, fact_orders.select("order_id", "is_late", "review_score"), "order_id")
+        lookup(per_order, deliveries, "order_id", "inner")
         .groupBy("category")
         .agg(
             F.count("*").alias("orders"),

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import MONEY_TOTAL, as_percent, rounded_mean, rounded_ratio
-from orderlake.operators.joins import lookup
-from orderlake.plans.gold import IS_DELIVERED, IS_SALE
+from orderlake.operators.joins import attach, lookup
+from orderlake.plans.gold import IS_DELIVERED, IS_SALE, ITEM_VALUE
 
 # 2^14 registers keep the standard error of a distinct count below one percent.
 SKETCH_SIZE_LOG2 = 14
@@ -40,21 +40,21 @@ def headline(fact_orders: DataFrame) -> DataFrame:
     return figures.select("gmv", "orders", "customers", "aov", "pct_late", "avg_review")
 
 
-def sellers_by_item(fact_sales: DataFrame, fact_orders: DataFrame, dim_seller: DataFrame) -> DataFrame:
+def sellers_by_item(items: DataFrame, fact_orders: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Seller figures over orders of every status, an order weighing once per item sold."""
-    return _seller_figures(fact_sales, fact_orders, dim_seller, weight=F.count("*"))
+    return _seller_figures(items, fact_orders, dim_seller, weight=F.count("*"))
 
 
-def sellers_by_order(fact_sales: DataFrame, fact_orders: DataFrame, dim_seller: DataFrame) -> DataFrame:
+def sellers_by_order(items: DataFrame, fact_orders: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Seller figures over sales only, an order weighing once, so that large baskets do not tilt the means."""
-    return _seller_figures(fact_sales.where(IS_SALE), fact_orders, dim_seller, weight=F.lit(1))
+    return _seller_figures(items, fact_orders.where(IS_SALE), dim_seller, weight=F.lit(1))
 
 
-def _seller_figures(sales: DataFrame, fact_orders: DataFrame, dim_seller: DataFrame, weight: Column) -> DataFrame:
-    shipments = sales.groupBy("order_id", "seller_id").agg(weight.alias("weight"), F.sum("total_value").alias("gmv"))
+def _seller_figures(items: DataFrame, fact_orders: DataFrame, dim_seller: DataFrame, weight: Column) -> DataFrame:
+    shipments = items.groupBy("order_id", "seller_id").agg(weight.alias("weight"), F.expr(f"sum({ITEM_VALUE}) AS gmv"))
     outcomes = fact_orders.select("order_id", "delivery_delay_days", "review_score")
     figures = (
-        lookup(shipments, outcomes, "order_id")
+        lookup(shipments, outcomes, "order_id", "inner")
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("orders"),
@@ -63,7 +63,7 @@ def _seller_figures(sales: DataFrame, fact_orders: DataFrame, dim_seller: DataFr
             _weighted_mean("review_score", 2).alias("avg_review"),
         )
     )
-    return dim_seller.select("seller_id", "state").join(figures, "seller_id")
+    return attach(dim_seller.select("seller_id", "state"), figures, "seller_id", "inner")
 
 
 def _weighted_mean(value: str, digits: int) -> Column:
@@ -72,9 +72,9 @@ def _weighted_mean(value: str, digits: int) -> Column:
 
 
 def seller_gmv(fact_sales: DataFrame, dim_seller: DataFrame) -> DataFrame:
-    """The ``gmv`` of :func:`sellers_by_item` alone, which needs no second pass over the orders."""
+    """The ``gmv`` of :func:`sellers_by_item` alone, which needs neither reviews nor a count of distinct orders."""
     totals = fact_sales.groupBy("seller_id").agg(F.sum("total_value").cast(MONEY_TOTAL).alias("gmv"))
-    return totals.join(dim_seller, "seller_id", "left_semi")
+    return attach(totals, dim_seller, "seller_id", "left_semi")
 
 
 def payment_mix(fact_payments: DataFrame) -> DataFrame:

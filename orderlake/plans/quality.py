@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.parsing import to_degrees, to_int, to_money, to_time
-from orderlake.operators.checks import judge
+from orderlake.operators.checks import Key, judge, key_usage
 from orderlake.operators.joins import flag_missing, side_by_side, stack
 from orderlake.plans import reconciliation, silver
 from orderlake.plans.reconciliation import ONE_CENT
@@ -30,6 +30,17 @@ RULES = {
     "bridge_gap": f"value < {ONE_CENT}",
 }
 
+# The checks that are about keys, under their names.
+ORDER_KEY = Key("order_id_unique", "silver_orders", "order_id")
+SILVER_KEYS = (
+    ORDER_KEY,
+    Key("one_review_per_order", "review_scores", "order_id"),
+    Key("items_without_order", "silver_order_items", "order_id", references="silver_orders"),
+    Key("items_without_product", "silver_order_items", "product_id", references="silver_products"),
+    Key("items_without_seller", "silver_order_items", "seller_id", references="silver_sellers"),
+)
+GEOCODING = Key("pct_customers_geocoded", "silver_customers", "zip_prefix", references="zip_coordinates")
+
 # How each typed column of the exports is read.
 RAW_READERS = {
     "orders": {
@@ -62,59 +73,44 @@ ALLOWED_VALUES = {
 
 def check_results(tables: Tables) -> DataFrame:
     """The value and verdict of every check, all measured in one plan so that a failing one hides no other."""
-    repeated_orders = "count(*) - count(DISTINCT order_id)"
+    keys = (*SILVER_KEYS, GEOCODING)
     money = side_by_side(
         reconciliation.item_total(tables.fact_sales),
         reconciliation.order_totals(tables.fact_orders),
         reconciliation.payment_total(tables.fact_payments),
     )
     measurements = [
-        tables.silver_orders.selectExpr("count(*) AS orders_not_empty", f"{repeated_orders} AS order_id_unique"),
-        tables.review_scores.selectExpr(
-            f"{repeated_orders} AS one_review_per_order",
-            f"count_if(NOT review_score {ALLOWED_VALUES['review_score']}) AS scores_outside_range",
-        ),
-        _with_missing_parents(tables).selectExpr(
-            *(f"count_if(missing_{parent}) AS items_without_{parent}" for parent in ("order", "product", "seller")),
-            f"count_if(NOT price {ALLOWED_VALUES['price']}) AS negative_prices",
-        ),
-        _coverage(tables.silver_customers, tables.silver_geolocation).selectExpr(
-            "pct_geocoded AS pct_customers_geocoded"
+        key_usage(tables.named(*(table for key in keys for table in key.tables)), keys).selectExpr(
+            f"{ORDER_KEY.rows()} AS orders_not_empty",
+            *(f"{key.faults()} AS {key.name}" for key in SILVER_KEYS),
+            f"try_divide(100 * ({GEOCODING.rows()} - {GEOCODING.faults()}), {GEOCODING.rows()}) AS {GEOCODING.name}",
         ),
+        tables.review_scores.selectExpr(f"{_count_out_of_range('review_score')} AS scores_outside_range"),
+        tables.silver_order_items.selectExpr(f"{_count_out_of_range('price')} AS negative_prices"),
         reconciliation.with_gap(money).selectExpr("abs(gmv_items - gmv) AS gmv_difference", "gap AS bridge_gap"),
     ]
     return judge(measurements, RULES)
 
 
-def _with_missing_parents(tables: Tables) -> DataFrame:
-    items = tables.silver_order_items
-    parents = {"order": tables.silver_orders, "product": tables.silver_products, "seller": tables.silver_sellers}
-    for parent, table in parents.items():
-        items = flag_missing(items, table, f"{parent}_id", f"missing_{parent}")
-    return items
-
-
-def orphan_items(tables: Tables) -> DataFrame:
+def orphan_items(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """The items whose order, product or seller is null or unknown, with a flag for each."""
-    flags = ("missing_order", "missing_product", "missing_seller")
-    orphans = _with_missing_parents(tables).where(" OR ".join(flags))
-    return orphans.select("order_id", "order_item_id", "product_id", "seller_id", *flags)
+    parents = {"order": orders, "product": products, "seller": sellers}
+    flags = [f"missing_{parent}" for parent in parents]
+    for flag, (parent, table) in zip(flags, parents.items()):
+        items = flag_missing(items, table, f"{parent}_id", flag)
+    return items.where(" OR ".join(flags)).select("order_id", "order_item_id", "product_id", "seller_id", *flags)
 
 
 def geocode_coverage(customers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """How many customer and seller addresses of each state get coordinates, and whether that is enough."""
     parties = {"customer": customers, "seller": sellers}
-    addresses = stack(table.withColumn("party", F.lit(party)) for party, table in parties.items())
-    coverage = _coverage(addresses, geolocation, "party", "state")
-    return coverage.withColumn("passed", F.col("pct_geocoded") >= MIN_PCT_GEOCODED)
-
-
-def _coverage(addresses: DataFrame, geolocation: DataFrame, *keys: str) -> DataFrame:
-    prefixes = flag_missing(addresses.groupBy("zip_prefix", *keys).count(), geolocation, "zip_prefix", "is_unknown")
+    addresses = stack(table.selectExpr(f"'{party}' AS party", "state", "zip_prefix") for party, table in parties.items())
     return (
-        prefixes.groupBy(*keys)
+        flag_missing(addresses.groupBy(*addresses.columns).count(), geolocation, "zip_prefix", "is_unknown")
+        .groupBy("party", "state")
         .agg(F.expr("sum(count) AS addresses"), F.expr("sum(if(is_unknown, 0, count)) AS geocoded"))
         .selectExpr("*", "100 * geocoded / addresses AS pct_geocoded")
+        .withColumn("passed", F.col("pct_geocoded") >= MIN_PCT_GEOCODED)
     )
 
 
@@ -133,14 +129,17 @@ def _audit_source(raw: DataFrame, source: str) -> DataFrame:
             'table_name', 'raw_{source}',
             'column_name', '{name}',
             'row_count', count(*),
-            'missing', count(*) - count_if(trim({name}) != ''),
-            'unreadable', count_if(trim({name}) != '') - count(typed_{name}),
+            'missing', count(*) - count_if(has_{name}),
+            'unreadable', count_if(has_{name}) - count({name}),
             'out_of_range', {_count_out_of_range(name)})"""
         for name in readers
     )
-    typed = raw.withColumns({f"typed_{name}": read(name) for name, read in readers.items()})
+    typed = raw.select(
+        *(F.expr(f"trim({name}) != '' AS has_{name}") for name in readers),
+        *(read(name).alias(name) for name, read in readers.items()),
+    )
     return typed.selectExpr(f"array({audits}) AS audits").selectExpr("inline(audits)")
 
 
 def _count_out_of_range(name: str) -> str:
-    return f"count_if(NOT typed_{name} {ALLOWED_VALUES[name]})" if name in ALLOWED_VALUES else "0L"
+    return f"count_if(NOT {name} {ALLOWED_VALUES[name]})" if name in ALLOWED_VALUES else "0L"

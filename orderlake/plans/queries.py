@@ -94,7 +94,7 @@ def kpi_sellers(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_sellers_order_grain(spark: SparkSession, folder: str) -> DataFrame:
     """Seller figures with each order counted once, and without the orders that fell through."""
     tables = Tables.from_parquet(spark, folder)
-    return kpis.sellers_by_order(tables.fact_sales, tables.reviewed_orders, tables.silver_sellers)
+    return kpis.sellers_by_order(tables.silver_order_items, tables.reviewed_orders, tables.silver_sellers)
 
 
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +153,10 @@ def orders_without_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_items(spark: SparkSession, folder: str) -> DataFrame:
     """The items whose order, product or seller is missing."""
-    return quality.orphan_items(Tables.from_parquet(spark, folder))
+    tables = Tables.from_parquet(spark, folder)
+    return quality.orphan_items(
+        tables.silver_order_items, tables.silver_orders, tables.silver_products, tables.silver_sellers
+    )
 
 
 def key_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +172,7 @@ def raw_value_audit(spark: SparkSession, folder: str) -> DataFrame:
 def geocode_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """In which states addresses fail to get coordinates."""
     tables = Tables.from_parquet(spark, folder)
-    return quality.geocode_coverage(tables.silver_customers, tables.silver_sellers, tables.silver_geolocation)
+    return quality.geocode_coverage(tables.silver_customers, tables.silver_sellers, tables.zip_coordinates)
 
 
 def daily_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,7 +228,7 @@ def category_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def _large_categories(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables.from_parquet(spark, folder)
-    return insights.large_categories(tables.fact_sales, tables.reviewed_orders, tables.silver_products)
+    return insights.large_categories(tables.silver_order_items, tables.reviewed_orders, tables.silver_products)
 
 
 def main_item(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,7 @@ from orderlake.operators.joins import lookup
 from orderlake.sources.raw import LOAD_TIME, SOURCE_COLUMNS
 
 VERSION = "_version"
+AXES = ("lat", "lng")
 
 # What counts as valid: review scores, the box around the country served, and the placeholder payment type.
 SCORE_RANGE = (1, 5)
@@ -74,17 +76,22 @@ class Entity:
 
     def versioned(self, raw: DataFrame) -> DataFrame:
         """The table with a ``_version`` column: of two rows with one key, the greater version wins."""
-        keys: list[ColumnOrName] = [self.id_column]
-        if self.sequence_column:
-            keys.append(to_int(self.sequence_column).alias("_sequence"))
-        tie_breakers = [name for name in SOURCE_COLUMNS[self.source][: self.compared] if name != self.id_column]
-        ranking = [self.recency() if self.recency else LOAD_TIME, *tie_breakers]
-        return greatest_per_key(raw.where(self.is_valid()), keys, ranking, VERSION).select(*self.columns(), VERSION)
+        is_valid, keys, ranking, columns = self._expressions
+        return greatest_per_key(raw.where(is_valid), keys, ranking, VERSION).select(*columns, VERSION)
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The silver table of this export."""
         return self.versioned(raw).drop(VERSION)
 
+    @cached_property
+    def _expressions(self) -> tuple[Column, list[ColumnOrName], list[ColumnOrName], list[ColumnOrName]]:
+        """Built on first use, since columns need a running JVM, and then kept for every later batch."""
+        keys: list[ColumnOrName] = [self.id_column]
+        if self.sequence_column:
+            keys.append(to_int(self.sequence_column).alias("_sequence"))
+        tie_breakers = [name for name in SOURCE_COLUMNS[self.source][: self.compared] if name != self.id_column]
+        return self.is_valid(), keys, [self.recency() if self.recency else LOAD_TIME, *tie_breakers], self.columns()
+
 
 def _order_columns() -> list[ColumnOrName]:
     delivered, estimated = to_time("order_delivered_customer_date"), to_time("order_estimated_delivery_date")
@@ -199,22 +206,45 @@ def products(raw_products: DataFrame, raw_translations: DataFrame) -> DataFrame:
 
 def is_valid_reading() -> Column:
     """The condition that a raw coordinate reading lies in the country served."""
-    lat, lng = to_degrees("geolocation_lat"), to_degrees("geolocation_lng")
+    return _is_in_country(to_degrees("geolocation_lat"), to_degrees("geolocation_lng"))
+
+
+def _is_in_country(lat: Column, lng: Column) -> Column:
     return lat.between(*LATITUDE_RANGE) & lng.between(*LONGITUDE_RANGE)
 
 
+def _tally_readings(raw_readings: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """Per key, the number of valid ``readings`` and the sums of their coordinates.
+
+    The sums skip the invalid ones. A filter ahead of them would make Spark parse every coordinate twice.
+    """
+    points = raw_readings.withColumns({axis: to_degrees(f"geolocation_{axis}") for axis in AXES})
+    is_valid = _is_in_country(*map(F.col, AXES))
+    sums = (F.sum(F.when(is_valid, F.col(axis))).alias(axis) for axis in AXES)
+    return points.groupBy(*keys).agg(F.count_if(is_valid).alias("readings"), *sums).where("readings > 0")
+
+
+def zip_coordinates(raw_readings: DataFrame) -> DataFrame:
+    """:func:`geolocation` without the place names, which is all that geocoding needs."""
+    tallies = _tally_readings(raw_readings, normalize_zip("geolocation_zip_code_prefix").alias("zip_prefix"))
+    return tallies.selectExpr("zip_prefix", *(f"{axis} / readings AS {axis}" for axis in AXES))
+
+
 def geolocation(raw_readings: DataFrame) -> DataFrame:
     """One row per zip prefix: the mean of its readings, with its most frequent city and state.
 
-    The names are joined on as separate aggregates, which Spark skips for readers of the coordinates alone.
+    Each spelling of an address is normalized once, after its readings were tallied. Cities and states are then
+    counted as two grouping sets; every reading lies in both, which leaves the means as they are.
     """
-    readings = raw_readings.where(is_valid_reading()).select(
-        *_address_columns("geolocation"),
-        *(to_degrees(f"geolocation_{axis}").alias(axis) for axis in ("lat", "lng")),
+    spellings = _tally_readings(raw_readings, "geolocation_zip_code_prefix", "geolocation_city", "geolocation_state")
+    amounts, names = ("readings", *AXES), ("city", "state")
+    return (
+        spellings.select(*_address_columns("geolocation"), *amounts)
+        .groupingSets([["zip_prefix", name] for name in names], "zip_prefix", *names)
+        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
+        .groupBy("zip_prefix")
+        .agg(
+            *((F.sum(axis) / F.sum("readings")).alias(axis) for axis in AXES),
+            *(most_frequent(name, "readings").alias(name) for name in names),
+        )
     )
-    # A real prefix has five characters, so the empty string can stand for the null prefix in the joins.
-    readings = readings.fillna("", "zip_prefix")
-    places = readings.groupBy("zip_prefix").agg(F.expr("avg(lat) AS lat"), F.expr("avg(lng) AS lng"))
-    for name in ("city", "state"):
-        places = places.join(most_frequent(readings, ["zip_prefix"], name), "zip_prefix", "left")
-    return places.replace("", None, "zip_prefix")

@@ -9,6 +9,7 @@ from functools import cache, cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.joins import attach
 from orderlake.plans import features, gold, kpis, silver
 from orderlake.session import concurrently, configure
 from orderlake.sources.raw import LOAD_TIME, read_raw
@@ -52,8 +53,9 @@ class Tables:
         return self.written(Warehouse.scratch(self.spark), *(name for name in names if name not in self.stored))
 
     def ready_for_history(self) -> Tables:
-        """Stage the tables that the seller and state histories read many times over."""
-        return self.staged("tracked_orders", "silver_customers", "silver_order_items", "review_scores", "dim_product")
+        """Stage what the extended features are joined from, after the silver tables that those parts share."""
+        shared = self.staged("tracked_orders", "silver_customers", "silver_order_items", "review_scores", "dim_product")
+        return shared.staged("features_base", "delivery_histories", "state_late_rates")
 
     def loaded_before(self, day: date) -> Tables:
         """The tables as they would have been built from only the rows loaded before ``day``."""
@@ -101,17 +103,32 @@ class Tables:
     def silver_geolocation(self) -> DataFrame:
         return silver.geolocation(self.raw("geolocation"))
 
+    @cached_property
+    def zip_coordinates(self) -> DataFrame:
+        if "silver_geolocation" in self.stored:
+            return self.silver_geolocation.select("zip_prefix", *silver.AXES)
+        return silver.zip_coordinates(self.raw("geolocation"))
+
     @cached_property
     def customer_orders(self) -> DataFrame:
+        if self.stored.keys() & {"reviewed_orders", "order_details"}:
+            return self.reviewed_orders
         return gold.customer_orders(self.silver_orders, self.silver_customers)
 
     @cached_property
     def reviewed_orders(self) -> DataFrame:
-        return gold.with_review(self.customer_orders, self.review_scores)
+        if "order_details" in self.stored:
+            return self.order_details
+        return gold.customer_orders(gold.with_review(self.silver_orders, self.review_scores), self.silver_customers)
 
     @cached_property
     def order_details(self) -> DataFrame:
-        return gold.order_details(self.reviewed_orders, self.silver_order_items, self.silver_order_payments)
+        return self._order_details(gold.basket_totals(self.silver_order_items))
+
+    def _order_details(self, baskets: DataFrame) -> DataFrame:
+        return gold.order_details(
+            self.silver_orders, self.silver_customers, baskets, self.silver_order_payments, self.review_scores
+        )
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -119,11 +136,11 @@ class Tables:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return gold.dim_customer(self.customer_orders, self.silver_geolocation)
+        return gold.dim_customer(self.customer_orders, self.zip_coordinates)
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        return gold.dim_seller(self.silver_sellers, self.silver_geolocation)
+        return gold.dim_seller(self.silver_sellers, self.zip_coordinates)
 
     @cached_property
     def dim_product(self) -> DataFrame:
@@ -147,28 +164,36 @@ class Tables:
 
     @cached_property
     def kpi_sellers(self) -> DataFrame:
-        return kpis.sellers_by_item(self.fact_sales, self.fact_orders, self.dim_seller)
+        return kpis.sellers_by_item(self.silver_order_items, self.fact_orders, self.silver_sellers)
 
     @cached_property
     def delivery_features(self) -> DataFrame:
-        return features.delivery_features(
-            self.order_details, self.silver_order_items, self.dim_product, self.dim_seller, self.silver_geolocation
-        )
+        described_orders = self._order_details(features.described_baskets(self.silver_order_items, self.dim_product))
+        return features.delivery_features(described_orders, self.dim_seller, self.zip_coordinates)
 
     @cached_property
     def features_base(self) -> DataFrame:
         return self.delivery_features.where("label IS NOT NULL").drop("delivered_ts")
 
+    @cached_property
+    def dispatches(self) -> DataFrame:
+        return features.dispatches(self.tracked_orders, self.silver_order_items)
+
     @cached_property
     def order_timeline(self) -> DataFrame:
-        return features.order_timeline(self.tracked_orders, self.silver_order_items)
+        return self.dispatches.select(*features.TIMELINE_COLUMNS)
 
     @cached_property
-    def seller_history(self) -> DataFrame:
-        return features.seller_history(
-            self.features_base, self.silver_orders, self.silver_order_items, self.review_scores
+    def delivery_histories(self) -> DataFrame:
+        return features.delivery_histories(
+            self.dispatches, self.silver_orders, self.silver_order_items, self.review_scores
         )
 
+    @cached_property
+    def seller_history(self) -> DataFrame:
+        labelled = attach(self.delivery_histories, self.features_base, "order_id", "left_semi")
+        return labelled.select(*features.SELLER_HISTORY_COLUMNS)
+
     @cached_property
     def state_late_rates(self) -> DataFrame:
         return features.state_late_rates(self.customer_orders, self.silver_orders)
@@ -176,11 +201,5 @@ class Tables:
     @cached_property
     def features_extended(self) -> DataFrame:
         return features.extended_features(
-            self.features_base,
-            self.seller_history,
-            self.order_timeline,
-            self.state_late_rates,
-            self.silver_order_items,
-            self.dim_product,
-            rate_without_state=features.late_prior(self.silver_orders),
+            self.features_base, self.delivery_histories, self.state_late_rates, self.dim_product
         )

@@ -22,15 +22,23 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# What only a new session can be given. One job generates several hundred classes, more than Spark keeps by default,
+# and streams can share them only if their cloned sessions share the class loader.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 CONCURRENT_ACTIONS = 9
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("orderlake").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName("orderlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure((builder.master(master) if master else builder).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:

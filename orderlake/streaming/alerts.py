@@ -15,7 +15,7 @@ from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.inbox import Inbox
 
 ORDER_CHILDREN = ("silver_order_items", "silver_order_payments")
-DIMENSIONS = ("silver_customers", "silver_geolocation", "dim_product", "dim_seller")
+DIMENSIONS = ("silver_customers", "zip_coordinates", "dim_product", "dim_seller")
 
 
 class DeliveryAlerts:
