@@ -10,7 +10,7 @@ class OrderlakeError(RuntimeError):
 
 
 class SourceError(OrderlakeError):
-    """A source is missing, empty or lacks columns."""
+    """An input is missing, unfinished or empty, or lacks columns."""
 
 
 class QualityGateError(OrderlakeError):

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from orderlake.functions import ColumnOrName
 
-# The accented letters that city names lose, by the plain letter that replaces them.
-ACCENTS = {"a": "áàâãä", "e": "éèêë", "i": "íìîï", "o": "óòôõö", "u": "úùûü", "c": "ç"}
+# The accented letters that city names lose, and the plain letters that replace them.
+ACCENTED_LETTERS = "áàâãäéèêëíìîïóòôõöúùûüç"
+PLAIN_LETTERS = "aaaaaeeeeiiiiooooouuuuc"
+
 ZIP_PREFIX_LENGTH = 5
 
 
@@ -24,8 +26,7 @@ def normalize_state(text: ColumnOrName) -> Column:
 
 def normalize_city(text: ColumnOrName) -> Column:
     """A city name, trimmed, in lower case and without accents, so that its spellings group together."""
-    plain = "".join(letter * len(accented) for letter, accented in ACCENTS.items())
-    return F.translate(normalize_keyword(text), "".join(ACCENTS.values()), plain)
+    return F.translate(normalize_keyword(text), ACCENTED_LETTERS, PLAIN_LETTERS)
 
 
 def normalize_zip(text: ColumnOrName) -> Column:

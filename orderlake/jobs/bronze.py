@@ -65,10 +65,10 @@ def _totals(name: str, table: DataFrame) -> DataFrame:
 
 def open_bronze(warehouse: Warehouse) -> Tables:
     """Start from the stored bronze layer. Rows that bring no load time of their own count as of their ingestion."""
+    stored = warehouse.area(AREA).read_all(list(SOURCE_COLUMNS))
 
     def read(source: str) -> DataFrame:
-        table = warehouse.area(AREA).read(source)
-        own_time = [to_time(LOAD_TIME)] if LOAD_TIME in table.columns else []
-        return table.withColumn(LOAD_TIME, F.coalesce(*own_time, INGEST_TIME))
+        own_time = [to_time(LOAD_TIME)] if LOAD_TIME in stored[source].columns else []
+        return stored[source].withColumn(LOAD_TIME, F.coalesce(*own_time, INGEST_TIME))
 
     return Tables(warehouse.spark, read)

@@ -62,12 +62,12 @@ def silver_accounts(tables: Tables) -> DataFrame:
 
 
 def build_gold(tables: Tables, warehouse: Warehouse) -> Tables:
-    """Replace the star schema, then the KPI tables made from it, and record the keys next to them.
+    """Replace the dimensions and the order fact, then the tables made from them, and record the keys.
 
     The keys are there for tools and for the key audit; a broken one removes no row.
     """
     area = warehouse.area("gold")
-    built = tables.written(area, *DIMENSIONS, *FACTS).written(area, *KPIS)
+    built = tables.written(area, *DIMENSIONS, "fact_orders").written(area, "fact_sales", "fact_payments", *KPIS)
     write_text(area.spark, area.path(KEYS_FILE), json.dumps([asdict(key) for key in gold.KEYS], indent=2))
     return built
 

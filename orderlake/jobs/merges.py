@@ -80,6 +80,6 @@ class OrderFactStore:
             self.sources[source].read(order_ids)
             for source in ("orders", "order_items", "order_payments", "order_reviews")
         )
-        customers = self.sources["customers"].read(None if order_ids is None else orders.select("customer_id"))
-        details = gold.order_details(orders, customers, gold.basket_totals(items), payments, reviews)
+        customer_ids = None if order_ids is None else orders.select("customer_id").distinct()
+        details = gold.order_details(orders, self.sources["customers"].read(customer_ids), items, payments, reviews)
         return details.select(*gold.FACT_ORDERS_COLUMNS)

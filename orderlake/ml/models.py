@@ -16,10 +16,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.errors import SourceError
 from orderlake.ml.preparation import Preparation
 from orderlake.ml.trees import Tree, add_trees, chance
 from orderlake.operators.reshape import melt
-from orderlake.sources.files import read_text, write_text
+from orderlake.sources.files import matching_paths, read_text, write_text
 from orderlake.sources.warehouse import Warehouse
 
 DEFAULT_THRESHOLD = 0.5
@@ -29,6 +30,8 @@ MLLIB_MODELS = {kind.__name__: kind for kind in (LogisticRegressionModel, Random
 
 @dataclass(frozen=True, kw_only=True)
 class Model(ABC):
+    """A classifier, the ``parameters`` it was fitted with, and the probability from which it raises an alert."""
+
     preparation: Preparation
     parameters: dict[str, object]
     threshold: float = DEFAULT_THRESHOLD
@@ -53,6 +56,9 @@ class Model(ABC):
 
 
 def load_model(folder: Warehouse) -> Model:
+    """The model saved in ``folder``, with its preparation and threshold. Raises ``SourceError`` if there is none."""
+    if not matching_paths(folder.spark, folder.path(MODEL_FILE)):
+        raise SourceError(f"No saved model in {folder.root}")
     description = json.loads(read_text(folder.spark, folder.path(MODEL_FILE)))
     description["preparation"] = Preparation.restore(description["preparation"], folder)
     if "trees" in description:

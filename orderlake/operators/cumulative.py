@@ -15,6 +15,9 @@ from orderlake.functions import ColumnOrName, as_column
 from orderlake.operators.joins import stack
 from orderlake.session import materialize
 
+RANGE = "_range"
+OPENING = "_opening"
+
 
 def running_totals(
     frame: DataFrame,
@@ -32,38 +35,41 @@ def running_totals(
     amounts = {name: as_column(measure) for name, measure in measures.items()}
     # Range bounds come from a sample, so the assignment is stored before it is read twice.
     ranged = materialize(
-        frame.repartitionByRange(*keys, *order_by).withColumns({"_range": F.spark_partition_id(), **amounts})
-    )
-
-    ranges = Window.partitionBy(*keys).orderBy("_range")
-    earlier_ranges = ranges.rowsBetween(Window.unboundedPreceding, -1)
-    all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums, minimums = {name: F.sum(name) for name in measures}, {name: F.min(name) for name in lowest}
-    opening_rows = (
-        ranged.groupBy("_range", *keys)
-        .agg(*(aggregate.alias(name) for name, aggregate in (sums | minimums).items()))
-        .withColumns(
-            {
-                **{f"{name}_total": total.over(all_ranges) for name, total in sums.items()},
-                **{name: total.over(earlier_ranges) for name, total in sums.items()},
-                **{name: minimum.over(all_ranges) for name, minimum in minimums.items()},
-                "_opening": F.lit(True),
-            }
-        )
+        frame.repartitionByRange(*keys, *order_by).withColumns({RANGE: F.spark_partition_id(), **amounts})
     )
+    opened = stack([ranged, _opening_rows(ranged, keys, list(measures), lowest)])
 
     so_far = (
-        Window.partitionBy("_range", *keys)
-        .orderBy(F.asc_nulls_last("_opening"), *order_by)
+        Window.partitionBy(*keys, RANGE)
+        .orderBy(F.asc_nulls_last(OPENING), *order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    summed = stack([ranged, opening_rows]).withColumns(
+    summed = opened.repartitionById(max(ranged.rdd.getNumPartitions(), 1), RANGE).withColumns(
+        {
+            **{name: F.sum(name).over(so_far) for name in measures},
+            **{f"{name}_total": F.first(f"{name}_total").over(so_far) for name in measures},
+            **{name: F.first(name).over(so_far) for name in lowest},
+        }
+    )
+    return summed.where(F.isnull(OPENING)).drop(RANGE, OPENING)
+
+
+def _opening_rows(ranged: DataFrame, keys: Sequence[str], measures: Sequence[str], lowest: Sequence[str]) -> DataFrame:
+    """A row to put first in each range of each group, with the sums before that range and the group's figures."""
+    ranges = Window.partitionBy(*keys).orderBy(RANGE)
+    earlier_ranges = ranges.rowsBetween(Window.unboundedPreceding, -1)
+    all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    per_range = ranged.groupBy(*keys, RANGE).agg(
+        *(F.sum(name).alias(name) for name in measures), *(F.min(name).alias(name) for name in lowest)
+    )
+    return per_range.withColumns(
         {
-            **{name: aggregate.over(so_far) for name, aggregate in (sums | minimums).items()},
-            **{f"{name}_total": F.max(f"{name}_total").over(so_far) for name in measures},
+            **{name: F.sum(name).over(earlier_ranges) for name in measures},
+            **{f"{name}_total": F.sum(name).over(all_ranges) for name in measures},
+            **{name: F.min(name).over(all_ranges) for name in lowest},
+            OPENING: F.lit(True),
         }
     )
-    return summed.where("_opening IS NULL").drop("_range", "_opening")
 
 
 def with_position(frame: DataFrame, order_by: Sequence[ColumnOrName], keys: Sequence[str] = ()) -> DataFrame:
@@ -87,12 +93,16 @@ def totals_before(
     probe also gets the minimum of the ``lowest`` columns over all events of its key, whatever their time.
     Probes and events are merged into one timeline, so the work is a sort, not a join of all pairs.
     """
-    timed = {name: F.expr(f"if({at} IS NULL, 0, {name})") for name in measures}
+    place = [*keys, at, F.xxhash64(row_id).alias("_spread")]
+    timed = [F.when(F.isnull(at), 0).otherwise(F.col(name)).alias(name) for name in measures]
+    # A probe's other columns travel as one value, which keeps the far more numerous event rows narrow.
+    cargo = F.struct(*(name for name in probes.columns if name not in (*keys, at))).alias("_probe")
     timeline = stack(
         [
-            probes.withColumns({"_is_event": F.lit(False), **dict.fromkeys(measures, F.lit(0))}),
-            events.dropna(subset=list(keys)).withColumns({"_is_event": F.lit(True), **timed}),
+            probes.select(*place, F.lit(False).alias("_is_event"), cargo, *(F.lit(0).alias(name) for name in measures)),
+            events.dropna(subset=list(keys)).select(*place, F.lit(True).alias("_is_event"), *timed, *lowest),
         ]
     )
-    summed = running_totals(timeline, [at, "_is_event", row_id], {name: name for name in measures}, keys, lowest)
-    return summed.where("NOT _is_event").select(*probes.columns, *measures, *lowest)
+    summed = running_totals(timeline, [at, "_is_event", "_spread"], {name: name for name in measures}, keys, lowest)
+    answered = summed.where("NOT _is_event").select(*keys, at, "_probe.*", *measures, *lowest)
+    return answered.select(*probes.columns, *measures, *lowest)

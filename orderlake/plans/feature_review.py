@@ -13,10 +13,11 @@ from orderlake.operators.cumulative import with_position
 from orderlake.operators.joins import attach, lookup, side_by_side, stack
 from orderlake.operators.quantiles import exact_quantiles
 from orderlake.operators.reshape import melt
-from orderlake.plans.features import of_main_item
+from orderlake.plans.kpis import reviewed_deliveries
 from orderlake.session import materialize
 
 QUINTILES = 5
+LARGE_BASKET = 5
 RANKED_FEATURES = ("seller_past_bad_rate", "state_late_rate_30d")
 FLAG_FEATURES = ("seller_shipped_late",)
 KEEPS_GRAIN = "base_rows = extended_rows AND extended_rows = distinct_orders"
@@ -31,18 +32,15 @@ def grain(base: DataFrame, extended: DataFrame) -> DataFrame:
 
 
 def leakage_audit(
-    base: DataFrame, extended: DataFrame, orders: DataFrame, items: DataFrame, reviews: DataFrame
+    base: DataFrame, extended: DataFrame, journeys: DataFrame, shipments: DataFrame, reviews: DataFrame
 ) -> DataFrame:
     """Check the grain, and that no order sees seller reviews although none had been answered by its delivery.
 
-    The first answers are taken from the silver tables, independently of how the history was computed.
+    The first answers are found by a plain join, independently of the running totals behind the history.
     """
-    first_answers = (
-        lookup(items, reviews, "order_id", "inner").groupBy("seller_id").agg(F.min("answered_ts").alias("first_answer"))
-    )
-    main_sellers = items.groupBy("order_id").agg(*of_main_item("seller_id"))
-    deliveries = attach(orders, main_sellers, "order_id", "inner")
-    rows = attach(deliveries, extended.select("order_id", "seller_past_reviews"), "order_id", "inner")
+    answers = lookup(shipments, reviews, "order_id", "inner")
+    first_answers = answers.groupBy("seller_id").agg(F.min("answered_ts").alias("first_answer"))
+    rows = attach(journeys, extended.select("order_id", "seller_past_reviews"), "order_id", "inner")
     without_past = lookup(rows, first_answers, "seller_id", "inner").where("delivered_ts <= first_answer")
     leaks = without_past.selectExpr("count(*) AS checked_orders", "count_if(seller_past_reviews > 0) AS violations")
     return side_by_side(grain(base, extended), leaks).selectExpr("*", f"violations = 0 AND {KEEPS_GRAIN} AS passed")
@@ -95,3 +93,20 @@ def bad_rate_by_feature(
         .agg(F.count("*").alias("orders"), F.avg("label").alias("bad_rate"))
         .withColumn("overall_bad_rate", extended.select(F.avg("label")).scalar())
     )
+
+
+def bad_rate_by_basket(fact_orders: DataFrame) -> DataFrame:
+    """The bad-review rate by basket size and by whether several sellers ship, for punctual and late deliveries.
+
+    Lateness is held apart because it outweighs everything else. The largest ``basket_size`` stands for "or more".
+    """
+    return (
+        reviewed_deliveries(fact_orders)
+        .where("items_qty IS NOT NULL")
+        .groupBy(
+            F.least("items_qty", F.lit(LARGE_BASKET)).cast("int").alias("basket_size"),
+            (F.col("sellers_qty") > 1).alias("has_several_sellers"),
+            "is_late",
+        )
+        .agg(F.count("*").alias("orders"), F.avg(F.col("is_bad_review").cast("int")).alias("bad_rate"))
+    )

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from orderlake.functions.geo import great_circle_km
 from orderlake.functions.measures import rounded_ratio, smoothed_rate
 from orderlake.operators.cumulative import totals_before
+from orderlake.operators.dedup import greatest_per_key
 from orderlake.operators.joins import attach, lookup
 from orderlake.operators.series import with_trailing_sums
-from orderlake.plans.gold import IS_BAD_REVIEW, IS_DELIVERED, IS_LATE, basket_totals, with_coordinates, with_review
+from orderlake.plans import gold
+from orderlake.plans.gold import IS_BAD_REVIEW, IS_DELIVERED, IS_LATE
 
 # Models learn from the purchases before this day and are tested on the rest.
 TEST_START = date(2018, 5, 1)
@@ -67,62 +69,94 @@ SELLER_HISTORY_COLUMNS = (
     "seller_past_late_rate",
     "seller_tenure_days",
 )
-TIMELINE_COLUMNS = ("order_id", "purchase_ts", "carrier_ts", "delivered_ts", "is_late", "seller_shipped_late")
 
+# An order is dispatched late if the carrier got it after the earliest of its items' deadlines.
+DEADLINE = "min(shipping_limit_ts) AS shipping_limit_ts"
+SHIPPED_LATE = "int(carrier_ts > shipping_limit_ts) AS seller_shipped_late"
 
-def of_main_item(*columns: str, among: str = "true") -> list[Column]:
-    """Aggregates over an order's items: the ``columns`` of the most expensive one, the first on ties.
 
-    No two items of an order rank the same, so all columns come from one item. Only the items that meet the
-    condition ``among`` compete.
-    """
-    rank = f"if({among}, struct(price, -bigint(order_item_id)), NULL)"
-    return [F.expr(f"max_by({column}, {rank}) AS {column}") for column in columns]
+def _item_rank() -> list[Column]:
+    """An order's main item is the one that ranks highest by this: the most expensive, the first on ties."""
+    return [F.col("price"), (-F.col("order_item_id").cast("bigint")).alias("earliness")]
 
 
 def main_item(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each order's most expensive item, with its seller, product and category."""
     ids = ("order_item_id", "seller_id", "product_id")
-    mains = items.groupBy("order_id").agg(*of_main_item(*ids), F.max("price").alias("price"))
+    mains = greatest_per_key(items, ["order_id"], [*_item_rank(), *ids])
     described = lookup(mains, products.select("product_id", "category"), "product_id")
     return described.select("order_id", *ids, "category", "price")
 
 
-def described_baskets(items: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """The basket totals of each order, with the seller and category of its most expensive known product."""
-    described = lookup(items, dim_product.selectExpr("product_id", "category", "true AS is_known"), "product_id")
-    return basket_totals(described, *of_main_item("seller_id", "category", among="is_known"))
+def order_timeline(tracked_orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Each order's purchase, dispatch and delivery, and whether the delivery and the dispatch were late."""
+    deadlines = items.groupBy("order_id").agg(F.expr(DEADLINE))
+    return attach(tracked_orders, deadlines, "order_id").selectExpr(
+        "order_id", "purchase_ts", "carrier_ts", "delivered_ts", f"{IS_LATE} AS is_late", SHIPPED_LATE
+    )
+
+
+def shipments(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per order and seller: the totals, the deadline, the top item, and the top item among known products."""
+    described = lookup(items, products.select("product_id", "category"), "product_id")
+    return gold.shipment_totals(
+        described,
+        F.expr(DEADLINE),
+        F.max(F.struct(*_item_rank(), "product_id")).alias("top_item"),
+        F.max(F.when(F.isnotnull("category"), F.struct(*_item_rank(), "category"))).alias("top_known_item"),
+    )
 
 
-def delivery_features(described_orders: DataFrame, dim_seller: DataFrame, geolocation: DataFrame) -> DataFrame:
-    """The base features of every delivered order; ``label`` is null while the order has no review.
+def journeys(
+    tracked_orders: DataFrame, customers: DataFrame, shipments: DataFrame, payments: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """One row per order with all that features need of it. Orders of unknown customers stay, as history.
 
-    The input is the order details over :func:`described_baskets`. The address is thus the order's own, not the
-    buyer's latest, which may lie in the future.
+    ``seller_id`` and ``product_id`` are those of the main item. ``origin_id``, a seller, and ``main_category``
+    are those of the main item among known products.
     """
-    origins = dim_seller.selectExpr("seller_id", "state AS seller_state", "lat AS seller_lat", "lng AS seller_lng")
-    deliveries = described_orders.where(f"{IS_DELIVERED} AND delivery_days IS NOT NULL")
-    routes = with_coordinates(lookup(deliveries, origins, "seller_id", "inner"), geolocation)
-    return routes.withColumns(
-        {
-            "freight_ratio": rounded_ratio("freight_value", "order_value", 3),
-            "promised_days": F.datediff("estimated_delivery_ts", "purchase_ts"),
-            "main_category": F.col("category"),
-            "customer_state": F.col("state"),
-            "same_state": F.expr("int(state = seller_state)"),
-            "distance_km": F.round(great_circle_km("seller_lat", "seller_lng", "lat", "lng"), 1),
-            "label": F.expr("int(is_bad_review)"),
-        }
-    ).select("order_id", "date_key", *BASE_FEATURES, "label", "delivered_ts")
+    baskets = gold.basket_totals(
+        shipments,
+        F.expr(DEADLINE),
+        F.max(F.struct("top_item.*", "seller_id")).alias("main"),
+        F.max(F.when(F.isnotnull("top_known_item"), F.struct("top_known_item.*", "seller_id"))).alias("known"),
+    ).selectExpr(
+        "* EXCEPT (main, known, items_value)",
+        "main.seller_id",
+        "main.product_id",
+        "known.seller_id AS origin_id",
+        "known.category AS main_category",
+    )
+    addresses = customers.select("customer_id", "zip_prefix", "state", F.lit(True).alias("has_customer"))
+    orders = gold.with_children(tracked_orders, baskets, payments, reviews).selectExpr("*", SHIPPED_LATE)
+    unused = ("customer_id", "approved_ts", "carrier_ts", "shipping_limit_ts", "paid_value", "payments_qty")
+    return gold.customer_orders(orders, addresses, "left").drop(*unused)
 
 
-def dispatches(tracked_orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each order with its main seller and product, and whether the carrier got it after an item's deadline."""
-    deadline = F.min("shipping_limit_ts").alias("deadline")
-    baskets = items.groupBy("order_id").agg(deadline, *of_main_item("seller_id", "product_id"))
-    return attach(tracked_orders, baskets, "order_id").selectExpr(
-        "*", f"{IS_LATE} AS is_late", "int(carrier_ts > deadline) AS seller_shipped_late"
+def deliveries(journeys: DataFrame, dim_seller: DataFrame) -> DataFrame:
+    """The :func:`journeys` that can be scored: timed deliveries from a known seller to a known customer."""
+    origins = dim_seller.selectExpr(
+        "seller_id AS origin_id", "state AS seller_state", "lat AS seller_lat", "lng AS seller_lng"
     )
+    delivered = journeys.where(f"has_customer AND {IS_DELIVERED} AND delivery_days IS NOT NULL")
+    return lookup(delivered, origins, "origin_id", "inner")
+
+
+def delivery_features(deliveries: DataFrame, geolocation: DataFrame) -> DataFrame:
+    """The base features of :func:`deliveries`; ``label`` is null while the order has no review.
+
+    The address is the order's own, not the buyer's latest, which may lie in the future.
+    """
+    derived = {
+        "freight_ratio": rounded_ratio("freight_value", "order_value", 3),
+        "promised_days": F.datediff("estimated_delivery_ts", "purchase_ts"),
+        "customer_state": F.col("state"),
+        "same_state": (F.col("state") == F.col("seller_state")).cast("int"),
+        "distance_km": F.round(great_circle_km("seller_lat", "seller_lng", "lat", "lng"), 1),
+        "label": F.col("is_bad_review").cast("int"),
+    }
+    routes = gold.with_coordinates(deliveries, geolocation)
+    return routes.withColumns(derived).select("order_id", "date_key", *BASE_FEATURES, "label")
 
 
 def late_prior(orders: DataFrame) -> Column:
@@ -139,53 +173,50 @@ def _rate_before_test(frame: DataFrame, condition: str, known_at: str) -> Column
     return frame.where(f"{known_at} < DATE '{TEST_START}'").selectExpr(f"avg(int({condition}))").scalar()
 
 
-def seller_events(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+def seller_events(shipments: DataFrame, journeys: DataFrame) -> DataFrame:
     """What each order adds to the record of each of its sellers, and when: once reviewed, and once delivered."""
-    shipments = lookup(items.select("seller_id", "order_id").distinct(), with_review(orders, reviews), "order_id", "inner")
-    return shipments.selectExpr(
+    sales = lookup(shipments.select("seller_id", "order_id"), journeys.drop("seller_id"), "order_id", "inner")
+    return sales.selectExpr(
         "seller_id",
-        "xxhash64(order_id) AS spread",
+        "order_id",
         "purchase_ts AS debut_ts",
         f"""stack(2,
             answered_ts, 1, int(is_bad_review), 0, 0,
-            if(delivery_delay_days IS NULL, NULL, delivered_ts), 0, 0, 1, int({IS_LATE})
+            if(is_late IS NULL, NULL, delivered_ts), 0, 0, 1, int(is_late)
         ) AS (known_at, {", ".join(SELLER_RECORD)})""",
     )
 
 
-def delivery_histories(dispatches: DataFrame, orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The delivered :func:`dispatches`, each with its main seller's record as it stood just before the delivery.
+def delivery_histories(deliveries: DataFrame, events: DataFrame, prior_bad: Column, prior_late: Column) -> DataFrame:
+    """The reviewed :func:`deliveries`, each with its main seller's record as it stood just before the delivery.
 
-    The record is a running total over :func:`seller_events`. A late order is often reviewed before it arrives;
-    that review is its own label, so it is taken out again.
+    The record is a running total over the :func:`seller_events`. A late order is often reviewed before it
+    arrives; that review is its own label, so it is taken out again.
     """
-    probes = with_review(dispatches.where(IS_DELIVERED), reviews).selectExpr(
+    probes = deliveries.where("review_score IS NOT NULL").selectExpr(
         "order_id",
         "seller_id",
         "product_id",
         "purchase_ts",
         "seller_shipped_late",
-        "xxhash64(order_id) AS spread",
         "delivered_ts AS known_at",
         "if(answered_ts < delivered_ts, is_bad_review, NULL) AS own_verdict",
     )
-    events = seller_events(orders, items, reviews)
-    records = totals_before(probes, events, ["seller_id"], "known_at", "spread", SELLER_RECORD, lowest=["debut_ts"])
-    return records.withColumns(
-        {
-            "past_reviews": F.expr("past_reviews - int(own_verdict IS NOT NULL)"),
-            "past_bad": F.expr("past_bad - int(own_verdict IS TRUE)"),
-            "prior_bad": bad_review_prior(reviews),
-            "prior_late": late_prior(orders),
-        }
-    ).withColumns(
+    records = totals_before(probes, events, ["seller_id"], "known_at", "order_id", SELLER_RECORD, lowest=["debut_ts"])
+    evidence = {
+        "past_reviews": F.expr("past_reviews - int(own_verdict IS NOT NULL)"),
+        "past_bad": F.expr("past_bad - int(own_verdict IS TRUE)"),
+        "prior_bad": prior_bad,
+        "prior_late": prior_late,
+    }
+    return records.withColumns(evidence).withColumns(
         {
             "seller_past_bad_rate": smoothed_rate("past_bad", "past_reviews", "prior_bad", SELLER_SMOOTHING),
             "seller_past_late_rate": smoothed_rate("past_late", "past_deliveries", "prior_late", SELLER_SMOOTHING),
             "seller_tenure_days": F.datediff("purchase_ts", "debut_ts"),
             "day": F.to_date("known_at"),
         }
-    ).select(*SELLER_HISTORY_COLUMNS, "product_id", "purchase_ts", "seller_shipped_late", "day")
+    )
 
 
 def state_deliveries(customer_orders: DataFrame) -> DataFrame:
@@ -201,18 +232,20 @@ def with_recent_deliveries(state_days: DataFrame) -> DataFrame:
     return with_trailing_sums(state_days, "day", recent, STATE_WINDOW_DAYS, ["state"])
 
 
-def state_late_rates(customer_orders: DataFrame, orders: DataFrame) -> DataFrame:
+def state_late_rates(customer_orders: DataFrame, prior: Column) -> DataFrame:
     """Each state's smoothed share of late deliveries over the thirty days before each delivery day."""
     state_days = (
         state_deliveries(customer_orders)
         .groupBy("state", "day")
         .agg(*(F.sum(count).alias(count) for count in ("delivered_n", "late_n")))
     )
-    rate = smoothed_rate("late_30d", "delivered_30d", late_prior(orders), STATE_SMOOTHING)
+    rate = smoothed_rate("late_30d", "delivered_30d", prior, STATE_SMOOTHING)
     return with_recent_deliveries(state_days).withColumn("state_late_rate_30d", rate)
 
 
-def extended_features(base: DataFrame, histories: DataFrame, state_rates: DataFrame, dim_product: DataFrame) -> DataFrame:
+def extended_features(
+    base: DataFrame, histories: DataFrame, state_rates: DataFrame, dim_product: DataFrame
+) -> DataFrame:
     """The base table with the five groups of added features. All joins are to-one and keep every row."""
     rates = state_rates.selectExpr("state AS customer_state", "day", "state_late_rate_30d")
     extended = lookup(attach(base, histories, "order_id"), rates, ["customer_state", "day"])

@@ -59,9 +59,9 @@ FACT_ORDERS_COLUMNS = (
 )
 
 
-def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The orders of known customers, with buyer, address, purchase date and delivery; all facts start here."""
-    return lookup(orders, customers, "customer_id", "inner").selectExpr(
+def customer_orders(orders: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """Orders with buyer, address, purchase date and delivery. The facts hold only those of known customers."""
+    return lookup(orders, customers, "customer_id", how).selectExpr(
         "*",
         "date(purchase_ts) AS date_key",
         "datediff(delivered_ts, purchase_ts) AS delivery_days",
@@ -101,9 +101,9 @@ def dim_date(spark: SparkSession, first: date = CALENDAR_SPAN[0], last: date = C
 def dim_customer(customer_orders: DataFrame, geolocation: DataFrame) -> DataFrame:
     """One row per person, at the address of their latest order. A ``customer_id`` is new for every order."""
     persons = customer_orders.groupBy("customer_unique_id").agg(
-        F.expr("max(struct(purchase_ts, order_id, zip_prefix, city, state)) AS latest"),
-        F.expr("min(purchase_ts) AS first_purchase_ts"),
-        F.expr("count(*) AS total_orders"),
+        F.max(F.struct("purchase_ts", "order_id", "zip_prefix", "city", "state")).alias("latest"),
+        F.min("purchase_ts").alias("first_purchase_ts"),
+        F.count("*").alias("total_orders"),
     )
     return with_coordinates(persons.select("*", "latest.*"), geolocation).select(
         "customer_unique_id",
@@ -161,37 +161,56 @@ def fact_payments(payments: DataFrame, customer_orders: DataFrame) -> DataFrame:
     )
 
 
-def basket_totals(items: DataFrame, *more: Column) -> DataFrame:
+def shipment_totals(items: DataFrame, *more: Column) -> DataFrame:
+    """Per shipment, which is one seller's part of an order: its items, their cost, and any ``more`` aggregates."""
+    return items.groupBy("order_id", "seller_id").agg(
+        F.count("*").alias("items_qty"),
+        F.sum("price").alias("items_value"),
+        F.sum("freight_value").alias("freight_value"),
+        *more,
+    )
+
+
+def basket_totals(shipments: DataFrame, *more: Column) -> DataFrame:
     """Per order: how many items and sellers it has, what goods and freight cost, and any ``more`` aggregates."""
-    return items.groupBy("order_id").agg(
-        F.expr("count(*) AS items_qty"),
-        F.expr("count(DISTINCT seller_id) AS sellers_qty"),
-        F.expr("sum(price) AS items_value"),
-        F.expr("sum(freight_value) AS freight_value"),
-        F.expr(f"cast(sum(price) + sum(freight_value) AS {MONEY_TOTAL}) AS order_value"),
+    goods, freight = F.sum("items_value"), F.sum("freight_value")
+    return shipments.groupBy("order_id").agg(
+        F.sum("items_qty").alias("items_qty"),
+        F.count("seller_id").alias("sellers_qty"),
+        goods.cast(MONEY_TOTAL).alias("items_value"),
+        freight.cast(MONEY_TOTAL).alias("freight_value"),
+        (goods + freight).cast(MONEY_TOTAL).alias("order_value"),
         *more,
     )
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
     """Per order: what was paid and how. The main type is that of the largest payment, the first on ties."""
-    rank = "if(payment_value IS NULL, NULL, struct(payment_value, -bigint(payment_sequential)))"
+    rank = F.when(F.isnotnull("payment_value"), F.struct("payment_value", -F.col("payment_sequential").cast("bigint")))
     return payments.groupBy("order_id").agg(
-        F.expr("sum(payment_value) AS paid_value"),
-        F.expr(f"max_by(payment_type, {rank}) AS main_payment_type"),
-        F.expr("max(installments) AS max_installments"),
-        F.expr("count(*) AS payments_qty"),
+        F.sum("payment_value").alias("paid_value"),
+        F.max_by("payment_type", rank).alias("main_payment_type"),
+        F.max("installments").alias("max_installments"),
+        F.count("*").alias("payments_qty"),
     )
 
 
+def with_children(orders: DataFrame, baskets: DataFrame, payments: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add to each order its basket, its payments and its review.
+
+    Children are reduced to one row per order before they are joined, so nothing fans out. An order without
+    items or payments has nulls there, not zeros, and so stays out of sums and means.
+    """
+    itemized = attach(with_review(orders, reviews), baskets, "order_id")
+    return attach(itemized, payment_totals(payments), "order_id")
+
+
 def order_details(
-    orders: DataFrame, customers: DataFrame, baskets: DataFrame, payments: DataFrame, reviews: DataFrame
+    orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame, reviews: DataFrame
 ) -> DataFrame:
     """Everything known about each order of a known customer; the order fact is a selection of these columns.
 
-    Children are reduced to one row per order before they are joined, so nothing fans out. An order without
-    items or payments has nulls there, not zeros, and so stays out of sums and means. The customer comes last,
-    because that is the only join for which the orders have to move.
+    The customer comes last, because that is the only join for which the orders have to move.
     """
-    itemized = attach(with_review(orders, reviews), baskets, "order_id")
-    return customer_orders(attach(itemized, payment_totals(payments), "order_id"), customers)
+    baskets = basket_totals(shipment_totals(items))
+    return customer_orders(with_children(orders, baskets, payments, reviews), customers)

@@ -206,11 +206,11 @@ def category_correlation(categories: DataFrame) -> DataFrame:
     """How lateness and score move together across :func:`large_categories`, and the median of each."""
     measures = ("pct_late", "avg_review")
     medians = exact_quantiles(melt(categories, [], measures, "name", "value"), "value", {"median": MEDIAN}, ["name"])
-    spread = "stddev_pop(pct_late) * stddev_pop(avg_review)"
+    late, review = map(F.col, measures)
+    both_vary = (F.min(late) < F.max(late)) & (F.min(review) < F.max(review))
+    pearson = F.try_divide(F.covar_pop(late, review), F.stddev_pop(late) * F.stddev_pop(review))
     return side_by_side(
         categories.selectExpr("count(*) AS categories"),
-        categories.dropna(subset=measures).selectExpr(
-            f"try_divide(covar_pop(pct_late, avg_review), {spread}) AS correlation"
-        ),
+        categories.dropna(subset=measures).select(F.when(both_vary, pearson).alias("correlation")),
         medians.selectExpr(*(f"max(median) FILTER (WHERE name = '{name}') AS median_{name}" for name in measures)),
     )

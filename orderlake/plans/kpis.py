@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.measures import MONEY_TOTAL, as_percent, rounded_mean, rounded_ratio
 from orderlake.operators.joins import attach, lookup
-from orderlake.plans.gold import IS_DELIVERED, IS_SALE, ITEM_VALUE
+from orderlake.plans.gold import IS_DELIVERED, IS_SALE, ITEM_VALUE, shipment_totals
 
 # 2^14 registers keep the standard error of a distinct count below one percent.
 SKETCH_SIZE_LOG2 = 14
@@ -42,7 +42,7 @@ def headline(fact_orders: DataFrame) -> DataFrame:
 
 def sellers_by_item(items: DataFrame, fact_orders: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Seller figures over orders of every status, an order weighing once per item sold."""
-    return _seller_figures(items, fact_orders, dim_seller, weight=F.count("*"))
+    return _seller_figures(items, fact_orders, dim_seller, weight=F.col("items_qty"))
 
 
 def sellers_by_order(items: DataFrame, fact_orders: DataFrame, dim_seller: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def sellers_by_order(items: DataFrame, fact_orders: DataFrame, dim_seller: DataF
 
 
 def _seller_figures(items: DataFrame, fact_orders: DataFrame, dim_seller: DataFrame, weight: Column) -> DataFrame:
-    shipments = items.groupBy("order_id", "seller_id").agg(weight.alias("weight"), F.expr(f"sum({ITEM_VALUE}) AS gmv"))
+    shipments = shipment_totals(items, F.expr(f"sum({ITEM_VALUE}) AS gmv")).withColumn("weight", weight)
     outcomes = fact_orders.select("order_id", "delivery_delay_days", "review_score")
     figures = (
         lookup(shipments, outcomes, "order_id", "inner")
@@ -161,3 +161,18 @@ def approx_monthly_customers(fact_orders: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("buyers").alias("customers"),
         F.hll_sketch_estimate(buyers_so_far).alias("customers_to_date"),
     )
+
+
+def repeat_purchases(fact_orders: DataFrame) -> DataFrame:
+    """How many persons bought once, twice and so on, and how long it took them to come back, on average."""
+    persons = (
+        fact_orders.where(f"{IS_SALE} AND customer_unique_id IS NOT NULL")
+        .groupBy("customer_unique_id")
+        .agg(
+            F.count("*").alias("purchases"),
+            F.try_divide(F.datediff(F.max("date_key"), F.min("date_key")), F.count("date_key") - 1).alias("pause"),
+        )
+    )
+    return persons.groupBy("purchases").agg(
+        F.count("*").alias("customers"), F.sum("purchases").alias("orders"), F.avg("pause").alias("avg_days_between")
+    )

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.parsing import to_degrees, to_int, to_money, to_time
+from orderlake.functions.text import ZIP_PREFIX_LENGTH
 from orderlake.operators.checks import Key, judge, key_usage
 from orderlake.operators.joins import flag_missing, side_by_side, stack
 from orderlake.plans import reconciliation, silver
 from orderlake.plans.reconciliation import ONE_CENT
 from orderlake.plans.tables import Tables
+from orderlake.sources.raw import LOAD_TIME, SOURCE_COLUMNS
 
 MIN_PCT_GEOCODED = 99
 
@@ -104,7 +106,7 @@ def orphan_items(items: DataFrame, orders: DataFrame, products: DataFrame, selle
 def geocode_coverage(customers: DataFrame, sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """How many customer and seller addresses of each state get coordinates, and whether that is enough."""
     parties = {"customer": customers, "seller": sellers}
-    addresses = stack(table.selectExpr(f"'{party}' AS party", "state", "zip_prefix") for party, table in parties.items())
+    addresses = stack(rows.selectExpr(f"'{name}' AS party", "state", "zip_prefix") for name, rows in parties.items())
     return (
         flag_missing(addresses.groupBy(*addresses.columns).count(), geolocation, "zip_prefix", "is_unknown")
         .groupBy("party", "state")
@@ -143,3 +145,54 @@ def _audit_source(raw: DataFrame, source: str) -> DataFrame:
 
 def _count_out_of_range(name: str) -> str:
     return f"count_if(NOT {name} {ALLOWED_VALUES[name]})" if name in ALLOWED_VALUES else "0L"
+
+
+def zip_prefix_audit(raw: Callable[[str], DataFrame]) -> DataFrame:
+    """Per export with addresses, how many zip prefixes are in each ``condition`` before they are normalized.
+
+    Normalizing never fails, so a prefix that it pads, cuts or cannot mend shows nowhere else.
+    """
+    parties = {"customers": "customer", "sellers": "seller", "geolocation": "geolocation"}
+    prefixes = stack(
+        raw(source).select(F.lit(f"raw_{source}").alias("table_name"), F.trim(f"{party}_zip_code_prefix").alias("zip"))
+        for source, party in parties.items()
+    )
+    length = F.length("zip")
+    condition = (
+        F.when(length.isNull() | (length == 0), "missing")
+        .when(F.col("zip").rlike("[^0-9]"), "not_digits")
+        .when(length < ZIP_PREFIX_LENGTH, "lost_zeros")
+        .when(length > ZIP_PREFIX_LENGTH, "too_long")
+        .otherwise("intact")
+    )
+    return prefixes.groupBy("table_name", condition.alias("condition")).agg(F.count("*").alias("row_count"))
+
+
+def load_conflicts(raw: Callable[[str], DataFrame]) -> DataFrame:
+    """Per export that goes by load time: its keys, those delivered again, and those whose last load disagrees.
+
+    For the last kind no row is the most recent, so the tie rule decides and the source deserves a look.
+    """
+    entities = (silver.ORDERS, silver.CUSTOMERS, silver.SELLERS, silver.ITEMS, silver.PAYMENTS, silver.PRODUCTS)
+    return stack(_conflicts(raw(entity.source), entity) for entity in entities)
+
+
+def _conflicts(raw: DataFrame, entity: silver.Entity) -> DataFrame:
+    values = F.struct(*(name for name in SOURCE_COLUMNS[entity.source] if name not in entity.keys)).alias("values")
+    loaded = F.unix_micros(LOAD_TIME)
+    greatest_of_last_load = F.max(F.struct(loaded, values))["values"]
+    least_of_last_load = F.min(F.struct(-loaded, values))["values"]
+    per_key = (
+        raw.where(entity.is_valid())
+        .groupBy(*entity.raw_keys())
+        .agg(
+            (F.min(loaded) < F.max(loaded)).alias("is_redelivered"),
+            (greatest_of_last_load != least_of_last_load).alias("is_conflicting"),
+        )
+    )
+    return per_key.select(
+        F.lit(f"raw_{entity.source}").alias("table_name"),
+        F.count("*").alias("valid_keys"),
+        F.count_if("is_redelivered").alias("redelivered_keys"),
+        F.count_if("is_conflicting").alias("conflicting_keys"),
+    )

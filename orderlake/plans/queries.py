@@ -124,6 +124,11 @@ def approx_monthly_customers(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.approx_monthly_customers(Tables.from_parquet(spark, folder).customer_orders)
 
 
+def repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """How many persons buy again, and how soon."""
+    return kpis.repeat_purchases(Tables.from_parquet(spark, folder).customer_orders)
+
+
 def gmv_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """The same money from all three facts, with the orders that explain the differences."""
     tables = Tables.from_parquet(spark, folder)
@@ -169,6 +174,16 @@ def raw_value_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.raw_value_audit(Tables.from_parquet(spark, folder).raw)
 
 
+def zip_prefix_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many raw zip prefixes are intact, have lost their zeros, or are beyond repair."""
+    return quality.zip_prefix_audit(Tables.from_parquet(spark, folder).raw)
+
+
+def load_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many keys were delivered again, and for how many the last load contradicts itself."""
+    return quality.load_conflicts(Tables.from_parquet(spark, folder).raw)
+
+
 def geocode_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """In which states addresses fail to get coordinates."""
     tables = Tables.from_parquet(spark, folder)
@@ -239,17 +254,20 @@ def main_item(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's purchase, dispatch and delivery, and whether the seller dispatched late."""
-    return Tables.from_parquet(spark, folder).order_timeline
+    tables = Tables.from_parquet(spark, folder)
+    return features.order_timeline(tables.tracked_orders, tables.silver_order_items)
 
 
 def seller_history_asof(spark: SparkSession, folder: str) -> DataFrame:
     """For each labelled order, its seller's track record as known just before the delivery."""
-    return Tables.from_parquet(spark, folder).ready_for_history().seller_history
+    tables = Tables.from_parquet(spark, folder).ready_for_history()
+    return tables.delivery_histories.select(*features.SELLER_HISTORY_COLUMNS)
 
 
 def state_late_30d(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's smoothed late-delivery rate over the previous thirty days."""
-    return Tables.from_parquet(spark, folder).state_late_rates
+    tables = Tables.from_parquet(spark, folder)
+    return features.state_late_rates(tables.customer_orders, features.late_prior(tables.silver_orders))
 
 
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,3 +290,8 @@ def bad_rate_by_feature(spark: SparkSession, folder: str) -> DataFrame:
     """Whether seller history, regional lateness and late dispatch tell good reviews from bad."""
     tables = Tables.from_parquet(spark, folder).ready_for_history().staged("features_extended")
     return feature_review.bad_rate_by_feature(tables.features_extended)
+
+
+def bad_rate_by_basket(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether large baskets and split shipments are rated worse even when they arrive on time."""
+    return feature_review.bad_rate_by_basket(Tables.from_parquet(spark, folder).fact_orders)

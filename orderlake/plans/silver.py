@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,23 +73,23 @@ class Entity:
         has_id = F.isnotnull(self.id_column)
         return has_id & self.rule() if self.rule else has_id
 
+    def raw_keys(self) -> list[ColumnOrName]:
+        """The key of a raw row; its sequence number counts as an integer, so ``01`` equals ``1``."""
+        sequence = [to_int(self.sequence_column).alias("_sequence")] if self.sequence_column else []
+        return [self.id_column, *sequence]
+
     def versioned(self, raw: DataFrame) -> DataFrame:
         """The table with a ``_version`` column: of two rows with one key, the greater version wins."""
-        is_valid, keys, ranking, columns = self._expressions
-        return greatest_per_key(raw.where(is_valid), keys, ranking, VERSION).select(*columns, VERSION)
+        return self._winners(raw).select(*self.columns(), VERSION)
 
     def clean(self, raw: DataFrame) -> DataFrame:
         """The silver table of this export."""
-        return self.versioned(raw).drop(VERSION)
-
-    @cached_property
-    def _expressions(self) -> tuple[Column, list[ColumnOrName], list[ColumnOrName], list[ColumnOrName]]:
-        """Built on first use, since columns need a running JVM, and then kept for every later batch."""
-        keys: list[ColumnOrName] = [self.id_column]
-        if self.sequence_column:
-            keys.append(to_int(self.sequence_column).alias("_sequence"))
+        return self._winners(raw).select(*self.columns())
+
+    def _winners(self, raw: DataFrame) -> DataFrame:
+        recency = self.recency() if self.recency else LOAD_TIME
         tie_breakers = [name for name in SOURCE_COLUMNS[self.source][: self.compared] if name != self.id_column]
-        return self.is_valid(), keys, [self.recency() if self.recency else LOAD_TIME, *tie_breakers], self.columns()
+        return greatest_per_key(raw.where(self.is_valid()), self.raw_keys(), [recency, *tie_breakers], VERSION)
 
 
 def _order_columns() -> list[ColumnOrName]:

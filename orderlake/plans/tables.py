@@ -53,21 +53,24 @@ class Tables:
         return self.written(Warehouse.scratch(self.spark), *(name for name in names if name not in self.stored))
 
     def ready_for_history(self) -> Tables:
-        """Stage what the extended features are joined from, after the silver tables that those parts share."""
-        shared = self.staged("tracked_orders", "silver_customers", "silver_order_items", "review_scores", "dim_product")
-        return shared.staged("features_base", "delivery_histories", "state_late_rates")
+        """Stage the tables that the seller histories and the extended features read more than once."""
+        return self.staged("shipments", "review_scores").staged("journeys")
 
     def loaded_before(self, day: date) -> Tables:
         """The tables as they would have been built from only the rows loaded before ``day``."""
         return Tables(self.spark, lambda source: self.raw(source).where(F.col(LOAD_TIME) < day))
 
     @cached_property
-    def tracked_orders(self) -> DataFrame:
-        return silver.TRACKED_ORDERS.clean(self.raw("orders"))
+    def silver_orders(self) -> DataFrame:
+        return silver.ORDERS.clean(self.raw("orders"))
 
     @cached_property
-    def silver_orders(self) -> DataFrame:
-        return self.tracked_orders.drop("carrier_ts")
+    def tracked_orders(self) -> DataFrame:
+        """The silver orders with the time at which the carrier took them over, which only the export has."""
+        tracked = silver.TRACKED_ORDERS.clean(self.raw("orders"))
+        if "silver_orders" in self.stored:
+            return attach(self.silver_orders, tracked.select("order_id", "carrier_ts"), "order_id")
+        return tracked
 
     @cached_property
     def silver_customers(self) -> DataFrame:
@@ -91,6 +94,7 @@ class Tables:
 
     @cached_property
     def review_scores(self) -> DataFrame:
+        """The silver reviews without their text."""
         if "silver_order_reviews" in self.stored:
             return self.silver_order_reviews.select("order_id", "review_score", "answered_ts")
         return silver.REVIEW_SCORES.clean(self.raw("order_reviews"))
@@ -105,30 +109,35 @@ class Tables:
 
     @cached_property
     def zip_coordinates(self) -> DataFrame:
+        """The silver geolocation without its place names."""
         if "silver_geolocation" in self.stored:
             return self.silver_geolocation.select("zip_prefix", *silver.AXES)
         return silver.zip_coordinates(self.raw("geolocation"))
 
     @cached_property
     def customer_orders(self) -> DataFrame:
+        """The rows of the order fact, with at least the columns that come from the order and its customer."""
         if self.stored.keys() & {"reviewed_orders", "order_details"}:
             return self.reviewed_orders
         return gold.customer_orders(self.silver_orders, self.silver_customers)
 
     @cached_property
     def reviewed_orders(self) -> DataFrame:
+        """The same rows, with the review as well."""
         if "order_details" in self.stored:
             return self.order_details
         return gold.customer_orders(gold.with_review(self.silver_orders, self.review_scores), self.silver_customers)
 
     @cached_property
     def order_details(self) -> DataFrame:
-        return self._order_details(gold.basket_totals(self.silver_order_items))
+        """The same rows, with basket and payments as well."""
+        items, payments = self.silver_order_items, self.silver_order_payments
+        return gold.order_details(self.silver_orders, self.silver_customers, items, payments, self.review_scores)
 
-    def _order_details(self, baskets: DataFrame) -> DataFrame:
-        return gold.order_details(
-            self.silver_orders, self.silver_customers, baskets, self.silver_order_payments, self.review_scores
-        )
+    @cached_property
+    def _order_headers(self) -> DataFrame:
+        """Where the item and payment facts get an order's buyer, date and status at the least cost."""
+        return self.fact_orders if "fact_orders" in self.stored else self.customer_orders
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -148,7 +157,7 @@ class Tables:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return gold.fact_sales(self.silver_order_items, self.customer_orders)
+        return gold.fact_sales(self.silver_order_items, self._order_headers)
 
     @cached_property
     def fact_orders(self) -> DataFrame:
@@ -156,7 +165,7 @@ class Tables:
 
     @cached_property
     def fact_payments(self) -> DataFrame:
-        return gold.fact_payments(self.silver_order_payments, self.customer_orders)
+        return gold.fact_payments(self.silver_order_payments, self._order_headers)
 
     @cached_property
     def kpi_monthly(self) -> DataFrame:
@@ -167,39 +176,37 @@ class Tables:
         return kpis.sellers_by_item(self.silver_order_items, self.fact_orders, self.silver_sellers)
 
     @cached_property
-    def delivery_features(self) -> DataFrame:
-        described_orders = self._order_details(features.described_baskets(self.silver_order_items, self.dim_product))
-        return features.delivery_features(described_orders, self.dim_seller, self.zip_coordinates)
+    def shipments(self) -> DataFrame:
+        return features.shipments(self.silver_order_items, self.dim_product)
 
     @cached_property
-    def features_base(self) -> DataFrame:
-        return self.delivery_features.where("label IS NOT NULL").drop("delivered_ts")
+    def journeys(self) -> DataFrame:
+        return features.journeys(
+            self.tracked_orders, self.silver_customers, self.shipments, self.silver_order_payments, self.review_scores
+        )
 
     @cached_property
-    def dispatches(self) -> DataFrame:
-        return features.dispatches(self.tracked_orders, self.silver_order_items)
+    def deliveries(self) -> DataFrame:
+        return features.deliveries(self.journeys, self.dim_seller)
 
     @cached_property
-    def order_timeline(self) -> DataFrame:
-        return self.dispatches.select(*features.TIMELINE_COLUMNS)
+    def delivery_features(self) -> DataFrame:
+        return features.delivery_features(self.deliveries, self.zip_coordinates)
+
+    @cached_property
+    def features_base(self) -> DataFrame:
+        return self.delivery_features.where("label IS NOT NULL")
 
     @cached_property
     def delivery_histories(self) -> DataFrame:
         return features.delivery_histories(
-            self.dispatches, self.silver_orders, self.silver_order_items, self.review_scores
+            self.deliveries,
+            features.seller_events(self.shipments, self.journeys),
+            features.bad_review_prior(self.review_scores),
+            features.late_prior(self.journeys),
         )
 
-    @cached_property
-    def seller_history(self) -> DataFrame:
-        labelled = attach(self.delivery_histories, self.features_base, "order_id", "left_semi")
-        return labelled.select(*features.SELLER_HISTORY_COLUMNS)
-
-    @cached_property
-    def state_late_rates(self) -> DataFrame:
-        return features.state_late_rates(self.customer_orders, self.silver_orders)
-
     @cached_property
     def features_extended(self) -> DataFrame:
-        return features.extended_features(
-            self.features_base, self.delivery_histories, self.state_late_rates, self.dim_product
-        )
+        state_rates = features.state_late_rates(self.journeys, features.late_prior(self.journeys))
+        return features.extended_features(self.features_base, self.delivery_histories, state_rates, self.dim_product)

@@ -22,14 +22,16 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# What only a new session can be given. One job generates several hundred classes, more than Spark keeps by default,
-# and streams can share them only if their cloned sessions share the class loader.
+# What only a new session can be given. Results do not depend on any of it.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates several hundred classes, more than Spark keeps by default, and streams can share them
+    # only if their cloned sessions share the class loader.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 CONCURRENT_ACTIONS = 9

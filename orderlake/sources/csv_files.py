@@ -29,8 +29,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Export a table so that :func:`read_csv` gives the same text back."""
-    rows.write.mode("overwrite").options(**DIALECT).csv(path)
+    """Export a table to a new folder, so that :func:`read_csv` gives the same text back."""
+    rows.write.options(**DIALECT).csv(path)
 
 
 def with_audit_columns(rows: DataFrame) -> DataFrame:

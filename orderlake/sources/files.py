@@ -14,6 +14,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match ``pattern`` and that Spark has marked as completely written, sorted."""
+    return [marker.rpartition("/")[0] for marker in matching_paths(spark, f"{pattern}/_SUCCESS")]
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Make ``text`` the content of a UTF-8 file."""
     file_system, path = _locate(spark, location)
@@ -22,6 +27,7 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
     file_system, path = _locate(spark, location)
     with closing(file_system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()

@@ -3,74 +3,88 @@
 A merge writes only the rows that it changes, into a new numbered folder, and readers see a folder only once
 Spark has marked it as finished. So a merge that stops leaves the table as it was and can simply be run again.
 Every so often the current rows are written as a snapshot, after which older folders are no longer read.
-A table has one writer at a time.
+Nothing is ever overwritten or removed. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
-from pathlib import PurePosixPath
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlake.operators.dedup import greatest_per_key
-from orderlake.sources.files import matching_paths
+from orderlake.sources.files import finished_folders
 
 CHANGE = "_change"
 COMMIT = "_commit"
 COMMITS_PER_SNAPSHOT = 32
 
 
+class _Folder(NamedTuple):
+    commit: int
+    is_snapshot: bool
+    path: str
+
+
 class KeyedTable:
     """``keys`` identify a row, with null matching null. Commits are numbered from 1."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self.spark, self.path, self.keys = spark, path, list(keys)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], commits_per_snapshot: int = COMMITS_PER_SNAPSHOT
+    ):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.commits_per_snapshot = commits_per_snapshot
         self._schema: StructType | None = None
 
     def last_commit(self) -> int:
         """The number of the newest finished commit, 0 for a table that does not exist yet."""
-        return max((number for number, _ in self._folders()), default=0)
+        return max((folder.commit for folder in self._folders()), default=0)
 
     def read(self, matching: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
         """The rows after the commit ``as_of``, by default the last.
 
-        ``matching`` holds values of some key columns, and restricts the rows before anything is shuffled.
+        ``matching`` holds distinct values of some key columns, and restricts the rows before they are merged.
         """
-        folders = [folder for folder in self._folders() if as_of is None or folder[0] <= as_of]
+        folders = [folder for folder in self._folders() if as_of is None or folder.commit <= as_of]
         if not folders:
             raise FileNotFoundError(f"No finished commit in {self.path}")
-        start = max((index for index, (_, kind) in enumerate(folders) if kind == "snapshot"), default=0)
-        rows = self._scan(folders[start : start + 1], matching)
-        if later := folders[start + 1 :]:
+        start = max((index for index, folder in enumerate(folders) if folder.is_snapshot), default=0)
+        base, *later = folders[start:]
+        rows = self._scan([base], matching)
+        if later:
             changes = self._scan(later, matching)
             others = [name for name in changes.columns if name not in (*self.keys, COMMIT)]
             newest = greatest_per_key(changes, self.keys, [COMMIT, *others])
             rows = _match(rows, changes.select(*self.keys), self.keys, "left_anti").unionByName(newest)
-        return rows.where(f"{CHANGE} != 'deleted'").drop(CHANGE, COMMIT)
+        return rows.where(F.col(CHANGE) != "deleted").drop(CHANGE, COMMIT)
 
     def changes(self, commit: int) -> DataFrame:
         """The rows that a merge ``inserted``, ``updated`` or ``deleted``, as told by the column ``_change``."""
-        return self._scan([(commit, "changes")]).drop(COMMIT)
+        folders = [folder for folder in self._folders() if folder.commit == commit and not folder.is_snapshot]
+        return self._scan(folders).drop(COMMIT)
 
     def merge_newer(self, rows: DataFrame, version: str) -> None:
         """Insert the new keys of ``rows``, one row each, and update those whose ``version`` beats the stored one."""
         stored = self._stored(rows.select(*self.keys), like=rows).selectExpr(*self.keys, f"{version} AS _stored")
-        winners = _match(rows, stored, self.keys, "left").where(f"_stored IS NULL OR {version} > _stored")
-        self._commit(winners.selectExpr(*rows.columns, f"if(_stored IS NULL, 'inserted', 'updated') AS {CHANGE}"))
+        is_new = F.isnull("_stored")
+        winners = _match(rows, stored, self.keys, "left").where(is_new | (F.col(version) > F.col("_stored")))
+        self._commit(winners.select(*rows.columns, F.when(is_new, "inserted").otherwise("updated").alias(CHANGE)))
 
     def merge_recomputed(self, touched: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the content for the ``touched`` keys: those that ``rows`` lacks are deleted."""
-        values = ", ".join(name for name in rows.columns if name not in self.keys)
-        old, new = (
-            side.selectExpr(f"struct({', '.join(self.keys)}) AS _key", f"struct({values}) AS {name}")
-            for side, name in ((self._stored(touched, like=rows), "_old"), (rows, "_new"))
-        )
-        change = "CASE WHEN _old IS NULL THEN 'inserted' WHEN _new IS NULL THEN 'deleted' ELSE 'updated' END"
+        key = F.struct(*self.keys).alias("_key")
+        values = F.struct(*(name for name in rows.columns if name not in self.keys))
+        old = self._stored(touched, like=rows).select(key, values.alias("_old"))
+        new = rows.select(key, values.alias("_new"))
+        change = F.when(F.isnull("_old"), "inserted").when(F.isnull("_new"), "deleted").otherwise("updated")
         differences = old.join(new, "_key", "full").where("NOT _old <=> _new")
-        self._commit(differences.selectExpr("_key.*", "_new.*", f"{change} AS {CHANGE}"))
+        self._commit(differences.select("_key.*", "_new.*", change.alias(CHANGE)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, in one commit."""
@@ -80,35 +94,35 @@ class KeyedTable:
         return self.read(matching) if self.last_commit() else like.limit(0)
 
     def _commit(self, changes: DataFrame) -> None:
-        number = self.last_commit() + 1
-        self._write(changes, number, "changes")
-        if number % COMMITS_PER_SNAPSHOT == 0:
-            self._snapshot(self.read(), number)
-
-    def _snapshot(self, rows: DataFrame, number: int) -> None:
-        self._write(rows.withColumn(CHANGE, F.lit("inserted")), number, "snapshot")
-
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
-        numbered = rows.withColumn(COMMIT, F.lit(number))
-        numbered.write.mode("overwrite").parquet(self._folder(number, kind))
+        commit = self.last_commit() + 1
+        self._write(changes, commit, "changes")
+        if commit % self.commits_per_snapshot == 0:
+            self._snapshot(self.read(), commit)
+
+    def _snapshot(self, rows: DataFrame, commit: int) -> None:
+        self._write(rows.withColumn(CHANGE, F.lit("inserted")), commit, "snapshot")
+
+    def _write(self, rows: DataFrame, commit: int, kind: str) -> None:
+        """Each attempt gets a folder of its own, so the leftovers of one that stopped are never read."""
+        numbered = rows.withColumn(COMMIT, F.lit(commit))
+        numbered.write.parquet(f"{self.path}/{commit:08d}-{kind}-{uuid.uuid4().hex}")
         self._schema = numbered.schema
 
-    def _scan(self, folders: Sequence[tuple[int, str]], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, folders: Sequence[_Folder], matching: DataFrame | None = None) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(self._folder(*folder) for folder in folders))
+        rows = reader.parquet(*(folder.path for folder in folders))
         return rows if matching is None else _match(rows, matching, matching.columns, "left_semi")
 
-    def _folder(self, number: int, kind: str) -> str:
-        return f"{self.path}/{number:08d}-{kind}"
-
-    def _folders(self) -> list[tuple[int, str]]:
-        markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
-        names = (PurePosixPath(marker).parent.name.split("-") for marker in markers)
-        return sorted((int(number), kind) for number, kind in names)
+    def _folders(self) -> list[_Folder]:
+        folders = []
+        for path in finished_folders(self.spark, f"{self.path}/*"):
+            commit, kind, _ = path.rpartition("/")[2].split("-")
+            folders.append(_Folder(int(commit), kind == "snapshot", path))
+        return sorted(folders)
 
 
 def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join with null keys matching each other."""
     theirs = {key: f"_their_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {their_key}" for key, their_key in theirs.items()))
-    return left.join(right.withColumnsRenamed(theirs), condition, how)
+    conditions = [F.col(key).eqNullSafe(F.col(their_key)) for key, their_key in theirs.items()]
+    return left.join(right.withColumnsRenamed(theirs), conditions, how)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.errors import SourceError
 from orderlake.session import concurrently, scratch_folder
-from orderlake.sources.files import matching_paths
+from orderlake.sources.files import finished_folders
 
 
 @dataclass(frozen=True)
@@ -31,13 +32,16 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether a write of the table has finished."""
-        return bool(matching_paths(self.spark, f"{self.path(name)}/_SUCCESS"))
+        return bool(finished_folders(self.spark, self.path(name)))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def read_all(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in names}
+    def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Tables that an earlier job wrote. Raises ``SourceError`` naming those that it has not finished."""
+        if unfinished := [name for name in names if not self.exists(name)]:
+            raise SourceError(f"Missing or unfinished tables in {self.root}: {', '.join(unfinished)}")
+        return dict(zip(names, concurrently(self.spark, self.read, names)))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return the table as written."""
