@@ -133,6 +133,7 @@ class Examples:
     def __init__(self, table: DataFrame, features: Sequence[str] = BASE_FEATURES):
         self.table = table
         self.spark = table.sparkSession
+        self.features = tuple(features)
         self.numeric = [name for name in features if name not in CATEGORICAL_FEATURES]
         self.categorical = [name for name in features if name in CATEGORICAL_FEATURES]
         self._preparations: dict[str, Preparation] = {}

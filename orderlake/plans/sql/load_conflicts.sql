@@ -29,11 +29,13 @@ WITH valid AS (
     SELECT table_name, id, part, count(*) AS deliveries, arg_max(contents, load_ts) AS last_contents
     FROM loads
     GROUP BY ALL
+), sources AS (
+    SELECT 'raw_' || unnest(['orders', 'customers', 'sellers', 'products', 'order_items', 'order_payments']) AS table_name
 )
 SELECT
     table_name,
-    count(*) AS valid_keys,
+    count(id) AS valid_keys,
     count(*) FILTER (deliveries > 1) AS redelivered_keys,
     count(*) FILTER (last_contents > 1) AS conflicting_keys
-FROM per_key
+FROM sources LEFT JOIN per_key USING (table_name)
 GROUP BY table_name

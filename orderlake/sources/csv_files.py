@@ -5,9 +5,12 @@ A file whose fields may span lines cannot be split between tasks, so a large sou
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.errors import SourceError
+
 INGEST_TIME = "_ingest_ts"
 SOURCE_FILE = "_source_file"
 AUDIT_COLUMNS = (INGEST_TIME, SOURCE_FILE)
@@ -25,7 +28,12 @@ DIALECT = {
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Every column as text under its header name, empty text as null. Files with another header are refused."""
-    return spark.read.options(**DIALECT, multiLine=True, inferSchema=False, enforceSchema=False).csv(path)
+    try:
+        return spark.read.options(**DIALECT, multiLine=True, inferSchema=False, enforceSchema=False).csv(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise SourceError(f"No CSV file in {path}") from error
+        raise
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
