@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from orderlake.errors import OrderlakeError
-from orderlake.jobs import bronze, gate, layers, reports, training
+from orderlake.jobs import backtest, bronze, gate, layers, reports, scoring, training
 from orderlake.jobs.feature_study import study_features
 from orderlake.jobs.refresh import full_refresh
 from orderlake.plans.tables import Tables
@@ -65,8 +65,8 @@ def _parser() -> ArgumentParser:
     add("insights", _on_gold(reports.build_insights), "write the data of the insight charts")
     add("compare-models", _on_gold(training.compare_models), "train four models and keep the final one")
     add("study-features", _on_gold(study_features), "measure what each group of features adds")
-    add("backtest", _on_gold(training.backtest_retraining), "compare monthly retraining with a frozen model")
-    add("score", _on_gold(training.score_unreviewed), "flag unreviewed deliveries with the saved model")
+    add("backtest", _on_gold(backtest.backtest_retraining), "compare monthly retraining with a frozen model")
+    add("score", _on_gold(scoring.score_unreviewed), "flag unreviewed deliveries with the saved model")
     add("sql", _sql, "query the stored tables").add_argument("statement", help="try SHOW VIEWS")
     return parser
 

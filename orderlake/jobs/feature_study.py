@@ -12,21 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.jobs.feature_tables import audit_features, build_extended_features
-from orderlake.jobs.training import (
-    MODELS,
-    TEST_METRICS,
-    logged_metrics,
-    ordered_examples,
-    scored_sizes,
-    summarize_scores,
-)
+from orderlake.jobs.training import MODELS, ordered_examples
 from orderlake.ml import metrics
 from orderlake.ml.boosting import Recipe, fit_boosted
 from orderlake.ml.bootstrap import average_precision_gaps
 from orderlake.ml.importance import permutation_importance
-from orderlake.ml.models import score_together
+from orderlake.ml.models import BoostedModel, score_together
 from orderlake.ml.preparation import Examples
 from orderlake.ml.run_log import Run, log_runs
+from orderlake.ml.scorecard import SCORECARD_COLUMNS, scorecards
 from orderlake.ml.splits import IS_FIT, IS_TEST, IS_TRAIN, IS_VALIDATION
 from orderlake.operators.reshape import profile
 from orderlake.plans.feature_review import bad_rate_by_feature
@@ -60,7 +54,8 @@ class FeatureStudy:
         sets: Sequence[str] = tuple(FEATURE_SETS),
         validated: Sequence[str] = (),
     ):
-        self.warehouse, self.area = warehouse, warehouse.area(AREA)
+        self.warehouse = warehouse
+        self.area = warehouse.area(AREA)
         features = tuple(dict.fromkeys(feature for name in sets for feature in FEATURE_SETS[name]))
         self.examples = ordered_examples(extended, features) if validated else Examples(extended, features)
         wanted = [*((name, IS_TRAIN) for name in sets), *((name, IS_FIT) for name in validated)]
@@ -74,25 +69,25 @@ class FeatureStudy:
         """Every model's probability for every test order, written on first use."""
         return self._write_probabilities("test_probabilities", self.models, IS_TEST)
 
-    def _write_probabilities(self, name: str, models: dict, rows: str) -> DataFrame:
+    def _write_probabilities(self, name: str, models: dict[str, BoostedModel], rows: str) -> DataFrame:
         scored = score_together(models, self.examples.table.where(rows), "feature_set", "order_id", "label")
         return self.area.replace(name, scored.select("feature_set", "order_id", "label", "probability"))
 
     def comparison(self) -> DataFrame:
         """Log each set's run, and give its test metrics with its gain in average precision over the base set."""
-        summaries = summarize_scores(self.test_probabilities, "feature_set")
+        cards = scorecards(self.test_probabilities, "feature_set", self.models)
         runs, rows = [], []
         for name, model in self.models.items():
-            size, measured = len(model.features), logged_metrics(summaries.get(name))
-            runs.append(Run(f"features_{name}", {"feature_set": name, "n_features": size, **model.parameters}, measured))
-            rows.append((name, size, self.train_rows, scored_sizes(summaries.get(name))[0], *measured.values()))
+            parameters = {"feature_set": name, "n_features": len(model.features), **model.parameters}
+            runs.append(Run(f"features_{name}", parameters, cards[name]._asdict()))
+            rows.append((name, len(model.features), self.train_rows, *cards[name]))
         log_runs(self.warehouse.area(MODELS), runs)
-        sizes = "feature_set string, n_features int, train_rows bigint, test_rows bigint"
-        table = literal_frame(self.area.spark, rows, ", ".join([sizes, *(f"{name} double" for name in TEST_METRICS)]))
-        of_base = logged_metrics(summaries.get("base"))["test_pr_auc"]
-        return table.withColumns(
-            {"pr_auc_vs_base": F.col("pr_auc") - of_base, "is_selected": F.col("feature_set") == SELECTED_SET}
-        )
+        columns = f"feature_set string, n_features int, train_rows bigint, {SCORECARD_COLUMNS}"
+        standing = {
+            "pr_auc_vs_base": F.col("pr_auc") - cards["base"].pr_auc,
+            "is_selected": F.col("feature_set") == SELECTED_SET,
+        }
+        return literal_frame(self.area.spark, rows, columns).drop("test_bad").withColumns(standing)
 
     def thresholds(self) -> DataFrame:
         """Each validated set's best threshold on the validation rows, and its alerts on the test rows."""

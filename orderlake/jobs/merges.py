@@ -30,8 +30,9 @@ class SilverStore:
         """Insert the delivery's new keys, and replace the stored rows that one of its valid rows beats."""
         self.table.merge_newer(self.entity.versioned(delivery), VERSION)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        return self.table.read(matching).drop(VERSION)
+    def read(self, ids: DataFrame | None = None) -> DataFrame:
+        """The table, or only its rows with the distinct ``ids``."""
+        return (self.table.read() if ids is None else self.table.find(ids)).drop(VERSION)
 
     def read_with_load_date(self) -> DataFrame:
         """The table, each row with the day on which it was loaded."""

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.errors import QualityGateError
-from orderlake.jobs import feature_tables, gate, layers, reports, training
+from orderlake.jobs import backtest, feature_tables, gate, layers, reports, scoring, training
 from orderlake.jobs.feature_study import FEATURE_SETS, SELECTED_SET, SHORTLIST, FeatureStudy, study_features
 from orderlake.plans.features import TEST_START
 from orderlake.plans.tables import Tables
@@ -109,17 +109,18 @@ def score_new_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     tables, warehouse = _setup(spark, folder)
     tables = tables.staged("delivery_features")
     training.release_final_model(tables, warehouse)
-    return training.score_unreviewed(tables, warehouse)
+    return scoring.score_unreviewed(tables, warehouse)
 
 
 def monthly_retrain_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Compare retraining the model every month with keeping it frozen."""
-    return training.backtest_retraining(*_setup(spark, folder))
+    return backtest.backtest_retraining(*_setup(spark, folder))
 
 
 def _study(spark: SparkSession, folder: str, sets: Sequence[str], validated: Sequence[str] = ()) -> FeatureStudy:
     tables, warehouse = _setup(spark, folder)
-    return FeatureStudy(tables.ready_for_history().staged("features_extended").features_extended, warehouse, sets, validated)
+    extended = tables.ready_for_history().staged("features_extended").features_extended
+    return FeatureStudy(extended, warehouse, sets, validated)
 
 
 def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:

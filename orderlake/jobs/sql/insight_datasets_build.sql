@@ -9,7 +9,8 @@ SELECT
     (FROM located_deliveries SELECT count(*)) AS mapped_orders,
     (FROM located_deliveries SELECT median(delivery_days)) AS median_delivery_days,
     (FROM reviewed_deliveries SELECT avg(is_bad_review::INTEGER) WHERE NOT is_late) AS bad_share_on_time,
-    (FROM reviewed_deliveries SELECT avg(is_bad_review::INTEGER) WHERE delivery_delay_days >= 15) AS bad_share_very_late,
+    (FROM reviewed_deliveries SELECT avg(is_bad_review::INTEGER) WHERE delivery_delay_days >= 15)
+        AS bad_share_very_late,
     (FROM seller_lorenz_curve SELECT count(*)) AS sellers,
     (FROM category_quality SELECT count(*)) AS categories
 FROM weekday_hour_grid

@@ -7,7 +7,8 @@ WITH measured (check_name, value) AS (
     UNION ALL SELECT 'items_without_order', count(*) FROM orphan_items WHERE missing_order
     UNION ALL SELECT 'items_without_product', count(*) FROM orphan_items WHERE missing_product
     UNION ALL SELECT 'items_without_seller', count(*) FROM orphan_items WHERE missing_seller
-    UNION ALL SELECT 'scores_outside_range', count(*) FROM silver_order_reviews WHERE review_score NOT IN (1, 2, 3, 4, 5)
+    UNION ALL SELECT 'scores_outside_range', count(*)
+        FROM silver_order_reviews WHERE review_score NOT IN (1, 2, 3, 4, 5)
     UNION ALL SELECT 'negative_prices', count(*) FROM silver_order_items WHERE price < 0
     UNION ALL SELECT 'pct_customers_geocoded', 100 * sum(geocoded) / sum(addresses) FROM geocode_coverage
         WHERE party = 'customer'

@@ -1,39 +1,30 @@
-"""Train, compare, save and apply the bad-review models on the base features.
+"""Train, compare and save the bad-review models on the base features.
 
 Test rows are only ever scored. Preparation, fitting, tuning and thresholds see the training period alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.jobs.feature_tables import build_base_features
-from orderlake.ml import metrics, tuning
+from orderlake.ml import metrics, splits, tuning
 from orderlake.ml.boosting import Recipe, fit_boosted
 from orderlake.ml.classifiers import fit_forest, fit_logistic
 from orderlake.ml.importance import permutation_importance
-from orderlake.ml.models import DEFAULT_THRESHOLD, BoostedModel, Model, load_model
+from orderlake.ml.models import DEFAULT_THRESHOLD, BoostedModel, Model
 from orderlake.ml.preparation import Examples
 from orderlake.ml.run_log import Run, log_runs
-from orderlake.ml.splits import (
-    FOLDS,
-    IS_FIT,
-    IS_TEST,
-    IS_TRAIN,
-    IS_VALIDATION,
-    chronological,
-    purchased_before,
-    trains_fold,
-)
+from orderlake.ml.scorecard import SCORECARD_COLUMNS, Scorecard, scorecards
+from orderlake.ml.splits import IS_FIT, IS_TEST, IS_TRAIN, IS_VALIDATION
 from orderlake.operators.joins import stack
 from orderlake.plans.features import BASE_FEATURES
-from orderlake.plans.kpis import purchase_month
 from orderlake.plans.tables import Tables
-from orderlake.session import concurrently
+from orderlake.session import concurrently, materialize
 from orderlake.sources.literals import literal_frame
 from orderlake.sources.warehouse import Warehouse
 
@@ -41,12 +32,13 @@ MODELS = "models"
 REPORTS = "model_reports"
 # Chosen beforehand for its simplicity, never by its test results.
 FINAL_MODEL = "boosting"
-TEST_METRICS = ("roc_auc", "pr_auc", "recall", "precision")
+TUNED_MODEL = "boosting_tuned"
 
 
-def ordered_examples(labelled: DataFrame, features: tuple[str, ...] = BASE_FEATURES) -> Examples:
+def ordered_examples(labelled: DataFrame, features: Sequence[str] = BASE_FEATURES) -> Examples:
     """Examples with their positions in time, as the holdout and the folds need them."""
-    return Examples(Warehouse.scratch(labelled.sparkSession).replace("examples", chronological(labelled)), features)
+    stored = Warehouse.scratch(labelled.sparkSession).replace("examples", splits.chronological(labelled))
+    return Examples(stored, features)
 
 
 def fit_boosting(examples: Examples) -> BoostedModel:
@@ -57,33 +49,22 @@ def fit_boosting(examples: Examples) -> BoostedModel:
 def fit_final_model(examples: Examples) -> BoostedModel:
     """The boosted model with its alert threshold, which a twin that never saw the validation rows finds on them."""
     models = fit_boosted(examples, {"final": Recipe(), "twin": Recipe(IS_FIT)})
-    validation = models["twin"].score(examples.table.where(IS_VALIDATION), "label")
-    return replace(models["final"], threshold=metrics.best_thresholds(validation).first().threshold)
+    best = metrics.best_thresholds(models["twin"].score(examples.table.where(IS_VALIDATION), "label")).first()
+    return replace(models["final"], threshold=best.threshold, validation={"validation_f1": best.validation_f1})
 
 
-def fit_tuned(examples: Examples) -> tuple[BoostedModel, list[tuning.Trial]]:
-    """The winner of the random search, refitted on all training rows, and all trials."""
+def fit_tuned(examples: Examples) -> tuple[BoostedModel, DataFrame]:
+    """The winner of the random search, refitted on all training rows, and the table of all trials."""
     trials = tuning.cross_validate(examples, tuning.draw_candidates())
-    return fit_boosted(examples, {"best": Recipe(settings=tuning.best_trial(trials).settings)})["best"], trials
-
-
-def summarize_scores(probabilities: DataFrame, name: str) -> dict[str, Row]:
-    """Size, ranking quality, and recall and precision at the default threshold, by the column ``name``."""
-    measured = metrics.ranking_metrics(probabilities, [name], alert_from=DEFAULT_THRESHOLD)
-    return {row[name]: row for row in measured.withColumnRenamed("average_precision", "pr_auc").collect()}
-
-
-def logged_metrics(summary: Row | None) -> dict[str, float | None]:
-    return {f"test_{name}": summary and summary[name] for name in TEST_METRICS}
+    best = tuning.best_trial(trials)
+    winner = fit_boosted(examples, {TUNED_MODEL: Recipe(settings=best.settings)})[TUNED_MODEL]
+    return replace(winner, validation={"cv_pr_auc": best.cv_pr_auc}), tuning.trial_table(examples.spark, trials)
 
 
 def publish(
-    models: Mapping[str, Model],
-    examples: Examples,
-    warehouse: Warehouse,
-    validation_metrics: Mapping[str, Mapping[str, float]] | None = None,
-) -> tuple[DataFrame, dict[str, Row]]:
-    """Save each model next to its test probabilities and log its run; return the probabilities and summaries."""
+    models: Mapping[str, Model], examples: Examples, warehouse: Warehouse
+) -> tuple[DataFrame, dict[str, Scorecard]]:
+    """Save each model next to its test probabilities and log its run; return the probabilities and scorecards."""
     area = warehouse.area(MODELS)
 
     def save(name: str) -> DataFrame:
@@ -92,16 +73,10 @@ def publish(
         return area.area(name).replace("test_probabilities", scored).withColumn("model", F.lit(name))
 
     probabilities = stack(concurrently(area.spark, save, models))
-    summaries = summarize_scores(probabilities, "model")
-    extra = validation_metrics or {}
-    log_runs(
-        area,
-        (
-            Run(name, model.parameters, {**extra.get(name, {}), **logged_metrics(summaries.get(name))})
-            for name, model in models.items()
-        ),
-    )
-    return probabilities, summaries
+    cards = scorecards(probabilities, "model", models)
+    runs = (Run(name, model.parameters, model.validation | cards[name]._asdict()) for name, model in models.items())
+    log_runs(area, runs)
+    return probabilities, cards
 
 
 def train(name: str, tables: Tables, warehouse: Warehouse) -> DataFrame:
@@ -119,21 +94,18 @@ def release_final_model(tables: Tables, warehouse: Warehouse) -> None:
 
 
 def tune(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """Search boosting settings, publish the refitted winner as ``boosting_tuned``, and return all trials."""
+    """Search boosting settings, publish the refitted winner, and return all trials."""
     examples = ordered_examples(tables.features_base)
+    examples.prepare([IS_TRAIN, *map(splits.trains_fold, splits.FOLDS)])
     winner, trials = fit_tuned(examples)
-    publish({"boosting_tuned": winner}, examples, warehouse, _search_metrics(trials))
-    return warehouse.area(REPORTS).replace("tuning_trials", tuning.trial_table(tables.spark, trials))
-
-
-def _search_metrics(trials: list[tuning.Trial]) -> dict[str, dict[str, float]]:
-    return {"boosting_tuned": {"cv_pr_auc": tuning.best_trial(trials).cv_pr_auc}}
+    publish({TUNED_MODEL: winner}, examples, warehouse)
+    return warehouse.area(REPORTS).replace("tuning_trials", trials)
 
 
 def compare_models(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Build the base features, publish all four models, report on the final one, and return one row per model."""
     examples = ordered_examples(build_base_features(tables, warehouse).features_base)
-    examples.prepare([IS_TRAIN, IS_FIT, *map(trains_fold, FOLDS)])
+    examples.prepare([IS_TRAIN, IS_FIT, *map(splits.trains_fold, splits.FOLDS)])
     reports = warehouse.area(REPORTS)
 
     def fit_and_inspect(examples: Examples) -> BoostedModel:
@@ -143,31 +115,21 @@ def compare_models(tables: Tables, warehouse: Warehouse) -> DataFrame:
 
     fitters = (fit_logistic, fit_and_inspect, fit_forest, fit_tuned)
     logistic, final, forest, (tuned, trials) = concurrently(tables.spark, lambda fit: fit(examples), fitters)
-    models = {"logistic": logistic, FINAL_MODEL: final, "forest": forest, "boosting_tuned": tuned}
-    _, summaries = publish(models, examples, warehouse, _search_metrics(trials))
+    models = {"logistic": logistic, FINAL_MODEL: final, "forest": forest, TUNED_MODEL: tuned}
+    _, cards = publish(models, examples, warehouse)
 
     train_rows = examples.preparation(IS_TRAIN).rows
-    rows = [
-        (name, train_rows, *scored_sizes(summaries.get(name)), *logged_metrics(summaries.get(name)).values())
-        for name in models
-    ]
-    sizes = "model string, train_rows bigint, test_rows bigint, test_bad bigint"
-    comparison = literal_frame(tables.spark, rows, ", ".join([sizes, *(f"{name} double" for name in TEST_METRICS)]))
-    outputs = {
-        "comparison": comparison.withColumn("is_final", F.col("model") == FINAL_MODEL),
-        "tuning_trials": tuning.trial_table(tables.spark, trials),
-    }
-    return reports.replace_all(outputs)["comparison"]
-
-
-def scored_sizes(summary: Row | None) -> tuple[int, int]:
-    """How many rows were scored and how many of them are bad."""
-    return (summary.row_count, summary.bad_rows) if summary else (0, 0)
+    comparison = literal_frame(
+        tables.spark,
+        [(name, train_rows, *card, name == FINAL_MODEL) for name, card in cards.items()],
+        f"model string, train_rows bigint, {SCORECARD_COLUMNS}, is_final boolean",
+    )
+    return reports.replace_all({"comparison": comparison, "tuning_trials": trials})["comparison"]
 
 
 def _inspect(model: BoostedModel, labelled: DataFrame, reports: Warehouse) -> None:
     """Write what the model's alerts achieve at the default and at its own threshold, and what it relies on."""
-    scored = Warehouse.scratch(reports.spark).replace("scored", model.score(labelled.where(IS_TEST), "label"))
+    scored = materialize(model.score(labelled.where(IS_TEST), "label"))
     thresholds = {"default": DEFAULT_THRESHOLD, "tuned": model.threshold}
     rules = literal_frame(reports.spark, thresholds.items(), "rule string, threshold double")
     scored_per_rule = scored.withColumn("rule", F.explode(F.lit(list(thresholds))))
@@ -178,42 +140,3 @@ def _inspect(model: BoostedModel, labelled: DataFrame, reports: Warehouse) -> No
             "permutation_importance": permutation_importance({"base": model}, labelled),
         }
     )
-
-
-def score_unreviewed(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """Replace the table of deliveries that have no review yet, each with the saved final model's verdict."""
-    model = load_model(warehouse.area(MODELS).area(FINAL_MODEL))
-    scored = model.score(tables.delivery_features.where("label IS NULL"), "order_id", "date_key")
-    flagged = scored.withColumn("threshold", F.lit(model.threshold)).selectExpr("*", "probability >= threshold AS alert")
-    return warehouse.area("alerts").replace("unreviewed_deliveries", flagged)
-
-
-def backtest_retraining(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """Per test month, the average precision of the frozen model and of one retrained on all earlier rows."""
-    examples = Examples(tables.staged("features_base").features_base)
-    test = examples.table.where(IS_TEST).select("*", purchase_month())
-    months = sorted(row.month for row in test.select("month").distinct().collect())
-    retrained = fit_boosted(examples, {None: Recipe(), **{month: Recipe(purchased_before(month)) for month in months}})
-    frozen = retrained.pop(None)
-
-    def score(model: BoostedModel, rows: DataFrame, kind: str) -> DataFrame:
-        return model.score(rows, "order_id", "month", "label").withColumn("model", F.lit(kind))
-
-    by_month = (score(model, test.where(F.col("month") == month), "retrained") for month, model in retrained.items())
-    scored = warehouse.area(REPORTS).replace("backtest_probabilities", stack([score(frozen, test, "frozen"), *by_month]))
-    measured = {(row.month, row.model): row for row in metrics.ranking_metrics(scored, ["month", "model"]).collect()}
-    figures = {
-        month: {
-            "train_rows": model.preparation.rows,
-            "test_rows": measured[month, "frozen"].row_count,
-            "test_bad": measured[month, "frozen"].bad_rows,
-            **{f"{kind}_ap": measured[month, kind].average_precision for kind in ("frozen", "retrained")},
-        }
-        for month, model in retrained.items()
-    }
-    log_runs(
-        warehouse.area(MODELS),
-        (Run(f"backtest_{month:%Y-%m}", retrained[month].parameters, figures[month]) for month in months),
-    )
-    columns = "month date, train_rows bigint, test_rows bigint, test_bad bigint, frozen_ap double, retrained_ap double"
-    return literal_frame(tables.spark, [(month, *figures[month].values()) for month in months], columns)

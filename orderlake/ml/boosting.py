@@ -3,38 +3,28 @@
 MLlib's boosted trees have neither a leaf limit nor a leaf penalty, and scan the data once per level of every
 tree of every model. Here the binned rows lie in blocks all over the cluster, and each pass sums gradient
 histograms over all of them. A pass serves every model being fitted, deepens all their unfinished trees by one
-level, and sets the leaf values of those that are complete. Only sums leave the tasks, and their size depends
-on the trees, never on the number of rows.
+level, and sets the leaf values of those that are complete. Only sums move between tasks, and their size
+depends on the trees, never on the number of rows.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import NamedTuple, TypeVar
+from typing import TypeVar
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from orderlake.ml.models import BoostedModel, bin_edges, binner, tree_inputs
+from orderlake.ml.blocks import Arrays, Block, Blocks
+from orderlake.ml.models import BoostedModel, bin_edges
 from orderlake.ml.preparation import Examples, Preparation
 from orderlake.ml.splits import IS_TRAIN, SEED
 from orderlake.ml.trees import Tree, add_trees, derivatives, grow, histograms, leaf_sums, set_values
-from orderlake.operators.joins import stack
 from orderlake.plans.features import BASE_FEATURES
-from orderlake.session import materialize
 
 Name = TypeVar("Name", bound=Hashable)
-Sums = list[np.ndarray]
 
-# Layout: the rows of a block, the blocks of a task, and how many partial sums are added in one place.
-BLOCK_ROWS = 50_000
-BLOCKS_PER_TASK = 32
-FAN_IN = 16
 # Tasks apply the newest trees on the fly. After this many passes their effect is stored with the blocks.
 PASSES_PER_CHECKPOINT = 8
 
@@ -43,8 +33,6 @@ PASSES_PER_CHECKPOINT = 8
 STEP_PER_PASS = 0.4
 PATIENCE = 10
 
-PAYLOADS = "model int, payload binary"
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -80,39 +68,60 @@ def fit_boosted(examples: Examples, recipes: Mapping[Name, Recipe]) -> dict[Name
     distinct = list(dict.fromkeys(recipes.values()))
     examples.prepare(recipe.cohort for recipe in distinct)
     fits = [_Fit(recipe, examples.preparation(recipe.cohort)) for recipe in distinct]
-    blocks = _pack_blocks(examples.table, fits)
+    blocks = Blocks.pack(examples, [(recipe.cohort, recipe.features) for recipe in distinct])
     passes = 0
     while running := {number: fit for number, fit in enumerate(fits) if fit.unfinished}:
         if passes and passes % PASSES_PER_CHECKPOINT == 0:
-            blocks = _store_log_odds(blocks, {number: fit.hand_over_trees() for number, fit in running.items()})
-        totals = _sum_blocks(blocks, {number: fit.request() for number, fit in running.items()})
+            blocks = blocks.with_trees({number: fit.hand_over_trees() for number, fit in running.items()})
+        advanced = blocks.run({number: fit.next_step() for number, fit in running.items()})
         for number, fit in running.items():
-            fit.advance(totals[number])
+            fit.take_in([Tree(**tree) for tree in advanced[number]])
         passes += 1
     models = {fit.recipe: fit.model() for fit in fits}
     return {name: models[recipe] for name, recipe in recipes.items()}
 
 
-class _Request(NamedTuple):
-    """What tasks need to know in order to sum one model's blocks."""
+@dataclass(frozen=True)
+class _Step:
+    """One pass for one model: it gives the ``complete`` trees their values, and the ``growing`` ones a new level.
+
+    The ``unstored`` trees are finished, but not yet part of the blocks' log odds.
+    """
 
+    settings: Settings
     class_weights: tuple[float, float]
     widths: np.ndarray
-    unstored: list[Tree]
-    complete: list[Tree]
-    growing: list[Tree]
-
-    def sums(self, codes: np.ndarray, labels: np.ndarray, log_odds: np.ndarray) -> Sums:
-        log_odds = add_trees(log_odds, self.unstored, codes)
-        per_row = derivatives(log_odds, labels, np.take(self.class_weights, labels))
+    is_ordered: np.ndarray
+    unstored: Sequence[Tree]
+    complete: Sequence[Tree]
+    growing: Sequence[Tree]
+
+    def measure(self, block: Block) -> Arrays:
+        codes, labels, log_odds = block
+        per_row = derivatives(add_trees(log_odds, self.unstored, codes), labels, np.take(self.class_weights, labels))
         return [*leaf_sums(self.complete, codes, per_row), *histograms(self.growing, self.widths, codes, per_row)]
 
+    def conclude(self, totals: Arrays) -> list[dict]:
+        settings, per_leaf, per_bin = self.settings, totals[: len(self.complete)], totals[len(self.complete) :]
+        set_values(self.complete, per_leaf, learning_rate=settings.learning_rate, l2=settings.l2)
+        # Class weights inflate the gain of a split on noise from 1 to their mean.
+        min_gain = settings.min_significance * np.mean(self.class_weights)
+        limits = {"l2": settings.l2, "min_leaf_rows": settings.min_leaf_rows, "max_leaves": settings.max_leaves}
+        for tree, histogram in zip(self.growing, per_bin, strict=True):
+            grow(tree, histogram, self.widths, self.is_ordered, min_gain=min_gain, **limits)
+        return [vars(tree) for tree in (*self.complete, *self.growing)]
+
 
 class _Fit:
-    """The trees of one model, as they stand between two passes."""
+    """The trees of one model, as they stand between two passes.
+
+    A tree is growing while it has open leaves, complete once it has none, and finished once its leaves have values.
+    """
 
     def __init__(self, recipe: Recipe, preparation: Preparation):
-        self.recipe, self.preparation, self.settings = recipe, preparation, recipe.settings
+        self.recipe = recipe
+        self.settings = recipe.settings
+        self.preparation = preparation
         self.class_weights = preparation.class_weights()
         self.widths = np.array([len(bin_edges(preparation, name)) + 1 for name in recipe.features])
         self.is_ordered = np.array([name in preparation.scales for name in recipe.features])
@@ -120,35 +129,35 @@ class _Fit:
         self.finished: list[Tree] = []
         self.unfinished: list[Tree] = []
         self.stored_trees = 0
+        self.just_started = 0
         self.barren_streak = 0
         self._start_trees()
 
-    def request(self) -> _Request:
-        complete = [tree for tree in self.unfinished if not tree.open_leaves]
-        growing = [tree for tree in self.unfinished if tree.open_leaves]
-        return _Request(self.class_weights, self.widths, self.finished[self.stored_trees :], complete, growing)
+    def next_step(self) -> _Step:
+        return _Step(
+            self.settings,
+            self.class_weights,
+            self.widths,
+            self.is_ordered,
+            unstored=self.finished[self.stored_trees :],
+            complete=[tree for tree in self.unfinished if not tree.open_leaves],
+            growing=[tree for tree in self.unfinished if tree.open_leaves],
+        )
 
-    def advance(self, totals: Sums) -> None:
-        """Take in the totals that answer :meth:`request`."""
-        settings, (*_, complete, growing) = self.settings, self.request()
-        set_values(complete, totals[: len(complete)], learning_rate=settings.learning_rate, l2=settings.l2)
-        # Class weights inflate the gain of a split on noise from 1 to their mean.
-        min_gain = settings.min_significance * np.mean(self.class_weights)
-        limits = {"l2": settings.l2, "min_leaf_rows": settings.min_leaf_rows, "max_leaves": settings.max_leaves}
-        for tree, per_bin in zip(growing, totals[len(complete) :], strict=True):
-            is_new = not tree.splits
-            grow(tree, per_bin, self.widths, self.is_ordered, min_gain=min_gain, **limits)
-            if is_new:
-                self.barren_streak = 0 if tree.splits else self.barren_streak + 1
-        self.finished += complete
-        self.unfinished = growing
-        if self.barren_streak < PATIENCE:
-            self._start_trees()
+    def take_in(self, advanced: Sequence[Tree]) -> None:
+        """Go on from the trees as a step left them."""
+        self.finished += [tree for tree in advanced if tree.values]
+        self.unfinished = [tree for tree in advanced if not tree.values]
+        for tree in self.unfinished[len(self.unfinished) - self.just_started :]:
+            self.barren_streak = 0 if tree.splits else self.barren_streak + 1
+        self._start_trees()
 
     def _start_trees(self) -> None:
         settings, features = self.settings, len(self.widths)
         rounds_left = settings.max_rounds - len(self.finished) - len(self.unfinished)
-        for _ in range(min(rounds_left, math.ceil(STEP_PER_PASS / settings.learning_rate))):
+        wanted = math.ceil(STEP_PER_PASS / settings.learning_rate) if self.barren_streak < PATIENCE else 0
+        self.just_started = min(wanted, rounds_left)
+        for _ in range(self.just_started):
             drawn = self.random.choice(features, math.ceil(settings.feature_share * features), replace=False)
             self.unfinished.append(Tree(sorted(drawn.tolist())))
 
@@ -162,93 +171,3 @@ class _Fit:
         return BoostedModel(
             preparation=self.preparation, parameters=parameters, features=self.recipe.features, trees=self.finished
         )
-
-
-class _Blocks(NamedTuple):
-    """One row per model and block of its training rows; a model has at most ``per_model`` of them."""
-
-    rows: DataFrame
-    per_model: int
-
-
-def _pack_blocks(table: DataFrame, fits: Sequence[_Fit]) -> _Blocks:
-    """Cut each cohort into blocks by a hash of the order: enough to bound their size and to use every core."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    per_model = max(math.ceil(cores / len(fits)), *(math.ceil(fit.preparation.rows / BLOCK_ROWS) for fit in fits))
-    cohorts: dict[str, dict[int, _Fit]] = {}
-    for number, fit in enumerate(fits):
-        cohorts.setdefault(fit.recipe.cohort, {})[number] = fit
-    blocks = stack(_pack_cohort(table.where(cohort), members, per_model) for cohort, members in cohorts.items())
-    # Runs of one model's blocks go to the same task, which adds their sums before anything is sent.
-    total = per_model * len(fits)
-    run = max(1, min(BLOCKS_PER_TASK, per_model, total // cores))
-    tasks = max(min(cores, total), math.ceil(total / BLOCKS_PER_TASK))
-    spread = blocks.repartitionById(tasks, F.expr(f"int(block div {run})")).drop("block")
-    return _Blocks(materialize(spread), per_model)
-
-
-def _pack_cohort(rows: DataFrame, fits: Mapping[int, _Fit], per_model: int) -> DataFrame:
-    preparation = next(iter(fits.values())).preparation
-    features = [*preparation.scales, *preparation.encodings]
-    used = {number: [features.index(name) for name in fit.recipe.features] for number, fit in fits.items()}
-    to_codes = binner(preparation, features)
-
-    def pack(key: tuple, shard: pa.Table) -> pa.Table:
-        codes, labels = to_codes(shard["inputs"].combine_chunks()), shard["label"].to_numpy().astype(np.int8)
-        contents = {number: (codes[own], labels, np.zeros(len(labels))) for number, own in used.items()}
-        block_numbers = pa.array([number * per_model + key[0].as_py() for number in used], pa.int64())
-        return pa.Table.from_batches([_to_batch(contents).append_column("block", block_numbers)])
-
-    shard_of_order = F.pmod(F.xxhash64("order_id"), F.lit(per_model)).alias("shard")
-    inputs = tree_inputs(preparation, features).alias("inputs")
-    shards = preparation.with_slots(rows).select(shard_of_order, "label", inputs).groupBy("shard")
-    return shards.applyInArrow(pack, f"{PAYLOADS}, block bigint")
-
-
-def _store_log_odds(blocks: _Blocks, new_trees: Mapping[int, list[Tree]]) -> _Blocks:
-    """Rewrite the blocks of the models still being fitted, with their newest trees applied."""
-
-    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, (codes, labels, log_odds) in _contents(batches):
-            yield _to_batch({number: (codes, labels, add_trees(log_odds, new_trees[number], codes))})
-
-    return blocks._replace(rows=materialize(_of_models(blocks, new_trees).mapInArrow(apply, PAYLOADS)))
-
-
-def _sum_blocks(blocks: _Blocks, requests: Mapping[int, _Request]) -> dict[int, Sums]:
-    """One pass: sum within tasks, then in as many stages as leave at most ``FAN_IN`` partial sums per model."""
-
-    def sum_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _to_batch(_add_up((number, requests[number].sums(*block)) for number, block in _contents(batches)))
-
-    def sum_group(partials: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_to_batch(_add_up(_contents(partials.to_batches())))])
-
-    partials, per_model = _of_models(blocks, requests).mapInArrow(sum_task, PAYLOADS), blocks.per_model
-    while per_model > FAN_IN:
-        per_model = math.ceil(per_model / FAN_IN)
-        groups = partials.withColumn("group", F.pmod(F.xxhash64("payload"), F.lit(per_model)))
-        partials = groups.groupBy("model", "group").applyInArrow(sum_group, PAYLOADS)
-    return _add_up(_contents(partials.toArrow().to_batches()))
-
-
-def _of_models(blocks: _Blocks, numbers: Iterable[int]) -> DataFrame:
-    return blocks.rows.where(f"model IN ({', '.join(map(str, numbers))})")
-
-
-def _add_up(partials: Iterable[tuple[int, Sums]]) -> dict[int, Sums]:
-    totals: dict[int, Sums] = {}
-    for number, sums in partials:
-        totals[number] = list(map(np.add, totals[number], sums)) if number in totals else sums
-    return totals
-
-
-def _to_batch(contents: Mapping[int, Sequence[np.ndarray]]) -> pa.RecordBatch:
-    payloads = pa.array([pickle.dumps(arrays) for arrays in contents.values()], pa.binary())
-    return pa.record_batch({"model": pa.array(list(contents), pa.int32()), "payload": payloads})
-
-
-def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Sequence[np.ndarray]]]:
-    for batch in batches:
-        for number, payload in zip(batch["model"].to_pylist(), batch["payload"]):
-            yield number, pickle.loads(payload.as_buffer())

@@ -55,7 +55,8 @@ def average_precision_gaps(
         F.avg(resampled.cast("decimal(20,15)")).cast("double").alias("mean_gap"),
         *(F.percentile(resampled, level).alias(end) for end, level in zip(("low", "high"), INTERVAL)),
     )
-    wanted = literal_frame(scored.sparkSession, [(own, resamples) for own in challengers], f"{name} string, resamples int")
+    wanted = literal_frame(scored.sparkSession, zip(challengers), f"{name} string")
+    wanted = wanted.withColumn("resamples", F.lit(resamples))
     return wanted.join(intervals.where("observed_gap IS NOT NULL"), name, "left").selectExpr("*", "low > 0 AS robust")
 
 

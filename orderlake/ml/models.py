@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +30,15 @@ MLLIB_MODELS = {kind.__name__: kind for kind in (LogisticRegressionModel, Random
 
 @dataclass(frozen=True, kw_only=True)
 class Model(ABC):
-    """A classifier, the ``parameters`` it was fitted with, and the probability from which it raises an alert."""
+    """A classifier, the ``parameters`` it was fitted with, and the probability from which it raises an alert.
+
+    ``validation`` holds the figures by which those were chosen, if they were.
+    """
 
     preparation: Preparation
     parameters: dict[str, object]
     threshold: float = DEFAULT_THRESHOLD
+    validation: dict[str, float] = field(default_factory=dict)
 
     @abstractmethod
     def score(self, rows: DataFrame, *keep: str) -> DataFrame:
@@ -49,6 +53,7 @@ class Model(ABC):
         description = {
             "parameters": self.parameters,
             "threshold": self.threshold,
+            "validation": self.validation,
             "preparation": self.preparation.export(folder),
             **self._export(folder),
         }
@@ -87,20 +92,20 @@ def with_feature_vector(preparation: Preparation, rows: DataFrame) -> DataFrame:
     """Add ``features``: the standardized numeric features, then a 0/1 indicator per category slot."""
     numeric = [name for name, scale in preparation.scales.items() if scale]
     widths = {f"{name}_slot": own.width for name, own in preparation.encodings.items() if own.width}
-    # Unseen values take one extra slot, which the encoder drops. With the sizes declared, it reads no data.
-    slots = {
-        slot: F.coalesce(slot, F.lit(width)).alias(slot, metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}})
-        for slot, width in widths.items()
-    }
     prepared = preparation.standardized(preparation.with_slots(rows.withColumn("_row", F.struct("*"))))
-    prepared = prepared.select("_row", *numeric, *slots.values())
-    indicators = [f"{slot}s" for slot in slots]
-    if slots:
-        prepared = OneHotEncoder(inputCols=list(slots), outputCols=indicators).fit(prepared).transform(prepared)
+    prepared = prepared.select("_row", *numeric, *(_sized_slot(slot, width) for slot, width in widths.items()))
+    indicators = [f"{slot}_indicators" for slot in widths]
+    if indicators:
+        prepared = OneHotEncoder(inputCols=list(widths), outputCols=indicators).fit(prepared).transform(prepared)
     assembler = VectorAssembler(inputCols=[*numeric, *indicators], outputCol="features")
     return assembler.transform(prepared).select("_row.*", "features")
 
 
+def _sized_slot(slot: str, width: int) -> Column:
+    """Unseen values take one extra slot, which the encoder drops. With the size declared, it reads no data."""
+    return F.coalesce(slot, F.lit(width)).alias(slot, metadata={"ml_attr": {"type": "nominal", "num_vals": width + 1}})
+
+
 @dataclass(frozen=True, kw_only=True)
 class BoostedModel(Model):
     """Gradient-boosted trees over binned features.

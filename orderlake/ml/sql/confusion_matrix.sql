@@ -7,5 +7,6 @@ WITH rules AS (
 )
 SELECT cells.*, count(order_id) AS orders, orders / greatest(sum(orders) OVER (PARTITION BY rule, actual), 1) AS share
 FROM cells
-LEFT JOIN split_features ON split = 'test' AND label = actual AND (delivery_delay_days >= threshold)::INTEGER = predicted
+LEFT JOIN split_features
+    ON split = 'test' AND label = actual AND (delivery_delay_days >= threshold)::INTEGER = predicted
 GROUP BY rule, threshold, actual, predicted

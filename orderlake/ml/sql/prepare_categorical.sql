@@ -11,7 +11,8 @@ WITH given AS (
 ), seen AS (
     SELECT feature, value, count(*) < 50 AS is_rare FROM filled WHERE split = 'train' AND value IS NOT NULL GROUP BY ALL
 ), slots AS (
-    SELECT *, dense_rank() OVER (PARTITION BY feature ORDER BY if(is_rare, NULL, value) NULLS LAST) - 1 AS slot FROM seen
+    SELECT *, dense_rank() OVER (PARTITION BY feature ORDER BY if(is_rare, NULL, value) NULLS LAST) - 1 AS slot
+    FROM seen
 ), widths AS (
     SELECT feature, count(DISTINCT slot) AS width FROM slots GROUP BY feature
 )

@@ -1,6 +1,7 @@
 -- uses: numeric_values
 WITH filled AS (
-    SELECT *, coalesce(value, median(value) FILTER (split = 'train') OVER (PARTITION BY feature)) AS x FROM numeric_values
+    SELECT *, coalesce(value, median(value) FILTER (split = 'train') OVER (PARTITION BY feature)) AS x
+    FROM numeric_values
 ), scaled AS (
     SELECT
         order_id, split, feature,

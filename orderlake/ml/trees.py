@@ -63,30 +63,31 @@ def derivatives(log_odds: np.ndarray, labels: np.ndarray, weights: np.ndarray) -
 def histograms(
     trees: Sequence[Tree], widths: np.ndarray, codes: np.ndarray, row_derivatives: np.ndarray
 ) -> list[np.ndarray]:
-    """Per tree: slope, curvature and row count, by open leaf and by bin of its features laid end to end.
-
-    Most rows of a tree tend to lie in one leaf. Its sums are those of the whole block less those of the others.
-    """
-    whole = [_bin_sums(codes[[feature]], row_derivatives, width) for feature, width in enumerate(widths)]
-    results = []
-    for tree in trees:
-        leaves, own_widths = tree.leaves(codes), widths[tree.features]
-        sizes = [np.count_nonzero(leaves == leaf) for leaf in tree.open_leaves]
-        largest = np.argmax(sizes)
-        # The closed leaves take the slot of the largest, so that all slots together hold everything but it.
-        slot_of_leaf = np.full(tree.size, largest)
-        slot_of_leaf[tree.open_leaves] = range(len(sizes))
-        by_difference = sizes[largest] > len(leaves) - sum(sizes)
-        rows = np.flatnonzero(leaves != tree.open_leaves[largest] if by_difference else np.isin(leaves, tree.open_leaves))
-
-        cells = np.add.outer(np.cumsum(own_widths) - own_widths, slot_of_leaf.take(leaves.take(rows)) * own_widths.sum())
-        cells += codes[tree.features].take(rows, axis=1)
-        sums = _bin_sums(cells, row_derivatives.take(rows, axis=1), len(sizes) * own_widths.sum())
-        sums = sums.reshape(3, len(sizes), -1)
-        if by_difference:
-            sums[:, largest] = np.hstack([whole[feature] for feature in tree.features]) - sums.sum(axis=1)
-        results.append(sums)
-    return results
+    """Per tree: slope, curvature and row count, by open leaf and by bin of its features laid end to end."""
+    of_all_rows = [_bin_sums(codes[[feature]], row_derivatives, width) for feature, width in enumerate(widths)]
+    return [_histogram(tree, widths[tree.features], codes, row_derivatives, of_all_rows) for tree in trees]
+
+
+def _histogram(
+    tree: Tree, widths: np.ndarray, codes: np.ndarray, row_derivatives: np.ndarray, of_all_rows: Sequence[np.ndarray]
+) -> np.ndarray:
+    """Most rows tend to lie in one leaf. Where it saves work, its sums are those of all rows less the others'."""
+    leaves = tree.leaves(codes)
+    sizes = [np.count_nonzero(leaves == leaf) for leaf in tree.open_leaves]
+    largest, closed_rows = np.argmax(sizes), len(leaves) - sum(sizes)
+    by_difference = sizes[largest] > closed_rows
+    rows = np.flatnonzero(leaves != tree.open_leaves[largest] if by_difference else np.isin(leaves, tree.open_leaves))
+
+    # The closed leaves take the slot of the largest, so that all slots together hold everything but it.
+    slot_of_leaf = np.full(tree.size, largest)
+    slot_of_leaf[tree.open_leaves] = range(len(sizes))
+    first_bins, bins = np.cumsum(widths) - widths, widths.sum()
+    cells = np.add.outer(first_bins, slot_of_leaf.take(leaves.take(rows)) * bins)
+    cells += codes[tree.features].take(rows, axis=1)
+    sums = _bin_sums(cells, row_derivatives.take(rows, axis=1), len(sizes) * bins).reshape(3, len(sizes), bins)
+    if by_difference:
+        sums[:, largest] = np.hstack([of_all_rows[feature] for feature in tree.features]) - sums.sum(axis=1)
+    return sums
 
 
 def _bin_sums(cells: np.ndarray, row_derivatives: np.ndarray, length: int) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.measures import MONEY_TOTAL, as_percent, rounded_mean, rounded_ratio
 from orderlake.operators.joins import attach, lookup
 from orderlake.plans.gold import IS_DELIVERED, IS_SALE, ITEM_VALUE, shipment_totals
+from orderlake.session import materialize
 
 # 2^14 registers keep the standard error of a distinct count below one percent.
 SKETCH_SIZE_LOG2 = 14
@@ -79,11 +80,9 @@ def seller_gmv(fact_sales: DataFrame, dim_seller: DataFrame) -> DataFrame:
 
 def payment_mix(fact_payments: DataFrame) -> DataFrame:
     """Each payment type's number of payments, amount, and share of everything paid."""
-    mix = fact_payments.groupBy("payment_type").agg(
-        F.count("*").alias("payments"), F.sum("payment_value").cast(MONEY_TOTAL).alias("amount")
-    )
-    # The window spans one row per payment type.
-    return mix.withColumn("amount_share", _share("amount", Window.partitionBy()))
+    figures = [F.count("*").alias("payments"), F.sum("payment_value").cast(MONEY_TOTAL).alias("amount")]
+    mix = materialize(fact_payments.groupBy("payment_type").agg(*figures))
+    return mix.withColumn("amount_share", _share("amount", mix.select(F.sum("amount")).scalar()))
 
 
 def delivery_by_state(fact_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
@@ -136,12 +135,12 @@ def revenue_by_category(
         F.count_distinct("order_id").alias("orders"),
         F.sum("total_value").cast(MONEY_TOTAL).alias("gmv"),
     )
-    return slices.withColumn("month_share", _share("gmv", Window.partitionBy("year_month")))
+    return slices.withColumn("month_share", _share("gmv", F.sum("gmv").over(Window.partitionBy("year_month"))))
 
 
-def _share(amount: str, whole: Window) -> Column:
+def _share(amount: str, total: Column) -> Column:
     """The total is summed exactly and divided as a double, since a decimal quotient would be rounded."""
-    return F.try_divide(F.col(amount).cast("double"), F.sum(amount).over(whole).cast("double"))
+    return F.try_divide(F.col(amount).cast("double"), total.cast("double"))
 
 
 def approx_monthly_customers(fact_orders: DataFrame) -> DataFrame:
@@ -154,6 +153,7 @@ def approx_monthly_customers(fact_orders: DataFrame) -> DataFrame:
         .groupBy(purchase_month())
         .agg(F.count("*").alias("orders"), F.hll_sketch_agg("customer_unique_id", SKETCH_SIZE_LOG2).alias("buyers"))
     )
+    # The window spans one row per month, so the calendar bounds it and not the data.
     buyers_so_far = F.hll_union_agg("buyers").over(Window.orderBy("month"))
     return months.select(
         "month",

@@ -1,6 +1,8 @@
 -- uses: reviewed_deliveries
 WITH banded AS (
-    SELECT order_id, review_score, 1 + len([edge FOR edge IN [-7, -1, 0, 3, 7, 14] IF edge < delivery_delay_days]) AS bucket
+    SELECT
+        order_id, review_score,
+        1 + len([edge FOR edge IN [-7, -1, 0, 3, 7, 14] IF edge < delivery_delay_days]) AS bucket
     FROM reviewed_deliveries
 ), cells AS (
     SELECT (range // 5 + 1)::INTEGER AS bucket, (range % 5 + 1)::INTEGER AS review_score FROM range(35)

@@ -30,7 +30,8 @@ WITH valid AS (
     FROM loads
     GROUP BY ALL
 ), sources AS (
-    SELECT 'raw_' || unnest(['orders', 'customers', 'sellers', 'products', 'order_items', 'order_payments']) AS table_name
+    SELECT 'raw_' || unnest(['orders', 'customers', 'sellers', 'products', 'order_items', 'order_payments'])
+        AS table_name
 )
 SELECT
     table_name,

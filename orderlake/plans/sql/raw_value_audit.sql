@@ -10,7 +10,8 @@ WITH counts AS (
     SELECT
         'raw_order_items' AS table_name,
         count(*) AS row_count,
-        count(nullif(trim(COLUMNS('^(order_item_id|shipping_limit_date|price|freight_value)$'), ' '), '')) AS "\0_filled",
+        count(nullif(trim(COLUMNS('^(order_item_id|shipping_limit_date|price|freight_value)$'), ' '), ''))
+            AS "\0_filled",
         count(COLUMNS('^(order_item_id|shipping_limit_date|price|freight_value)_read$')),
         count(*) FILTER (price_read < 0) AS price_broken
     FROM read_items

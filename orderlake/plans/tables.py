@@ -29,6 +29,9 @@ class Tables:
         self.spark = configure(spark)
         self.raw = cache(raw)
         self.stored = dict(stored or {})
+        if unknown := [name for name in self.stored if not hasattr(Tables, name)]:
+            raise ValueError(f"Unknown tables: {', '.join(unknown)}")
+        # An instance attribute hides the cached property of the same name.
         vars(self).update(self.stored)
 
     @classmethod

@@ -46,32 +46,35 @@ class KeyedTable:
         """The number of the newest finished commit, 0 for a table that does not exist yet."""
         return max((folder.commit for folder in self._folders()), default=0)
 
-    def read(self, matching: DataFrame | None = None, as_of: int | None = None) -> DataFrame:
-        """The rows after the commit ``as_of``, by default the last.
-
-        ``matching`` holds distinct values of some key columns, and restricts the rows before they are merged.
-        """
-        folders = [folder for folder in self._folders() if as_of is None or folder.commit <= as_of]
-        if not folders:
-            raise FileNotFoundError(f"No finished commit in {self.path}")
-        start = max((index for index, folder in enumerate(folders) if folder.is_snapshot), default=0)
-        base, *later = folders[start:]
-        rows = self._scan([base], matching)
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """All rows after the commit ``as_of``, by default the last. Only the changed ones need to be shuffled."""
+        base, *later = self._live_folders(as_of)
+        rows = self._scan([base])
         if later:
-            changes = self._scan(later, matching)
-            others = [name for name in changes.columns if name not in (*self.keys, COMMIT)]
-            newest = greatest_per_key(changes, self.keys, [COMMIT, *others])
-            rows = _match(rows, changes.select(*self.keys), self.keys, "left_anti").unionByName(newest)
-        return rows.where(F.col(CHANGE) != "deleted").drop(CHANGE, COMMIT)
+            changes = self._scan(later)
+            unchanged = _match(rows, changes.select(*self.keys), self.keys, "left_anti")
+            rows = unchanged.unionByName(self._newest(changes))
+        return _without_deleted(rows)
+
+    def find(self, wanted: DataFrame, columns: Sequence[str] | None = None, as_of: int | None = None) -> DataFrame:
+        """The rows that match ``wanted``, distinct values of some key columns, with their keys and ``columns``."""
+        rows = self._scan(self._live_folders(as_of))
+        if columns is not None:
+            rows = rows.select(*self.keys, *columns, CHANGE, COMMIT)
+        return _without_deleted(self._newest(_match(rows, wanted, wanted.columns, "left_semi")))
 
     def changes(self, commit: int) -> DataFrame:
         """The rows that a merge ``inserted``, ``updated`` or ``deleted``, as told by the column ``_change``."""
         folders = [folder for folder in self._folders() if folder.commit == commit and not folder.is_snapshot]
         return self._scan(folders).drop(COMMIT)
 
-    def merge_newer(self, rows: DataFrame, version: str) -> None:
-        """Insert the new keys of ``rows``, one row each, and update those whose ``version`` beats the stored one."""
-        stored = self._stored(rows.select(*self.keys), like=rows).selectExpr(*self.keys, f"{version} AS _stored")
+    def merge_newer(self, rows: DataFrame, version: str, touched: DataFrame | None = None) -> None:
+        """Insert the new keys of ``rows``, one row each, and update those whose ``version`` beats the stored one.
+
+        Where ``rows`` are costly to compute, ``touched`` can supply their keys from an earlier step.
+        """
+        keys = (rows if touched is None else touched).select(*self.keys)
+        stored = self._stored(keys, like=rows.select(*self.keys, version)).withColumnRenamed(version, "_stored")
         is_new = F.isnull("_stored")
         winners = _match(rows, stored, self.keys, "left").where(is_new | (F.col(version) > F.col("_stored")))
         self._commit(winners.select(*rows.columns, F.when(is_new, "inserted").otherwise("updated").alias(CHANGE)))
@@ -79,7 +82,7 @@ class KeyedTable:
     def merge_recomputed(self, touched: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the content for the ``touched`` keys: those that ``rows`` lacks are deleted."""
         key = F.struct(*self.keys).alias("_key")
-        values = F.struct(*(name for name in rows.columns if name not in self.keys))
+        values = F.struct(*self._value_columns(rows))
         old = self._stored(touched, like=rows).select(key, values.alias("_old"))
         new = rows.select(key, values.alias("_new"))
         change = F.when(F.isnull("_old"), "inserted").when(F.isnull("_new"), "deleted").otherwise("updated")
@@ -90,8 +93,14 @@ class KeyedTable:
         """Make ``rows`` the whole table, in one commit."""
         self._snapshot(rows, self.last_commit() + 1)
 
-    def _stored(self, matching: DataFrame, like: DataFrame) -> DataFrame:
-        return self.read(matching) if self.last_commit() else like.limit(0)
+    def _stored(self, keys: DataFrame, like: DataFrame) -> DataFrame:
+        return self.find(keys, self._value_columns(like)) if self.last_commit() else like.limit(0)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, self.keys, [COMMIT, *self._value_columns(rows.drop(COMMIT))])
+
+    def _value_columns(self, rows: DataFrame) -> list[str]:
+        return [name for name in rows.columns if name not in self.keys]
 
     def _commit(self, changes: DataFrame) -> None:
         commit = self.last_commit() + 1
@@ -108,10 +117,17 @@ class KeyedTable:
         numbered.write.parquet(f"{self.path}/{commit:08d}-{kind}-{uuid.uuid4().hex}")
         self._schema = numbered.schema
 
-    def _scan(self, folders: Sequence[_Folder], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*(folder.path for folder in folders))
-        return rows if matching is None else _match(rows, matching, matching.columns, "left_semi")
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _live_folders(self, as_of: int | None) -> list[_Folder]:
+        """The last snapshot up to a commit, if there is one, and the changes after it."""
+        folders = [folder for folder in self._folders() if as_of is None or folder.commit <= as_of]
+        if not folders:
+            raise FileNotFoundError(f"No finished commit in {self.path}")
+        start = max((index for index, folder in enumerate(folders) if folder.is_snapshot), default=0)
+        return folders[start:]
 
     def _folders(self) -> list[_Folder]:
         folders = []
@@ -121,6 +137,10 @@ class KeyedTable:
         return sorted(folders)
 
 
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col(CHANGE) != "deleted").drop(CHANGE, COMMIT)
+
+
 def _match(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join with null keys matching each other."""
     theirs = {key: f"_their_{key}" for key in keys}

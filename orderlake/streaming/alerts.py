@@ -27,22 +27,26 @@ class DeliveryAlerts:
     """
 
     def __init__(self, model: Model, tables: Tables, target: Warehouse):
-        self.model, self.target = model, target
+        self.model = model
+        self.target = target
         self.tables = tables.staged(*ORDER_CHILDREN, *DIMENSIONS)
         self.scores = KeyedTable(target.spark, target.path("scores"), ["order_id"])
 
     def start(self, inbox: Inbox) -> StreamingQuery:
+        """Start or resume taking in the order files of ``inbox``."""
         return inbox.feed("orders", self.target, self.take_in)
 
     def read(self) -> DataFrame:
+        """Each delivered order's probability of a bad review and whether it raises an alert."""
         return self.scores.read().where("probability IS NOT NULL").drop(VERSION)
 
     def take_in(self, raw_orders: DataFrame) -> None:
+        """Score, score again or withdraw the orders of one batch."""
         orders = ORDERS.versioned(raw_orders)
         scored = self.model.score(self._features(orders), "order_id")
         verdicts = scored.withColumn("alert", F.col("probability") >= self.model.threshold)
         states = orders.select("order_id", "delivered_ts", "delivery_delay_days", VERSION)
-        self.scores.merge_newer(states.join(verdicts, "order_id", "left"), VERSION)
+        self.scores.merge_newer(states.join(verdicts, "order_id", "left"), VERSION, touched=orders)
 
     def _features(self, orders: DataFrame) -> DataFrame:
         """The batch plan's features, with items and payments cut down to these orders before they are summed."""

@@ -19,8 +19,10 @@ from orderlake.streaming.inbox import Inbox
 class OrderCounts:
     """Sums of ``measures`` per cell of ``keys``, to which each order adds by its winning row.
 
-    ``contributions`` turns silver orders into at most one row each; the first measure counts those rows. A
-    ledger remembers what every order added, so a batch takes back what it supersedes and adds what is new,
+    ``contributions`` turns silver orders into at most one row each; the first measure counts those rows.
+    ``finish`` may add columns to the totals before they are stored.
+
+    A ledger remembers what every order added, so a batch takes back what it supersedes and adds what is new,
     without recounting the others. The n-th commit of the totals reflects the n-th of the ledger, which is how
     a run that stopped between the two catches up, and why a repeated batch adds nothing.
     """
@@ -33,31 +35,39 @@ class OrderCounts:
         contributions: Callable[[DataFrame], DataFrame],
         finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
     ):
-        self.target, self.keys, self.measures = target, list(keys), list(measures)
-        self.contributions, self.finish = contributions, finish
+        self.target = target
+        self.keys = list(keys)
+        self.measures = list(measures)
+        self.contributions = contributions
+        self.finish = finish
         self.ledger = KeyedTable(target.spark, target.path("ledger"), ["order_id"])
         self.totals = KeyedTable(target.spark, target.path("totals"), keys)
 
     def start(self, inbox: Inbox) -> StreamingQuery:
+        """Start or resume taking in the order files of ``inbox``."""
         return inbox.feed("orders", self.target, self.take_in)
 
     def read(self) -> DataFrame:
+        """The cells to which at least one order adds, as of the last batch."""
         return self.totals.read()
 
     def take_in(self, raw_orders: DataFrame) -> None:
+        """Bring ledger and totals up to date with one batch."""
         orders = ORDERS.versioned(raw_orders)
         added = self.contributions(orders).select("order_id", *self.keys, *self.measures)
-        self.ledger.merge_newer(orders.select("order_id", VERSION).join(added, "order_id", "left"), VERSION)
+        entries = orders.select("order_id", VERSION).join(added, "order_id", "left")
+        self.ledger.merge_newer(entries, VERSION, touched=orders)
         for commit in range(self.totals.last_commit() + 1, self.ledger.last_commit() + 1):
             self.totals.replace(self.finish(self._totals_after(commit)))
 
     def _totals_after(self, commit: int) -> DataFrame:
-        changes = self.ledger.changes(commit)
+        columns, changes = [*self.keys, *self.measures], self.ledger.changes(commit)
         terms = [changes]
         if commit > 1:
-            superseded = self.ledger.read(changes.where(f"{CHANGE} = 'updated'").select("order_id"), as_of=commit - 1)
+            restated = changes.where(F.col(CHANGE) == "updated").select("order_id")
+            superseded = self.ledger.find(restated, columns, as_of=commit - 1)
             terms += [superseded.withColumns({name: -F.col(name) for name in self.measures}), self.totals.read()]
-        cells = stack(term.select(*self.keys, *self.measures) for term in terms).groupBy(*self.keys)
+        cells = stack(term.select(*columns) for term in terms).groupBy(*self.keys)
         return cells.agg(*(F.sum(name).alias(name) for name in self.measures)).where(F.col(self.measures[0]) > 0)
 
 

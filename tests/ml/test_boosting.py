@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.errors import TrainingDataError
-from orderlake.ml import boosting, tuning
+from orderlake.ml import blocks, boosting, tuning
 from orderlake.ml.boosting import Recipe, Settings, fit_boosted
 from orderlake.ml.importance import permutation_importance
 from orderlake.ml.models import load_model
@@ -39,8 +39,9 @@ def test_both_classes_weigh_the_same(orders, model):
 
 
 def test_a_model_depends_neither_on_layout_nor_on_test_rows_nor_on_other_recipes(orders, model, monkeypatch):
-    for name, value in {"BLOCK_ROWS": 400, "FAN_IN": 4, "PASSES_PER_CHECKPOINT": 5}.items():
-        monkeypatch.setattr(boosting, name, value)
+    for name, value in {"BLOCK_ROWS": 400, "BLOCKS_PER_TASK": 3, "FAN_IN": 3}.items():
+        monkeypatch.setattr(blocks, name, value)
+    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
     tampered = {name: F.expr(f"if({IS_TEST}, 1, {name})") for name in ("label", "delivery_delay_days")}
     recipes = {"stumps": replace(RECIPE, settings=Settings(max_rounds=5, max_leaves=2)), "model": RECIPE}
     fitted = fit_boosted(Examples(orders.repartition(5).withColumns(tampered), FEATURES), recipes)

@@ -33,7 +33,12 @@ def test_an_order_of_an_unknown_customer_is_in_no_fact(spark):
 
 
 def test_a_person_lives_where_their_latest_order_went(spark):
-    moved = {"order_id": "o2", "customer_id": "c2", "order_status": "canceled", "order_purchase_timestamp": "2018-01-05"}
+    moved = {
+        "order_id": "o2",
+        "customer_id": "c2",
+        "order_status": "canceled",
+        "order_purchase_timestamp": "2018-01-05",
+    }
     customers = [{}, {"customer_id": "c2", "customer_zip_code_prefix": "2", "customer_state": None}]
     person = only_row(marketplace(spark, orders=[{}, moved], customers=customers).dim_customer)
     assert (person["zip_prefix"], person["state"], person["lat"]) == ("00002", None, None)

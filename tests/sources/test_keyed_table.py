@@ -32,7 +32,8 @@ def test_recomputed_keys_are_inserted_updated_or_deleted(table):
     touched = literal_frame(table.spark, zip(["same", "changed", "gone", "new"]), "key string")
     table.merge_recomputed(touched, versions(table, {"same": 1, "changed": None, "new": 1}))
     assert rows_of(table.read()) == [("changed", None), ("kept", 1), ("new", 1), ("same", 1)]
-    assert rows_of(table.changes(2), "key", CHANGE) == [("changed", "updated"), ("gone", "deleted"), ("new", "inserted")]
+    changes = dict(rows_of(table.changes(2), "key", CHANGE))
+    assert changes == {"changed": "updated", "gone": "deleted", "new": "inserted"}
 
 
 def test_a_merge_that_stops_leaves_the_table_readable_and_can_be_run_again(table):
