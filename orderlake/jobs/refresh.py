@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.errors import OrderlakeError
 from orderlake.jobs import bronze, feature_tables, gate, layers, reports, training
 from orderlake.operators.joins import stack
+from orderlake.plans.tables import Tables
+from orderlake.session import concurrently
 from orderlake.sources.literals import literal_frame
 from orderlake.sources.warehouse import Warehouse
 
@@ -24,6 +26,8 @@ TASK_LOG = "runs/task_log"
 
 @dataclass
 class Task:
+    """A task ends as ``succeeded`` or ``failed``, or is ``skipped`` behind one that failed."""
+
     name: str
     status: str = "skipped"
     output_rows: int | None = None
@@ -39,6 +43,7 @@ class RunReport:
 
     @contextmanager
     def running(self, name: str) -> Iterator[Task]:
+        """The task counts as failed unless the block runs to its end."""
         task = self.tasks[name]
         task.status = "failed"
         yield task
@@ -80,10 +85,17 @@ def _run_tasks(landing: str, files: Mapping[str, str], warehouse: Warehouse, rep
         task.output_rows = warehouse.read(gate.HISTORY).count()
         task.failed_checks = results.where("NOT passed").count()
         gate.enforce(results)
+    concurrently(warehouse.spark, lambda branch: branch(tables, warehouse, report), (_run_dashboard, _run_modelling))
+
+
+def _run_dashboard(tables: Tables, warehouse: Warehouse, report: RunReport) -> None:
     with report.running("dashboard"):
         reports.refresh_dashboard(tables, warehouse)
+
+
+def _run_modelling(tables: Tables, warehouse: Warehouse, report: RunReport) -> None:
     with report.running("model") as task:
-        tables = feature_tables.build_base_features(tables, warehouse)
+        tables = feature_tables.build_base_features(tables.ready_for_history(), warehouse)
         task.output_rows = tables.features_base.count()
         training.release_final_model(tables, warehouse)
     with report.running("features") as task:

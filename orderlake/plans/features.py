@@ -200,7 +200,7 @@ def delivery_histories(deliveries: DataFrame, events: DataFrame, prior_bad: Colu
         "purchase_ts",
         "seller_shipped_late",
         "delivered_ts AS known_at",
-        "if(answered_ts < delivered_ts, is_bad_review, NULL) AS own_verdict",
+        "if(seller_id IS NOT NULL AND answered_ts < delivered_ts, is_bad_review, NULL) AS own_verdict",
     )
     records = totals_before(probes, events, ["seller_id"], "known_at", "order_id", SELLER_RECORD, lowest=["debut_ts"])
     evidence = {

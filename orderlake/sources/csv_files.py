@@ -1,6 +1,7 @@
 """CSV drops: UTF-8, a header line, quoted fields that may span lines, and inner quotes doubled.
 
 A file whose fields may span lines cannot be split between tasks, so a large source should be a folder of files.
+In a file whose lines end in CR LF, Spark reads that pair as LF inside a field too.
 """
 
 from __future__ import annotations

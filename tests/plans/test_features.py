@@ -53,6 +53,13 @@ def test_an_unknown_product_can_be_the_main_item_but_gives_no_category(spark):
     assert only_row(tables.delivery_histories)["seller_id"] == "s2"
 
 
+def test_a_main_item_without_a_seller_has_an_empty_record_even_if_reviewed_early(spark):
+    items = [{}, {"order_item_id": "2", "product_id": None, "seller_id": None, "price": "500"}]
+    reviews = [{"review_score": "1", "review_answer_timestamp": "2017-06-05"}]
+    histories = marketplace(spark, order_items=items, order_reviews=reviews).delivery_histories
+    assert rows_of(histories, *features.SELLER_RECORD, "seller_tenure_days") == [(0, 0, 0, 0, None)]
+
+
 def test_reviews_from_the_future_change_no_feature(small_sample):
     cut = "TIMESTAMP '2018-06-01'"
     flipped = F.expr(f"if(answered_ts >= {cut}, 6 - review_score, review_score)")

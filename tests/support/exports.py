@@ -1,10 +1,10 @@
 """Raw exports made up for the tests."""
 
 from datetime import UTC, datetime
+from itertools import product
+from random import Random
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 from orderlake.plans.tables import Tables
@@ -37,6 +37,13 @@ FLAWLESS = {
     "category_translation": ("livros", "books"),
 }
 
+# Values on the edge of some rule for times, numbers or names.
+BORDERLINE_VALUES = [
+    *("2018-05-01 00:00:00", "2018-04-30T23:59:59", "\t2018-02-10\n", "1500-03-01", "9999-12-31 23:59:59"),
+    *("0", "01", "-1", "6", "-34", "-0.004", "-0.005", "2147483647", "-2147483648", "9999999999.99", "NaN"),
+    *("", " ", "É", "🙂", "unknown", "not_defined", " Delivered "),
+]
+
 
 def export(spark, source, *changes):
     """An export with one row per mapping in ``changes``: the flawless row, changed in those columns."""
@@ -51,16 +58,16 @@ def marketplace(spark, **changes_by_source):
 
 
 def write_roughened(folder, target):
-    """Copy the exports with deliberate damage: null cells, repeated rows, and keys repeated with other values."""
-    random = np.random.default_rng(7)
+    """Copy the exports with deliberate damage: repeated rows, and cells that are null, borrowed or borderline."""
+    random = Random(7)
     for source, columns in SOURCE_COLUMNS.items():
         table = pq.read_table(f"{folder}/raw_{source}.parquet")
-        repeats = table.take(random.choice(len(table), len(table) // 10))
-        mixed = {name: repeats[name].take(random.permutation(len(repeats))) for name in columns[2:]}
-        rivals = pa.table({name: mixed.get(name, repeats[name]) for name in table.column_names})
-        table = pa.concat_tables([table, repeats, rivals.cast(table.schema)])
-        gapped = {name: pc.if_else(random.random(len(table)) < 0.03, None, table[name]) for name in columns}
-        pq.write_table(pa.table({**gapped, LOAD_TIME: table[LOAD_TIME]}), f"{target}/raw_{source}.parquet")
+        originals = table.to_pylist()
+        rows = [dict(row) for row in originals + random.choices(originals, k=len(originals) // 3)]
+        for row, column in product(rows, columns):
+            if random.random() < 0.12:
+                row[column] = random.choice([None, random.choice(originals)[column], random.choice(BORDERLINE_VALUES)])
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), f"{target}/raw_{source}.parquet")
 
 
 def write_emptied(folder, target):
