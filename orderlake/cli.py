@@ -11,13 +11,20 @@ from pyspark.sql import DataFrame
 from orderlake.errors import OrderlakeError
 from orderlake.jobs import backtest, bronze, gate, layers, reports, scoring, training
 from orderlake.jobs.feature_study import study_features
+from orderlake.jobs.merges import OrderFactStore
 from orderlake.jobs.refresh import full_refresh
 from orderlake.plans.tables import Tables
 from orderlake.session import build_session
+from orderlake.sources.raw import read_delivery
 from orderlake.sources.views import register_views
 from orderlake.sources.warehouse import Warehouse
+from orderlake.streaming import counts
+from orderlake.streaming.alerts import DeliveryAlerts
+from orderlake.streaming.inbox import Inbox
 
 SHOWN_ROWS = 40
+# The area of the tables that merges and streams keep current.
+LIVE = "live"
 
 Command = Callable[[Warehouse, Namespace], None]
 
@@ -68,6 +75,13 @@ def _parser() -> ArgumentParser:
     add("backtest", _on_gold(backtest.backtest_retraining), "compare monthly retraining with a frozen model")
     add("score", _on_gold(scoring.score_unreviewed), "flag unreviewed deliveries with the saved model")
     add("sql", _sql, "query the stored tables").add_argument("statement", help="try SHOW VIEWS")
+
+    merge = add("merge", _merge, "bring a stored order fact up to date with one delivery")
+    merge.add_argument("--delivery", required=True, help="the folder with the new rows, as raw_SOURCE.parquet")
+    stream = add("stream", _stream, "keep a table current while order files arrive")
+    stream.add_argument("table", choices=("daily_orders", "state_lateness", "delivery_alerts"))
+    stream.add_argument("--inbox", required=True, help="the folder in which Parquet files of raw orders arrive")
+    stream.add_argument("--interval", help="such as '5 minutes'; without it the stream ends once it has caught up")
     return parser
 
 
@@ -112,5 +126,23 @@ def _sql(warehouse: Warehouse, options: Namespace) -> None:
     _show(warehouse.spark.sql(options.statement))
 
 
+def _merge(warehouse: Warehouse, options: Namespace) -> None:
+    facts = OrderFactStore(warehouse.area(LIVE).area("order_fact"))
+    facts.merge(read_delivery(warehouse.spark, options.delivery, list(facts.sources)))
+    _show(facts.last_changes().groupBy("change").count())
+
+
+def _stream(warehouse: Warehouse, options: Namespace) -> None:
+    tables, target = layers.open_gold(warehouse), warehouse.area(LIVE).area(options.table)
+    if options.table == "daily_orders":
+        job = counts.daily_orders(tables.silver_customers, target)
+    elif options.table == "state_lateness":
+        job = counts.state_lateness(tables.silver_customers, target)
+    else:
+        job = DeliveryAlerts(scoring.load_final_model(warehouse), tables, target)
+    job.start(Inbox(options.inbox, interval=options.interval)).awaitTermination()
+    _show(job.read())
+
+
 def _on_gold(job: Callable[[Tables, Warehouse], DataFrame]) -> Command:
     return lambda warehouse, _: _show(job(layers.open_gold(warehouse), warehouse))

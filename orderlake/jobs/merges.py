@@ -14,6 +14,8 @@ from orderlake.plans import gold, silver
 from orderlake.plans.silver import VERSION, Entity
 from orderlake.session import concurrently, configure
 from orderlake.sources.keyed_table import CHANGE, KeyedTable
+from orderlake.sources.literals import literal_frame
+from orderlake.sources.raw import raw_schema
 from orderlake.sources.warehouse import Warehouse
 
 ORDER_FACT_SOURCES = (silver.ORDERS, silver.CUSTOMERS, silver.ITEMS, silver.PAYMENTS, silver.REVIEW_SCORES)
@@ -53,21 +55,29 @@ class OrderFactStore:
         What is touched follows from the delivery, not from what it changed in the sources. So if a merge stops
         between the sources and the fact, running it again still reaches the fact.
         """
-        concurrently(self.spark, lambda source: self.sources[source].merge(delivery[source]), delivery)
         if self.table.last_commit():
+            self._merge_sources(delivery)
             touched = Warehouse.scratch(self.spark).replace("touched", self._touched_orders(delivery))
             self.table.merge_recomputed(touched, self._recompute(touched))
         else:
+            nothing = {source: literal_frame(self.spark, [], raw_schema(source).toDDL()) for source in self.sources}
+            self._merge_sources({**nothing, **delivery})
             rows = self._recompute(None)
             self.table.merge_recomputed(rows.select("order_id"), rows)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def last_changes(self) -> DataFrame:
+        """The orders that the last merge ``inserted``, ``updated`` or ``deleted``, as told by ``change``."""
+        return self.table.changes(self.table.last_commit()).selectExpr("order_id", f"{CHANGE} AS change")
+
     def read_with_change(self) -> DataFrame:
         """The fact, telling for each order whether the last merge left it ``unchanged``, updated or inserted it."""
-        changes = self.table.changes(self.table.last_commit()).selectExpr("order_id", f"{CHANGE} AS change")
-        return self.read().join(changes, "order_id", "left").fillna("unchanged", "change")
+        return self.read().join(self.last_changes(), "order_id", "left").fillna("unchanged", "change")
+
+    def _merge_sources(self, delivery: Mapping[str, DataFrame]) -> None:
+        concurrently(self.spark, lambda source: self.sources[source].merge(delivery[source]), delivery)
 
     def _touched_orders(self, delivery: Mapping[str, DataFrame]) -> DataFrame:
         named = [rows for source, rows in delivery.items() if source != "customers"]

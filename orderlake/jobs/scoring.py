@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.jobs.training import FINAL_MODEL, MODELS
-from orderlake.ml.models import load_model
+from orderlake.ml.models import Model, load_model
 from orderlake.plans.tables import Tables
 from orderlake.sources.warehouse import Warehouse
 
 
+def load_final_model(warehouse: Warehouse) -> Model:
+    """The final model as it was last published, with its alert threshold."""
+    return load_model(warehouse.area(MODELS).area(FINAL_MODEL))
+
+
 def score_unreviewed(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Replace the table of unreviewed deliveries, each with the verdict of the saved final model."""
-    model = load_model(warehouse.area(MODELS).area(FINAL_MODEL))
+    model = load_final_model(warehouse)
     scored = model.score(tables.delivery_features.where("label IS NULL"), "order_id", "date_key")
     verdict = {"threshold": F.lit(model.threshold), "alert": F.col("probability") >= model.threshold}
     return warehouse.area("alerts").replace("unreviewed_deliveries", scored.withColumns(verdict))

@@ -7,16 +7,17 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake.errors import TrainingDataError
 from orderlake.operators.cumulative import running_totals
+from orderlake.operators.dedup import most_frequent
 from orderlake.operators.joins import lookup
 from orderlake.operators.quantiles import MEDIAN, interpolated
 from orderlake.operators.reshape import melt
 from orderlake.plans.features import BASE_FEATURES, CATEGORICAL_FEATURES
-from orderlake.session import concurrently, materialize
+from orderlake.session import concurrently
 from orderlake.sources.warehouse import Warehouse
 
 MIN_CATEGORY_ROWS = 50
@@ -207,7 +208,7 @@ def _learn_encodings(
     members: DataFrame, features: Sequence[str]
 ) -> tuple[dict[tuple[int, str], Encoding], DataFrame | None]:
     """The encodings by cohort and feature, and the vocabulary table if it is too large to inline."""
-    vocabulary = materialize(_vocabulary(members, features))
+    vocabulary = _vocabulary(members, features)
     entries = vocabulary.take(MAX_INLINE_VALUES + 1)
     is_inline = len(entries) <= MAX_INLINE_VALUES
     modes = [entry for entry in entries if entry.is_mode] if is_inline else vocabulary.where("is_mode").collect()
@@ -223,31 +224,24 @@ def _learn_encodings(
 
 
 def _vocabulary(members: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The slot of every value seen in training. The windows run over value counts, not over rows."""
-    tallies = melt(members, ["cohort"], features, "feature", "value", "string").groupBy("cohort", "feature", "value")
-    feature = Window.partitionBy("cohort", "feature")
-    mode = F.expr("min_by(value, if(value IS NULL, NULL, struct(-count, value)))").over(feature)
-    gaps = F.expr("sum(if(value IS NULL, count, 0))").over(feature)
-    frequent = F.expr("count_if(is_frequent)")
-    return (
-        tallies.count()
-        .withColumns({"mode": mode, "gaps": gaps})
-        .where("value IS NOT NULL")
-        .selectExpr("*", f"count + if(value = mode, gaps, 0) >= {MIN_CATEGORY_ROWS} AS is_frequent")
-        .withColumns(
-            {
-                "rank": frequent.over(feature.orderBy("value")),
-                "own_slots": frequent.over(feature),
-                "has_rare": F.expr("bool_or(NOT is_frequent)").over(feature),
-            }
-        )
-        .selectExpr(
-            "cohort",
-            "feature",
-            "value",
-            "value = mode AS is_mode",
-            "int(if(is_frequent, rank - 1, own_slots)) AS slot",
-            "int(if(has_rare, own_slots, NULL)) AS shared_slot",
-            "int(own_slots + int(has_rare)) AS width",
-        )
+    """The slot of every value seen in training. The gaps count towards the mode, which fills them."""
+    keys = ["cohort", "feature"]
+    tallies = melt(members, ["cohort"], features, "feature", "value", "string").groupBy(*keys, "value").count()
+    fillings = tallies.groupBy(*keys).agg(
+        most_frequent("value", "count").alias("mode"), F.expr("sum(if(value IS NULL, count, 0)) AS gaps")
+    )
+    values = lookup(tallies.where("value IS NOT NULL"), fillings, keys).selectExpr(
+        *keys,
+        "value",
+        "value = mode AS is_mode",
+        f"count + if(value = mode, gaps, 0) >= {MIN_CATEGORY_ROWS} AS is_frequent",
+    )
+    counted = {"frequent": F.expr("int(is_frequent)"), "rare": F.expr("int(NOT is_frequent)")}
+    return running_totals(values, ["value"], counted, keys).selectExpr(
+        *keys,
+        "value",
+        "is_mode",
+        "int(if(is_frequent, frequent - 1, frequent_total)) AS slot",
+        "int(if(rare_total > 0, frequent_total, NULL)) AS shared_slot",
+        "int(frequent_total + int(rare_total > 0)) AS width",
     )

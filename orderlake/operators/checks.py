@@ -48,7 +48,7 @@ class Key:
         return f"coalesce(sum({amount}) FILTER (WHERE key = '{self.column}' AND {condition}), 0)"
 
 
-def judge(measurements: Iterable[DataFrame], rules: Mapping[str, str]) -> DataFrame:
+def apply_rules(measurements: Iterable[DataFrame], rules: Mapping[str, str]) -> DataFrame:
     """One row per check, with its ``check_name``, ``value`` and whether it ``passed``.
 
     Each measurement is a one-row frame whose columns are named after checks, so checks on the same table

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.parsing import to_degrees, to_int, to_money, to_time
 from orderlake.functions.text import ZIP_PREFIX_LENGTH
-from orderlake.operators.checks import Key, judge, key_usage
+from orderlake.operators.checks import Key, apply_rules, key_usage
 from orderlake.operators.joins import flag_missing, side_by_side, stack
 from orderlake.plans import reconciliation, silver
 from orderlake.plans.reconciliation import ONE_CENT
@@ -91,7 +91,7 @@ def check_results(tables: Tables) -> DataFrame:
         tables.silver_order_items.selectExpr(f"{_count_out_of_range('price')} AS negative_prices"),
         reconciliation.with_gap(money).selectExpr("abs(gmv_items - gmv) AS gmv_difference", "gap AS bridge_gap"),
     ]
-    return judge(measurements, RULES)
+    return apply_rules(measurements, RULES)
 
 
 def orphan_items(items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:

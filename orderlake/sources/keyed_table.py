@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderlake.errors import SourceError
 from orderlake.operators.dedup import greatest_per_key
 from orderlake.sources.files import finished_folders
 
@@ -125,7 +126,7 @@ class KeyedTable:
         """The last snapshot up to a commit, if there is one, and the changes after it."""
         folders = [folder for folder in self._folders() if as_of is None or folder.commit <= as_of]
         if not folders:
-            raise FileNotFoundError(f"No finished commit in {self.path}")
+            raise SourceError(f"No finished commit in {self.path}")
         start = max((index for index, folder in enumerate(folders) if folder.is_snapshot), default=0)
         return folders[start:]
 

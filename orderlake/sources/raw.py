@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from orderlake.errors import SourceError
+from orderlake.sources.files import matching_paths
+
 LOAD_TIME = "load_ts"
 
 # The columns of each export, in the export's own order and spelling. The order also breaks ties between
@@ -77,4 +82,16 @@ def raw_schema(source: str) -> StructType:
 
 def read_raw(spark: SparkSession, folder: str, source: str) -> DataFrame:
     """The export kept as ``raw_<source>.parquet``, a file or a folder of files, in ``folder``."""
-    return spark.read.schema(raw_schema(source)).parquet(f"{folder}/raw_{source}.parquet")
+    return spark.read.schema(raw_schema(source)).parquet(_raw_path(folder, source))
+
+
+def read_delivery(spark: SparkSession, folder: str, sources: Sequence[str]) -> dict[str, DataFrame]:
+    """Those of the ``sources`` that ``folder`` holds. Raises ``SourceError`` if it holds none."""
+    delivered = [source for source in sources if matching_paths(spark, _raw_path(folder, source))]
+    if not delivered:
+        raise SourceError(f"None of {', '.join(sources)} found as {_raw_path(folder, '<source>')}")
+    return {source: read_raw(spark, folder, source) for source in delivered}
+
+
+def _raw_path(folder: str, source: str) -> str:
+    return f"{folder}/raw_{source}.parquet"

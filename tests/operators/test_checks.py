@@ -1,11 +1,11 @@
-from orderlake.operators.checks import Key, audit_keys, judge
+from orderlake.operators.checks import Key, apply_rules, audit_keys
 from orderlake.sources.literals import literal_frame
 from tests.support.frames import rows_of
 
 
 def test_a_null_value_fails_its_check_and_hides_no_other(spark):
     measurements = [spark.range(0).selectExpr("count(*) AS none_left", "max(id) AS undefined")]
-    results = judge(measurements, {"none_left": "value = 0", "undefined": "value < 1"})
+    results = apply_rules(measurements, {"none_left": "value = 0", "undefined": "value < 1"})
     assert rows_of(results) == [("none_left", 0.0, True), ("undefined", None, False)]
 
 

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.errors import SourceError
 from orderlake.sources.keyed_table import CHANGE, KeyedTable
 from orderlake.sources.literals import literal_frame
 from tests.support.frames import rows_of
@@ -65,5 +66,5 @@ def test_a_snapshot_retires_the_folders_before_it(table):
 
 
 def test_a_table_without_commits_cannot_be_read(table):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(SourceError):
         table.read()

@@ -77,6 +77,19 @@ def test_a_batch_that_stops_half_way_counts_once_after_the_restart(spark, inbox,
     assert rows_of(restarted.read()) == [(date(2017, 6, 1), 1)]
 
 
+def test_with_an_interval_a_stream_keeps_taking_in_files(spark, tmp_path, warehouse):
+    inbox = Inbox(str(tmp_path / "inbox"), interval="100 milliseconds")
+    export(spark, "sellers", {}).write.parquet(inbox.path)
+    stream = layers.stream_bronze(inbox, "sellers", warehouse)
+    try:
+        stream.processAllAvailable()
+        export(spark, "sellers", {"seller_id": "s2"}).write.mode("append").parquet(inbox.path)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows_of(warehouse.read("sellers"), "seller_id") == [("s1",), ("s2",)]
+
+
 @pytest.fixture(scope="module")
 def model(featured):
     return fit_boosting(Examples(featured.features_base))

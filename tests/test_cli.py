@@ -1,6 +1,7 @@
-"""The whole run as an operator sees it: stopped by the gate, repaired, and published."""
+"""The commands as an operator uses them: a run is stopped by the gate, repaired, published and put to use."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -10,51 +11,89 @@ from orderlake.functions.parsing import to_money
 from orderlake.jobs import gate, layers
 from orderlake.jobs.refresh import TASK_LOG, TASKS
 from orderlake.plans.tables import Tables
+from orderlake.session import concurrently
 from orderlake.sources.csv_files import write_csv
 from orderlake.sources.raw import SOURCE_COLUMNS
+from orderlake.sources.warehouse import Warehouse
+from tests.support.exports import export
 from tests.support.frames import assert_same_frames, rows_of
 
 
-def sound_items(tables):
-    """The raw items without those that close the gate."""
-    items = tables.raw("order_items").where(to_money("freight_value").isNotNull())
+@pytest.fixture(scope="module")
+def repaired(spark, small_sample):
+    """The sample without the items that close the gate."""
+    items = small_sample.raw("order_items").where(to_money("freight_value").isNotNull())
     for parent in ("order", "product", "seller"):
-        items = items.join(getattr(tables, f"silver_{parent}s"), f"{parent}_id", "semi")
-    return items
-
-
-def last_statuses(warehouse):
-    statuses = {task: status for _, task, status in rows_of(warehouse.read(TASK_LOG), "run_ts", "task", "status")}
-    return [statuses[task] for task in TASKS]
-
-
-def test_nothing_is_published_until_the_source_is_repaired(spark, small_sample, warehouse, tmp_path, capsys):
-    landing, root = tmp_path / "landing", Path(warehouse.root)
-    for source in SOURCE_COLUMNS:
-        write_csv(small_sample.raw(source), f"{landing}/{source}.csv")
-    refresh = ["refresh", "--landing", str(landing), "--warehouse", warehouse.root]
-
-    assert main(refresh) == 1
-    assert "Quality gate closed by: items_without" in capsys.readouterr().err
-    assert last_statuses(warehouse) == ["succeeded"] * 3 + ["failed"] + ["skipped"] * 3
-    assert {area.name for area in root.iterdir()} == {"bronze", "silver", "gold", "quality", "runs"}
-
-    items = sound_items(small_sample)
-    write_csv(items, f"{landing}/repaired")
-    assert main([*refresh, "--file", "order_items=repaired"]) == 0
-    assert last_statuses(warehouse) == ["succeeded"] * 7
-    assert warehouse.read(gate.HISTORY).count() == 22
-    assert len(json.loads((root / "gold" / layers.KEYS_FILE).read_text())) == 10
-
-    fresh = Tables(spark, lambda source: items if source == "order_items" else small_sample.raw(source))
-    assert_same_frames(warehouse.read("gold/fact_sales"), fresh.fact_sales)
-    assert_same_frames(warehouse.read("dashboard/kpi_monthly"), fresh.kpi_monthly)
-    assert_same_frames(warehouse.read("features/features_extended"), fresh.ready_for_history().features_extended)
-
-    assert main(["score", "--warehouse", warehouse.root]) == 0
-    capsys.readouterr()
-    assert main(["sql", "--warehouse", warehouse.root, "SELECT count(*) > 0 FROM alerts_unreviewed_deliveries"]) == 0
-    assert "true" in capsys.readouterr().out
+        items = items.join(getattr(small_sample, f"silver_{parent}s"), f"{parent}_id", "semi")
+    return Tables(spark, lambda source: items if source == "order_items" else small_sample.raw(source))
+
+
+@pytest.fixture(scope="module")
+def target(spark, tmp_path_factory):
+    return Warehouse(spark, str(tmp_path_factory.mktemp("target")))
+
+
+@pytest.fixture(scope="module")
+def attempts(spark, small_sample, repaired, target, tmp_path_factory):
+    """Exit status, task statuses and the target's areas after a run on the sample, and after one on its repair."""
+    landing = tmp_path_factory.mktemp("landing")
+    concurrently(spark, lambda source: write_csv(small_sample.raw(source), f"{landing}/{source}.csv"), SOURCE_COLUMNS)
+    write_csv(repaired.raw("order_items"), f"{landing}/repaired")
+
+    def attempt(*options):
+        exit_status = main(["refresh", "--landing", str(landing), "--warehouse", target.root, *options])
+        statuses = {task: status for _, task, status in rows_of(target.read(TASK_LOG), "run_ts", "task", "status")}
+        return exit_status, [statuses[task] for task in TASKS], {area.name for area in Path(target.root).iterdir()}
+
+    return attempt(), attempt("--file", "order_items=repaired")
+
+
+@pytest.fixture
+def run(capsys):
+    """Run a command that must succeed, and give the cells of the rows that it shows."""
+
+    def run_command(warehouse, *arguments):
+        capsys.readouterr()
+        assert main([*arguments, "--warehouse", warehouse.root]) == 0
+        _, *rows = re.findall(r"^\|(.*)\|$", capsys.readouterr().out, re.MULTILINE)
+        return [[cell.strip() for cell in row.split("|")] for row in rows]
+
+    return run_command
+
+
+def test_a_closed_gate_publishes_nothing(attempts):
+    statuses = ["succeeded"] * 3 + ["failed"] + ["skipped"] * 3
+    assert attempts[0] == (1, statuses, {"bronze", "silver", "gold", "quality", "runs"})
+
+
+def test_after_the_repair_the_tables_are_those_of_a_fresh_run(attempts, repaired, target):
+    assert attempts[1][:2] == (0, ["succeeded"] * 7)
+    assert target.read(gate.HISTORY).count() == 22
+    assert len(json.loads(Path(target.root, "gold", layers.KEYS_FILE).read_text())) == 10
+    assert_same_frames(target.read("gold/fact_sales"), repaired.fact_sales)
+    assert_same_frames(target.read("dashboard/kpi_monthly"), repaired.kpi_monthly)
+    assert_same_frames(target.read("features/features_extended"), repaired.ready_for_history().features_extended)
+
+
+@pytest.mark.usefixtures("attempts")
+def test_the_published_model_scores_deliveries_and_sql_finds_them(run, target):
+    scored = run(target, "score")
+    assert scored
+    assert run(target, "sql", "SELECT count(*) FROM alerts_unreviewed_deliveries") == [[str(len(scored))]]
+
+
+@pytest.mark.usefixtures("attempts")
+def test_a_stream_counts_the_orders_of_published_customers(spark, run, target, tmp_path):
+    customer = target.read("silver/silver_customers").first().customer_id
+    export(spark, "orders", {"customer_id": customer}, {"order_id": "o2"}).write.parquet(f"{tmp_path}/inbox")
+    assert run(target, "stream", "daily_orders", "--inbox", f"{tmp_path}/inbox") == [["2017-06-01", "1"]]
+
+
+def test_a_merge_takes_whichever_sources_were_delivered(spark, run, warehouse, tmp_path):
+    for source in ("orders", "customers"):
+        export(spark, source, {}).write.parquet(f"{tmp_path}/{source}/raw_{source}.parquet")
+    assert run(warehouse, "merge", "--delivery", f"{tmp_path}/orders") == []
+    assert run(warehouse, "merge", "--delivery", f"{tmp_path}/customers") == [["inserted", "1"]]
 
 
 def test_a_job_without_its_input_says_what_is_missing(warehouse, capsys):
