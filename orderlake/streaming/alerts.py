@@ -14,8 +14,8 @@ from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.inbox import Inbox
 
-ORDER_CHILDREN = ("silver_order_items", "silver_order_payments")
-DIMENSIONS = ("silver_customers", "zip_coordinates", "dim_product", "dim_seller")
+ORDER_CHILDREN = ("shipments", "silver_order_payments")
+DIMENSIONS = ("silver_customers", "zip_coordinates", "dim_seller")
 
 
 class DeliveryAlerts:
@@ -49,7 +49,7 @@ class DeliveryAlerts:
         self.scores.merge_newer(states.join(verdicts, "order_id", "left"), VERSION, touched=orders)
 
     def _features(self, orders: DataFrame) -> DataFrame:
-        """The batch plan's features, with items and payments cut down to these orders before they are summed."""
+        """The batch plan's features, with shipments and payments cut down to these orders before they are summed."""
         order_ids = orders.select("order_id")
         children = {
             name: lookup(rows, order_ids, "order_id", "left_semi")
