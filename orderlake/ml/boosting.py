@@ -145,7 +145,7 @@ class _Fit:
         )
 
     def take_in(self, advanced: Sequence[Tree]) -> None:
-        """Go on from the trees as a step left them."""
+        """Go on from the trees as a step left them; those that were started for that step come last."""
         self.finished += [tree for tree in advanced if tree.values]
         self.unfinished = [tree for tree in advanced if not tree.values]
         for tree in self.unfinished[len(self.unfinished) - self.just_started :]:
