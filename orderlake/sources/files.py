@@ -1,4 +1,4 @@
-"""Listings and small text files through Hadoop, so that local folders, HDFS and object stores behave alike."""
+"""Listings and small files through Hadoop, so that local folders, HDFS and object stores behave alike."""
 
 from __future__ import annotations
 
@@ -19,11 +19,22 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [marker.rpartition("/")[0] for marker in matching_paths(spark, f"{pattern}/_SUCCESS")]
 
 
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Make ``text`` the content of a UTF-8 file."""
+def full_uri(spark: SparkSession, location: str) -> str:
+    """The location with the file system and working folder that Spark would assume for it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make ``content`` the content of a small file."""
     file_system, path = _locate(spark, location)
     with closing(file_system.create(path)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Make ``text`` the content of a UTF-8 file."""
+    write_bytes(spark, location, text.encode())
 
 
 def read_text(spark: SparkSession, location: str) -> str:
