@@ -28,7 +28,7 @@ _WORDS_PER_CALL = 512
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(point).encode()[-2:]) for point in _WIDE_SPACES]
 # Made-up text with the places at which tokenizers join or alter something across the end of a word.
-_TRIAL_TEXT = "It's  one of the 12 345, a.b,c.\n\nÉté \n Σας.\r\n\tx  (y) \xa0 é ́z...\n"
+_TRIAL_TEXT = "It's  one of the 12 345, a.b,c.\n\nÉté \n Σας.\r\n\tx  (y) \xa0 é \u0301z...\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
