@@ -5,14 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import byte_bpe
+from orderlake.llm.byte_bpe import round_trip
 from orderlake.llm.corpus import read_table
+from orderlake.llm.language import identify_languages, learn_languages
+from orderlake.llm.licenses import scan_licenses, train_license_model
+from orderlake.llm.main_text import extract_main_text
+from orderlake.llm.near_duplicates import near_duplicate_groups
+from orderlake.llm.neighbours import nearest_neighbours
 from orderlake.llm.packing import cut_documents, place_pieces
+from orderlake.llm.quality import assess_quality, learn_references
+from orderlake.llm.repeats import remove_repeats
 from orderlake.llm.token_files import read_token_files, write_token_files
 from orderlake.llm.tokenizing import tokenizer_file
 from orderlake.session import scratch_folder
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every page."""
+    return extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def declared_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence families that each document declares, with the paragraphs that say so."""
+    docs = read_table(spark, folder, "documents")
+    return scan_licenses(docs, train_license_model(docs))
+
+
+def repeat_removal_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much lies in 400-byte strings that occur twice, and a digest of the rest."""
+    cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"), window_bytes=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as token files, and give each one's place, size and checksum as read back from them."""
     target = scratch_folder(spark, "tokens")
@@ -20,15 +44,40 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures and whether it is kept, against references learned from the same documents."""
+    docs = read_table(spark, folder, "documents")
+    return assess_quality(docs.select("doc_id", "text"), learn_references(docs)).drop("text")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is divisible by 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def packed_piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
     pieces = cut_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=0)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the quarter of them marked ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
+    identified = identify_languages(docs, learn_languages(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans"))
+
+
 def round_trip_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the number of byte-level tokens, a digest of their ids, and one of the bytes they decode to."""
-    coded = byte_bpe.round_trip(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    coded = round_trip(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return coded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
