@@ -15,7 +15,7 @@ from orderlake.functions.parsing import to_time
 from orderlake.operators.joins import stack
 from orderlake.plans.tables import Tables
 from orderlake.session import concurrently, materialize
-from orderlake.sources.csv_files import AUDIT_COLUMNS, INGEST_TIME, read_csv, with_audit_columns
+from orderlake.sources.csv_files import AUDIT_COLUMNS, INGEST_TIME, naming_malformed_files, read_csv
 from orderlake.sources.files import matching_paths
 from orderlake.sources.raw import LOAD_TIME, SOURCE_COLUMNS
 from orderlake.sources.warehouse import Warehouse
@@ -28,19 +28,21 @@ def load_bronze(landing: str, warehouse: Warehouse, files: Mapping[str, str] = D
     """Replace the bronze tables and return their :func:`control_totals`.
 
     ``files`` names each source's file, folder or glob pattern in ``landing``. Raises ``SourceError`` before
-    anything is written if sources are missing or lack columns, and afterwards if a table is empty.
+    anything is written if sources are missing or lack columns, and afterwards if a table is empty. A malformed
+    file raises it too, and leaves its table as it was.
     """
     spark = warehouse.spark
     paths = {source: f"{landing}/{name}" for source, name in files.items()}
     if missing := [f"{source} ({path})" for source, path in paths.items() if not matching_paths(spark, path)]:
         raise SourceError(f"Missing sources: {', '.join(missing)}")
 
-    sources = dict(zip(paths, concurrently(spark, lambda path: read_csv(spark, path), paths.values())))
+    sources = dict(zip(paths, concurrently(spark, lambda path: read_csv(spark, path, audited=True), paths.values())))
     expected = ((source, column) for source in sources for column in SOURCE_COLUMNS[source])
     if absent := [f"{source}.{column}" for source, column in expected if column not in sources[source].columns]:
         raise SourceError(f"Missing columns: {', '.join(absent)}")
 
-    written = warehouse.area(AREA).replace_all({name: with_audit_columns(rows) for name, rows in sources.items()})
+    with naming_malformed_files():
+        written = warehouse.area(AREA).replace_all(sources)
     totals = materialize(control_totals(written))
     if empty := [row.table_name for row in totals.where("row_count = 0").collect()]:
         raise SourceError(f"Empty sources: {', '.join(empty)}")

@@ -1,16 +1,23 @@
 """CSV drops: UTF-8, a header line, quoted fields that may span lines, and inner quotes doubled.
 
 A file whose fields may span lines cannot be split between tasks, so a large source should be a folder of files.
-In a file whose lines end in CR LF, Spark reads that pair as LF inside a field too.
+Text is kept exactly, and a file that cannot be read without losing some is refused.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.errors import SourceError
+from orderlake.operators.joins import stack
 
 INGEST_TIME = "_ingest_ts"
 SOURCE_FILE = "_source_file"
@@ -25,18 +32,72 @@ DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
 }
+STRICTNESS = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "enforceSchema": False}
+
+
+def read_csv(spark: SparkSession, path: str, audited: bool = False) -> DataFrame:
+    """Every column as text under its header name, empty text as null. Lines may end in LF or in CR LF.
+
+    Raises ``SourceError``, naming the files, if a quote is never closed. A row with too many or too few fields, or
+    a file with another header, fails the action that reads it; see :func:`naming_malformed_files`. ``audited`` rows
+    also get the columns of :func:`with_audit_columns`.
+    """
+    files = _inspect(spark, path).collect()
+    if not files:
+        raise SourceError(f"No CSV file with a header in {path}")
+    if unclosed := sorted(file.path for file in files if file.quotes % 2):
+        raise SourceError(f"A quote is never closed in {', '.join(unclosed)}")
+    if unclear := sorted(file.path for file in files if file.uses_crlf and file.ends_field_in_cr):
+        raise SourceError(f"A last field ends in CR, which cannot be told from the line end, in {', '.join(unclear)}")
+
+    line_ends = {file.uses_crlf for file in files}
+    paths = {crlf: [unquote(file.path) for file in files if file.uses_crlf == crlf] for crlf in line_ends}
+    parts = [_parse(spark, own if len(line_ends) > 1 else [path], crlf) for crlf, own in paths.items()]
+    if parts[0].columns != parts[-1].columns:
+        raise SourceError(f"The files in {path} disagree on the header")
+    return stack(map(with_audit_columns, parts) if audited else parts)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Every column as text under its header name, empty text as null. Files with another header are refused."""
+@contextmanager
+def naming_malformed_files() -> Iterator[None]:
+    """Turn the failure of an action on a malformed CSV file into a ``SourceError`` that names the file."""
     try:
-        return spark.read.options(**DIALECT, multiLine=True, inferSchema=False, enforceSchema=False).csv(path)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            raise SourceError(f"No CSV file in {path}") from error
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        file = re.search(r"while reading file (\S+?)\.\s", str(error))
+        if file and re.search("MALFORMED_|TextParsingException|CSV header", str(error)):
+            raise SourceError(f"A row or the header of {file[1]} is malformed") from error
         raise
 
 
+def _inspect(spark: SparkSession, path: str) -> DataFrame:
+    """Per file: its quotes, whether its header ends in CR LF, and whether a line's last quoted text ends in CR."""
+    line = F.col("value")
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).alias("quotes"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("number"),
+        line.endswith("\r").alias("ends_in_cr"),
+        line.endswith('\r"\r').alias("ends_field_in_cr"),
+    )
+    return lines.groupBy("path").agg(
+        F.sum("quotes").alias("quotes"),
+        F.min_by("ends_in_cr", "number").alias("uses_crlf"),
+        F.bool_or("ends_field_in_cr").alias("ends_field_in_cr"),
+    )
+
+
+def _parse(spark: SparkSession, paths: list[str], uses_crlf: bool) -> DataFrame:
+    # Left to detect the line end, the parser would turn CR LF into LF inside fields too.
+    reader = spark.read.options(**DIALECT, multiLine=True, lineSep="\n", inferSchema=False)
+    rows = reader.schema(reader.csv(paths).schema).options(**STRICTNESS).csv(paths)
+    if not uses_crlf:
+        return rows
+    *others, last = (F.col("`{}`".format(name.replace("`", "``"))) for name in rows.columns)
+    trimmed = F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit(""))
+    return rows.select(*others, trimmed.alias(rows.columns[-1].removesuffix("\r")))
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export a table to a new folder, so that :func:`read_csv` gives the same text back."""
     rows.write.options(**DIALECT).csv(path)

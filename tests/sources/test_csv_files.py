@@ -1,6 +1,7 @@
 import pytest
 
-from orderlake.sources.csv_files import read_csv, write_csv
+from orderlake.errors import SourceError
+from orderlake.sources.csv_files import naming_malformed_files, read_csv, write_csv
 from orderlake.sources.literals import literal_frame
 from tests.support.frames import rows_of
 
@@ -47,3 +48,21 @@ def test_files_that_disagree_on_the_header_are_refused(spark, tmp_path):
 def test_an_export_never_overwrites(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_csv(spark.range(1), str(tmp_path))
+
+
+def test_line_breaks_inside_fields_survive_whatever_the_lines_end_in(spark, tmp_path):
+    (tmp_path / "from windows.csv").write_bytes(b'a,b\r\n"x\r\ny","p\r\nq"\r\n"x\ny\r", z \r\nlast,"\r\n"')
+    (tmp_path / "unix.csv").write_bytes(b'a,b\n1,"x\r"\n')
+    expected = [("1", "x\r"), ("last", "\r\n"), ("x\ny\r", " z "), ("x\r\ny", "p\r\nq")]
+    assert rows_of(read_csv(spark, str(tmp_path), audited=True), "a", "b") == expected
+
+
+# Files corrupted for the test: a surplus field, a missing one, quotes left open, and a CR before the line end.
+@pytest.mark.parametrize(
+    "content", ["a,b\n1,x,extra\n", "a,b\n1\n", 'a,b\n1,"x\n2,y\n', 'a,b\n1,"x\n2,"y\n', 'a,b\r\n1,"x\r"\r\n']
+)
+def test_a_file_that_would_lose_text_is_refused_by_name(spark, tmp_path, content):
+    (tmp_path / "good.csv").write_bytes(b"a,b\n1,x\n")
+    (tmp_path / "broken.csv").write_bytes(content.encode())
+    with pytest.raises(SourceError, match="broken.csv"), naming_malformed_files():
+        read_csv(spark, str(tmp_path)).write.format("noop").mode("append").save()
