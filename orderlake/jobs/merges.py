@@ -6,19 +6,23 @@ Deliveries may come in any order and more than once, and a merge that stopped ca
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from orderlake.operators.joins import lookup, stack
+from orderlake.operators.joins import stack
 from orderlake.plans import gold, silver
 from orderlake.plans.silver import VERSION, Entity
-from orderlake.session import concurrently, configure
+from orderlake.session import concurrently, configure, materialize
 from orderlake.sources.keyed_table import CHANGE, KeyedTable
 from orderlake.sources.literals import literal_frame
 from orderlake.sources.raw import raw_schema
 from orderlake.sources.warehouse import Warehouse
 
 ORDER_FACT_SOURCES = (silver.ORDERS, silver.CUSTOMERS, silver.ITEMS, silver.PAYMENTS, silver.REVIEW_SCORES)
+# What the monthly figures need to know of an order as it was, to take it back.
+KPI_INPUTS = ("customer_unique_id", "date_key", "order_status", "order_value", "is_late", "review_score")
 
 
 class SilverStore:
@@ -37,7 +41,9 @@ class SilverStore:
         return (self.table.read() if ids is None else self.table.find(ids)).drop(VERSION)
 
     def read_with_load_date(self) -> DataFrame:
-        """The table, each row with the day on which it was loaded."""
+        """The table, each row with the day on which it was loaded. Only rows that go by load time keep it."""
+        if self.entity.recency:
+            raise ValueError(f"The rows of {self.entity.source} do not go by load time, so it is not stored.")
         return self.table.read().selectExpr("*", f"date({VERSION}.load_ts) AS load_date").drop(VERSION)
 
 
@@ -47,7 +53,9 @@ class OrderFactStore:
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.sources = {entity.source: SilverStore(warehouse.area("sources"), entity) for entity in ORDER_FACT_SOURCES}
-        self.table = KeyedTable(self.spark, warehouse.path("fact_orders"), ["order_id"])
+        self.table = KeyedTable(self.spark, warehouse.path("fact_orders"), ["order_id"], remembered=KPI_INPUTS)
+        # Every order that has ever named a customer, so that a changed customer finds its orders without a scan.
+        self.customer_orders = KeyedTable(self.spark, warehouse.path("customer_orders"), ["customer_id", "order_id"])
 
     def merge(self, delivery: Mapping[str, DataFrame]) -> None:
         """Take in raw rows, by source, and insert, update or delete the orders that they touch.
@@ -57,7 +65,7 @@ class OrderFactStore:
         """
         if self.table.last_commit():
             self._merge_sources(delivery)
-            touched = Warehouse.scratch(self.spark).replace("touched", self._touched_orders(delivery))
+            touched = materialize(self._touched_orders(delivery))
             self.table.merge_recomputed(touched, self._recompute(touched))
         else:
             nothing = {source: literal_frame(self.spark, [], raw_schema(source).toDDL()) for source in self.sources}
@@ -77,20 +85,22 @@ class OrderFactStore:
         return self.read().join(self.last_changes(), "order_id", "left").fillna("unchanged", "change")
 
     def _merge_sources(self, delivery: Mapping[str, DataFrame]) -> None:
-        concurrently(self.spark, lambda source: self.sources[source].merge(delivery[source]), delivery)
+        merges = [partial(self.sources[source].merge, rows) for source, rows in delivery.items()]
+        if "orders" in delivery:
+            pairs = delivery["orders"].select(*self.customer_orders.keys).dropna().distinct()
+            merges.append(partial(self.customer_orders.merge_newer, pairs.withColumn(VERSION, F.lit(1)), VERSION))
+        concurrently(self.spark, lambda merge: merge(), merges)
 
     def _touched_orders(self, delivery: Mapping[str, DataFrame]) -> DataFrame:
         named = [rows for source, rows in delivery.items() if source != "customers"]
         if "customers" in delivery:
-            customers = delivery["customers"].select("customer_id").distinct()
-            named.append(lookup(self.sources["orders"].read(), customers, "customer_id", "left_semi"))
+            named.append(self.customer_orders.find(delivery["customers"].select("customer_id").distinct()))
         return stack(rows.select("order_id") for rows in named).distinct()
 
     def _recompute(self, order_ids: DataFrame | None) -> DataFrame:
-        orders, items, payments, reviews = (
-            self.sources[source].read(order_ids)
-            for source in ("orders", "order_items", "order_payments", "order_reviews")
-        )
+        by_order = ("orders", "order_items", "order_payments", "order_reviews")
+        orders, *children = concurrently(self.spark, lambda source: self.sources[source].read(order_ids), by_order)
+        orders = orders if order_ids is None else materialize(orders)
         customer_ids = None if order_ids is None else orders.select("customer_id").distinct()
-        details = gold.order_details(orders, self.sources["customers"].read(customer_ids), items, payments, reviews)
+        details = gold.order_details(orders, self.sources["customers"].read(customer_ids), *children)
         return details.select(*gold.FACT_ORDERS_COLUMNS)

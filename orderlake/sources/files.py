@@ -14,11 +14,6 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that match ``pattern`` and that Spark has marked as completely written, sorted."""
-    return [marker.rpartition("/")[0] for marker in matching_paths(spark, f"{pattern}/_SUCCESS")]
-
-
 def full_uri(spark: SparkSession, location: str) -> str:
     """The location with the file system and working folder that Spark would assume for it."""
     file_system, path = _locate(spark, location)
@@ -37,6 +32,14 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
     write_bytes(spark, location, text.encode())
 
 
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a UTF-8 file that readers see either whole or not at all."""
+    write_text(spark, f"{location}.draft", text)
+    file_system, path = _locate(spark, location)
+    if not file_system.rename(path.suffix(".draft"), path):
+        raise OSError(f"Could not create {location}")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, path = _locate(spark, location)

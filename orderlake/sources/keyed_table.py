@@ -1,8 +1,9 @@
 """A table with one row per key that takes upserts and deletes, on plain Parquet.
 
-A merge writes only the rows that it changes, into a new numbered folder, and readers see a folder only once
-Spark has marked it as finished. So a merge that stops leaves the table as it was and can simply be run again.
-Every so often the current rows are written as a snapshot, after which older folders are no longer read.
+A merge writes only the rows that it changes, into a new numbered folder, and readers see a folder only once it is
+finished. So a merge that stops leaves the table as it was and can simply be run again. Every so often the current
+rows are written as a snapshot, after which older folders are neither read nor listed. Each folder is partitioned
+by a hash of the first key, and a merge reads only the partitions of its own keys.
 Nothing is ever overwritten or removed. A table has one writer at a time.
 """
 
@@ -12,90 +13,122 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from orderlake.errors import SourceError
 from orderlake.operators.dedup import greatest_per_key
-from orderlake.sources.files import finished_folders
+from orderlake.session import materialize, scratch_folder
+from orderlake.sources.files import matching_paths
+from orderlake.sources.versions import finished_folders, read_finished, write_finished
 
 CHANGE = "_change"
 COMMIT = "_commit"
+PREVIOUS = "_previous"
+PARTITION = "key_partition"
 COMMITS_PER_SNAPSHOT = 32
 
 
 class _Folder(NamedTuple):
     commit: int
     is_snapshot: bool
+    partitions: int
     path: str
 
+    @classmethod
+    def at(cls, path: str) -> _Folder:
+        commit, kind, partitions, _ = path.rpartition("=")[2].split("-")
+        return cls(int(commit), kind == "snapshot", int(partitions), path)
+
 
 class KeyedTable:
-    """``keys`` identify a row, with null matching null. Commits are numbered from 1."""
+    """``keys`` identify a row, with null matching null. Commits are numbered from 1.
+
+    A new table gets ``partitions`` partitions, by default one per core of the cluster, and keeps that number. A
+    batch of ``n`` keys reads at most ``n`` of them. A change records the old values of the ``remembered`` columns.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], commits_per_snapshot: int = COMMITS_PER_SNAPSHOT
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        commits_per_snapshot: int = COMMITS_PER_SNAPSHOT,
+        partitions: int | None = None,
+        remembered: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.commits_per_snapshot = commits_per_snapshot
-        self._schema: StructType | None = None
+        self.partitions = partitions or spark.sparkContext.defaultParallelism
+        self.remembered = list(remembered)
+
+    @classmethod
+    def indexing(cls, rows: DataFrame, keys: Sequence[str]) -> KeyedTable:
+        """A copy of a static table in scratch space, in which each batch of a stream can find its own rows."""
+        table = cls(rows.sparkSession, scratch_folder(rows.sparkSession, "index"), keys)
+        table.replace(rows)
+        return table
 
     def last_commit(self) -> int:
         """The number of the newest finished commit, 0 for a table that does not exist yet."""
-        return max((folder.commit for folder in self._folders()), default=0)
+        return max((folder.commit for folder in self._live_folders()), default=0)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """All rows after the commit ``as_of``, by default the last. Only the changed ones need to be shuffled."""
-        base, *later = self._live_folders(as_of)
-        rows = self._scan([base])
-        if later:
-            changes = self._scan(later)
+        live = self._live_folders(as_of)
+        rows = self._scan(live[:1]).drop(PREVIOUS)
+        if live[1:]:
+            changes = self._scan(live[1:]).drop(PREVIOUS)
             unchanged = _match(rows, changes.select(*self.keys), self.keys, "left_anti")
             rows = unchanged.unionByName(self._newest(changes))
         return _without_deleted(rows)
 
-    def find(self, wanted: DataFrame, columns: Sequence[str] | None = None, as_of: int | None = None) -> DataFrame:
-        """The rows that match ``wanted``, distinct values of some key columns, with their keys and ``columns``."""
-        rows = self._scan(self._live_folders(as_of))
-        if columns is not None:
-            rows = rows.select(*self.keys, *columns, CHANGE, COMMIT)
-        return _without_deleted(self._newest(_match(rows, wanted, wanted.columns, "left_semi")))
+    def find(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows that match ``wanted``, values of the first key and perhaps more, with their keys and ``columns``.
 
-    def changes(self, commit: int) -> DataFrame:
-        """The rows that a merge ``inserted``, ``updated`` or ``deleted``, as told by the column ``_change``."""
-        folders = [folder for folder in self._folders() if folder.commit == commit and not folder.is_snapshot]
-        return self._scan(folders).drop(COMMIT)
+        ``wanted`` is read twice, so it should be stored or cheap.
+        """
+        return self._find(self._live_folders(), wanted, columns)
 
-    def merge_newer(self, rows: DataFrame, version: str, touched: DataFrame | None = None) -> None:
-        """Insert the new keys of ``rows``, one row each, and update those whose ``version`` beats the stored one.
+    def changes(self, commit: int) -> DataFrame:
+        """The rows that a merge ``inserted``, ``updated`` or ``deleted``, as told by the column ``_change``.
 
-        Where ``rows`` are costly to compute, ``touched`` can supply their keys from an earlier step.
+        ``_previous`` holds the remembered columns as they were, and is null for a new key.
         """
-        keys = (rows if touched is None else touched).select(*self.keys)
-        stored = self._stored(keys, like=rows.select(*self.keys, version)).withColumnRenamed(version, "_stored")
-        is_new = F.isnull("_stored")
-        winners = _match(rows, stored, self.keys, "left").where(is_new | (F.col(version) > F.col("_stored")))
-        self._commit(winners.select(*rows.columns, F.when(is_new, "inserted").otherwise("updated").alias(CHANGE)))
+        paths = finished_folders(self.spark, f"{self._folder_prefix(commit)}-changes-*")
+        return self._scan([_Folder.at(path) for path in paths]).drop(COMMIT)
+
+    def merge_newer(self, rows: DataFrame, version: str) -> None:
+        """Insert the new keys of ``rows``, one row each, and update those whose ``version`` beats the stored one."""
+        live, compared = self._live_folders(), list(dict.fromkeys([version, *self.remembered]))
+        rows = materialize(rows) if live else rows
+        stored = self._find(live, rows.select(*self.keys), compared) if live else rows.limit(0)
+        paired = _match(rows, stored.select(*self.keys, F.struct(*compared).alias("_old")), self.keys, "left")
+        is_new = F.isnull("_old")
+        winners = paired.where(is_new | (F.col(version) > F.col("_old")[version]))
+        self._commit(winners.select(*rows.columns, "_old"), F.when(is_new, "inserted").otherwise("updated"), live)
 
     def merge_recomputed(self, touched: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the content for the ``touched`` keys: those that ``rows`` lacks are deleted."""
-        key = F.struct(*self.keys).alias("_key")
-        values = F.struct(*self._value_columns(rows))
-        old = self._stored(touched, like=rows).select(key, values.alias("_old"))
-        new = rows.select(key, values.alias("_new"))
+        live, columns = self._live_folders(), self._value_columns(rows)
+        key, values = F.struct(*self.keys).alias("_key"), F.struct(*columns)
+        old = (self._find(live, touched, columns) if live else rows.limit(0)).select(key, values.alias("_old"))
+        differences = old.join(rows.select(key, values.alias("_new")), "_key", "full").where("NOT _old <=> _new")
         change = F.when(F.isnull("_old"), "inserted").when(F.isnull("_new"), "deleted").otherwise("updated")
-        differences = old.join(new, "_key", "full").where("NOT _old <=> _new")
-        self._commit(differences.select("_key.*", "_new.*", change.alias(CHANGE)))
+        self._commit(differences.select("_key.*", "_new.*", "_old", "_new"), change, live)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, in one commit."""
-        self._snapshot(rows, self.last_commit() + 1)
+        self._snapshot(rows, *self._next_commit(self._live_folders()))
 
-    def _stored(self, keys: DataFrame, like: DataFrame) -> DataFrame:
-        return self.find(keys, self._value_columns(like)) if self.last_commit() else like.limit(0)
+    def _find(self, live: Sequence[_Folder], wanted: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+        rows = self._scan(live, wanted).drop(PREVIOUS)
+        if columns is not None:
+            rows = rows.select(*self.keys, *columns, CHANGE, COMMIT)
+        found = _match(rows, wanted, wanted.columns, "left_semi")
+        return _without_deleted(self._newest(found) if live[1:] else found)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self.keys, [COMMIT, *self._value_columns(rows.drop(COMMIT))])
@@ -103,39 +136,54 @@ class KeyedTable:
     def _value_columns(self, rows: DataFrame) -> list[str]:
         return [name for name in rows.columns if name not in self.keys]
 
-    def _commit(self, changes: DataFrame) -> None:
-        commit = self.last_commit() + 1
-        self._write(changes, commit, "changes")
+    def _partition(self, partitions: int) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), partitions).cast("int").alias(PARTITION)
+
+    def _next_commit(self, live: Sequence[_Folder]) -> tuple[int, int]:
+        return (live[-1].commit + 1, live[-1].partitions) if live else (1, self.partitions)
+
+    def _commit(self, rows: DataFrame, change: Column, live: Sequence[_Folder]) -> None:
+        commit, partitions = self._next_commit(live)
+        if self.remembered:
+            previous = F.struct(*(F.col("_old")[name].alias(name) for name in self.remembered))
+            rows = rows.withColumn(PREVIOUS, F.when(F.isnotnull("_old"), previous))
+        self._write(rows.withColumn(CHANGE, change).drop("_old", "_new"), commit, "changes", partitions)
         if commit % self.commits_per_snapshot == 0:
-            self._snapshot(self.read(), commit)
+            self._snapshot(self.read(), commit, partitions)
 
-    def _snapshot(self, rows: DataFrame, commit: int) -> None:
-        self._write(rows.withColumn(CHANGE, F.lit("inserted")), commit, "snapshot")
+    def _snapshot(self, rows: DataFrame, commit: int, partitions: int) -> None:
+        self._write(rows.withColumn(CHANGE, F.lit("inserted")), commit, "snapshot", partitions)
 
-    def _write(self, rows: DataFrame, commit: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, commit: int, kind: str, partitions: int) -> None:
         """Each attempt gets a folder of its own, so the leftovers of one that stopped are never read."""
-        numbered = rows.withColumn(COMMIT, F.lit(commit))
-        numbered.write.parquet(f"{self.path}/{commit:08d}-{kind}-{uuid.uuid4().hex}")
-        self._schema = numbered.schema
+        placed = rows.select("*", F.lit(commit).alias(COMMIT), self._partition(partitions)).hint("rebalance", PARTITION)
+        folder = f"{self._folder_prefix(commit)}-{kind}-{partitions}-{uuid.uuid4().hex}"
+        write_finished(placed.sortWithinPartitions(PARTITION, *self.keys), folder, [PARTITION])
 
-    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*(folder.path for folder in folders))
+    def _folder_prefix(self, commit: int) -> str:
+        """Folders are grouped into generations, so that finding the newest does not list them all."""
+        return f"{self.path}/generation={commit // COMMITS_PER_SNAPSHOT:08d}/folder={commit:08d}"
 
-    def _live_folders(self, as_of: int | None) -> list[_Folder]:
-        """The last snapshot up to a commit, if there is one, and the changes after it."""
-        folders = [folder for folder in self._folders() if as_of is None or folder.commit <= as_of]
+    def _scan(self, folders: Sequence[_Folder], wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of the folders, or only those in the partitions of the ``wanted`` keys."""
         if not folders:
             raise SourceError(f"No finished commit in {self.path}")
-        start = max((index for index, folder in enumerate(folders) if folder.is_snapshot), default=0)
-        return folders[start:]
-
-    def _folders(self) -> list[_Folder]:
-        folders = []
-        for path in finished_folders(self.spark, f"{self.path}/*"):
-            commit, kind, _ = path.rpartition("/")[2].split("-")
-            folders.append(_Folder(int(commit), kind == "snapshot", path))
-        return sorted(folders)
+        rows, partitions = read_finished(self.spark, [each.path for each in folders], self.path), folders[0].partitions
+        if wanted is not None and partitions > 1:
+            touched = wanted.agg(F.collect_set(self._partition(partitions))).first()[0]
+            rows = rows.where(f"{PARTITION} IN ({', '.join(map(str, sorted(touched) or [-1]))})")
+        return rows.drop(PARTITION)
+
+    def _live_folders(self, as_of: int | None = None) -> list[_Folder]:
+        """The last snapshot up to a commit, if there is one, and the changes after it."""
+        live: list[_Folder] = []
+        for generation in reversed(matching_paths(self.spark, f"{self.path}/generation=*")):
+            for folder in map(_Folder.at, reversed(finished_folders(self.spark, f"{generation}/folder=*"))):
+                if as_of is None or folder.commit <= as_of:
+                    live.insert(0, folder)
+                    if folder.is_snapshot:
+                        return live
+        return live
 
 
 def _without_deleted(rows: DataFrame) -> DataFrame:

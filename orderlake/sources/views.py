@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from orderlake.functions.text import ACCENTED_LETTERS, PLAIN_LETTERS
 from orderlake.session import concurrently, configure
-from orderlake.sources.files import finished_folders
+from orderlake.sources.files import matching_paths
 from orderlake.sources.warehouse import Warehouse
 
 
@@ -12,6 +12,7 @@ def register_views(warehouse: Warehouse) -> list[str]:
     """Make every table a temporary view that starts with its area, such as ``gold_fact_orders``; return the names.
 
     The SQL function ``normalize_city`` comes with them, so that outside names can be matched with stored ones.
+    The views of facts and feature tables have the column ``order_month``, by which they are partitioned.
     """
     spark = configure(warehouse.spark)
     spark.sql(
@@ -19,10 +20,11 @@ def register_views(warehouse: Warehouse) -> list[str]:
         f"RETURN translate(lower(trim(city)), '{ACCENTED_LETTERS}', '{PLAIN_LETTERS}')"
     )
 
-    def register(path: str) -> str:
-        area, table = path.split("/")[-2:]
+    def register(stored: str) -> str:
+        area, table = stored.split("/")
         name = f"{area}_{table.removeprefix(f'{area}_')}"
-        spark.read.parquet(path).createOrReplaceTempView(f"`{name}`")
+        warehouse.read_as_stored(stored).createOrReplaceTempView(f"`{name}`")
         return name
 
-    return concurrently(spark, register, finished_folders(spark, warehouse.path("*/*")))
+    folders = ("/".join(path.split("/")[-2:]) for path in matching_paths(spark, warehouse.path("*/*")))
+    return concurrently(spark, register, filter(warehouse.exists, folders))

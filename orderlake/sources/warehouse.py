@@ -1,15 +1,25 @@
-"""A folder of named Parquet tables."""
+"""A folder of named Parquet tables.
+
+A table is replaced by writing a new numbered version beside the old one, and readers take the newest that is
+finished. So a write that fails leaves the table as it was. Nothing is ever overwritten or removed.
+"""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.errors import SourceError
 from orderlake.session import concurrently, scratch_folder
-from orderlake.sources.files import finished_folders
+from orderlake.sources.files import matching_paths
+from orderlake.sources.versions import finished_folders, read_finished, write_finished
+
+MONTH = "order_month"
 
 
 @dataclass(frozen=True)
@@ -32,10 +42,23 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether a write of the table has finished."""
-        return bool(finished_folders(self.spark, self.path(name)))
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return bool(self._versions(name)) or self._is_log(name)
+
+    def read(self, name: str, period: tuple[date, date] | None = None) -> DataFrame:
+        """The table. Of one that is stored by month, a ``period`` of ``date_key`` reads only those months."""
+        rows = self.read_as_stored(name)
+        if period:
+            first, last = period
+            rows = rows.where(F.col(MONTH).between(first.replace(day=1), last) & F.col("date_key").between(first, last))
+        return rows.drop(MONTH)
+
+    def read_as_stored(self, name: str) -> DataFrame:
+        """The table with its partition column, if it has one. Raises ``SourceError`` unless it exists."""
+        if versions := self._versions(name):
+            return read_finished(self.spark, versions[-1:])
+        if self._is_log(name):
+            return self.spark.read.parquet(self.path(name))
+        raise SourceError(f"Missing or unfinished tables in {self.root}: {name}")
 
     def read_all(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Tables that an earlier job wrote. Raises ``SourceError`` naming those that it has not finished."""
@@ -43,10 +66,20 @@ class Warehouse:
             raise SourceError(f"Missing or unfinished tables in {self.root}: {', '.join(unfinished)}")
         return dict(zip(names, concurrently(self.spark, self.read, names)))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return the table as written."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+    def replace(self, name: str, rows: DataFrame, by_month: bool = False) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return the table as written.
+
+        Stored ``by_month`` of ``date_key``, each file holds one month in order, so that any filter on the date skips
+        the others by their statistics.
+        """
+        last = max((int(folder.rpartition("/v")[2][:8]) for folder in self._versions(name)), default=0)
+        folder = f"{self.path(name)}/v{last + 1:08d}-{uuid.uuid4().hex}"
+        if by_month:
+            monthly = rows.withColumn(MONTH, F.trunc("date_key", "month")).hint("rebalance", MONTH)
+            write_finished(monthly.sortWithinPartitions(MONTH, "date_key"), folder, [MONTH])
+        else:
+            write_finished(rows, folder)
+        return read_finished(self.spark, [folder]).drop(MONTH)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several independent tables at the same time."""
@@ -57,3 +90,10 @@ class Warehouse:
         """Add ``rows`` to a history or log, and return all of it."""
         rows.write.mode("append").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+    def _versions(self, name: str) -> list[str]:
+        return finished_folders(self.spark, f"{self.path(name)}/v[0-9]*")
+
+    def _is_log(self, name: str) -> bool:
+        """Whether rows have been appended to the folder itself, by a job or by a stream."""
+        return bool(matching_paths(self.spark, f"{self.path(name)}/{{_SUCCESS,_spark_metadata}}"))

@@ -2,34 +2,43 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlake.ml.models import Model
-from orderlake.operators.joins import lookup
+from orderlake.ml.models import DEFAULT_THRESHOLD, Model
 from orderlake.plans.silver import ORDERS, VERSION
 from orderlake.plans.tables import Tables
+from orderlake.session import Result, concurrently, materialize
 from orderlake.sources.keyed_table import KeyedTable
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.inbox import Inbox
 
-ORDER_CHILDREN = ("shipments", "silver_order_payments")
-DIMENSIONS = ("silver_customers", "zip_coordinates", "dim_seller")
+# The static tables that grow with the orders, with their keys. A batch looks its own rows up by the first.
+LOOKED_UP = {
+    "shipments": ["order_id", "seller_id"],
+    "silver_order_payments": ["order_id", "payment_sequential"],
+    "silver_customers": ["customer_id"],
+}
+DIMENSIONS = ("zip_coordinates", "dim_seller")
 
 
 class DeliveryAlerts:
-    """A stored table of the delivered orders with the verdict of ``model``.
+    """A stored table of the delivered orders with the verdict of ``model``: an alert from ``threshold`` on.
 
     Only the orders stream; all else about them comes from the static ``tables``. A restated order is scored
     again. One that no longer qualifies is withdrawn, but its version is kept so that a late copy of its older
     state cannot bring it back.
     """
 
-    def __init__(self, model: Model, tables: Tables, target: Warehouse):
+    def __init__(self, model: Model, tables: Tables, target: Warehouse, threshold: float = DEFAULT_THRESHOLD):
         self.model = model
+        self.threshold = threshold
         self.target = target
-        self.tables = tables.staged(*ORDER_CHILDREN, *DIMENSIONS)
+        self.tables = tables.staged(*DIMENSIONS)
+        self.indexes = self._per_table(lambda name: KeyedTable.indexing(getattr(tables, name), LOOKED_UP[name]))
         self.scores = KeyedTable(target.spark, target.path("scores"), ["order_id"])
 
     def start(self, inbox: Inbox) -> StreamingQuery:
@@ -42,18 +51,17 @@ class DeliveryAlerts:
 
     def take_in(self, raw_orders: DataFrame) -> None:
         """Score, score again or withdraw the orders of one batch."""
-        orders = ORDERS.versioned(raw_orders)
+        orders = materialize(ORDERS.versioned(raw_orders))
         scored = self.model.score(self._features(orders), "order_id")
-        verdicts = scored.withColumn("alert", F.col("probability") >= self.model.threshold)
+        verdicts = scored.withColumn("alert", F.col("probability") >= self.threshold)
         states = orders.select("order_id", "delivered_ts", "delivery_delay_days", VERSION)
-        self.scores.merge_newer(states.join(verdicts, "order_id", "left"), VERSION, touched=orders)
+        self.scores.merge_newer(states.join(verdicts, "order_id", "left"), VERSION)
 
     def _features(self, orders: DataFrame) -> DataFrame:
-        """The batch plan's features, with shipments and payments cut down to these orders before they are summed."""
-        order_ids = orders.select("order_id")
-        children = {
-            name: lookup(rows, order_ids, "order_id", "left_semi")
-            for name, rows in self.tables.named(*ORDER_CHILDREN).items()
-        }
-        inputs = {"silver_orders": orders, **children, **self.tables.named(*DIMENSIONS)}
+        """The batch plan's features, with the static tables cut down to the rows of these orders."""
+        own = self._per_table(lambda name: self.indexes[name].find(orders.select(LOOKED_UP[name][0]).distinct()))
+        inputs = {"silver_orders": orders, **own, **self.tables.named(*DIMENSIONS)}
         return Tables(self.tables.spark, self.tables.raw, inputs).delivery_features
+
+    def _per_table(self, action: Callable[[str], Result]) -> dict[str, Result]:
+        return dict(zip(LOOKED_UP, concurrently(self.target.spark, action, LOOKED_UP)))

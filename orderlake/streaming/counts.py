@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.operators.joins import stack
 from orderlake.plans import features, gold
 from orderlake.plans.silver import ORDERS, VERSION
-from orderlake.sources.keyed_table import CHANGE, KeyedTable
+from orderlake.session import materialize
+from orderlake.sources.keyed_table import PREVIOUS, KeyedTable
 from orderlake.sources.warehouse import Warehouse
 from orderlake.streaming.inbox import Inbox
 
@@ -19,8 +20,8 @@ from orderlake.streaming.inbox import Inbox
 class OrderCounts:
     """Sums of ``measures`` per cell of ``keys``, to which each order adds by its winning row.
 
-    ``contributions`` turns silver orders into at most one row each; the first measure counts those rows.
-    ``finish`` may add columns to the totals before they are stored.
+    ``contributions`` turns orders with their ``customers`` into at most one row each; the first measure counts
+    those rows. ``finish`` may add columns to the totals before they are stored.
 
     A ledger remembers what every order added, so a batch takes back what it supersedes and adds what is new,
     without recounting the others. The n-th commit of the totals reflects the n-th of the ledger, which is how
@@ -29,6 +30,7 @@ class OrderCounts:
 
     def __init__(
         self,
+        customers: DataFrame,
         target: Warehouse,
         keys: Sequence[str],
         measures: Sequence[str],
@@ -40,8 +42,9 @@ class OrderCounts:
         self.measures = list(measures)
         self.contributions = contributions
         self.finish = finish
-        self.ledger = KeyedTable(target.spark, target.path("ledger"), ["order_id"])
-        self.totals = KeyedTable(target.spark, target.path("totals"), keys)
+        self.customers = KeyedTable.indexing(customers, ["customer_id"])
+        self.ledger = KeyedTable(target.spark, target.path("ledger"), ["order_id"], remembered=[*keys, *measures])
+        self.totals = KeyedTable(target.spark, target.path("totals"), keys, partitions=1)
 
     def start(self, inbox: Inbox) -> StreamingQuery:
         """Start or resume taking in the order files of ``inbox``."""
@@ -53,20 +56,17 @@ class OrderCounts:
 
     def take_in(self, raw_orders: DataFrame) -> None:
         """Bring ledger and totals up to date with one batch."""
-        orders = ORDERS.versioned(raw_orders)
-        added = self.contributions(orders).select("order_id", *self.keys, *self.measures)
-        entries = orders.select("order_id", VERSION).join(added, "order_id", "left")
-        self.ledger.merge_newer(entries, VERSION, touched=orders)
+        orders = materialize(ORDERS.versioned(raw_orders))
+        known = gold.customer_orders(orders, self.customers.find(orders.select("customer_id").distinct()))
+        added = self.contributions(known).select("order_id", *self.keys, *self.measures)
+        self.ledger.merge_newer(orders.select("order_id", VERSION).join(added, "order_id", "left"), VERSION)
         for commit in range(self.totals.last_commit() + 1, self.ledger.last_commit() + 1):
             self.totals.replace(self.finish(self._totals_after(commit)))
 
     def _totals_after(self, commit: int) -> DataFrame:
         columns, changes = [*self.keys, *self.measures], self.ledger.changes(commit)
-        terms = [changes]
-        if commit > 1:
-            restated = changes.where(F.col(CHANGE) == "updated").select("order_id")
-            superseded = self.ledger.find(restated, columns, as_of=commit - 1)
-            terms += [superseded.withColumns({name: -F.col(name) for name in self.measures}), self.totals.read()]
+        superseded = changes.select(f"{PREVIOUS}.*").withColumns({name: -F.col(name) for name in self.measures})
+        terms = [changes, superseded, self.totals.read()] if commit > 1 else [changes]
         cells = stack(term.select(*columns) for term in terms).groupBy(*self.keys)
         return cells.agg(*(F.sum(name).alias(name) for name in self.measures)).where(F.col(self.measures[0]) > 0)
 
@@ -75,16 +75,12 @@ def daily_orders(customers: DataFrame, target: Warehouse) -> OrderCounts:
     """Sales to known ``customers`` per purchase day."""
 
     def sales(orders: DataFrame) -> DataFrame:
-        counted = gold.customer_orders(orders, customers).where(f"{gold.IS_SALE} AND date_key IS NOT NULL")
-        return counted.withColumn("orders", F.lit(1))
+        return orders.where(f"{gold.IS_SALE} AND date_key IS NOT NULL").withColumn("orders", F.lit(1))
 
-    return OrderCounts(target, ["date_key"], ["orders"], sales)
+    return OrderCounts(customers, target, ["date_key"], ["orders"], sales)
 
 
 def state_lateness(customers: DataFrame, target: Warehouse) -> OrderCounts:
     """Deliveries and late deliveries per state and day, and over the thirty days before it."""
-
-    def deliveries(orders: DataFrame) -> DataFrame:
-        return features.state_deliveries(gold.customer_orders(orders, customers))
-
-    return OrderCounts(target, ["state", "day"], ["delivered_n", "late_n"], deliveries, features.with_recent_deliveries)
+    keys, measures = ["state", "day"], ["delivered_n", "late_n"]
+    return OrderCounts(customers, target, keys, measures, features.state_deliveries, features.with_recent_deliveries)

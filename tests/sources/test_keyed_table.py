@@ -1,10 +1,13 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from orderlake.errors import SourceError
-from orderlake.sources.keyed_table import CHANGE, KeyedTable
+from orderlake.sources.keyed_table import CHANGE, PREVIOUS, KeyedTable
 from orderlake.sources.literals import literal_frame
-from tests.support.frames import rows_of
+from orderlake.sources.versions import MARKER
+from tests.support.frames import plan_of, rows_of
 
 
 @pytest.fixture
@@ -53,7 +56,7 @@ def test_a_merge_that_stops_leaves_the_table_readable_and_can_be_run_again(table
 def test_files_of_an_unfinished_commit_are_never_read(table, tmp_path):
     merge(table, {"a": 1})
     merge(table, {"a": 9, "b": 9})
-    max(tmp_path.glob("*/_SUCCESS")).unlink()
+    max(tmp_path.rglob(MARKER)).unlink()
     merge(table, {"a": 2})
     assert rows_of(table.read()) == [("a", 2)]
 
@@ -62,9 +65,31 @@ def test_a_snapshot_retires_the_folders_before_it(table):
     for version in range(1, 5):
         merge(table, {"busy": version, f"new {version}": 0})
     assert rows_of(table.read()) == [("busy", 4), *((f"new {version}", 0) for version in range(1, 5))]
-    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) == 2
+    assert len({file.split("/")[-3] for file in table.read().inputFiles()}) == 2
 
 
 def test_a_table_without_commits_cannot_be_read(table):
     with pytest.raises(SourceError):
         table.read()
+
+
+def test_a_small_delivery_reads_only_its_own_partition(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["key"], partitions=16, remembered=["version"])
+    merge(table, {f"key {number}": 1 for number in range(200)})
+    lookup = plan_of(table.find(versions(table, {"key 7": 2}).select("key")), capsys)
+    (own,) = re.findall(r"PartitionFilters: \[.*?key_partition#\d+ = (\d+)", lookup)
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != f"key_partition={own}"]
+    for file in others:
+        file.write_bytes(b"made unreadable for the test")
+
+    reopened = KeyedTable(spark, table.path, table.keys, partitions=3, remembered=["version"])
+    merge(reopened, {"key 7": 2})
+    assert len(others) == 15
+    assert rows_of(reopened.changes(2), "key", "version", f"{PREVIOUS}.version", CHANGE) == [("key 7", 2, 1, "updated")]
+
+
+def test_commits_are_found_across_generations(table, monkeypatch):
+    monkeypatch.setattr("orderlake.sources.keyed_table.COMMITS_PER_SNAPSHOT", 2)
+    for version in range(1, 6):
+        merge(table, {f"new {version}": version} if version != 2 else {})
+    assert (table.last_commit(), rows_of(table.read(), "version")) == (5, [(1,), (3,), (4,), (5,)])

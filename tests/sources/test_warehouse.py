@@ -1,7 +1,12 @@
+import re
+from datetime import date
+
 import pytest
 
 from orderlake.errors import SourceError
+from orderlake.sources.versions import MARKER
 from orderlake.sources.views import register_views
+from tests.support.frames import plan_of
 
 
 def test_tables_are_replaced_and_logs_grow(spark, warehouse):
@@ -12,7 +17,7 @@ def test_tables_are_replaced_and_logs_grow(spark, warehouse):
 
 def test_unfinished_tables_are_named_and_not_read(spark, warehouse, tmp_path):
     warehouse.replace_all({"whole": spark.range(1), "torn": spark.range(1)})
-    (tmp_path / "warehouse/torn/_SUCCESS").unlink()
+    next(tmp_path.glob(f"warehouse/torn/*/{MARKER}")).unlink()
     with pytest.raises(SourceError, match=": torn, absent$"):
         warehouse.read_all(["whole", "torn", "absent"])
 
@@ -22,3 +27,21 @@ def test_stored_tables_can_be_queried_in_sql(spark, warehouse):
     assert register_views(warehouse) == ["gold_dim_seller", "silver_sellers"]
     assert spark.sql("SELECT count(*) FROM gold_dim_seller ANTI JOIN silver_sellers USING (id)").first()[0] == 1
     assert spark.sql("SELECT normalize_city(' São João ')").first()[0] == "sao joao"
+
+
+def test_a_failed_write_leaves_the_old_table(spark, warehouse):
+    warehouse.replace("table", spark.range(3))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.replace("table", spark.range(9).selectExpr("if(id = 8, raise_error('disk full'), id) AS id"))
+    assert warehouse.read("table").count() == 3
+    with pytest.raises(SourceError, match="absent"):
+        warehouse.read("absent")
+
+
+def test_a_period_reads_only_its_months(spark, warehouse, capsys):
+    days = spark.range(366).selectExpr("date_add('2020-01-01', nullif(int(id), 0)) AS date_key", "id")
+    assert warehouse.replace("fact", days, by_month=True).dtypes == days.dtypes
+    spring = warehouse.read("fact", (date(2020, 3, 30), date(2020, 4, 2)))
+    assert re.search(r"PartitionFilters: \[.*order_month#\d+ >= 2020-03-01", plan_of(spring, capsys))
+    assert (spring.count(), warehouse.read("fact").count()) == (4, 366)
+    assert warehouse.replace("fact", days.limit(0), by_month=True).dtypes == days.dtypes

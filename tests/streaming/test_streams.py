@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from unittest.mock import patch
 
@@ -92,7 +93,7 @@ def test_with_an_interval_a_stream_keeps_taking_in_files(spark, tmp_path, wareho
 
 @pytest.fixture(scope="module")
 def model(featured):
-    return fit_boosting(Examples(featured.features_base))
+    return replace(fit_boosting(Examples(featured.features_base)), threshold=0.7)
 
 
 def test_streamed_alerts_equal_scores_outside_a_stream(small_sample, model, inbox, warehouse):
