@@ -5,15 +5,22 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from orderlake.errors import OrderlakeError
-from orderlake.jobs import backtest, bronze, gate, layers, reports, scoring, training
+from orderlake.jobs import backtest, bronze, gate, layers, outreach, reports, scoring, training
 from orderlake.jobs.feature_study import study_features
+from orderlake.jobs.kpi_merges import MonthlyKpiStore
 from orderlake.jobs.merges import OrderFactStore
+from orderlake.jobs.period_refresh import refresh_periods
 from orderlake.jobs.refresh import full_refresh
-from orderlake.plans.tables import Tables
+from orderlake.ml.classifiers import DEEPEST
+from orderlake.ml.models import DEFAULT_THRESHOLD
+from orderlake.ml.preparation import MAX_BINS
+from orderlake.plans.periods import Period, Periods
 from orderlake.session import build_session
 from orderlake.sources.raw import read_delivery
 from orderlake.sources.views import register_views
@@ -26,6 +33,13 @@ SHOWN_ROWS = 40
 # The area of the tables that merges and streams keep current.
 LIVE = "live"
 
+DATE_OPTIONS = {
+    "calendar": "the span of the date dimension",
+    "charted": "the period of the chart of daily orders",
+    "typical": "the calm weeks that the peak day is compared with",
+    "cutoff": "the first purchase day that models do not learn from",
+}
+
 Command = Callable[[Warehouse, Namespace], None]
 
 
@@ -44,15 +58,19 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="orderlake", description="Marketplace analytics on Spark.")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
 
-    def add(name: str, command: Command, purpose: str) -> ArgumentParser:
+    def add(name: str, command: Command, purpose: str, dates: Sequence[str] = ()) -> ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
         options.add_argument("--warehouse", required=True, help="the folder that holds all tables and models")
         options.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        for setting in dates:
+            parse, shape = (date.fromisoformat, "DAY") if setting == "cutoff" else (_period, "FIRST/LAST")
+            explanation = f"{DATE_OPTIONS[setting]} (default {Periods().described()[setting]})"
+            options.add_argument(f"--{setting}", type=parse, metavar=shape, help=explanation)
         options.set_defaults(command=command)
         return options
 
     loaders = (
-        add("refresh", _refresh, "run everything from the CSV files to the dashboard and the model"),
+        add("refresh", _refresh, "run everything from CSV files to dashboard and model", ["calendar", "cutoff"]),
         add("bronze", _bronze, "load the CSV files as they are"),
     )
     for options in loaders:
@@ -66,22 +84,35 @@ def _parser() -> ArgumentParser:
             help="the file, folder or pattern of a source, if it is not SOURCE.csv",
         )
     add("silver", _silver, "clean, type and deduplicate the bronze layer")
-    add("gold", _gold, "build the star schema and the KPI tables")
+    add("gold", _gold, "build the star schema and the KPI tables", ["calendar"])
     add("gate", _gate, "run and record the quality checks, and fail if one does")
     add("dashboard", _on_gold(reports.refresh_dashboard), "refresh the dashboard's data")
-    add("insights", _on_gold(reports.build_insights), "write the data of the insight charts")
-    add("compare-models", _on_gold(training.compare_models), "train four models and keep the final one")
-    add("study-features", _on_gold(study_features), "measure what each group of features adds")
-    add("backtest", _on_gold(backtest.backtest_retraining), "compare monthly retraining with a frozen model")
-    add("score", _on_gold(scoring.score_unreviewed), "flag unreviewed deliveries with the saved model")
+    add("insights", _on_gold(reports.build_insights), "write the data of the insight charts", ["charted", "typical"])
+    add("periods", _on_gold(refresh_periods), "rebuild all that depends on a date", list(DATE_OPTIONS))
+    comparing = _on_gold(training.compare_models, "forest_depth", "max_bins")
+    compare = add("compare-models", comparing, "train four models and release the final one", ["cutoff"])
+    compare.add_argument("--forest-depth", type=int, default=DEEPEST, help="the depth at which forest trees end")
+    compare.add_argument("--max-bins", type=int, default=MAX_BINS, help="the bins of a number in boosted models")
+    add("study-features", _on_gold(study_features), "measure what each group of features adds", ["cutoff"])
+    add("backtest", _on_gold(backtest.backtest_retraining), "compare monthly retraining with none", ["cutoff"])
+    score = add("score", _on_gold(scoring.score_unreviewed, "threshold"), "flag unreviewed deliveries")
+    score.add_argument("--threshold", type=_threshold, help="a probability, or 'saved' for the model's own (default)")
+    add("train-outreach", _on_gold(outreach.release_outreach_model), "save the seller-history model", ["cutoff"])
+    queue = add("outreach", _outreach, "queue unreviewed deliveries for follow-up by that model", ["cutoff"])
+    for action, threshold in outreach.ACTIONS.items():
+        explanation = f"the threshold of this queue: a probability or 'saved' (default {threshold or 'saved'})"
+        queue.add_argument(f"--{action}", type=_threshold, default=threshold, help=explanation)
     add("sql", _sql, "query the stored tables").add_argument("statement", help="try SHOW VIEWS")
 
-    merge = add("merge", _merge, "bring a stored order fact up to date with one delivery")
+    merge = add("merge", _merge, "bring a stored order fact and its monthly figures up to date")
     merge.add_argument("--delivery", required=True, help="the folder with the new rows, as raw_SOURCE.parquet")
     stream = add("stream", _stream, "keep a table current while order files arrive")
     stream.add_argument("table", choices=("daily_orders", "state_lateness", "delivery_alerts"))
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files of raw orders arrive")
     stream.add_argument("--interval", help="such as '5 minutes'; without it the stream ends once it has caught up")
+    stream.add_argument(
+        "--threshold", type=_threshold, default=DEFAULT_THRESHOLD, help="for alerts: a probability (0.5) or 'saved'"
+    )
     return parser
 
 
@@ -92,12 +123,31 @@ def _source_file(text: str) -> tuple[str, str]:
     return source, name
 
 
+def _period(text: str) -> Period:
+    first, last = map(date.fromisoformat, text.split("/"))
+    if first > last:
+        raise ArgumentTypeError("the period ends before it begins")
+    return first, last
+
+
+def _threshold(text: str) -> float | None:
+    if text != "saved" and not 0 <= float(text) <= 1:
+        raise ArgumentTypeError("expected a probability from 0 to 1, or 'saved'")
+    return None if text == "saved" else float(text)
+
+
+def _periods(options: Namespace) -> Periods:
+    given = {setting.name: getattr(options, setting.name, None) for setting in fields(Periods)}
+    return Periods(**{name: value for name, value in given.items() if value})
+
+
 def _show(result: DataFrame) -> None:
     result.show(SHOWN_ROWS, truncate=False)
 
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
-    report = full_refresh(warehouse.spark, options.landing, warehouse.root, bronze.DEFAULT_FILES | dict(options.file))
+    files = bronze.DEFAULT_FILES | dict(options.file)
+    report = full_refresh(warehouse.spark, options.landing, warehouse.root, files, _periods(options))
     _show(report.to_frame(warehouse.spark))
     if report.error:
         raise report.error
@@ -111,8 +161,8 @@ def _silver(warehouse: Warehouse, _: Namespace) -> None:
     _show(layers.silver_accounts(layers.build_silver(bronze.open_bronze(warehouse), warehouse)))
 
 
-def _gold(warehouse: Warehouse, _: Namespace) -> None:
-    _show(layers.gold_totals(layers.build_gold(layers.open_silver(warehouse), warehouse)))
+def _gold(warehouse: Warehouse, options: Namespace) -> None:
+    _show(layers.gold_totals(layers.build_gold(layers.open_silver(warehouse, _periods(options)), warehouse)))
 
 
 def _gate(warehouse: Warehouse, _: Namespace) -> None:
@@ -126,9 +176,15 @@ def _sql(warehouse: Warehouse, options: Namespace) -> None:
     _show(warehouse.spark.sql(options.statement))
 
 
+def _outreach(warehouse: Warehouse, options: Namespace) -> None:
+    actions = {action: getattr(options, action) for action in outreach.ACTIONS}
+    _show(outreach.queue_outreach(layers.open_gold(warehouse, _periods(options)), warehouse, actions))
+
+
 def _merge(warehouse: Warehouse, options: Namespace) -> None:
     facts = OrderFactStore(warehouse.area(LIVE).area("order_fact"))
     facts.merge(read_delivery(warehouse.spark, options.delivery, list(facts.sources)))
+    MonthlyKpiStore(facts, warehouse.area(LIVE).area("kpi_monthly")).catch_up()
     _show(facts.last_changes().groupBy("change").count())
 
 
@@ -139,10 +195,17 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
     elif options.table == "state_lateness":
         job = counts.state_lateness(tables.silver_customers, target)
     else:
-        job = DeliveryAlerts(scoring.load_final_model(warehouse), tables, target)
+        model = scoring.load_final_model(warehouse)
+        job = DeliveryAlerts(model, tables, target, model.threshold if options.threshold is None else options.threshold)
     job.start(Inbox(options.inbox, interval=options.interval)).awaitTermination()
     _show(job.read())
 
 
-def _on_gold(job: Callable[[Tables, Warehouse], DataFrame]) -> Command:
-    return lambda warehouse, _: _show(job(layers.open_gold(warehouse), warehouse))
+def _on_gold(job: Callable[..., DataFrame], *settings: str) -> Command:
+    """A command for a job of the stored tables and the warehouse, which also takes the named options."""
+
+    def command(warehouse: Warehouse, options: Namespace) -> None:
+        tables = layers.open_gold(warehouse, _periods(options))
+        _show(job(tables, warehouse, **{name: getattr(options, name) for name in settings}))
+
+    return command

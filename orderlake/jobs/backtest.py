@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,31 +13,41 @@ from orderlake.ml.metrics import ranking_metrics
 from orderlake.ml.models import Model
 from orderlake.ml.preparation import Examples
 from orderlake.ml.run_log import Run, log_runs
-from orderlake.ml.splits import IS_TEST, purchased_before
+from orderlake.ml.splits import TimeSplit
 from orderlake.operators.joins import stack
-from orderlake.plans.features import TEST_START
 from orderlake.plans.kpis import purchase_month
 from orderlake.plans.tables import Tables
 from orderlake.sources.literals import literal_frame
 from orderlake.sources.warehouse import Warehouse
 
 COLUMNS = "month date, train_rows bigint, test_rows bigint, test_bad bigint, frozen_ap double, retrained_ap double"
+MONTHS_AT_A_TIME = 6
+
 
+def backtest_retraining(tables: Tables, warehouse: Warehouse, months_at_a_time: int = MONTHS_AT_A_TIME) -> DataFrame:
+    """Per test month, the average precision of the frozen model and of one retrained on all earlier rows.
 
-def backtest_retraining(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """Per test month, the average precision of the frozen model and of one retrained on all earlier rows."""
-    examples = Examples(tables.staged("features_base").features_base)
-    test = examples.table.where(IS_TEST).select("*", purchase_month())
+    Each month needs its own binned copy of the rows, so they are fitted in groups of ``months_at_a_time``.
+    """
+    split = TimeSplit(tables.periods.cutoff)
+    examples = Examples(tables.ready_for_features().staged("features_base").features_base, split=split)
+    test = examples.table.where(split.test).select("*", purchase_month())
     months = sorted(row.month for row in test.select("month").distinct().collect())
-    models = fit_boosted(examples, {day: Recipe(purchased_before(day)) for day in (TEST_START, *months)})
+    cohorts = {None: split.train, **{month: TimeSplit(max(month, split.cutoff)).train for month in months}}
+
+    scratch, parameters = Warehouse.scratch(tables.spark), {}
+    distinct = list(dict.fromkeys(cohorts.values()))
+    for start in range(0, len(distinct), months_at_a_time):
+        group = distinct[start : start + months_at_a_time]
+        models = fit_boosted(examples, {month: Recipe(cohort) for month, cohort in cohorts.items() if cohort in group})
+        scratch.append("scores", stack(_score(model, test, month) for month, model in models.items()))
+        parameters |= {month: model.parameters for month, model in models.items()}
 
-    frozen = _score(models[TEST_START], test, "frozen")
-    retrained = [_score(models[month], test.where(F.col("month") == month), "retrained") for month in months]
-    scored = warehouse.area(REPORTS).replace("backtest_probabilities", stack([frozen, *retrained]))
+    scored = warehouse.area(REPORTS).replace("backtest_probabilities", scratch.read("scores"))
     measured = {(row.month, row.model): row for row in ranking_metrics(scored, ["month", "model"]).collect()}
     figures = {
         month: {
-            "train_rows": models[month].preparation.rows,
+            "train_rows": examples.preparation(cohorts[month]).rows,
             "test_rows": measured[month, "frozen"].row_count,
             "test_bad": measured[month, "frozen"].bad_rows,
             "frozen_ap": measured[month, "frozen"].average_precision,
@@ -43,10 +55,12 @@ def backtest_retraining(tables: Tables, warehouse: Warehouse) -> DataFrame:
         }
         for month in months
     }
-    runs = (Run(f"backtest_{month:%Y-%m}", models[month].parameters, figures[month]) for month in months)
+    runs = (Run(f"backtest_{month:%Y-%m}", parameters[month], figures[month]) for month in months)
     log_runs(warehouse.area(MODELS), runs)
     return literal_frame(tables.spark, [(month, *figures[month].values()) for month in months], COLUMNS)
 
 
-def _score(model: Model, rows: DataFrame, kind: str) -> DataFrame:
+def _score(model: Model, test: DataFrame, month: date | None) -> DataFrame:
+    """A retrained model scores its own month, and the frozen one, which has none, all of them."""
+    rows, kind = (test.where(F.col("month") == month), "retrained") if month else (test, "frozen")
     return model.score(rows, "order_id", "month", "label").withColumn("model", F.lit(kind))

@@ -21,7 +21,7 @@ from orderlake.ml.models import BoostedModel, score_together
 from orderlake.ml.preparation import Examples
 from orderlake.ml.run_log import Run, log_runs
 from orderlake.ml.scorecard import SCORECARD_COLUMNS, scorecards
-from orderlake.ml.splits import IS_FIT, IS_TEST, IS_TRAIN, IS_VALIDATION
+from orderlake.ml.splits import TimeSplit
 from orderlake.operators.reshape import profile
 from orderlake.plans.feature_review import bad_rate_by_feature
 from orderlake.plans.features import ADDED_FEATURES, BASE_FEATURES, FEATURE_GROUPS
@@ -53,21 +53,23 @@ class FeatureStudy:
         warehouse: Warehouse,
         sets: Sequence[str] = tuple(FEATURE_SETS),
         validated: Sequence[str] = (),
+        split: TimeSplit = TimeSplit(),
     ):
+        self.split = split
         self.warehouse = warehouse
         self.area = warehouse.area(AREA)
         features = tuple(dict.fromkeys(feature for name in sets for feature in FEATURE_SETS[name]))
-        self.examples = ordered_examples(extended, features) if validated else Examples(extended, features)
-        wanted = [*((name, IS_TRAIN) for name in sets), *((name, IS_FIT) for name in validated)]
+        self.examples = (ordered_examples if validated else Examples)(extended, features, split)
+        wanted = [*((name, split.train) for name in sets), *((name, split.fit) for name in validated)]
         fitted = fit_boosted(self.examples, {(name, rows): Recipe(rows, FEATURE_SETS[name]) for name, rows in wanted})
-        self.models = {name: fitted[name, IS_TRAIN] for name in sets}
-        self.twins = {name: fitted[name, IS_FIT] for name in validated}
-        self.train_rows = self.examples.preparation(IS_TRAIN).rows
+        self.models = {name: fitted[name, split.train] for name in sets}
+        self.twins = {name: fitted[name, split.fit] for name in validated}
+        self.train_rows = self.examples.preparation(split.train).rows
 
     @cached_property
     def test_probabilities(self) -> DataFrame:
         """Every model's probability for every test order, written on first use."""
-        return self._write_probabilities("test_probabilities", self.models, IS_TEST)
+        return self._write_probabilities("test_probabilities", self.models, self.split.test)
 
     def _write_probabilities(self, name: str, models: dict[str, BoostedModel], rows: str) -> DataFrame:
         scored = score_together(models, self.examples.table.where(rows), "feature_set", "order_id", "label")
@@ -91,9 +93,9 @@ class FeatureStudy:
 
     def thresholds(self) -> DataFrame:
         """Each validated set's best threshold on the validation rows, and its alerts on the test rows."""
-        validation = self._write_probabilities("validation_probabilities", self.twins, IS_VALIDATION)
+        validation = self._write_probabilities("validation_probabilities", self.twins, self.split.validation)
         chosen = metrics.best_thresholds(validation, ["feature_set"])
-        fit_rows = self.examples.preparation(IS_FIT).rows
+        fit_rows = self.examples.preparation(self.split.fit).rows
         return metrics.alert_metrics(self.test_probabilities, chosen, ["feature_set"]).selectExpr(
             "feature_set",
             f"{fit_rows}L AS fit_rows",
@@ -111,7 +113,7 @@ class FeatureStudy:
     def gain_intervals(self, challengers: Sequence[str] = SHORTLIST[1:]) -> DataFrame:
         """Whether each challenger's gain in average precision over the base set is more than noise."""
         compared = self.test_probabilities.where(F.col("feature_set").isin("base", *challengers))
-        test_rows = self.examples.table.where(IS_TEST).select(F.count("*")).scalar()
+        test_rows = self.examples.table.where(self.split.test).select(F.count("*")).scalar()
         return (
             average_precision_gaps(compared, "feature_set", "base", list(challengers))
             .withColumnsRenamed({"observed_gap": "observed_gain", "mean_gap": "mean_gain"})
@@ -121,7 +123,8 @@ class FeatureStudy:
 
     def importance(self, sets: Sequence[str] = (SELECTED_SET,)) -> DataFrame:
         """The permutation importance of every feature of the given sets."""
-        return permutation_importance({name: self.models[name] for name in sets}, self.examples.table)
+        models = {name: self.models[name] for name in sets}
+        return permutation_importance(models, self.examples.table, split=self.split)
 
 
 def study_features(tables: Tables, warehouse: Warehouse) -> DataFrame:
@@ -129,7 +132,7 @@ def study_features(tables: Tables, warehouse: Warehouse) -> DataFrame:
     built = build_extended_features(tables, warehouse)
     audit_features(built)
     extended = built.features_extended
-    study = FeatureStudy(extended, warehouse, validated=SHORTLIST)
+    study = FeatureStudy(extended, warehouse, validated=SHORTLIST, split=TimeSplit(tables.periods.cutoff))
     comparison = study.area.replace("comparison", study.comparison())
     results = {
         "feature_profile": lambda: profile(extended, ADDED_FEATURES),

@@ -12,6 +12,7 @@ from orderlake.functions.measures import MONEY_TOTAL
 from orderlake.jobs.bronze import open_bronze
 from orderlake.operators.joins import stack
 from orderlake.plans import gold, silver
+from orderlake.plans.periods import Periods
 from orderlake.plans.tables import Tables
 from orderlake.sources.files import write_text
 from orderlake.sources.warehouse import Warehouse
@@ -37,8 +38,8 @@ KEYS_FILE = "keys.json"
 
 
 def build_silver(tables: Tables, warehouse: Warehouse) -> Tables:
-    """Replace the eight silver tables."""
-    return tables.written(warehouse.area("silver"), *SILVER_TABLES)
+    """Replace the eight silver tables. The orders keep ``carrier_ts``, so that no later job goes back to bronze."""
+    return tables.using(silver_orders=tables.tracked_orders).written(warehouse.area("silver"), *SILVER_TABLES)
 
 
 def silver_accounts(tables: Tables) -> DataFrame:
@@ -85,11 +86,11 @@ def gold_totals(tables: Tables) -> DataFrame:
     )
 
 
-def open_silver(warehouse: Warehouse) -> Tables:
+def open_silver(warehouse: Warehouse, periods: Periods = Periods()) -> Tables:
     """Start from the stored silver layer."""
-    return open_bronze(warehouse).using(**warehouse.area("silver").read_all(SILVER_TABLES))
+    return open_bronze(warehouse).during(periods).using(**warehouse.area("silver").read_all(SILVER_TABLES))
 
 
-def open_gold(warehouse: Warehouse) -> Tables:
+def open_gold(warehouse: Warehouse, periods: Periods = Periods()) -> Tables:
     """Start from the stored silver and gold layers."""
-    return open_silver(warehouse).using(**warehouse.area("gold").read_all(GOLD_TABLES))
+    return open_silver(warehouse, periods).using(**warehouse.area("gold").read_all(GOLD_TABLES))

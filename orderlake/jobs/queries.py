@@ -9,15 +9,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.errors import QualityGateError
-from orderlake.jobs import backtest, feature_tables, gate, layers, reports, scoring, training
+from orderlake.jobs import backtest, feature_tables, gate, layers, outreach, reports, scoring, training
 from orderlake.jobs.feature_study import FEATURE_SETS, SELECTED_SET, SHORTLIST, FeatureStudy, study_features
-from orderlake.plans.features import TEST_START
+from orderlake.jobs.period_refresh import refresh_periods
+from orderlake.plans.periods import Periods
 from orderlake.plans.tables import Tables
 from orderlake.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-HISTORY_DAYS = (date(2018, 1, 1), TEST_START)
+HISTORY_DAYS = (date(2018, 1, 1), Periods.cutoff)
+# A longer calendar and chart than the default ones, a typical day from early 2018, and two more months to test on.
+WIDER_PERIODS = Periods(
+    calendar=(date(2015, 1, 1), date(2019, 12, 31)),
+    charted=(date(2016, 10, 1), date(2018, 9, 30)),
+    typical=(date(2018, 1, 15), date(2018, 2, 27)),
+    cutoff=date(2018, 3, 1),
+)
 
 
 def _setup(spark: SparkSession, folder: str) -> tuple[Tables, Warehouse]:
@@ -107,7 +115,7 @@ def bad_review_model_job(spark: SparkSession, folder: str) -> DataFrame:
 def score_new_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Train and save the final model, then flag the unreviewed deliveries that are likely to be rated badly."""
     tables, warehouse = _setup(spark, folder)
-    tables = tables.staged("delivery_features")
+    tables = tables.ready_for_features().staged("delivery_features")
     training.release_final_model(tables, warehouse)
     return scoring.score_unreviewed(tables, warehouse)
 
@@ -119,7 +127,7 @@ def monthly_retrain_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def _study(spark: SparkSession, folder: str, sets: Sequence[str], validated: Sequence[str] = ()) -> FeatureStudy:
     tables, warehouse = _setup(spark, folder)
-    extended = tables.ready_for_history().staged("features_extended").features_extended
+    extended = tables.ready_for_extension().staged("features_extended").features_extended
     return FeatureStudy(extended, warehouse, sets, validated)
 
 
@@ -149,3 +157,17 @@ def bootstrap_model_gain(spark: SparkSession, folder: str) -> DataFrame:
 def feature_study_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build and check the extended features, then measure what each group adds to the model."""
     return study_features(*_setup(spark, folder))
+
+
+def period_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild calendar, dated reports, features and model for other periods and an earlier cutoff."""
+    tables, warehouse = _setup(spark, folder)
+    return refresh_periods(tables.during(WIDER_PERIODS), warehouse)
+
+
+def outreach_queue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the seller-history model, then queue the unreviewed deliveries for automated and for manual follow-up."""
+    tables, warehouse = _setup(spark, folder)
+    tables = tables.ready_for_extension().staged("seller_histories", "delivery_features")
+    outreach.release_outreach_model(tables, warehouse)
+    return outreach.queue_outreach(tables, warehouse)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.errors import OrderlakeError
 from orderlake.jobs import bronze, feature_tables, gate, layers, reports, training
 from orderlake.operators.joins import stack
+from orderlake.plans.periods import Periods
 from orderlake.plans.tables import Tables
 from orderlake.session import concurrently
 from orderlake.sources.literals import literal_frame
@@ -55,7 +56,11 @@ class RunReport:
 
 
 def full_refresh(
-    spark: SparkSession, landing: str, target: str, files: Mapping[str, str] = bronze.DEFAULT_FILES
+    spark: SparkSession,
+    landing: str,
+    target: str,
+    files: Mapping[str, str] = bronze.DEFAULT_FILES,
+    periods: Periods = Periods(),
 ) -> RunReport:
     """Run all tasks on the CSV sources in ``landing``, writing to ``target``, and log how each one ended.
 
@@ -63,7 +68,7 @@ def full_refresh(
     """
     warehouse, report = Warehouse(spark, target), RunReport()
     try:
-        _run_tasks(landing, files, warehouse, report)
+        _run_tasks(landing, files, periods, warehouse, report)
     except OrderlakeError as error:
         report.error = error
     finally:
@@ -71,11 +76,13 @@ def full_refresh(
     return report
 
 
-def _run_tasks(landing: str, files: Mapping[str, str], warehouse: Warehouse, report: RunReport) -> None:
+def _run_tasks(
+    landing: str, files: Mapping[str, str], periods: Periods, warehouse: Warehouse, report: RunReport
+) -> None:
     with report.running("bronze") as task:
         task.output_rows = bronze.load_bronze(landing, warehouse, files).selectExpr("sum(row_count)").first()[0]
     with report.running("silver") as task:
-        tables = layers.build_silver(bronze.open_bronze(warehouse), warehouse)
+        tables = layers.build_silver(bronze.open_bronze(warehouse).during(periods), warehouse)
         task.output_rows = _total_rows(tables.named(*layers.SILVER_TABLES))
     with report.running("gold") as task:
         tables = layers.build_gold(tables, warehouse)

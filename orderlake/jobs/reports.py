@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from orderlake.functions.measures import MONEY_TOTAL
 from orderlake.operators.joins import side_by_side
 from orderlake.plans import insights, kpis
 from orderlake.plans.tables import Tables
 from orderlake.session import concurrently
 from orderlake.sources.warehouse import Warehouse
 
+INSIGHTS = "insights"
+
 
 def refresh_dashboard(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Replace the dashboard's five data sets and its headline figures, and return the latter."""
@@ -25,16 +28,23 @@ def refresh_dashboard(tables: Tables, warehouse: Warehouse) -> DataFrame:
 
 def build_insights(tables: Tables, warehouse: Warehouse) -> DataFrame:
     """Replace the six chart data sets and their caption figures, and return the row of general captions."""
-    area = warehouse.area("insights")
-    charts = (_orders_over_time, _buying_hours, _delivery_map, _scores_by_delay, _seller_curve, _category_bubbles)
+    area = warehouse.area(INSIGHTS)
+    charts = (orders_over_time, _buying_hours, _delivery_map, _scores_by_delay, _seller_curve, _category_bubbles)
     captions = concurrently(tables.spark, lambda chart: chart(tables, area), charts)
-    return area.replace("captions", side_by_side(*captions))
+    return area.replace("captions", side_by_side(*captions).drop("typical_orders"))
+
+
+def orders_over_time(tables: Tables, area: Warehouse) -> DataFrame:
+    """Replace the daily orders of the charted period and their peak; give their total and those of a typical day."""
+    daily = area.replace("daily_orders", insights.daily_orders(tables.fact_orders, tables.periods.charted))
+    peak = area.replace("peak_day", insights.peak_day(daily, tables.periods.typical))
+    return side_by_side(daily.selectExpr("coalesce(sum(orders), 0) AS charted_orders"), peak.select("typical_orders"))
 
 
-def _orders_over_time(tables: Tables, area: Warehouse) -> DataFrame:
-    daily = area.replace("daily_orders", insights.daily_orders(tables.fact_orders))
-    area.replace("peak_day", insights.peak_day(daily))
-    return daily.selectExpr("coalesce(sum(orders), 0) AS charted_orders")
+def revenue_slices(tables: Tables, area: Warehouse) -> DataFrame:
+    """Replace the revenue by month, category and seller state within the calendar, and give its total."""
+    slices = kpis.revenue_by_category(tables.fact_sales, tables.dim_date, tables.dim_product, tables.dim_seller)
+    return area.replace("revenue_by_category", slices).selectExpr(f"cast(sum(gmv) AS {MONEY_TOTAL}) AS revenue")
 
 
 def _buying_hours(tables: Tables, area: Warehouse) -> DataFrame:

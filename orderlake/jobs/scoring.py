@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.jobs.training import FINAL_MODEL, MODELS
+from orderlake.jobs.training import MODELS, RELEASED_MODEL
 from orderlake.ml.models import Model, load_model
 from orderlake.plans.tables import Tables
 from orderlake.sources.warehouse import Warehouse
 
 
 def load_final_model(warehouse: Warehouse) -> Model:
-    """The final model as it was last published, with its alert threshold."""
-    return load_model(warehouse.area(MODELS).area(FINAL_MODEL))
+    """The final model as it was last released, with its alert threshold."""
+    return load_model(warehouse.area(MODELS).area(RELEASED_MODEL))
 
 
-def score_unreviewed(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """Replace the table of unreviewed deliveries, each with the verdict of the saved final model."""
+def score_unreviewed(tables: Tables, warehouse: Warehouse, threshold: float | None = None) -> DataFrame:
+    """Replace the table of unreviewed deliveries, each with the verdict of the released model."""
     model = load_final_model(warehouse)
     scored = model.score(tables.delivery_features.where("label IS NULL"), "order_id", "date_key")
-    verdict = {"threshold": F.lit(model.threshold), "alert": F.col("probability") >= model.threshold}
-    return warehouse.area("alerts").replace("unreviewed_deliveries", scored.withColumns(verdict))
+    return warehouse.area("alerts").replace("unreviewed_deliveries", with_alerts(scored, model, threshold))
+
+
+def with_alerts(scored: DataFrame, model: Model, threshold: float | None = None) -> DataFrame:
+    """Add ``threshold``, by default the model's own, and ``alert``, which is true from that probability on."""
+    chosen = model.threshold if threshold is None else float(threshold)
+    return scored.withColumns({"threshold": F.lit(chosen), "alert": F.col("probability") >= chosen})

@@ -7,20 +7,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.jobs.feature_tables import build_base_features
 from orderlake.ml import metrics, splits, tuning
-from orderlake.ml.boosting import Recipe, fit_boosted
-from orderlake.ml.classifiers import fit_forest, fit_logistic
+from orderlake.ml.boosting import Recipe, Settings, fit_boosted
+from orderlake.ml.classifiers import DEEPEST, fit_forest, fit_logistic
 from orderlake.ml.importance import permutation_importance
 from orderlake.ml.models import DEFAULT_THRESHOLD, BoostedModel, Model
-from orderlake.ml.preparation import Examples
+from orderlake.ml.preparation import MAX_BINS, Examples
 from orderlake.ml.run_log import Run, log_runs
 from orderlake.ml.scorecard import SCORECARD_COLUMNS, Scorecard, scorecards
-from orderlake.ml.splits import IS_FIT, IS_TEST, IS_TRAIN, IS_VALIDATION
+from orderlake.ml.splits import TimeSplit
 from orderlake.operators.joins import stack
 from orderlake.plans.features import BASE_FEATURES
 from orderlake.plans.tables import Tables
@@ -33,29 +34,37 @@ REPORTS = "model_reports"
 # Chosen beforehand for its simplicity, never by its test results.
 FINAL_MODEL = "boosting"
 TUNED_MODEL = "boosting_tuned"
+# The copy of the final model that raises alerts. Training one model on its own never touches it.
+RELEASED_MODEL = "released"
 
 
-def ordered_examples(labelled: DataFrame, features: Sequence[str] = BASE_FEATURES) -> Examples:
+def ordered_examples(
+    labelled: DataFrame,
+    features: Sequence[str] = BASE_FEATURES,
+    split: TimeSplit = TimeSplit(),
+    max_bins: int = MAX_BINS,
+) -> Examples:
     """Examples with their positions in time, as the holdout and the folds need them."""
-    stored = Warehouse.scratch(labelled.sparkSession).replace("examples", splits.chronological(labelled))
-    return Examples(stored, features)
+    stored = Warehouse.scratch(labelled.sparkSession).replace("examples", splits.chronological(labelled, split))
+    return Examples(stored, features, split, max_bins)
 
 
-def fit_boosting(examples: Examples) -> BoostedModel:
-    """The boosted model with its standard settings."""
-    return fit_boosted(examples, {FINAL_MODEL: Recipe()})[FINAL_MODEL]
+def fit_boosting(examples: Examples, **settings: float) -> BoostedModel:
+    """The boosted model, with its standard settings unless others are given."""
+    return fit_boosted(examples, {FINAL_MODEL: Recipe(settings=Settings(**settings))})[FINAL_MODEL]
 
 
 def fit_final_model(examples: Examples) -> BoostedModel:
     """The boosted model with its alert threshold, which a twin that never saw the validation rows finds on them."""
-    models = fit_boosted(examples, {"final": Recipe(), "twin": Recipe(IS_FIT)})
-    best = metrics.best_thresholds(models["twin"].score(examples.table.where(IS_VALIDATION), "label")).first()
+    models = fit_boosted(examples, {"final": Recipe(), "twin": Recipe(examples.split.fit)})
+    validation = models["twin"].score(examples.table.where(examples.split.validation), "label")
+    best = metrics.best_thresholds(validation).first()
     return replace(models["final"], threshold=best.threshold, validation={"validation_f1": best.validation_f1})
 
 
-def fit_tuned(examples: Examples) -> tuple[BoostedModel, DataFrame]:
+def fit_tuned(examples: Examples, candidates: int = tuning.CANDIDATES) -> tuple[BoostedModel, DataFrame]:
     """The winner of the random search, refitted on all training rows, and the table of all trials."""
-    trials = tuning.cross_validate(examples, tuning.draw_candidates())
+    trials = tuning.cross_validate(examples, tuning.draw_candidates(candidates))
     best = tuning.best_trial(trials)
     winner = fit_boosted(examples, {TUNED_MODEL: Recipe(settings=best.settings)})[TUNED_MODEL]
     return replace(winner, validation={"cv_pr_auc": best.cv_pr_auc}), tuning.trial_table(examples.spark, trials)
@@ -69,7 +78,7 @@ def publish(
 
     def save(name: str) -> DataFrame:
         models[name].save(area.area(name))
-        scored = models[name].score(examples.table.where(IS_TEST), "order_id", "label")
+        scored = models[name].score(examples.table.where(examples.split.test), "order_id", "label")
         return area.area(name).replace("test_probabilities", scored).withColumn("model", F.lit(name))
 
     probabilities = stack(concurrently(area.spark, save, models))
@@ -79,46 +88,56 @@ def publish(
     return probabilities, cards
 
 
-def train(name: str, tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """Fit and publish ``logistic``, ``boosting`` or ``forest``, and return its verdict on each test order."""
+def train(name: str, tables: Tables, warehouse: Warehouse, **settings: float) -> DataFrame:
+    """Fit and publish ``logistic``, ``boosting`` or ``forest``, and return its verdict on each test order.
+
+    ``settings`` replace the defaults of that kind of model, such as ``max_depth`` for the forest.
+    """
     fit = {"logistic": fit_logistic, "boosting": fit_boosting, "forest": fit_forest}[name]
-    examples = Examples(tables.staged("features_base").features_base)
-    probabilities, _ = publish({name: fit(examples)}, examples, warehouse)
+    examples = Examples(tables.ready_for_features().staged("features_base").features_base, split=_split_of(tables))
+    probabilities, _ = publish({name: fit(examples, **settings)}, examples, warehouse)
     return probabilities.drop("model").withColumn("predicted", (F.col("probability") >= DEFAULT_THRESHOLD).cast("int"))
 
 
 def release_final_model(tables: Tables, warehouse: Warehouse) -> None:
     """Fit and publish the final model with its alert threshold, ready for scoring."""
-    examples = ordered_examples(tables.features_base)
-    publish({FINAL_MODEL: fit_final_model(examples)}, examples, warehouse)
+    examples = ordered_examples(tables.features_base, split=_split_of(tables))
+    model = fit_final_model(examples)
+    publish({FINAL_MODEL: model}, examples, warehouse)
+    model.save(warehouse.area(MODELS).area(RELEASED_MODEL))
 
 
-def tune(tables: Tables, warehouse: Warehouse) -> DataFrame:
+def tune(tables: Tables, warehouse: Warehouse, candidates: int = tuning.CANDIDATES) -> DataFrame:
     """Search boosting settings, publish the refitted winner, and return all trials."""
-    examples = ordered_examples(tables.features_base)
-    examples.prepare([IS_TRAIN, *map(splits.trains_fold, splits.FOLDS)])
-    winner, trials = fit_tuned(examples)
+    split = _split_of(tables)
+    examples = ordered_examples(tables.ready_for_features().features_base, split=split)
+    examples.prepare([split.train, *map(split.trains_fold, splits.FOLDS)])
+    winner, trials = fit_tuned(examples, candidates)
     publish({TUNED_MODEL: winner}, examples, warehouse)
     return warehouse.area(REPORTS).replace("tuning_trials", trials)
 
 
-def compare_models(tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """Build the base features, publish all four models, report on the final one, and return one row per model."""
-    examples = ordered_examples(build_base_features(tables, warehouse).features_base)
-    examples.prepare([IS_TRAIN, IS_FIT, *map(splits.trains_fold, splits.FOLDS)])
+def compare_models(
+    tables: Tables, warehouse: Warehouse, forest_depth: int = DEEPEST, max_bins: int = MAX_BINS
+) -> DataFrame:
+    """Build the base features, publish all four models, release the final one, and return one row per model."""
+    split = _split_of(tables)
+    examples = ordered_examples(build_base_features(tables, warehouse).features_base, BASE_FEATURES, split, max_bins)
+    examples.prepare([split.train, split.fit, *map(split.trains_fold, splits.FOLDS)])
     reports = warehouse.area(REPORTS)
 
     def fit_and_inspect(examples: Examples) -> BoostedModel:
         model = fit_final_model(examples)
-        _inspect(model, examples.table, reports)
+        _inspect(model, examples, reports)
         return model
 
-    fitters = (fit_logistic, fit_and_inspect, fit_forest, fit_tuned)
+    fitters = (fit_logistic, fit_and_inspect, partial(fit_forest, max_depth=forest_depth), fit_tuned)
     logistic, final, forest, (tuned, trials) = concurrently(tables.spark, lambda fit: fit(examples), fitters)
     models = {"logistic": logistic, FINAL_MODEL: final, "forest": forest, TUNED_MODEL: tuned}
     _, cards = publish(models, examples, warehouse)
+    final.save(warehouse.area(MODELS).area(RELEASED_MODEL))
 
-    train_rows = examples.preparation(IS_TRAIN).rows
+    train_rows = examples.preparation(split.train).rows
     comparison = literal_frame(
         tables.spark,
         [(name, train_rows, *card, name == FINAL_MODEL) for name, card in cards.items()],
@@ -127,9 +146,13 @@ def compare_models(tables: Tables, warehouse: Warehouse) -> DataFrame:
     return reports.replace_all({"comparison": comparison, "tuning_trials": trials})["comparison"]
 
 
-def _inspect(model: BoostedModel, labelled: DataFrame, reports: Warehouse) -> None:
+def _split_of(tables: Tables) -> TimeSplit:
+    return TimeSplit(tables.periods.cutoff)
+
+
+def _inspect(model: BoostedModel, examples: Examples, reports: Warehouse) -> None:
     """Write what the model's alerts achieve at the default and at its own threshold, and what it relies on."""
-    scored = materialize(model.score(labelled.where(IS_TEST), "label"))
+    scored = materialize(model.score(examples.table.where(examples.split.test), "label"))
     thresholds = {"default": DEFAULT_THRESHOLD, "tuned": model.threshold}
     rules = literal_frame(reports.spark, thresholds.items(), "rule string, threshold double")
     scored_per_rule = scored.withColumn("rule", F.explode(F.lit(list(thresholds))))
@@ -137,6 +160,6 @@ def _inspect(model: BoostedModel, labelled: DataFrame, reports: Warehouse) -> No
         {
             "alert_metrics": metrics.alert_metrics(scored_per_rule, rules, ["rule"]),
             "confusion_matrices": metrics.confusion_matrices(scored, thresholds),
-            "permutation_importance": permutation_importance({"base": model}, labelled),
+            "permutation_importance": permutation_importance({"base": model}, examples.table, split=examples.split),
         }
     )

@@ -1,17 +1,18 @@
 """The training rows of boosted models as a DataFrame of binned blocks, and the passes that Spark makes over it.
 
-A row of that DataFrame holds up to about ``BLOCK_ROWS`` orders of one model. A task adds up what its blocks
-yield, and those partial sums are added in further stages, so no task ever receives more than a few of them. The
-task that has a model's total draws the conclusion from it, and only that is collected.
+A row of that DataFrame holds up to about ``BLOCK_ROWS`` orders of one cohort. It is written once, shared by all
+models of the cohort and never changed. A task adds up what its blocks yield, and those partial sums are added in
+further stages, so no task ever receives more than a few of them. The task that has a model's total draws the
+conclusion from it, and only that is collected.
 """
 
 from __future__ import annotations
 
 import math
 import pickle
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
@@ -21,30 +22,32 @@ from pyspark.sql import functions as F
 
 from orderlake.ml.models import binner, tree_inputs
 from orderlake.ml.preparation import Examples
-from orderlake.ml.trees import Tree, add_trees
 from orderlake.operators.joins import stack
 from orderlake.session import materialize
 
 Arrays = Sequence[np.ndarray]
 
-# The rows of a block, the blocks of a task, and how many partial sums are added in one place.
+# The rows of a block, the blocks and models of a task, and how many partial sums are added in one place.
 BLOCK_ROWS = 50_000
 BLOCKS_PER_TASK = 32
+MODELS_PER_TASK = 8
 FAN_IN = 16
 
-SCHEMA = "model int, content binary"
+SCHEMA = "number int, content binary"
 
 
 class Block(NamedTuple):
-    """Some orders: their bins as a features-by-rows matrix, their labels, and their log odds so far."""
+    """Some orders: their bins as a features-by-rows matrix, their labels, and for each a fixed lot from 0 to 99."""
 
     codes: np.ndarray
     labels: np.ndarray
-    log_odds: np.ndarray
+    lots: np.ndarray
 
 
 class Step(Protocol):
-    """What one pass does for one model. Both methods run in tasks."""
+    """What one pass does for one model of the numbered ``cohort``. Both methods run in tasks."""
+
+    cohort: int
 
     def measure(self, block: Block) -> Arrays:
         """Sums over the orders of a block."""
@@ -55,63 +58,54 @@ class Step(Protocol):
 
 @dataclass(frozen=True)
 class Blocks:
-    """The stored blocks of several numbered models; those of one lie in at most ``tasks_per_model`` tasks."""
+    """The stored blocks of several numbered cohorts; those of one lie in ``tasks_per_cohort`` partitions."""
 
     frame: DataFrame
-    tasks_per_model: int
+    tasks_per_cohort: int
 
     @classmethod
-    def pack(cls, examples: Examples, models: Sequence[tuple[str, Sequence[str]]]) -> Blocks:
-        """Cut the rows of each model, given as its cohort and features, into blocks by a hash of the order."""
-        features_by_cohort: dict[str, dict[int, Sequence[str]]] = defaultdict(dict)
-        for model, (cohort, features) in enumerate(models):
-            features_by_cohort[cohort][model] = features
-        shards = math.ceil(max(examples.preparation(cohort).rows for cohort in features_by_cohort) / BLOCK_ROWS)
-        blocks = stack(_pack_cohort(examples, cohort, own, shards) for cohort, own in features_by_cohort.items())
-
-        # A model is spread only as far as it takes to keep tasks small and cores busy, since that costs a stage.
+    def pack(cls, examples: Examples, cohorts: Sequence[str]) -> Blocks:
+        """Bin all features of each cohort's rows, and cut them into blocks by a hash of the order."""
+        shards = math.ceil(max(examples.preparation(cohort).rows for cohort in cohorts) / BLOCK_ROWS)
+        blocks = stack(_pack_cohort(examples, cohort, number, shards) for number, cohort in enumerate(cohorts))
         cores = examples.spark.sparkContext.defaultParallelism
-        tasks_per_model = max(math.ceil(shards / BLOCKS_PER_TASK), min(shards, math.ceil(2 * cores / len(models))))
-        tasks = max(math.ceil(shards * len(models) / BLOCKS_PER_TASK), min(cores, tasks_per_model * len(models)))
-        task = F.col("model") * tasks_per_model + F.col("shard").cast("int") % tasks_per_model
-        return cls(materialize(blocks.repartitionById(tasks, task).drop("shard")), tasks_per_model)
-
-    def with_trees(self, trees: Mapping[int, Sequence[Tree]]) -> Blocks:
-        """Rewrite the blocks of the given models, with their ``trees`` added to the log odds."""
-
-        def rewrite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for model, (codes, labels, log_odds) in _decode(batches):
-                yield _encode({model: (codes, labels, add_trees(log_odds, trees[model], codes))})
-
-        return replace(self, frame=materialize(self._of(trees).mapInArrow(rewrite, SCHEMA)))
+        tasks = max(math.ceil(shards / BLOCKS_PER_TASK), min(shards, cores))
+        task = F.col("number") * tasks + F.col("shard").cast("int") % tasks
+        return cls(materialize(blocks.repartitionById(tasks * len(cohorts), task).drop("shard")), tasks)
 
     def run(self, steps: Mapping[int, Step]) -> dict[int, Any]:
-        """One pass over the blocks of the given models; returns the conclusion of each model's step."""
-        frame, partials = self._of(steps), self.tasks_per_model
-        frame = frame.mapInArrow(_task_summer(steps, concludes=partials == 1), SCHEMA)
+        """One pass for the given models; returns the conclusion of each model's step.
+
+        The models are dealt into lanes that each read the blocks, enough to keep tasks small and cores busy.
+        """
+        per_cohort = Counter(step.cohort for step in steps.values())
+        cores, most = self.frame.sparkSession.sparkContext.defaultParallelism, max(per_cohort.values())
+        idle = math.ceil(cores / (self.tasks_per_cohort * len(per_cohort)))
+        lanes = max(math.ceil(most / MODELS_PER_TASK), min(most, idle))
+        dealt, partials = sorted(steps.items(), key=lambda item: item[1].cohort), self.tasks_per_cohort
+        frame = stack(
+            self.frame.mapInArrow(_task_summer(dict(dealt[lane::lanes]), concludes=partials == 1), SCHEMA)
+            for lane in range(lanes)
+        )
         while partials > 1:
             partials = math.ceil(partials / FAN_IN)
-            groups = frame.withColumn("group", F.pmod(F.xxhash64("content"), F.lit(partials))).groupBy("model", "group")
+            groups = frame.withColumn("group", F.pmod(F.xxhash64("content"), partials)).groupBy("number", "group")
             frame = groups.applyInArrow(_group_summer(steps, concludes=partials == 1), SCHEMA)
-        return {row.model: pickle.loads(row.content) for row in frame.collect()}
-
-    def _of(self, models: Iterable[int]) -> DataFrame:
-        return self.frame.where(f"model IN ({', '.join(map(str, models))})")
+        return {row.number: pickle.loads(row.content) for row in frame.collect()}
 
 
-def _pack_cohort(examples: Examples, cohort: str, features: Mapping[int, Sequence[str]], shards: int) -> DataFrame:
-    """Bin each shard of a cohort once, and give every model a block with its own ``features`` of it."""
+def _pack_cohort(examples: Examples, cohort: str, number: int, shards: int) -> DataFrame:
     preparation = examples.preparation(cohort)
     to_codes = binner(preparation, examples.features)
-    used = {model: [examples.features.index(name) for name in names] for model, names in features.items()}
 
     def pack(key: tuple, shard: pa.Table) -> pa.Table:
-        codes, labels = to_codes(shard["inputs"].combine_chunks()), shard["label"].to_numpy().astype(np.int8)
-        blocks = _encode({model: (codes[own], labels, np.zeros(len(labels))) for model, own in used.items()})
-        return pa.Table.from_batches([blocks.append_column("shard", pa.repeat(key[0], len(blocks)))])
+        labels, lots = (shard[name].to_numpy().astype(np.int8) for name in ("label", "lot"))
+        block = _encode({number: (to_codes(shard["inputs"].combine_chunks()), labels, lots)})
+        return pa.Table.from_batches([block.append_column("shard", pa.repeat(key[0], 1))])
 
     rows = preparation.with_slots(examples.table.where(cohort)).select(
-        F.pmod(F.xxhash64("order_id"), F.lit(shards)).alias("shard"),
+        F.pmod(F.xxhash64("order_id"), shards).alias("shard"),
+        F.pmod(F.hash("order_id"), 100).alias("lot"),
         "label",
         tree_inputs(preparation, examples.features).alias("inputs"),
     )
@@ -120,7 +114,12 @@ def _pack_cohort(examples: Examples, cohort: str, features: Mapping[int, Sequenc
 
 def _task_summer(steps: Mapping[int, Step], concludes: bool) -> Callable:
     def sum_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        measured = ((model, steps[model].measure(Block(*arrays))) for model, arrays in _decode(batches))
+        measured = (
+            (model, step.measure(Block(*arrays)))
+            for cohort, arrays in _decode(batches)
+            for model, step in steps.items()
+            if step.cohort == cohort
+        )
         yield _add_up(measured, steps, concludes)
 
     return sum_task
@@ -140,12 +139,12 @@ def _add_up(partials: Iterable[tuple[int, Arrays]], steps: Mapping[int, Step], c
     return _encode({model: steps[model].conclude(sums) for model, sums in totals.items()} if concludes else totals)
 
 
-def _encode(by_model: Mapping[int, Any]) -> pa.RecordBatch:
-    contents = pa.array([pickle.dumps(content) for content in by_model.values()], pa.binary())
-    return pa.record_batch({"model": pa.array(list(by_model), pa.int32()), "content": contents})
+def _encode(by_number: Mapping[int, Any]) -> pa.RecordBatch:
+    contents = pa.array([pickle.dumps(content) for content in by_number.values()], pa.binary())
+    return pa.record_batch({"number": pa.array(list(by_number), pa.int32()), "content": contents})
 
 
 def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
     for batch in batches:
-        for model, content in zip(batch["model"].to_pylist(), batch["content"]):
-            yield model, pickle.loads(content.as_buffer())
+        for number, content in zip(batch["number"].to_pylist(), batch["content"]):
+            yield number, pickle.loads(content.as_buffer())

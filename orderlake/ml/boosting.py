@@ -4,7 +4,7 @@ MLlib's boosted trees have neither a leaf limit nor a leaf penalty, and scan the
 tree of every model. Here the binned rows lie in blocks all over the cluster, and each pass sums gradient
 histograms over all of them. A pass serves every model being fitted, deepens all their unfinished trees by one
 level, and sets the leaf values of those that are complete. Only sums move between tasks, and their size
-depends on the trees, never on the number of rows.
+depends on the trees, never on the number of rows. Tasks keep no state: each applies the finished trees anew.
 """
 
 from __future__ import annotations
@@ -18,27 +18,24 @@ import numpy as np
 
 from orderlake.ml.blocks import Arrays, Block, Blocks
 from orderlake.ml.models import BoostedModel, bin_edges
-from orderlake.ml.preparation import Examples, Preparation
-from orderlake.ml.splits import IS_TRAIN, SEED
-from orderlake.ml.trees import Tree, add_trees, derivatives, grow, histograms, leaf_sums, set_values
+from orderlake.ml.preparation import Examples
+from orderlake.ml.splits import SEED
+from orderlake.ml.trees import Tree, add_trees, derivatives, grow, histograms, leaf_sums, log_loss, set_values
 from orderlake.plans.features import BASE_FEATURES
 
 Name = TypeVar("Name", bound=Hashable)
 
-# Tasks apply the newest trees on the fly. After this many passes their effect is stored with the blocks.
-PASSES_PER_CHECKPOINT = 8
-
-# Each pass starts as many trees as have this learning rate together. Fitting ends early once so many new
-# trees in a row found nothing to split on.
+# Each pass starts as many trees as have this learning rate together.
 STEP_PER_PASS = 0.4
-PATIENCE = 10
 
 
 @dataclass(frozen=True)
 class Settings:
     """``feature_share`` of the features is drawn for each tree, so that trees started together differ.
 
-    A split must gain ``min_significance`` times what one on pure noise gains on average.
+    A split must gain ``min_significance`` times what one on pure noise gains on average. ``held_out_percent`` of
+    the training rows shape no tree: fitting stops once their loss has not fallen for ``patience`` rounds, and the
+    model ends where it was lowest. If none are held out, all ``max_rounds`` are run.
     """
 
     learning_rate: float = 0.05
@@ -47,15 +44,17 @@ class Settings:
     max_leaves: int = 31
     min_leaf_rows: int = 20
     feature_share: float = 0.7
-    min_significance: float = 12.0
+    min_significance: float = 1.0
+    held_out_percent: int = 10
+    patience: int = 20
     seed: int = SEED
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """One model to fit: the condition that picks its training rows, its features and its settings."""
+    """One model to fit: the condition that picks its rows (by default all training rows), features and settings."""
 
-    cohort: str = IS_TRAIN
+    cohort: str | None = None
     features: tuple[str, ...] = BASE_FEATURES
     settings: Settings = Settings()
 
@@ -65,18 +64,14 @@ def fit_boosted(examples: Examples, recipes: Mapping[Name, Recipe]) -> dict[Name
 
     A model depends only on its recipe and its training rows, not on their layout or on the other recipes.
     """
-    distinct = list(dict.fromkeys(recipes.values()))
-    examples.prepare(recipe.cohort for recipe in distinct)
-    fits = [_Fit(recipe, examples.preparation(recipe.cohort)) for recipe in distinct]
-    blocks = Blocks.pack(examples, [(recipe.cohort, recipe.features) for recipe in distinct])
-    passes = 0
-    while running := {number: fit for number, fit in enumerate(fits) if fit.unfinished}:
-        if passes and passes % PASSES_PER_CHECKPOINT == 0:
-            blocks = blocks.with_trees({number: fit.hand_over_trees() for number, fit in running.items()})
-        advanced = blocks.run({number: fit.next_step() for number, fit in running.items()})
-        for number, fit in running.items():
-            fit.take_in([Tree(**tree) for tree in advanced[number]])
-        passes += 1
+    cohort_of = {recipe: recipe.cohort or examples.split.train for recipe in recipes.values()}
+    cohorts = list(dict.fromkeys(cohort_of.values()))
+    examples.prepare(cohorts)
+    fits = [_Fit(recipe, examples, cohort, cohorts.index(cohort)) for recipe, cohort in cohort_of.items()]
+    blocks = Blocks.pack(examples, cohorts)
+    while running := {number: fit for number, fit in enumerate(fits) if fit.is_running}:
+        for number, (loss, trees) in blocks.run({number: fit.next_step() for number, fit in running.items()}).items():
+            running[number].take_in(loss, [Tree(**tree) for tree in trees])
     models = {fit.recipe: fit.model() for fit in fits}
     return {name: models[recipe] for name, recipe in recipes.items()}
 
@@ -85,31 +80,37 @@ def fit_boosted(examples: Examples, recipes: Mapping[Name, Recipe]) -> dict[Name
 class _Step:
     """One pass for one model: it gives the ``complete`` trees their values, and the ``growing`` ones a new level.
 
-    The ``unstored`` trees are finished, but not yet part of the blocks' log odds.
+    It also measures the held-out loss of the ``finished`` trees. ``columns`` are the model's features in a block.
     """
 
+    cohort: int
+    columns: Sequence[int]
     settings: Settings
     class_weights: tuple[float, float]
     widths: np.ndarray
     is_ordered: np.ndarray
-    unstored: Sequence[Tree]
+    finished: Sequence[Tree]
     complete: Sequence[Tree]
     growing: Sequence[Tree]
 
     def measure(self, block: Block) -> Arrays:
-        codes, labels, log_odds = block
-        per_row = derivatives(add_trees(log_odds, self.unstored, codes), labels, np.take(self.class_weights, labels))
-        return [*leaf_sums(self.complete, codes, per_row), *histograms(self.growing, self.widths, codes, per_row)]
-
-    def conclude(self, totals: Arrays) -> list[dict]:
-        settings, per_leaf, per_bin = self.settings, totals[: len(self.complete)], totals[len(self.complete) :]
+        codes, held_out = block.codes[self.columns], block.lots < self.settings.held_out_percent
+        log_odds = add_trees(np.zeros(len(block.labels)), self.finished, codes)
+        rows = np.stack([log_odds, block.labels, np.take(self.class_weights, block.labels)])
+        codes, per_row = codes.compress(~held_out, axis=1), derivatives(*rows.compress(~held_out, axis=1))
+        per_bin = histograms(self.growing, self.widths, codes, per_row)
+        return [log_loss(*rows[:, held_out]), *leaf_sums(self.complete, codes, per_row), *per_bin]
+
+    def conclude(self, totals: Arrays) -> tuple[float, list[dict]]:
+        settings, (loss, *sums) = self.settings, totals
+        per_leaf, per_bin = sums[: len(self.complete)], sums[len(self.complete) :]
         set_values(self.complete, per_leaf, learning_rate=settings.learning_rate, l2=settings.l2)
         # Class weights inflate the gain of a split on noise from 1 to their mean.
         min_gain = settings.min_significance * np.mean(self.class_weights)
         limits = {"l2": settings.l2, "min_leaf_rows": settings.min_leaf_rows, "max_leaves": settings.max_leaves}
         for tree, histogram in zip(self.growing, per_bin, strict=True):
             grow(tree, histogram, self.widths, self.is_ordered, min_gain=min_gain, **limits)
-        return [vars(tree) for tree in (*self.complete, *self.growing)]
+        return float(loss), [vars(tree) for tree in (*self.complete, *self.growing)]
 
 
 class _Fit:
@@ -118,56 +119,55 @@ class _Fit:
     A tree is growing while it has open leaves, complete once it has none, and finished once its leaves have values.
     """
 
-    def __init__(self, recipe: Recipe, preparation: Preparation):
+    def __init__(self, recipe: Recipe, examples: Examples, cohort: str, cohort_number: int):
         self.recipe = recipe
         self.settings = recipe.settings
-        self.preparation = preparation
-        self.class_weights = preparation.class_weights()
-        self.widths = np.array([len(bin_edges(preparation, name)) + 1 for name in recipe.features])
-        self.is_ordered = np.array([name in preparation.scales for name in recipe.features])
+        self.examples = examples
+        self.cohort_number = cohort_number
+        self.preparation = examples.preparation(cohort)
+        self.class_weights = self.preparation.class_weights()
         self.random = np.random.default_rng(self.settings.seed)
         self.finished: list[Tree] = []
         self.unfinished: list[Tree] = []
-        self.stored_trees = 0
-        self.just_started = 0
-        self.barren_streak = 0
+        self.best_loss, self.best_rounds = math.inf, 0
+        self.is_running = True
         self._start_trees()
 
     def next_step(self) -> _Step:
+        features = self.recipe.features
         return _Step(
+            self.cohort_number,
+            [self.examples.features.index(name) for name in features],
             self.settings,
             self.class_weights,
-            self.widths,
-            self.is_ordered,
-            unstored=self.finished[self.stored_trees :],
+            widths=np.array([len(bin_edges(self.preparation, name)) + 1 for name in features]),
+            is_ordered=np.array([name in self.preparation.scales for name in features]),
+            finished=self.finished,
             complete=[tree for tree in self.unfinished if not tree.open_leaves],
             growing=[tree for tree in self.unfinished if tree.open_leaves],
         )
 
-    def take_in(self, advanced: Sequence[Tree]) -> None:
-        """Go on from the trees as a step left them; those that were started for that step come last."""
+    def take_in(self, held_out_loss: float, advanced: Sequence[Tree]) -> None:
+        """Go on from the trees as a step left them. The loss is that of the trees finished before the step."""
+        rounds = len(self.finished)
+        if rounds and held_out_loss <= self.best_loss:
+            self.best_loss, self.best_rounds = held_out_loss, rounds
+        self.is_running = rounds < min(self.settings.max_rounds, self.best_rounds + self.settings.patience)
         self.finished += [tree for tree in advanced if tree.values]
         self.unfinished = [tree for tree in advanced if not tree.values]
-        for tree in self.unfinished[len(self.unfinished) - self.just_started :]:
-            self.barren_streak = 0 if tree.splits else self.barren_streak + 1
         self._start_trees()
 
     def _start_trees(self) -> None:
-        settings, features = self.settings, len(self.widths)
+        settings, features = self.settings, len(self.recipe.features)
         rounds_left = settings.max_rounds - len(self.finished) - len(self.unfinished)
-        wanted = math.ceil(STEP_PER_PASS / settings.learning_rate) if self.barren_streak < PATIENCE else 0
-        self.just_started = min(wanted, rounds_left)
-        for _ in range(self.just_started):
+        for _ in range(min(math.ceil(STEP_PER_PASS / settings.learning_rate), rounds_left)):
             drawn = self.random.choice(features, math.ceil(settings.feature_share * features), replace=False)
             self.unfinished.append(Tree(sorted(drawn.tolist())))
 
-    def hand_over_trees(self) -> list[Tree]:
-        """The finished trees that the stored log odds lack; from now on they count as stored."""
-        unstored, self.stored_trees = self.finished[self.stored_trees :], len(self.finished)
-        return unstored
-
     def model(self) -> BoostedModel:
-        parameters = {**asdict(self.settings), "rounds": len(self.finished)}
         return BoostedModel(
-            preparation=self.preparation, parameters=parameters, features=self.recipe.features, trees=self.finished
+            preparation=self.preparation,
+            parameters={**asdict(self.settings), "max_bins": self.examples.max_bins, "rounds": self.best_rounds},
+            features=self.recipe.features,
+            trees=self.finished[: self.best_rounds],
         )

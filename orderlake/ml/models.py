@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -69,7 +70,8 @@ def load_model(folder: Warehouse) -> Model:
     if "trees" in description:
         description["trees"] = [Tree(**tree) for tree in description["trees"]]
         return BoostedModel(**description)
-    description["classifier"] = MLLIB_MODELS[description["classifier"]].load(folder.path("classifier"))
+    saved = description["classifier"]
+    description["classifier"] = MLLIB_MODELS[saved.partition("-")[0]].load(folder.path(saved))
     return MLlibModel(**description)
 
 
@@ -84,8 +86,9 @@ class MLlibModel(Model):
         return scored.select(*keep, vector_to_array("probability")[1].alias("probability"))
 
     def _export(self, folder: Warehouse) -> dict:
-        self.classifier.write().overwrite().save(folder.path("classifier"))
-        return {"classifier": type(self.classifier).__name__}
+        saved = f"{type(self.classifier).__name__}-{uuid.uuid4().hex}"
+        self.classifier.save(folder.path(saved))
+        return {"classifier": saved}
 
 
 def with_feature_vector(preparation: Preparation, rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderlake.errors import TrainingDataError
+from orderlake.ml.splits import TimeSplit
 from orderlake.operators.cumulative import running_totals
 from orderlake.operators.dedup import most_frequent
 from orderlake.operators.joins import lookup
@@ -21,7 +22,7 @@ from orderlake.session import concurrently
 from orderlake.sources.warehouse import Warehouse
 
 MIN_CATEGORY_ROWS = 50
-MAX_BINS = 64
+MAX_BINS = 255
 # Up to this many category values are written into the plan. A larger vocabulary stays a table and is joined.
 MAX_INLINE_VALUES = 2000
 
@@ -128,11 +129,20 @@ class Preparation:
 class Examples:
     """A stored, labelled feature table, with a preparation for each cohort of rows that a model learns from.
 
-    A cohort is named by its SQL condition. Cohorts that are prepared together share the same passes.
+    A cohort is named by its SQL condition. Cohorts that are prepared together share the same passes. ``split``
+    tells training rows from test rows, and trees see a numeric feature in at most ``max_bins`` bins.
     """
 
-    def __init__(self, table: DataFrame, features: Sequence[str] = BASE_FEATURES):
+    def __init__(
+        self,
+        table: DataFrame,
+        features: Sequence[str] = BASE_FEATURES,
+        split: TimeSplit = TimeSplit(),
+        max_bins: int = MAX_BINS,
+    ):
         self.table = table
+        self.split = split
+        self.max_bins = max_bins
         self.spark = table.sparkSession
         self.features = tuple(features)
         self.numeric = [name for name in features if name not in CATEGORICAL_FEATURES]
@@ -154,7 +164,7 @@ class Examples:
             self.spark,
             lambda learn: learn(),
             [
-                lambda: _summarize_numbers(members, [*self.numeric, "label"]),
+                lambda: _summarize_numbers(members, [*self.numeric, "label"], self.max_bins),
                 lambda: _learn_encodings(members, self.categorical) if self.categorical else ({}, None),
             ],
         )
@@ -171,7 +181,7 @@ class Examples:
             )
 
 
-def _summarize_numbers(members: DataFrame, features: Sequence[str]) -> dict[tuple[int, str], Row]:
+def _summarize_numbers(members: DataFrame, features: Sequence[str], bins: int) -> dict[tuple[int, str], Row]:
     """One row of exact statistics of the known values per cohort and feature.
 
     Bins are cut by the square roots of the value counts. That lies between equal frequency and one bin per
@@ -181,7 +191,7 @@ def _summarize_numbers(members: DataFrame, features: Sequence[str]) -> dict[tupl
     values = melt(members, ["cohort"], features, "feature", "_value").where("_value IS NOT NULL")
     measures = {"_rank": "count", "extent": F.expr("ceil(sqrt(count))"), "amount": F.expr("count * _value")}
     ranked = running_totals(values.groupBy(*keys, "_value").count(), ["_value"], measures, keys)
-    ends_bin = f"{MAX_BINS} * extent div extent_total > {MAX_BINS} * (extent - ceil(sqrt(count))) div extent_total"
+    ends_bin = f"{bins} * extent div extent_total > {bins} * (extent - ceil(sqrt(count))) div extent_total"
     summaries = ranked.groupBy(*keys).agg(
         F.expr("sum(count) AS known"),
         F.expr("count(*) AS distinct_values"),

@@ -6,13 +6,14 @@ need the columns of :func:`chronological`.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.cumulative import with_position
-from orderlake.plans.features import TEST_START
+from orderlake.plans.periods import Periods
 from orderlake.sources.literals import literal_frame
 
 SEED = 42
@@ -20,32 +21,52 @@ SAMPLE_SIZE = 8000
 FOLDS = (1, 2, 3)
 
 
-def purchased_before(day: date) -> str:
-    return f"date_key < DATE '{day}'"
+@dataclass(frozen=True)
+class TimeSplit:
+    """The purchases before ``cutoff`` are for training, and the rest for testing."""
 
+    cutoff: date = Periods.cutoff
 
-IS_TRAIN = purchased_before(TEST_START)
-IS_TEST = f"NOT {IS_TRAIN}"
-SPLIT = f"if({IS_TRAIN}, 'train', 'test')"
+    @property
+    def train(self) -> str:
+        return f"date_key < DATE '{self.cutoff}'"
 
-# The most recent fifth of the training rows is held out to choose alert thresholds.
-IS_FIT = f"{IS_TRAIN} AND position <= 4 * position_total div 5"
-IS_VALIDATION = f"{IS_TRAIN} AND NOT ({IS_FIT})"
+    @property
+    def test(self) -> str:
+        return f"NOT {self.train}"
 
+    @property
+    def name(self) -> str:
+        """SQL for the side that a row is on."""
+        return f"if({self.train}, 'train', 'test')"
 
-def trains_fold(fold: int) -> str:
-    """The rows before a fold's validation block. The blocks are equally long, and the last ends with the data."""
-    blocks_left = len(FOLDS) + 1 - fold
-    return f"{IS_TRAIN} AND position <= position_total - {blocks_left} * (position_total div {len(FOLDS) + 1})"
+    @property
+    def fit(self) -> str:
+        """The training rows without their most recent fifth, which is held out to choose alert thresholds."""
+        return f"{self.train} AND position <= 4 * position_total div 5"
 
+    @property
+    def validation(self) -> str:
+        return f"{self.train} AND NOT ({self.fit})"
 
-def validates_fold(fold: int) -> str:
-    return f"{trains_fold(fold + 1)} AND NOT ({trains_fold(fold)})"
+    def trains_fold(self, fold: int) -> str:
+        """The rows before a fold's validation block. The blocks are equally long, and the last ends with the data."""
+        blocks_left = len(FOLDS) + 1 - fold
+        return f"{self.train} AND position <= position_total - {blocks_left} * (position_total div {len(FOLDS) + 1})"
 
+    def validates_fold(self, fold: int) -> str:
+        return f"{self.trains_fold(fold + 1)} AND NOT ({self.trains_fold(fold)})"
 
-def chronological(labelled: DataFrame) -> DataFrame:
+
+# The conditions at the default cutoff.
+IS_TRAIN, IS_TEST, SPLIT = TimeSplit().train, TimeSplit().test, TimeSplit().name
+IS_FIT, IS_VALIDATION = TimeSplit().fit, TimeSplit().validation
+trains_fold, validates_fold = TimeSplit().trains_fold, TimeSplit().validates_fold
+
+
+def chronological(labelled: DataFrame, split: TimeSplit = TimeSplit()) -> DataFrame:
     """Add each row's ``split``, its ``position`` there in order of purchase, and the split's ``position_total``."""
-    return with_position(labelled.withColumn("split", F.expr(SPLIT)), ["date_key", "order_id"], ["split"])
+    return with_position(labelled.withColumn("split", F.expr(split.name)), ["date_key", "order_id"], ["split"])
 
 
 def split_summary(labelled: DataFrame) -> DataFrame:
@@ -91,6 +112,8 @@ def fold_roles(labelled: DataFrame) -> DataFrame:
     )
 
 
-def evaluation_sample(labelled: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+def evaluation_sample(
+    labelled: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED, split: TimeSplit = TimeSplit()
+) -> DataFrame:
     """A random sample of test rows. Each order's draw is a hash of its id, so layout and row order don't matter."""
-    return labelled.where(IS_TEST).orderBy(F.xxhash64("order_id", F.lit(seed)), "order_id").limit(size)
+    return labelled.where(split.test).orderBy(F.xxhash64("order_id", F.lit(seed)), "order_id").limit(size)

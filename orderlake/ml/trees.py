@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
-# Derivatives are rounded to this step. Their sums are then exact, and the same for any partitioning.
+# Losses and derivatives are rounded to this step. Their sums are then exact, and the same for any partitioning.
 PRECISION = 2.0**-16
 
 
@@ -60,6 +60,12 @@ def derivatives(log_odds: np.ndarray, labels: np.ndarray, weights: np.ndarray) -
     return np.rint(exact / PRECISION) * PRECISION
 
 
+def log_loss(log_odds: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The rows' summed weighted log loss."""
+    exact = weights * (np.logaddexp(0, log_odds) - labels * log_odds)
+    return np.rint(exact / PRECISION).sum() * PRECISION
+
+
 def histograms(
     trees: Sequence[Tree], widths: np.ndarray, codes: np.ndarray, row_derivatives: np.ndarray
 ) -> list[np.ndarray]:

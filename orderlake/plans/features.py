@@ -19,9 +19,7 @@ from orderlake.operators.joins import attach, lookup
 from orderlake.operators.series import with_trailing_sums
 from orderlake.plans import gold
 from orderlake.plans.gold import IS_BAD_REVIEW, IS_DELIVERED, IS_LATE
-
-# Models learn from the purchases before this day and are tested on the rest.
-TEST_START = date(2018, 5, 1)
+from orderlake.plans.periods import Periods
 
 # How many imagined orders at the overall rate join a seller's or a state's record, and the state's look-back.
 SELLER_SMOOTHING = 10
@@ -88,11 +86,16 @@ def main_item(items: DataFrame, products: DataFrame) -> DataFrame:
     return described.select("order_id", *ids, "category", "price")
 
 
+def with_dispatch(tracked_orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Add ``seller_shipped_late``, which is null where the handover or all deadlines are unknown."""
+    deadlines = items.groupBy("order_id").agg(F.expr(DEADLINE))
+    return attach(tracked_orders, deadlines, "order_id").selectExpr("*", SHIPPED_LATE)
+
+
 def order_timeline(tracked_orders: DataFrame, items: DataFrame) -> DataFrame:
     """Each order's purchase, dispatch and delivery, and whether the delivery and the dispatch were late."""
-    deadlines = items.groupBy("order_id").agg(F.expr(DEADLINE))
-    return attach(tracked_orders, deadlines, "order_id").selectExpr(
-        "order_id", "purchase_ts", "carrier_ts", "delivered_ts", f"{IS_LATE} AS is_late", SHIPPED_LATE
+    return with_dispatch(tracked_orders, items).selectExpr(
+        "order_id", "purchase_ts", "carrier_ts", "delivered_ts", f"{IS_LATE} AS is_late", "seller_shipped_late"
     )
 
 
@@ -159,18 +162,18 @@ def delivery_features(deliveries: DataFrame, geolocation: DataFrame) -> DataFram
     return routes.withColumns(derived).select("order_id", "date_key", *BASE_FEATURES, "label")
 
 
-def late_prior(orders: DataFrame) -> Column:
+def late_prior(orders: DataFrame, cutoff: date = Periods.cutoff) -> Column:
     """The share of late deliveries before the test period, as a scalar subquery."""
-    return _rate_before_test(orders, IS_LATE, known_at="delivered_ts")
+    return _rate_before(cutoff, orders, IS_LATE, known_at="delivered_ts")
 
 
-def bad_review_prior(reviews: DataFrame) -> Column:
+def bad_review_prior(reviews: DataFrame, cutoff: date = Periods.cutoff) -> Column:
     """The share of bad reviews before the test period, as a scalar subquery."""
-    return _rate_before_test(reviews, IS_BAD_REVIEW, known_at="answered_ts")
+    return _rate_before(cutoff, reviews, IS_BAD_REVIEW, known_at="answered_ts")
 
 
-def _rate_before_test(frame: DataFrame, condition: str, known_at: str) -> Column:
-    return frame.where(f"{known_at} < DATE '{TEST_START}'").selectExpr(f"avg(int({condition}))").scalar()
+def _rate_before(cutoff: date, frame: DataFrame, condition: str, known_at: str) -> Column:
+    return frame.where(f"{known_at} < DATE '{cutoff}'").selectExpr(f"avg(int({condition}))").scalar()
 
 
 def seller_events(shipments: DataFrame, journeys: DataFrame) -> DataFrame:
@@ -188,13 +191,14 @@ def seller_events(shipments: DataFrame, journeys: DataFrame) -> DataFrame:
 
 
 def delivery_histories(deliveries: DataFrame, events: DataFrame, prior_bad: Column, prior_late: Column) -> DataFrame:
-    """The reviewed :func:`deliveries`, each with its main seller's record as it stood just before the delivery.
+    """The :func:`deliveries`, each with its main seller's record as it stood just before the delivery.
 
     The record is a running total over the :func:`seller_events`. A late order is often reviewed before it
     arrives; that review is its own label, so it is taken out again.
     """
-    probes = deliveries.where("review_score IS NOT NULL").selectExpr(
+    probes = deliveries.selectExpr(
         "order_id",
+        "review_score IS NOT NULL AS is_reviewed",
         "seller_id",
         "product_id",
         "purchase_ts",
@@ -213,6 +217,7 @@ def delivery_histories(deliveries: DataFrame, events: DataFrame, prior_bad: Colu
         {
             "seller_past_bad_rate": smoothed_rate("past_bad", "past_reviews", "prior_bad", SELLER_SMOOTHING),
             "seller_past_late_rate": smoothed_rate("past_late", "past_deliveries", "prior_late", SELLER_SMOOTHING),
+            "seller_past_reviews": F.col("past_reviews"),
             "seller_tenure_days": F.datediff("purchase_ts", "debut_ts"),
             "day": F.to_date("known_at"),
         }
@@ -252,7 +257,6 @@ def extended_features(
     extended = lookup(extended, dim_product.select("product_id", *FEATURE_GROUPS["product_attributes"]), "product_id")
     return extended.withColumns(
         {
-            "seller_past_reviews": F.col("past_reviews"),
             "state_late_rate_30d": F.coalesce("state_late_rate_30d", "prior_late"),
             "purchase_month": F.month("purchase_ts"),
             "purchase_dow": F.dayofweek("purchase_ts"),

@@ -6,16 +6,13 @@ where a large basket would repeat them and tilt every mean.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.measures import MONEY_TOTAL, rounded_ratio
 from orderlake.operators.checks import Key
 from orderlake.operators.joins import attach, lookup
-
-CALENDAR_SPAN = (date(2016, 1, 1), date(2018, 12, 31))
+from orderlake.plans.periods import Period, Periods
 
 # Business terms, as SQL expressions. Each is null where its input is.
 IS_SALE = "order_status NOT IN ('canceled', 'unavailable')"
@@ -80,9 +77,9 @@ def with_coordinates(addresses: DataFrame, geolocation: DataFrame) -> DataFrame:
     return lookup(addresses, geolocation.select("zip_prefix", "lat", "lng"), "zip_prefix")
 
 
-def dim_date(spark: SparkSession, first: date = CALENDAR_SPAN[0], last: date = CALENDAR_SPAN[1]) -> DataFrame:
+def dim_date(spark: SparkSession, calendar: Period = Periods.calendar) -> DataFrame:
     """One row per day, with or without sales. ``day_of_week`` runs from 1 for Sunday to 7 for Saturday."""
-    day = F.col("date_key")
+    day, (first, last) = F.col("date_key"), calendar
     offsets = spark.range((last - first).days + 1, numPartitions=1)
     return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_key")).withColumns(
         {

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,13 +14,10 @@ from orderlake.operators.reshape import count_on_grid, melt
 from orderlake.operators.series import fill_days, with_centred_mean
 from orderlake.plans.gold import IS_BAD_REVIEW, IS_DELIVERED, IS_SALE, ITEM_VALUE
 from orderlake.plans.kpis import deliveries_at_home, reviewed_deliveries
+from orderlake.plans.periods import Period, Periods
 from orderlake.plans.silver import SCORE_RANGE, UNKNOWN_CATEGORY
 from orderlake.session import materialize
 
-# The period with steady trade that is charted, and the calm weeks that stand for a typical day.
-CHARTED_PERIOD = (date(2017, 1, 1), date(2018, 8, 31))
-TYPICAL_PERIOD = (date(2017, 10, 1), date(2017, 11, 15))
-
 # The last day of each band of delay; one more band holds everything later.
 DELAY_BAND_ENDS = (-7, -1, 0, 3, 7, 14)
 
@@ -37,14 +32,14 @@ MIN_CATEGORY_ORDERS = 500
 BUBBLE_BASE, BUBBLE_SPAN = 40, 1400
 
 
-def daily_orders(fact_orders: DataFrame, period: tuple[date, date] = CHARTED_PERIOD) -> DataFrame:
+def daily_orders(fact_orders: DataFrame, period: Period = Periods.charted) -> DataFrame:
     """Sales per day within ``period``, days without any included, and their centred seven-day mean."""
     sales = fact_orders.where(IS_SALE).where(F.col("date_key").between(*period))
     counts = sales.groupBy("date_key").agg(F.count("*").alias("orders"))
     return with_centred_mean(fill_days(counts, "date_key", "orders"), "date_key", "orders", "avg_7d", reach=3)
 
 
-def peak_day(daily: DataFrame, typical_period: tuple[date, date] = TYPICAL_PERIOD) -> DataFrame:
+def peak_day(daily: DataFrame, typical_period: Period = Periods.typical) -> DataFrame:
     """The busiest day of a daily series, the earliest on ties, against the median of ``typical_period``."""
     peak = daily.agg(
         F.expr("min_by(date_key, struct(-orders, date_key)) AS peak_date"),

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import cache, cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.joins import attach
 from orderlake.plans import features, gold, kpis, silver
+from orderlake.plans.periods import Periods
 from orderlake.session import concurrently, configure
 from orderlake.sources.raw import LOAD_TIME, read_raw
 from orderlake.sources.warehouse import Warehouse
 
+# The tables that grow with time and are read by date.
+STORED_BY_MONTH = ("fact_sales", "fact_orders", "fact_payments", "features_base", "features_extended")
+DEPEND_ON_DATES = ("dim_date", "seller_histories", "delivery_histories", "state_rates", "features_extended")
+
 
 class Tables:
     """Every table from the silver layer to the feature tables, as an attribute.
@@ -24,10 +29,15 @@ class Tables:
     """
 
     def __init__(
-        self, spark: SparkSession, raw: Callable[[str], DataFrame], stored: Mapping[str, DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        raw: Callable[[str], DataFrame],
+        stored: Mapping[str, DataFrame] | None = None,
+        periods: Periods = Periods(),
     ):
         self.spark = configure(spark)
         self.raw = cache(raw)
+        self.periods = periods
         self.stored = dict(stored or {})
         if unknown := [name for name in self.stored if not hasattr(Tables, name)]:
             raise ValueError(f"Unknown tables: {', '.join(unknown)}")
@@ -44,24 +54,42 @@ class Tables:
 
     def using(self, **stored: DataFrame) -> Tables:
         """The same tables, with the given ones taken as they are."""
-        return Tables(self.spark, self.raw, {**self.stored, **stored})
+        return Tables(self.spark, self.raw, {**self.stored, **stored}, self.periods)
+
+    def during(self, periods: Periods) -> Tables:
+        """The same tables for other dates. Stored ones that depend on a date are planned anew."""
+        dated = () if periods == self.periods else DEPEND_ON_DATES
+        return Tables(self.spark, self.raw, {name: self.stored[name] for name in self.stored.keys() - dated}, periods)
 
     def written(self, target: Warehouse, *names: str) -> Tables:
         """Replace the named tables in ``target``, all at the same time, and go on from what was written."""
-        written = concurrently(self.spark, lambda name: target.replace(name, getattr(self, name)), names)
-        return self.using(**dict(zip(names, written)))
+        return self._written(target, names, STORED_BY_MONTH)
 
     def staged(self, *names: str) -> Tables:
         """Write the named tables to scratch space unless they are stored, because several jobs will read them."""
-        return self.written(Warehouse.scratch(self.spark), *(name for name in names if name not in self.stored))
+        return self._written(Warehouse.scratch(self.spark), [name for name in names if name not in self.stored], ())
+
+    def ready_for_features(self) -> Tables:
+        """Stage the zip coordinates. Spark then knows how small they are, and moves no order to look them up."""
+        return self if self.stored.keys() & {"features_base", "silver_geolocation"} else self.staged("zip_coordinates")
 
     def ready_for_history(self) -> Tables:
-        """Stage the tables that the seller histories and the extended features read more than once."""
-        return self.staged("shipments", "review_scores").staged("journeys")
+        """Stage those, and the tables that the seller histories read more than once."""
+        return self.staged("shipments", "review_scores", "zip_coordinates").staged("journeys", "dim_seller")
+
+    def ready_for_extension(self) -> Tables:
+        """Stage also the deliveries, which feed both halves of the extended features, and the small state rates."""
+        return self.ready_for_history().staged("deliveries", "state_rates")
 
     def loaded_before(self, day: date) -> Tables:
         """The tables as they would have been built from only the rows loaded before ``day``."""
-        return Tables(self.spark, lambda source: self.raw(source).where(F.col(LOAD_TIME) < day))
+        return Tables(self.spark, lambda source: self.raw(source).where(F.col(LOAD_TIME) < day), periods=self.periods)
+
+    def _written(self, target: Warehouse, names: Sequence[str], by_month: Sequence[str]) -> Tables:
+        def write(name: str) -> DataFrame:
+            return target.replace(name, getattr(self, name), name in by_month)
+
+        return self.using(**dict(zip(names, concurrently(self.spark, write, names))))
 
     @cached_property
     def silver_orders(self) -> DataFrame:
@@ -69,7 +97,9 @@ class Tables:
 
     @cached_property
     def tracked_orders(self) -> DataFrame:
-        """The silver orders with the time at which the carrier took them over, which only the export has."""
+        """The silver orders with the time at which the carrier took them over."""
+        if "silver_orders" in self.stored and "carrier_ts" in self.silver_orders.columns:
+            return self.silver_orders
         tracked = silver.TRACKED_ORDERS.clean(self.raw("orders"))
         if "silver_orders" in self.stored:
             return attach(self.silver_orders, tracked.select("order_id", "carrier_ts"), "order_id")
@@ -144,7 +174,7 @@ class Tables:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return gold.dim_date(self.spark)
+        return gold.dim_date(self.spark, self.periods.calendar)
 
     @cached_property
     def dim_customer(self) -> DataFrame:
@@ -200,16 +230,35 @@ class Tables:
     def features_base(self) -> DataFrame:
         return self.delivery_features.where("label IS NOT NULL")
 
+    @property
+    def prior_bad(self) -> Column:
+        return features.bad_review_prior(self.review_scores, self.periods.cutoff)
+
+    @property
+    def prior_late(self) -> Column:
+        return features.late_prior(self.journeys, self.periods.cutoff)
+
+    @cached_property
+    def seller_histories(self) -> DataFrame:
+        """Every delivery, reviewed or not, with its seller's record."""
+        events = features.seller_events(self.shipments, self.journeys)
+        return features.delivery_histories(self.deliveries, events, self.prior_bad, self.prior_late)
+
     @cached_property
     def delivery_histories(self) -> DataFrame:
-        return features.delivery_histories(
-            self.deliveries,
-            features.seller_events(self.shipments, self.journeys),
-            features.bad_review_prior(self.review_scores),
-            features.late_prior(self.journeys),
-        )
+        return self.seller_histories.where("is_reviewed")
+
+    @cached_property
+    def state_rates(self) -> DataFrame:
+        return features.state_late_rates(self.journeys, self.prior_late)
 
     @cached_property
     def features_extended(self) -> DataFrame:
-        state_rates = features.state_late_rates(self.journeys, features.late_prior(self.journeys))
-        return features.extended_features(self.features_base, self.delivery_histories, state_rates, self.dim_product)
+        histories = self.delivery_histories
+        return features.extended_features(self.features_base, histories, self.state_rates, self.dim_product)
+
+    @cached_property
+    def unreviewed_features(self) -> DataFrame:
+        """The base features and the seller's record of each delivery that has no review yet."""
+        histories = self.seller_histories.where("NOT is_reviewed")
+        return attach(self.delivery_features.where("label IS NULL"), histories, "order_id")

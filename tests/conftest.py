@@ -40,6 +40,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample exports ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -52,7 +54,7 @@ def small_sample(spark, data_root):
 @pytest.fixture(scope="session")
 def featured(spark, data_root):
     """A few thousand orders, enough to learn from, with both feature tables stored."""
-    tables = Tables.from_parquet(spark, str(data_root / "sf0.01")).ready_for_history()
+    tables = Tables.from_parquet(spark, str(data_root / "sf0.01")).ready_for_extension()
     return tables.staged("delivery_features", "features_base", "features_extended")
 
 

@@ -1,11 +1,15 @@
+from datetime import date
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from orderlake.jobs.kpi_merges import MonthlyKpiStore
 from orderlake.jobs.merges import OrderFactStore, SilverStore
 from orderlake.plans import silver
-from orderlake.plans.features import TEST_START
+from orderlake.plans.periods import Periods
 from orderlake.sources.raw import LOAD_TIME
-from tests.support.exports import SECOND_LOAD, export
+from tests.support.exports import SECOND_LOAD, THIRD_LOAD, export
 from tests.support.frames import assert_same_frames, assert_same_rows, rows_of
 
 
@@ -19,9 +23,9 @@ def test_deliveries_in_any_order_and_repeated_give_the_full_build(small_sample,
 
 def test_the_updated_order_fact_equals_the_full_build_and_tells_what_changed(small_sample, warehouse):
     store = OrderFactStore(warehouse)
-    for delivery in (F.col(LOAD_TIME) < TEST_START, F.col(LOAD_TIME) >= TEST_START):
+    for delivery in (F.col(LOAD_TIME) < Periods.cutoff, F.col(LOAD_TIME) >= Periods.cutoff):
         store.merge({source: small_sample.raw(source).where(delivery) for source in store.sources})
-    before = {row[0]: row for row in rows_of(small_sample.loaded_before(TEST_START).fact_orders)}
+    before = {row[0]: row for row in rows_of(small_sample.loaded_before(Periods.cutoff).fact_orders)}
 
     def change(row):
         if row[0] not in before:
@@ -31,6 +35,12 @@ def test_the_updated_order_fact_equals_the_full_build_and_tells_what_changed(sma
     expected = [(*row, change(row)) for row in rows_of(small_sample.fact_orders)]
     assert_same_rows(rows_of(store.read_with_change()), expected)
 
+    figures = MonthlyKpiStore(store, warehouse)
+    figures.catch_up()
+    before = {row[0]: row for row in rows_of(small_sample.loaded_before(Periods.cutoff).kpi_monthly)}
+    assert_same_frames(figures.read(), small_sample.kpi_monthly)
+    assert rows_of(figures.read_with_change()) == [(*row, change(row)) for row in rows_of(small_sample.kpi_monthly)]
+
 
 @pytest.fixture
 def store(spark, warehouse):
@@ -54,3 +64,24 @@ def test_an_update_that_stopped_after_its_sources_still_reaches_the_fact(spark,
     store.sources["order_items"].merge(restated)
     OrderFactStore(warehouse).merge({"order_items": restated})
     assert rows_of(store.read(), "order_id", "order_value") == [("o1", 50), ("o2", None)]
+
+
+def test_a_month_keeps_a_customer_while_any_order_remains_and_counts_no_change_twice(spark, store, warehouse):
+    figures, june, july = MonthlyKpiStore(store, warehouse), date(2017, 6, 1), date(2017, 7, 1)
+    figures.catch_up()
+    store.merge({"orders": export(spark, "orders", {"order_purchase_timestamp": "2017-07-03", "load_ts": SECOND_LOAD})})
+    with patch.object(figures.months, "merge_recomputed", side_effect=OSError), pytest.raises(OSError):
+        figures.catch_up()
+    figures.catch_up()
+    figures.catch_up()
+    shown = ("month", "orders", "customers", "gmv", "change")
+    assert rows_of(figures.read_with_change(), *shown) == [(june, 1, 1, None, "updated"), (july, 1, 1, 100, "inserted")]
+
+    store.merge({"orders": export(spark, "orders", {"order_id": "o2", "customer_id": "gone", "load_ts": THIRD_LOAD})})
+    figures.catch_up()
+    assert rows_of(figures.read_with_change(), *shown) == [(july, 1, 1, 100, "unchanged")]
+
+
+def test_reviews_say_that_they_keep_no_load_date(warehouse):
+    with pytest.raises(ValueError, match="order_reviews do not go by load time"):
+        SilverStore(warehouse, silver.REVIEWS).read_with_load_date()

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.errors import TrainingDataError
-from orderlake.ml import blocks, boosting, tuning
+from orderlake.ml import blocks, tuning
 from orderlake.ml.boosting import Recipe, Settings, fit_boosted
 from orderlake.ml.importance import permutation_importance
 from orderlake.ml.models import load_model
@@ -39,9 +39,8 @@ def test_both_classes_weigh_the_same(orders, model):
 
 
 def test_a_model_depends_neither_on_layout_nor_on_test_rows_nor_on_other_recipes(orders, model, monkeypatch):
-    for name, value in {"BLOCK_ROWS": 400, "BLOCKS_PER_TASK": 3, "FAN_IN": 3}.items():
+    for name, value in {"BLOCK_ROWS": 400, "BLOCKS_PER_TASK": 3, "MODELS_PER_TASK": 1, "FAN_IN": 3}.items():
         monkeypatch.setattr(blocks, name, value)
-    monkeypatch.setattr(boosting, "PASSES_PER_CHECKPOINT", 5)
     tampered = {name: F.expr(f"if({IS_TEST}, 1, {name})") for name in ("label", "delivery_delay_days")}
     recipes = {"stumps": replace(RECIPE, settings=Settings(max_rounds=5, max_leaves=2)), "model": RECIPE}
     fitted = fit_boosted(Examples(orders.repartition(5).withColumns(tampered), FEATURES), recipes)
@@ -95,3 +94,30 @@ def test_candidates_are_repeatable_and_within_their_ranges():
     assert len(set(candidates)) == 20
     for name, (low, high) in (tuning.LOG_UNIFORM_RANGES | tuning.INTEGER_RANGES).items():
         assert all(low <= getattr(candidate, name) <= high for candidate in candidates)
+
+
+def test_fitting_stops_on_held_out_rows_and_otherwise_runs_all_rounds(orders, model):
+    assert len(model.trees) == model.parameters["rounds"] < model.parameters["max_rounds"]
+    everything = Settings(learning_rate=0.02, max_rounds=60, held_out_percent=0, patience=1)
+    examples = Examples(orders, FEATURES, max_bins=8)
+    fitted = fit_boosted(examples, {"model": replace(RECIPE, settings=everything)})["model"]
+    assert (len(fitted.trees), fitted.parameters["max_bins"]) == (60, 8)
+    assert len(fitted.preparation.scales["distance_km"].edges) == 7
+
+
+def test_the_searched_limits_on_leaves_and_rounds_take_effect(orders):
+    # A made-up label without noise that many rounds keep learning.
+    intricate = orders.withColumn("label", F.expr("int(sin(40 * distance_km) * 10 > delivery_delay_days)"))
+    limits = [(200, 15), (240, 40)]
+    settings = [Settings(learning_rate=0.02, max_rounds=rounds, max_leaves=leaves) for rounds, leaves in limits]
+    fitted = fit_boosted(Examples(intricate, FEATURES), {each: replace(RECIPE, settings=each) for each in settings})
+    assert [(len(model.trees), max(tree.size for tree in model.trees)) for model in fitted.values()] == limits
+
+
+def test_all_models_of_a_cohort_share_one_stored_copy_of_its_rows(orders, monkeypatch):
+    stored = []
+    monkeypatch.setattr(blocks, "materialize", lambda frame: stored.append(materialize(frame)) or stored[-1])
+    recipes = {seed: replace(RECIPE, settings=Settings(max_rounds=2, max_leaves=2, seed=seed)) for seed in range(12)}
+    rows = fit_boosted(Examples(orders, FEATURES), recipes)[0].preparation.rows
+    (only_copy,) = stored
+    assert only_copy.agg(F.sum(F.length("content"))).first()[0] < rows * (len(FEATURES) + 3)

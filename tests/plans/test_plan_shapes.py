@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from orderlake.jobs.layers import build_silver
 from orderlake.plans import kpis, queries
 from tests.support.frames import plan_of
 
@@ -40,3 +41,17 @@ def test_a_report_reads_only_what_it_needs(plan):
 def test_a_stored_table_is_read_and_not_rebuilt(small_sample, warehouse, capsys):
     stored = small_sample.written(warehouse, "fact_orders")
     assert plan_of(kpis.headline(stored.fact_orders), capsys).count("FileScan") == 1
+
+
+def test_no_order_moves_to_meet_a_zip_prefix_or_a_state_day(small_sample, capsys):
+    for table in (small_sample.ready_for_features().features_base, small_sample.ready_for_extension().features_extended):
+        assert not re.findall(r"Exchange hashpartitioning\([^)]*(?:zip_prefix|customer_state)", plan_of(table, capsys))
+
+
+def test_the_extended_features_need_few_shuffles_even_without_broadcasts(small_sample, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert plan_of(small_sample.ready_for_extension().features_extended, capsys).count("Exchange") <= 19
+
+
+def test_after_the_silver_build_features_do_not_go_back_to_the_exports(small_sample, warehouse):
+    assert not [file for file in build_silver(small_sample, warehouse).journeys.inputFiles() if "/raw_" in file]

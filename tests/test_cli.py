@@ -80,6 +80,12 @@ def test_the_published_model_scores_deliveries_and_sql_finds_them(run, target):
     scored = run(target, "score")
     assert scored
     assert run(target, "sql", "SELECT count(*) FROM alerts_unreviewed_deliveries") == [[str(len(scored))]]
+    assert {row[-2] for row in run(target, "score", "--threshold", "0.25")} == {"0.25"}
+
+
+@pytest.mark.usefixtures("attempts")
+def test_the_calendar_is_the_callers_choice(run, target):
+    assert ["dim_date", "1826", "NULL"] in run(target, "gold", "--calendar", "2015-01-01/2019-12-31")
 
 
 @pytest.mark.usefixtures("attempts")
