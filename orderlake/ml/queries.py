@@ -6,15 +6,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.ml import baselines, splits
+from orderlake.ml import baselines, drift, splits
 from orderlake.ml.preparation import Examples
-from orderlake.plans.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from orderlake.plans.features import BASE_FEATURES, CATEGORICAL_FEATURES, FEATURE_GROUPS, NUMERIC_FEATURES
 from orderlake.plans.tables import Tables
 from orderlake.session import materialize
 
 
 def _labelled(spark: SparkSession, folder: str) -> DataFrame:
-    return Tables.from_parquet(spark, folder).features_base
+    return Tables.from_parquet(spark, folder).ready_for_features().features_base
 
 
 def _examples(spark: SparkSession, folder: str, features: Sequence[str]) -> Examples:
@@ -82,3 +82,9 @@ def bootstrap_ap_gap(spark: SparkSession, folder: str) -> DataFrame:
 def score_drift_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """By month, how common bad reviews are and how well the delay alone ranks them."""
     return baselines.delay_drift(_labelled(spark, folder))
+
+
+def feature_drift_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """By month, how far each input of the seller-history model has moved from its training distribution."""
+    tables = Tables.from_parquet(spark, folder).ready_for_extension().staged("features_extended")
+    return drift.population_stability(tables.features_extended, BASE_FEATURES + FEATURE_GROUPS["seller_history"])

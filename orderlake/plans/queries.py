@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlake.operators.checks import audit_keys
 from orderlake.operators.quantiles import approx_quantiles
 from orderlake.operators.reshape import profile
-from orderlake.plans import feature_review, features, gold, insights, kpis, quality, reconciliation
+from orderlake.plans import causes, feature_review, features, gold, insights, kpis, quality, reconciliation
 from orderlake.plans.tables import Tables
 
 
@@ -278,7 +278,7 @@ def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, mean and range of each added feature."""
-    return profile(Tables.from_parquet(spark, folder).ready_for_history().features_extended, features.ADDED_FEATURES)
+    return profile(Tables.from_parquet(spark, folder).ready_for_extension().features_extended, features.ADDED_FEATURES)
 
 
 def bad_rate_by_distance(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,10 +288,22 @@ def bad_rate_by_distance(spark: SparkSession, folder: str) -> DataFrame:
 
 def bad_rate_by_feature(spark: SparkSession, folder: str) -> DataFrame:
     """Whether seller history, regional lateness and late dispatch tell good reviews from bad."""
-    tables = Tables.from_parquet(spark, folder).ready_for_history().staged("features_extended")
+    tables = Tables.from_parquet(spark, folder).ready_for_extension().staged("features_extended")
     return feature_review.bad_rate_by_feature(tables.features_extended)
 
 
 def bad_rate_by_basket(spark: SparkSession, folder: str) -> DataFrame:
     """Whether large baskets and split shipments are rated worse even when they arrive on time."""
     return feature_review.bad_rate_by_basket(Tables.from_parquet(spark, folder).fact_orders)
+
+
+def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Slow sellers apart from slow carriers: late deliveries and delivery time by month and state."""
+    tables = Tables.from_parquet(spark, folder)
+    return causes.late_delivery_causes(tables.tracked_orders, tables.silver_customers, tables.silver_order_items)
+
+
+def complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that mark bad reviews, and whether they differ for orders of several items or sellers."""
+    tables = Tables.from_parquet(spark, folder)
+    return causes.complaint_terms(tables.silver_order_reviews, tables.fact_orders)

@@ -1,6 +1,7 @@
 """Every query that has a definition in SQL must return exactly what DuckDB makes of that definition."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -13,6 +14,8 @@ from tests.support.exports import write_emptied, write_roughened
 from tests.support.frames import assert_same_rows, rows_of, run_in_duckdb
 
 DEFINITIONS = Definitions()
+# The column types that readers of each result rely on. DuckDB's own differ too much to serve as the standard.
+TYPES = dict(line.split(": ") for line in (Path(__file__).parent / "support/result_types.txt").read_text().splitlines())
 QUERIES = {
     name: query
     for module in (plan_queries, ml_queries, job_queries)
@@ -37,7 +40,7 @@ def results(request, spark, folder):
 
     def run(name):
         frame = QUERIES[name](spark, folder)
-        return frame.columns, rows_of(frame)
+        return frame.dtypes, rows_of(frame)
 
     tests = (item for item in request.session.items if "query_name" in item.fixturenames)
     selected = dict.fromkeys(test.callspec.params["query_name"] for test in tests)
@@ -50,7 +53,7 @@ def results(request, spark, folder):
 def test_query_equals_its_definition(query_name, folder, results):
     expected_columns, expected_rows = run_in_duckdb(DEFINITIONS.statement(query_name), folder)
     columns, rows = results[query_name].result()
-    assert columns == expected_columns
+    assert columns == list(zip(expected_columns, TYPES[query_name].split(), strict=True))
     assert_same_rows(rows, expected_rows)
 
 
