@@ -38,7 +38,7 @@ def population_stability(table: DataFrame, features: Sequence[str], split: TimeS
 
     bins = cells.groupBy("feature", "bin").agg(F.sum("train").alias("train"))
     train_sizes = bins.groupBy("feature").agg(F.sum("train").alias("train_rows"))
-    expected = lookup(bins, train_sizes, "feature").select("feature", "bin", F.try_divide("train", "train_rows").alias("q"))
+    expected = lookup(bins, train_sizes, "feature").selectExpr("feature", "bin", "try_divide(train, train_rows) AS q")
     month_sizes = cells.groupBy("feature", "month").agg(F.sum("orders").alias("month_rows"))
     shares = lookup(lookup(cells, expected, ["feature", "bin"]), month_sizes, ["feature", "month"])
 

@@ -58,8 +58,8 @@ def complaint_terms(reviews: DataFrame, fact_orders: DataFrame) -> DataFrame:
     ``bad_odds_ratio`` compares the bad reviews with the good ones of the same kind of basket, and
     ``segment_odds_ratio`` with the bad ones of single items. Reviews without a word are left out.
     """
-    segment = "CASE WHEN sellers_qty > 1 THEN 'multi_seller' WHEN items_qty > 1 THEN 'multi_item' ELSE 'single_item' END"
-    baskets = fact_orders.where(f"{IS_DELIVERED} AND items_qty IS NOT NULL").selectExpr("order_id", f"{segment} AS kind")
+    kind = "CASE WHEN sellers_qty > 1 THEN 'multi_seller' WHEN items_qty > 1 THEN 'multi_item' ELSE 'single_item' END"
+    baskets = fact_orders.where(f"{IS_DELIVERED} AND items_qty IS NOT NULL").selectExpr("order_id", f"{kind} AS kind")
     words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "comment_title", "comment_message")), F.lit(TERM), 0)
     worded = reviews.select("order_id", F.expr(IS_BAD_REVIEW).alias("is_bad"), F.array_distinct(words).alias("terms"))
 

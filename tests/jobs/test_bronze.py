@@ -60,7 +60,7 @@ def test_a_source_without_even_a_header_fails_the_load(landing, warehouse):
 def test_a_ragged_file_fails_the_load_and_leaves_its_table(landing, warehouse):
     files = {"sellers": "sellers.csv"}
     bronze.load_bronze(str(landing), warehouse, files)
-    write_rows(landing / "sellers.csv", SOURCE_COLUMNS["sellers"], FLAWLESS["sellers"], (*FLAWLESS["sellers"], "surplus"))
+    write_rows(landing / "sellers.csv", SOURCE_COLUMNS["sellers"], (*FLAWLESS["sellers"], "surplus"))
     with pytest.raises(SourceError, match="sellers.csv"):
         bronze.load_bronze(str(landing), warehouse, files)
     assert warehouse.area(bronze.AREA).read("sellers").count() == 1

@@ -44,7 +44,8 @@ def test_a_stored_table_is_read_and_not_rebuilt(small_sample, warehouse, capsys)
 
 
 def test_no_order_moves_to_meet_a_zip_prefix_or_a_state_day(small_sample, capsys):
-    for table in (small_sample.ready_for_features().features_base, small_sample.ready_for_extension().features_extended):
+    base, extended = small_sample.ready_for_features(), small_sample.ready_for_extension()
+    for table in (base.features_base, extended.features_extended):
         assert not re.findall(r"Exchange hashpartitioning\([^)]*(?:zip_prefix|customer_state)", plan_of(table, capsys))
 
 

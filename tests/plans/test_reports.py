@@ -69,7 +69,8 @@ def test_ties_among_highlighted_categories_go_to_the_first_name(spark):
 
 def test_category_correlation(spark):
     rows = [(name, 500, *figures, None) for name, figures in zip("abc", [(1.0, 5.0), (2.0, 3.0), (3.0, 4.0)])]
-    assert_same_rows(rows_of(insights.category_correlation(literal_frame(spark, rows, CATEGORY))), [(3, -0.5, 2.0, 4.0)])
+    correlation = insights.category_correlation(literal_frame(spark, rows, CATEGORY))
+    assert_same_rows(rows_of(correlation), [(3, -0.5, 2.0, 4.0)])
 
 
 def test_payment_mix(spark):
@@ -90,7 +91,8 @@ def test_revenue_by_category(spark):
         products=[{}, {"product_id": "p2", "product_category_name": None}],
     )
     slices = kpis.revenue_by_category(tables.fact_sales, tables.dim_date, tables.dim_product, tables.dim_seller)
-    assert rows_of(slices) == [("2017-06", "books", "AA", 3, 2, 300, 0.75), ("2017-06", "unknown", "AA", 1, 1, 100, 0.25)]
+    expected = [("2017-06", "books", "AA", 3, 2, 300, 0.75), ("2017-06", "unknown", "AA", 1, 1, 100, 0.25)]
+    assert rows_of(slices) == expected
 
 
 def test_an_excess_of_exactly_one_cent_is_no_overpayment(spark):
