@@ -67,8 +67,8 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     slots = literal_frame(pieces.sparkSession, _slots(patterns), _SLOTS)
 
     ranked = with_position(stored.select("length", *order), order, ["length"])
-    slotted = ranked.join(F.broadcast(slots), F.expr("length = size AND first_rank < position AND position <= end_rank"))
-    placed = slotted.withColumn("turn", F.expr("position - first_rank - 1")).selectExpr(
+    fills = F.expr("length = size AND first_rank < position AND position <= end_rank")
+    placed = ranked.join(F.broadcast(slots), fills).withColumn("turn", F.expr("position - first_rank - 1")).selectExpr(
         "number", "first_sequence + turn DIV copies AS sequence_id", "first_offset + turn % copies * size AS offset"
     )
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))

@@ -8,6 +8,7 @@ anchor, and the reversed prefixes that end there, thus groups every window witho
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,7 @@ import numpy as np
 from orderlake.llm.arrays import GOLDEN
 
 DIGIT_BYTES = 4
+STRETCH_WINDOWS = 1 << 16
 _POSITION = np.uint64(0xFFFFFFFF)
 
 
@@ -30,14 +32,13 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, depth: int, core: int)
     """Every window that lies within one text, in exactly one run. At least ``core`` bytes of it follow the anchor."""
     if len(data) < depth:
         return Runs(*np.zeros((3, 0), np.int64))
-    leading = _numbers_at(data, "<u8") << np.uint64(8 * max(8 - core, 0))
-    ranked = (leading * GOLDEN) & ~_POSITION | np.arange(len(data), dtype=np.uint64)
-    lowest = _sliding_minimum(ranked, depth - core + 1)[: len(data) - depth + 1]
-    start = np.union1d(np.flatnonzero(lowest[1:] != lowest[:-1]) + 1, offsets[offsets < len(lowest)])
+    changes, anchors = np.concatenate(list(_anchor_changes(data, depth, core)), axis=1)
+    n_windows = len(data) - depth + 1
+    start = np.union1d(changes, offsets[offsets < n_windows])
     text_end = offsets[np.searchsorted(offsets, start, "right")]
-    windows = np.minimum(np.append(start[1:], len(lowest)), text_end - depth + 1) - start
+    windows = np.minimum(np.append(start[1:], n_windows), text_end - depth + 1) - start
     start, windows = start[windows > 0], windows[windows > 0]
-    return Runs(start, windows, (lowest[start] & _POSITION).astype(np.int64))
+    return Runs(start, windows, anchors[np.searchsorted(changes, start, "right") - 1])
 
 
 def radix_sort(
@@ -88,6 +89,19 @@ def group_windows(data: np.ndarray, runs: Runs, buckets: np.ndarray, depth: int)
     return repeated, first_of_kind
 
 
+def _anchor_changes(data: np.ndarray, depth: int, core: int) -> Iterator[np.ndarray]:
+    """Two rows per stretch of the data: the windows that have another anchor than the one before, and that anchor."""
+    previous = -1
+    for first in range(0, len(data) - depth + 1, STRETCH_WINDOWS):
+        stretch = data[first : first + STRETCH_WINDOWS + depth - 1]
+        leading = _numbers_at(stretch, "<u8") << np.uint64(8 * max(8 - core, 0))
+        ranked = (leading * GOLDEN) & ~_POSITION | np.arange(first, first + len(stretch), dtype=np.uint64)
+        anchors = (_sliding_minimum(ranked, depth - core + 1)[: len(stretch) - depth + 1] & _POSITION).view(np.int64)
+        changes = np.flatnonzero(np.diff(anchors, prepend=previous))
+        previous = anchors[-1]
+        yield np.stack([first + changes, anchors[changes]])
+
+
 def _numbers_at(data: np.ndarray, number_type: str) -> np.ndarray:
     """For each place, the number made of the bytes that begin there, with zeros beyond the end."""
     return np.ndarray(len(data), number_type, np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))

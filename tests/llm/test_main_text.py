@@ -30,7 +30,7 @@ LINKS = "".join(f'<li><a href="/{n}">Another page, number {n}</a>' for n in rang
         f'<div class="cookie-notice"><p>{OTHER}</div><div>{BODY}<div class="ad">Buy</div><form>Mail</form></div>',
         f'<body class="has-sidebar"><form><div>{BODY}</div><aside>{TWO}</aside></form>',
         f'<div class="sidebar-layout"><main>{BODY}</main><div role="complementary"><p>{OTHER}</div></div>',
-        f"<article><header><h1>Title</h1></header><section><p>{ONE}</section><section><p>Yes.<p>{TWO}</section></article>",
+        f"<article><header><h1>Title</h1></header><section><p>{ONE}</section><section><p>Yes.<p>{TWO}</article>",
         f"<div><h1>Title</h1><div class=part><p>{ONE}<p>Yes.</div><div class=part><p>{TWO}</div><ul>{LINKS}</ul></div>",
         f"<table><tr><td><ul>{LINKS}</ul><td>Title<br>{ONE}<br><br>Yes.<br>{TWO}</table>",
         f'<title>T</title><script>a="</p><p>"</script><style>p{{}}</style><div>{BODY}<p hidden>No<!-- <p>No --></div>',
@@ -70,7 +70,8 @@ def test_null_repeated_and_no_pages(spark):
 
 def test_the_sample_pages_give_the_blocks_of_their_article_element(spark, data_root):
     folder = str(data_root / "sf0.01")
-    for row in records(queries.page_texts(spark, folder).join(read_table(spark, folder, "pages"), ["page_id", "url"]), "url"):
+    pages = queries.page_texts(spark, folder).join(read_table(spark, folder, "pages"), ["page_id", "url"])
+    for row in records(pages, "page_id"):
         inside = row["html"].partition("<article>")[2].partition("</article>")[0]
         blocks = [" ".join(html.unescape(block).split()) for block in re.split(r"<[^>]*>", inside)]
         assert row["text"] == "\n".join(filter(None, blocks))

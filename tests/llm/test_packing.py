@@ -71,8 +71,8 @@ def test_best_fit_on_counts_fills_bins_as_item_by_item(sizes):
         if fullest:
             loads.remove(fullest)
         loads.append(fullest + size)
-    patterns = best_fit(counts_of(sizes))
-    assert sorted(sum(size * n for size, n in contents) for contents, bins in patterns for _ in range(bins)) == sorted(loads)
+    filled = [contents for contents, bins in best_fit(counts_of(sizes)) for _ in range(bins)]
+    assert sorted(sum(size * copies for size, copies in contents) for contents in filled) == sorted(loads)
 
 
 def test_the_plan_for_a_trillion_pieces_is_small_and_nearly_full():

@@ -68,7 +68,8 @@ def test_the_measures_of_odd_rows(spark, references):
     docs = documents(spark, texts * 2, [None] * (2 * len(texts))).withColumn("kept", F.lit("own"))
     assessed = assess_quality(docs, references)
     assert rows_of(assessed, *MEASURES) == sorted([measures_by_brute_force(text or "") for text in texts] * 2)
-    assert set(rows_of(assessed.where("n_words = 0"), "kept", "reference_lang", "word_distance")) == {(False, None, None)}
+    wordless = rows_of(assessed.where("n_words = 0"), "kept", "reference_lang", "word_distance")
+    assert set(wordless) == {(False, None, None)}
 
 
 def test_without_labels_the_corpus_is_one_reference_and_without_prose_the_base_rules_decide(spark):
@@ -85,6 +86,7 @@ def test_verdicts_on_the_sample_agree_with_labels_that_they_never_saw(spark, dat
     folder = str(data_root / "sf0.01")
     verdicts = queries.quality_verdicts(spark, folder).join(read_table(spark, folder, "labels"), "doc_id", "left")
     rows = records(verdicts.join(read_table(spark, folder, "documents"), "doc_id"))
-    assert [tuple(row[name] for name in MEASURES) for row in rows] == [measures_by_brute_force(row["text"]) for row in rows]
+    for row in rows:
+        assert tuple(row[name] for name in MEASURES) == measures_by_brute_force(row["text"])
     judged = [row["kept"] == row["quality"] for row in rows if row["quality"] is not None and not row["base_failed"]]
     assert np.mean(judged) > 0.98

@@ -41,7 +41,8 @@ def assert_as_brute_force(spark, texts, window, ids=None, **settings):
     docs = documents(spark, texts, ids).withColumns({name: F.lit("own") for name in ("spans", "row", "n_bytes")})
     cut = remove_repeats(docs, window, **settings)
     found = rows_of(cut, "doc_id", "spans", "row", "n_bytes", "n_removed", "n_spans", "kept_bytes")
-    assert Counter(found) == Counter((each, "own", "own", *row) for each, row in zip(ids, by_brute_force(texts, window)))
+    expected = [(doc_id, "own", "own", *row) for doc_id, row in zip(ids, by_brute_force(texts, window))]
+    assert Counter(found) == Counter(expected)
 
 
 @settings(max_examples=300)
@@ -58,7 +59,8 @@ def test_the_radix_sort_orders_strings_and_measures_their_common_prefixes(string
 @given(few_letters, st.integers(1, 12))
 def test_the_equal_groups_are_exactly_the_repeated_windows(strings, depth):
     data, offsets = joined(strings)
-    windows = {at: data[at : at + depth].tobytes() for a, b in zip(offsets, offsets[1:]) for at in range(a, b - depth + 1)}
+    starts = [at for start, end in zip(offsets, offsets[1:]) for at in range(start, end - depth + 1)]
+    windows = {at: data[at : at + depth].tobytes() for at in starts}
     runs = anchored_runs(data, offsets, depth, max(depth // 4, 1))
     assert [start + step for start, n in zip(runs.start, runs.windows) for step in range(n)] == list(windows)
     if windows:
