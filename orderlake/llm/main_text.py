@@ -20,8 +20,13 @@ from orderlake.llm.html_tree import BLOCK_TAGS, HEADINGS, Block, Element, parse
 from orderlake.llm.tasks import add_columns
 
 LEVEL_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+# Points count double in a container that is named like content or holds the title. One that the page declares to be
+# its article starts with the points of several paragraphs.
 CONTENT_FACTOR = 2.0
+DECLARED_POINTS = 25.0
+# What a sibling of another kind needs to be kept: a share of the best container's points, and some at least.
 SIBLING_SHARE = 0.2
+SIBLING_POINTS = 10.0
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.75
 FULL_PARAGRAPH_CHARS = 25
@@ -33,9 +38,9 @@ FURNITURE_ROLES = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright discussion footer gdpr header login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related replies reply respond share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+    "cookie cookies copyright discussion foot footer gdpr header login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply respond share sharing side "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 _PARAGRAPH_TAGS = frozenset(("p", "pre", "address", "caption", "figcaption", "li", "dd", "dt", *HEADINGS))
@@ -69,16 +74,20 @@ def main_text(html: str) -> str:
     A line break ends a block. Of equally good containers the first wins, and a page of furniture alone gives "".
     """
     elements, blocks = parse(html)
-    paragraphs = _paragraphs(elements, blocks, _furniture(elements, blocks))
+    titles = _subtree_sums(elements, ((place, 1) for place, element in enumerate(elements) if element.tag == "h1"))
+    paragraphs = _paragraphs(elements, blocks, _furniture(elements, blocks, titles))
     if not paragraphs:
         return ""
-    kept = _ScoredTree(elements, paragraphs).article()
+    kept = _ScoredTree(elements, paragraphs, titles).article()
     return "\n".join(paragraph.text for paragraph in paragraphs if kept[paragraph.owner])
 
 
 class _ScoredTree:
-    def __init__(self, elements: list[Element], paragraphs: list[_Paragraph]):
+    """``titles`` counts the first-level headings in each element."""
+
+    def __init__(self, elements: list[Element], paragraphs: list[_Paragraph], titles: list[float]):
         self.elements = elements
+        self.titles = titles
         self.chars = _subtree_sums(elements, ((each.owner, len(each.text)) for each in paragraphs))
         self.link_chars = _subtree_sums(elements, ((each.owner, each.link_chars) for each in paragraphs))
         self.points = _subtree_sums(elements, ((each.owner, each.points) for each in paragraphs))
@@ -88,10 +97,12 @@ class _ScoredTree:
             container = owner.parent if owner.tag in _PARAGRAPH_TAGS else paragraph.owner
             for share, ancestor in zip(LEVEL_SHARES, self._upwards(container)):
                 received[ancestor] += share * points
-        self.scores = {
-            place: points * (1 - self._link_density(place)) * (CONTENT_FACTOR if _is_content(elements[place]) else 1)
-            for place, points in sorted(received.items())
-        }
+        articles = [place for place in received if elements[place].tag == "article"]
+        self.scores = {}
+        for place, points in sorted(received.items()):
+            points *= CONTENT_FACTOR if titles[place] or _is_content(elements[place]) else 1
+            points += DECLARED_POINTS if articles == [place] or _is_declared(elements[place], titles[place]) else 0
+            self.scores[place] = points * (1 - self._link_density(place))
 
     def article(self) -> list[bool]:
         """For each element, whether it lies in the best container or a kept sibling, and in no list of links."""
@@ -120,13 +131,13 @@ class _ScoredTree:
     def _continues(self, best: int, sibling: int) -> bool:
         own, other = self.elements[best], self.elements[sibling]
         density = self._link_density(sibling)
-        if other.tag == "h1":
-            return sibling < best and density < PROSE_LINK_DENSITY
+        if self.titles[sibling] and sibling < best and not self.titles[best]:
+            return density < PROSE_LINK_DENSITY
         alike = (other.tag, other.attributes.get("class")) == (own.tag, own.attributes.get("class"))
-        strong = self.points[sibling] * (1 - density) >= SIBLING_SHARE * self.points[best]
+        strong = self.points[sibling] * (1 - density) >= max(SIBLING_SHARE * self.points[best], SIBLING_POINTS)
         if own.tag in ("article", "main"):
             return alike and strong
-        is_prose = other.tag in _PROSE_TAGS or (alike and "class" in own.attributes)
+        is_prose = other.tag in _PROSE_TAGS or _is_content(other) or (alike and "class" in own.attributes)
         return density < PROSE_LINK_DENSITY and (strong or is_prose)
 
     def _is_menu(self, place: int) -> bool:
@@ -153,26 +164,24 @@ def _paragraphs(elements: list[Element], blocks: list[Block], furniture: list[bo
     return paragraphs
 
 
-def _furniture(elements: list[Element], blocks: list[Block]) -> list[bool]:
+def _furniture(elements: list[Element], blocks: list[Block], titles: list[float]) -> list[bool]:
     """For each element, whether it is or lies in furniture.
 
     Some sites wrap everything in a form, or name a wrapper after the sidebar in it. An element is therefore spared
-    if it holds the main element, or the title heading and most of the text. So is the article's own header.
+    if it holds the declared article, or the title heading and most of the text. So is the article's own header.
     """
     chars = _subtree_sums(elements, ((place, len(text.strip())) for block in blocks for place, text in block.runs))
-    mains, titles, prose = (
-        _subtree_sums(elements, ((place, 1) for place, element in enumerate(elements) if element.tag == tag))
-        for tag in ("main", "h1", "p")
-    )
+    declared = _subtree_sums(elements, enumerate(map(_is_declared, elements, titles)))
+    prose = _subtree_sums(elements, ((place, 1) for place, element in enumerate(elements) if element.tag == "p"))
     furniture, in_article = [False], [False]
     for place, element in enumerate(elements[1:], 1):
         marked = furniture[element.parent] or _looks_like_furniture(element)
         if marked and not furniture[element.parent]:
             dominates = 2 * chars[place] > chars[0] and prose[place] > 1
-            wraps = mains[place] or (dominates and (titles[place] or element.tag == "form" and not titles[0]))
+            wraps = declared[place] or (dominates and (titles[place] or element.tag == "form" and not titles[0]))
             marked = not (wraps or titles[place] and in_article[element.parent])
         furniture.append(marked)
-        in_article.append(in_article[element.parent] or element.tag in ("article", "main"))
+        in_article.append(in_article[element.parent] or bool(titles[place]) and _is_content(element))
     return furniture
 
 
@@ -186,6 +195,10 @@ def _looks_like_furniture(element: Element) -> bool:
     return any(word in FURNITURE_WORDS and word not in harmless for word in _name_words(element))
 
 
+def _is_declared(element: Element, titles: float) -> bool:
+    return "main" in (element.tag, element.attributes.get("role")) or (element.tag == "article" and titles > 0)
+
+
 def _is_content(element: Element) -> bool:
     return element.tag in ("article", "main") or not CONTENT_WORDS.isdisjoint(_name_words(element))
 

@@ -40,6 +40,18 @@ def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div><p>{TWO}</div><article><h1>Title</h1><p>Yes.</article>",
+        "<div class=ad>Never closed<article><h1>Title</h1><p>Yes.</article>",
+        "<div class=post><div class=post-header><h1>Title</h1></div><div class=post-body><p>Yes.</div></div>",
+    ],
+)
+def test_a_very_short_article_is_found_too(page):
+    assert main_text(page) == "Title\nYes."
+
+
 def test_markup_goes_and_references_and_white_space_are_resolved():
     page = "<article><p> a&amp;b\n\t<b>c</b>d&nbsp;&#233; &amp;lt;<p><a href=/>link</a><ul><li>x<li>y</ul><pre> z  z"
     assert main_text(page) == "a&b cd é &lt;\nlink\nx\ny\nz z"
