@@ -136,7 +136,7 @@ def _pieces_of(texts: pa.RecordBatch, depth: int, core: int) -> Iterator[tuple[i
     runs = anchored_runs(data, offsets, depth, core)
     rows = np.searchsorted(offsets, runs.start, "right") - 1
     content, starts = data.tobytes(), defaultdict(list)
-    for row, base, start, windows, anchor in np.column_stack([rows, offsets[rows], *runs]).tolist():
+    for row, base, start, windows, anchor in zip(*map(memoryview, (rows, offsets[rows], *runs))):
         starts[row, anchor - start, content[start : start + windows + depth - 1]].append(start - base)
     keys = list(zip(*(texts[name].to_pylist() for name in ROW_KEY)))
     for (row, lead, piece), places in starts.items():
@@ -169,12 +169,12 @@ def _sort_pieces(part: pa.RecordBatch, depth: int, next_reach: int) -> Iterator[
         if is_copy[row] or n_repeated[row]:
             whole = is_copy[row] or n_repeated[row] == windows
             for first, end in [(0, windows)] if whole else zip(*true_runs(repeated[base : base + windows])):
-                spans[piece[:2]] += [(start + first, start + end + depth - 1) for start in piece.starts]
+                spans[piece[:2]] += _merged((start + first, start + end + depth - 1) for start in piece.starts)
         if chunks[row] > 1:
             for first, end in zip(*true_runs(first_of_kind[base : base + windows])):
                 yield from ((*finer, None) for finer in _split(piece, int(first), int(end), depth, next_reach))
     for key, found in spans.items():
-        yield *key, None, None, None, None, _merged(found)
+        yield *key, None, None, None, None, _merged(sorted(found))
 
 
 def _split(piece: _Piece, first: int, end: int, depth: int, reach: int) -> Iterator[_Piece]:
@@ -200,9 +200,9 @@ def _digit(core: bytes, anchor_offset: int) -> int:
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The maximal stretches that the spans cover, in order."""
+    """The maximal stretches that ascending spans cover."""
     merged: list[tuple[int, int]] = []
-    for start, end in sorted(spans):
+    for start, end in spans:
         if merged and start <= merged[-1][1]:
             merged[-1] = merged[-1][0], max(merged[-1][1], end)
         else:
@@ -213,7 +213,7 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 def _cut(texts: pa.Array, spans: pa.Array) -> Columns:
     rows = []
     for text, found in zip(texts.to_pylist(), spans.to_pylist()):
-        removed = _merged((span["start"], span["end"]) for span in found or ())
+        removed = _merged(sorted((span["start"], span["end"]) for span in found or ()))
         bounds = [0, *(place for span in removed for place in span), len(text)]
         kept = [text[start:end] for start, end in zip(bounds[::2], bounds[1::2])]
         rows.append((removed, b"".join(kept), "".join(part.decode(errors="ignore") for part in kept)))
