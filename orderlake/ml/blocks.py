@@ -73,15 +73,19 @@ class Blocks:
         task = F.col("number") * tasks + F.col("shard").cast("int") % tasks
         return cls(materialize(blocks.repartitionById(tasks * len(cohorts), task).drop("shard")), tasks)
 
-    def run(self, steps: Mapping[int, Step]) -> dict[int, Any]:
-        """One pass for the given models; returns the conclusion of each model's step.
+    @property
+    def spare_cores(self) -> int:
+        """How many tasks can read each partition of a cohort at the same time."""
+        return self.frame.sparkSession.sparkContext.defaultParallelism // self.tasks_per_cohort
 
-        The models are dealt into lanes that each read the blocks, enough to keep tasks small and cores busy.
+    def run(self, step_list: Sequence[Step]) -> list[Any]:
+        """One pass; returns the conclusion of each step.
+
+        The steps are dealt into lanes that each read the blocks, enough to keep tasks small and cores busy.
         """
-        per_cohort = Counter(step.cohort for step in steps.values())
-        cores, most = self.frame.sparkSession.sparkContext.defaultParallelism, max(per_cohort.values())
-        idle = math.ceil(cores / (self.tasks_per_cohort * len(per_cohort)))
-        lanes = max(math.ceil(most / MODELS_PER_TASK), min(most, idle))
+        steps, per_cohort = dict(enumerate(step_list)), Counter(step.cohort for step in step_list)
+        most = max(per_cohort.values())
+        lanes = max(math.ceil(most / MODELS_PER_TASK), min(most, math.ceil(self.spare_cores / len(per_cohort))))
         dealt, partials = sorted(steps.items(), key=lambda item: item[1].cohort), self.tasks_per_cohort
         frame = stack(
             self.frame.mapInArrow(_task_summer(dict(dealt[lane::lanes]), concludes=partials == 1), SCHEMA)
@@ -91,7 +95,7 @@ class Blocks:
             partials = math.ceil(partials / FAN_IN)
             groups = frame.withColumn("group", F.pmod(F.xxhash64("content"), partials)).groupBy("number", "group")
             frame = groups.applyInArrow(_group_summer(steps, concludes=partials == 1), SCHEMA)
-        return {row.number: pickle.loads(row.content) for row in frame.collect()}
+        return [pickle.loads(row.content) for row in sorted(frame.collect())]
 
 
 def _pack_cohort(examples: Examples, cohort: str, number: int, shards: int) -> DataFrame:

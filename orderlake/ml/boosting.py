@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Hashable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import TypeVar
 
 import numpy as np
@@ -27,6 +27,8 @@ Name = TypeVar("Name", bound=Hashable)
 
 # Each pass starts as many trees as have this learning rate together.
 STEP_PER_PASS = 0.4
+# Where there are fewer blocks than cores, the growing trees of a model are shared out among up to this many tasks.
+MAX_SHARES = 4
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,12 @@ def fit_boosted(examples: Examples, recipes: Mapping[Name, Recipe]) -> dict[Name
     examples.prepare(cohorts)
     fits = [_Fit(recipe, examples, cohort, cohorts.index(cohort)) for recipe, cohort in cohort_of.items()]
     blocks = Blocks.pack(examples, cohorts)
-    while running := {number: fit for number, fit in enumerate(fits) if fit.is_running}:
-        for number, (loss, trees) in blocks.run({number: fit.next_step() for number, fit in running.items()}).items():
-            running[number].take_in(loss, [Tree(**tree) for tree in trees])
+    while running := [fit for fit in fits if fit.is_running]:
+        shares = min(max(blocks.spare_cores // len(running), 1), MAX_SHARES)
+        outcomes = blocks.run([share for fit in running for share in fit.next_step().shared_out(shares)])
+        for number, fit in enumerate(running):
+            losses, trees = zip(*outcomes[number * shares : (number + 1) * shares])
+            fit.take_in(losses[0], [Tree(**tree) for own in trees for tree in own])
     models = {fit.recipe: fit.model() for fit in fits}
     return {name: models[recipe] for name, recipe in recipes.items()}
 
@@ -93,6 +98,14 @@ class _Step:
     complete: Sequence[Tree]
     growing: Sequence[Tree]
 
+    def shared_out(self, shares: int) -> list[_Step]:
+        """Steps that together do the same, and give the trees in the same order."""
+        cuts = [len(self.growing) * share // shares for share in range(shares + 1)]
+        return [
+            replace(self, complete=() if share else self.complete, growing=self.growing[cuts[share] : cuts[share + 1]])
+            for share in range(shares)
+        ]
+
     def measure(self, block: Block) -> Arrays:
         codes, held_out = block.codes[self.columns], block.lots < self.settings.held_out_percent
         log_odds = add_trees(np.zeros(len(block.labels)), self.finished, codes)
