@@ -191,7 +191,7 @@ def _remaining_links(contenders: DataFrame, n_nodes: int, similarity: Similarity
         pairs = np.array(list(_tile_links(tile, similarity)), np.int64).reshape(-1, 2)
         return pa.table({"node": pairs[:, 0], "parent": pairs[:, 1]})
 
-    return tiled.groupBy("family", "low", "high").applyInArrow(link, "node long, parent long")
+    return store(tiled.groupBy("family", "low", "high").applyInArrow(link, "node long, parent long"), "tile-links")
 
 
 def _tile_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:

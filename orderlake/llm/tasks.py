@@ -20,6 +20,7 @@ from orderlake.sources.files import write_bytes
 
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
+BATCH_BYTES = 8 << 20
 SLICE_BYTES = 2 << 20
 ROW_BYTES = 256
 ARCHIVE = "orderlake-code.zip"
@@ -33,7 +34,7 @@ def add_columns(
 
     Only the sources travel to Python. Columns of ``frame`` that bear one of the new names are replaced.
     """
-    ship_code(frame.sparkSession)
+    _prepare_workers(frame.sparkSession)
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
@@ -41,6 +42,7 @@ def add_columns(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in slices(map(pa.RecordBatch.from_struct_array, batches), slice_bytes):
             yield record_batch(compute(*part.columns), arrow_schema).to_struct_array()
+        pa.default_memory_pool().release_unused()
 
     others = [F.col(_quoted(name)) for name in frame.columns if name.lower() not in schema.names]
     # Unpacking through a generator keeps Spark from running the function again for a later filter.
@@ -54,12 +56,14 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows that ``compute`` yields, as columns in the order of ``ddl``, from the slices of each partition."""
-    ship_code(frame.sparkSession)
+    _prepare_workers(frame.sparkSession)
     schema = StructType.fromDDL(ddl)
     arrow_schema = to_arrow_schema(schema)
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch(columns, arrow_schema) for columns in compute(slices(batches, slice_bytes)))
+        for columns in compute(slices(batches, slice_bytes)):
+            yield record_batch(columns, arrow_schema)
+        pa.default_memory_pool().release_unused()
 
     return frame.mapInArrow(computed, schema)
 
@@ -94,8 +98,9 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(typed, schema=schema)
 
 
-def ship_code(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application, by way of the shared folder."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep batches of long texts small, and send this package to the executors, once, by way of the shared folder."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     package = Path(__file__).parents[1]
     context = spark.sparkContext
     if package.is_dir() and not any(path.endswith(ARCHIVE) for path in context.listFiles):
