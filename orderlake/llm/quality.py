@@ -76,9 +76,9 @@ def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> l
     texts = docs.select("lang", whole_text().alias("text"))
     rows = map_slices(texts, tallies, "language int, kind int, word string, cell int, n long")
     summed = rows.groupBy("language", "kind", "word", "cell").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("language", "kind").orderBy(F.desc("n"), "word"))
-    most = max(rules.common_words, len(CLASSES) * (SHARE_STEPS + 1))
-    table = summed.withColumn("rank", rank).where(F.col("rank") <= most).toArrow().sort_by("rank")
+    # Each task keeps only its own top words before the shuffle. One more is taken, since a word may be all punctuation.
+    rank = F.row_number().over(Window.partitionBy("language", "kind", "cell").orderBy(F.desc("n"), "word"))
+    table = summed.withColumn("rank", rank).where(F.col("rank") <= rules.common_words + 1).toArrow().sort_by("rank")
     present = sorted(table["language"].unique().to_pylist())
     return [_reference(languages[each], table.filter(pc.field("language") == each), rules) for each in present]
 
