@@ -76,7 +76,7 @@ LOOKALIKES = [
     "She studied physics at MIT before moving abroad.",
     "Er kam mit dem Zug und fuhr mit dem Bus zurück.",
     "The Apache web server was restarted after version 2.4 was released.",
-    "Bring your driver's license to the office.",
+    "Bring your pilot license to the office.",
     "The bar is licensed to serve the general public.",
     "The GNU compiler runs on BSD systems as well.",
     "Mozilla published a new version of its browser.",

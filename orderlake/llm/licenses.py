@@ -1,4 +1,4 @@
-"""Finding the licences that documents declare, with DataFrame functions alone.
+"""Finding the licences that documents declare, with DataFrame functions alone and without a shuffle.
 
 A logistic regression over words and word pairs gives each paragraph a probability for every licence family and
 for ``unknown``. A prediction is confirmed if the paragraph also holds most of one of the family's templates.
@@ -7,7 +7,7 @@ for ``unknown``. A prediction is confirmed if the paragraph also holds most of o
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -16,9 +16,8 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from orderlake.llm.corpus import ROW_KEY, row_key, store, whole_text
+from orderlake.llm.corpus import store, whole_text
 from orderlake.llm.license_texts import UNKNOWN, examples, templates
 
 BACKGROUND_PARAGRAPHS = 2000
@@ -37,29 +36,39 @@ _UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """Calibrated log odds per family, ``unknown`` first. Only the built-in texts supply n-grams, which bounds it."""
+    """Calibrated log odds per family, ``unknown`` first, and the n-grams of each family's templates.
 
-    families: tuple[str, ...]
-    intercepts: tuple[float, ...]
+    Only the built-in texts supply n-grams, so the model has a few hundred and fits into a query as a constant.
+    """
+
+    families: list[str]
+    intercepts: list[float]
     weights: dict[str, list[float]]
+    templates: dict[str, list[list[str]]]
 
 
 def train_license_model(docs: DataFrame, background_paragraphs: int = BACKGROUND_PARAGRAPHS) -> LicenseModel:
     """Fit on the built-in examples and on at most ``background_paragraphs`` ordinary paragraphs of ``docs``.
 
-    A quarter of these is held out to calibrate the model: one temperature, and a shift for the unknown class.
+    Those that resemble a template are set aside. A quarter of all is held out to calibrate the model: one
+    temperature, and a shift for the unknown class.
     """
     spark = docs.sparkSession
-    families = (UNKNOWN, *sorted({family for family, _ in templates()}))
-    built_in = [(number, families.index(family), text) for number, (family, text) in enumerate(examples())]
-    known = _with_grams(_literal_table(spark, built_in, "draw long, label int, paragraph string"))
-    vocabulary = known.agg(F.sort_array(_features(F.array_distinct(F.flatten(F.collect_list("grams")))))).first()[0]
-
-    labelled = known.unionByName(_background(docs, background_paragraphs).withColumn("label", F.lit(0)))
+    wordings = dict(_built_in(spark, templates()).groupBy("family").agg(F.collect_list("grams")).collect())
+    families, known = [UNKNOWN, *sorted(wordings)], _built_in(spark, examples())
+    vocabulary = sorted(row.gram for row in known.select(F.explode("grams").alias("gram")).distinct().collect())
+
+    every_template = _constant([each for own in wordings.values() for each in own], "array<array<string>>")
+    drawn = _one_paragraph_each(docs, background_paragraphs).withColumn("family", F.lit(UNKNOWN))
+    drawn = store(drawn.select("draw", "family", _known_grams(F.col("words"), vocabulary).alias("grams")), "background")
+    ordinary = drawn.where(_nearest_template(every_template, F.col("grams")) < MIN_SIMILARITY)
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True)
-    held_out = (F.pmod(F.xxhash64("draw"), F.lit(4)) == 0).alias("held_out")
-    ordered = labelled.repartition(1).sortWithinPartitions("draw")
-    rows = store(vectorizer.transform(ordered).select("label", "features", held_out), "license-examples")
+    labelled = vectorizer.transform(known.unionByName(ordinary).repartition(1).sortWithinPartitions("draw")).select(
+        (F.array_position(F.lit(families), F.col("family")) - 1).cast("int").alias("label"),
+        "features",
+        (F.pmod(F.xxhash64("draw"), 4) == 0).alias("held_out"),
+    )
+    rows = store(labelled, "license-examples")
     regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
     fitted = regression.fit(rows.where("NOT held_out"))
 
@@ -67,86 +76,81 @@ def train_license_model(docs: DataFrame, background_paragraphs: int = BACKGROUND
     intercepts = fitted.interceptVector.toArray() / temperature
     intercepts[0] += shift
     weights = fitted.coefficientMatrix.toArray().T / temperature
-    return LicenseModel(families, tuple(intercepts.tolist()), dict(zip(vocabulary, weights.tolist())))
+    return LicenseModel(families, intercepts.tolist(), dict(zip(vocabulary, weights.tolist())), wordings)
 
 
 def scan_licenses(
-    docs: DataFrame, model: LicenseModel, min_probability: float = MIN_PROBABILITY, min_similarity: float = MIN_SIMILARITY
+    docs: DataFrame,
+    model: LicenseModel,
+    min_probability: float = MIN_PROBABILITY,
+    min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """One row per document, repeated rows included: ``doc_id``, ``license``, ``licenses`` and ``findings``.
+    """Add ``findings``, ``licenses`` and ``license``, from every paragraph of each ``text``.
 
     ``findings`` lists each ``paragraph`` (numbered from 0) for which a ``family`` has at least ``min_probability``,
     with that ``probability``, its ``similarity`` (the share of the nearest template's n-grams that it holds) and
-    whether that has it ``confirmed``. ``licenses`` are the confirmed families in alphabetical order, and
-    ``license`` is the most probable of them, or ``unknown``, as for a null or empty text.
+    whether that has it ``confirmed``. ``licenses`` are the confirmed families in alphabetical order. ``license`` is
+    the most probable of them, the first on ties, or else ``unknown``, as for a null or empty text.
     """
-    predicted = _predictions(docs, model).where(F.col("family") != UNKNOWN)
-    wordings = _templates(docs.sparkSession).groupBy("family").agg(F.collect_list("template").alias("templates"))
-    compared = predicted.where(F.col("probability") >= min_probability).join(F.broadcast(wordings), "family")
-    finding = F.struct(
-        F.col("number").alias("paragraph"),
-        "family",
-        "probability",
-        "similarity",
-        (F.col("similarity") >= min_similarity).alias("confirmed"),
-    )
-    per_document = compared.withColumn("similarity", _nearest_template()).groupBy(*ROW_KEY)
-    found = per_document.agg(F.sort_array(F.collect_list(finding)).alias("findings"))
-
-    findings = F.coalesce("findings", F.array())
-    confirmed = F.filter(findings, lambda each: each.confirmed)
-    likeliest = F.array_max(F.transform(confirmed, lambda each: F.struct(each.probability, each.family.alias("family"))))
-    return (
-        docs.select("doc_id", *row_key())
-        .join(found, ROW_KEY, "left")
-        .select(
-            "doc_id",
-            F.coalesce(likeliest.family, F.lit(UNKNOWN)).alias("license"),
-            F.sort_array(F.array_distinct(confirmed.family)).alias("licenses"),
-            findings.alias("findings"),
+    weights = _constant(model.weights, "map<string, array<double>>")
+    wordings = _constant(model.templates, "map<string, array<array<string>>>")
+
+    def with_logits(grams: Column, number: Column) -> Column:
+        logits = F.aggregate(
+            grams,
+            _constant(model.intercepts, "array<double>"),
+            lambda sums, gram: F.zip_with(sums, weights[gram], lambda total, weight: total + weight),
         )
-    )
-
-
-def _predictions(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """The likeliest ``family`` of each paragraph with a feature. The others have only the intercepts: unknown."""
-    telling_words = sorted({word for gram in model.weights for word in gram.split()} - set(STOP_WORDS))
-    paragraphs = docs.select(*row_key(), F.posexplode(_paragraphs()).alias("number", "paragraph"))
-    has_feature = F.exists(_words(), lambda word: word.isin(telling_words))
-    grams = _with_grams(paragraphs.where(has_feature)).select(*ROW_KEY, "number", F.explode("grams").alias("gram"))
-    weights = _literal_table(docs.sparkSession, model.weights.items(), "gram string, weights array<double>")
-
-    # The mean weight times the number of distinct features is their sum, however often a row is repeated.
-    features = F.collect_set("gram")
-    logits = [F.avg(F.col("weights")[place]) * F.size(features) + base for place, base in enumerate(model.intercepts)]
-    per_paragraph = grams.join(F.broadcast(weights), "gram").groupBy(*ROW_KEY, "number")
-    scored = per_paragraph.agg(features.alias("grams"), F.array(*logits).alias("logits"))
-    top = F.array_max("logits")
-    return scored.withColumns(
+        return F.struct(number.alias("paragraph"), grams.alias("grams"), logits.alias("logits"))
+
+    def classified(each: Column) -> Column:
+        top = F.array_max(each.logits)
+        family = F.element_at(F.lit(model.families), F.array_position(each.logits, top).cast("int"))
+        return each.withField("family", family).withField("probability", _softmax(each.logits, top))
+
+    def compared(each: Column) -> Column:
+        similarity = _nearest_template(wordings[each.family], each.grams)
+        finding = each.withField("similarity", similarity).withField("confirmed", similarity >= min_similarity)
+        return finding.dropFields("grams", "logits")
+
+    grams = F.transform(F.transform(_paragraphs(), _words), lambda words: _known_grams(words, list(model.weights)))
+    licensed = F.filter(F.transform(grams, with_logits), lambda each: each.logits[0] < F.array_max(each.logits))
+    likely = F.filter(F.transform(licensed, classified), lambda each: each.probability >= min_probability)
+    confirmed = F.filter("findings", lambda each: each.confirmed)
+    best = F.array_min(F.transform(confirmed, lambda each: F.struct(-each.probability, each.family.alias("family"))))
+    return docs.withColumn("findings", F.transform(likely, compared)).withColumns(
         {
-            "family": F.element_at(F.lit(list(model.families)), F.array_position("logits", top).cast("int")),
-            "probability": F.round(_softmax(F.col("logits"), top), 6),
+            "licenses": F.sort_array(F.array_distinct(confirmed.family)),
+            "license": F.coalesce(best.family, F.lit(UNKNOWN)),
         }
     )
 
 
-def _background(docs: DataFrame, limit: int) -> DataFrame:
-    """One paragraph each from ``limit`` documents drawn by hash, without those that resemble a template."""
+def _one_paragraph_each(docs: DataFrame, limit: int) -> DataFrame:
+    """The ``words`` of one paragraph from each of the ``limit`` documents with the lowest ``draw``, a hash."""
     drawn = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text").orderBy("draw").limit(limit)
-    paragraph = F.get(_paragraphs(), F.pmod("draw", F.size(_paragraphs())).cast("int")).alias("paragraph")
-    sample = _with_grams(drawn.select("draw", paragraph))
-    every_template = _templates(docs.sparkSession).agg(F.collect_list("template")).scalar()
-    return sample.withColumn("templates", every_template).where(_nearest_template() < MIN_SIMILARITY).drop("templates")
+    paragraph = F.get(_paragraphs(), F.pmod("draw", F.size(_paragraphs())).cast("int"))
+    return drawn.select("draw", _words(paragraph).alias("words"))
+
+
+def _built_in(spark: SparkSession, texts: Sequence[tuple[str, str]]) -> DataFrame:
+    """A ``draw``, the ``family`` and the telling ``grams`` of each text."""
+    rows = spark.range(1, numPartitions=1).select(F.posexplode(_constant(texts, "array<array<string>>")))
+    words = _words(F.col("col")[1])
+    grams = F.array_distinct(F.concat(words, _pairs(words)))
+    telling = F.filter(grams, lambda gram: F.exists(F.split(gram, " "), lambda word: ~word.isin(STOP_WORDS)))
+    return rows.select(F.col("pos").cast("long").alias("draw"), F.col("col")[0].alias("family"), telling.alias("grams"))
 
 
 def _calibration(predicted: DataFrame) -> tuple[float, float]:
     """The temperature and shift of the unknown class under which held-out labels are likeliest."""
     settings = list(product(_TEMPERATURES, _UNKNOWN_SHIFTS))
+    logits = "transform(raw, (logit, place) -> logit / setting[0] + if(place = 0, setting[1], 0))"
     tried = predicted.select(
         "label",
         vector_to_array("rawPrediction").alias("raw"),
-        F.posexplode(F.from_json(F.lit(json.dumps(settings)), "array<array<double>>")).alias("number", "setting"),
-    ).withColumn("logits", F.expr("transform(raw, (logit, place) -> logit / setting[0] + if(place = 0, setting[1], 0))"))
+        F.posexplode(_constant(settings, "array<array<double>>")).alias("number", "setting"),
+    ).withColumn("logits", F.expr(logits))
     loss = -F.log(_softmax(F.col("logits"), F.expr("logits[label]")) + 1e-12)
     return settings[tried.groupBy("number").agg(F.avg(loss).alias("loss")).orderBy("loss", "number").first().number]
 
@@ -155,37 +159,29 @@ def _softmax(logits: Column, chosen: Column) -> Column:
     return 1 / F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - chosen))
 
 
-def _nearest_template() -> Column:
-    return F.array_max(F.transform("templates", lambda each: F.size(F.array_intersect(each, "grams")) / F.size(each)))
-
-
-def _templates(spark: SparkSession) -> DataFrame:
-    texts = _literal_table(spark, templates(), "family string, paragraph string")
-    return _with_grams(texts).select("family", _features(F.col("grams")).alias("template"))
+def _nearest_template(candidates: Column, grams: Column) -> Column:
+    return F.array_max(F.transform(candidates, lambda each: F.size(F.array_intersect(each, grams)) / F.size(each)))
 
 
 def _paragraphs() -> Column:
     return F.split(whole_text(), _PARAGRAPH_BREAK)
 
 
-def _words() -> Column:
-    spelled = F.replace(F.lower("paragraph"), F.lit("licenc"), F.lit("licens"))
+def _words(paragraph: Column) -> Column:
+    spelled = F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens"))
     return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def _with_grams(paragraphs: DataFrame) -> DataFrame:
-    """Replace ``paragraph`` by ``grams``: its distinct words and pairs of neighbouring words."""
-    pairs = F.expr("zip_with(words, slice(words, 2, size(words)), (word, next) -> concat_ws(' ', word, next))")
-    worded = paragraphs.withColumn("words", _words())
-    return worded.withColumn("grams", F.array_union("words", pairs)).drop("paragraph", "words")
+def _pairs(words: Column) -> Column:
+    """Each word joined to the next, and null for the last."""
+    following = F.slice(words, 2, F.size(words))
+    return F.zip_with(words, following, lambda word, after: F.concat(word, F.lit(" "), after))
 
 
-def _features(grams: Column) -> Column:
-    return F.filter(grams, lambda gram: F.exists(F.split(gram, " "), lambda word: ~word.isin(STOP_WORDS)))
+def _known_grams(words: Column, vocabulary: Sequence[str]) -> Column:
+    """The distinct words and word pairs that are in the vocabulary."""
+    return F.array_distinct(F.filter(F.concat(words, _pairs(words)), lambda gram: gram.isin(vocabulary)))
 
 
-def _literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
-    """A few rows as one constant expression."""
-    schema = StructType.fromDDL(ddl)
-    records = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), ArrayType(schema))))
+def _constant(value: object, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -28,7 +28,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def declared_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence families that each document declares, with the paragraphs that say so."""
     docs = read_table(spark, folder, "documents")
-    return scan_licenses(docs, train_license_model(docs))
+    return scan_licenses(docs, train_license_model(docs)).select("doc_id", "license", "licenses", "findings")
 
 
 def repeat_removal_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ def test_a_prediction_without_a_template_is_reported_but_not_confirmed(spark, mo
 def test_odd_rows_and_several_licences(spark, model):
     two = f"Released under the MIT License.\n{prose(1, 120_000)}\nLicensed under CC BY-ND 4.0."
     texts = [*ODD_TEXTS, two, two, "All rights reserved."]
-    docs = documents(spark, texts, [None] * len(texts)).withColumns({"paragraph": F.lit(1), "family": F.lit(1)})
+    docs = documents(spark, texts, [None] * len(texts)).withColumns({"findings": F.lit(1), "grams": F.lit(1)})
     found = rows_of(scan_licenses(docs, model), "licenses")
     assert found == [([],)] * len(ODD_TEXTS) + [(["cc-by-nd", "mit"],)] * 2 + [(["proprietary"],)]
 
@@ -68,9 +68,9 @@ def test_an_empty_table_still_trains_and_scans(spark):
     assert scan_licenses(documents(spark, []), train_license_model(documents(spark, []))).collect() == []
 
 
-def test_every_notice_of_a_larger_sample_is_found_without_python(spark, data_root, model, capsys):
+def test_every_notice_of_a_larger_sample_is_found_without_python_or_shuffle(spark, data_root, model, capsys):
     docs = read_table(spark, str(data_root / "sf0.01"), "documents")
     scanned = scan_licenses(docs, model)
-    assert not any(node in plan_of(scanned, capsys) for node in ("Python", "Arrow", "Pandas", "RDD", "NestedLoop"))
-    for row in records(scanned.join(docs, "doc_id")):
+    assert not any(node in plan_of(scanned, capsys) for node in ("Python", "Arrow", "Pandas", "RDD", "Exchange"))
+    for row in records(scanned):
         assert row["licenses"] == sorted(family for line, family in SAMPLE_LINES.items() if line in row["text"])
