@@ -42,6 +42,15 @@ def labelled_languages(docs: DataFrame, limit: int = MAX_LANGUAGES) -> list[str]
     return [row.lang for row in counts.orderBy(F.desc("count"), "lang").limit(limit).collect()]
 
 
+def bounded_sample(frame: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows, chosen by ``draw``, a hash of their values, and so the same for any partitioning.
+
+    About twice as many pass a filter first. Sorting alone would send ``limit`` rows of every partition to one task.
+    """
+    drawn = frame.withColumn("draw", F.xxhash64(*frame.columns))
+    return drawn.where(F.pmod("draw", max(frame.count(), 1)) < 2 * limit + 20).orderBy("draw").limit(limit)
+
+
 def store(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` once, into a table in the shared folder, which outlives the loss of any executor.
 

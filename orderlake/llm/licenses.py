@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.corpus import store, whole_text
+from orderlake.llm.corpus import bounded_sample, store, whole_text
 from orderlake.llm.license_texts import UNKNOWN, examples, templates
 
 BACKGROUND_PARAGRAPHS = 2000
@@ -127,8 +127,8 @@ def scan_licenses(
 
 
 def _one_paragraph_each(docs: DataFrame, limit: int) -> DataFrame:
-    """The ``words`` of one paragraph from each of the ``limit`` documents with the lowest ``draw``, a hash."""
-    drawn = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text").orderBy("draw").limit(limit)
+    """The ``words`` of one paragraph from each of at most ``limit`` documents."""
+    drawn = bounded_sample(docs.select("doc_id", "text"), limit)
     paragraph = F.get(_paragraphs(), F.pmod("draw", F.size(_paragraphs())).cast("int"))
     return drawn.select("draw", _words(paragraph).alias("words"))
 

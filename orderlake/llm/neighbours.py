@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import list_array
-from orderlake.llm.corpus import store
+from orderlake.llm.corpus import bounded_sample, store
 from orderlake.llm.projection_forest import Forest
 from orderlake.llm.tasks import Columns, add_columns
 from orderlake.operators.joins import stack
@@ -91,7 +91,8 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = F.exists("embedding", lambda value: value != 0)
-    return vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.isnotnull("vec_id") & finite & has_direction)
+    usable = vectors.where(F.isnotnull("vec_id") & finite & has_direction)
+    return usable.select(F.col("vec_id").cast("long"), "embedding")
 
 
 def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
@@ -102,7 +103,7 @@ def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
 
 def _fit(candidates: DataFrame, dimension: int, k: int, settings: SearchSettings) -> tuple[Forest, int]:
     """The forest, and the number of leaves to visit per query."""
-    drawn = candidates.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.sample_rows)
+    drawn = bounded_sample(candidates, settings.sample_rows)
     sample = _unit_rows(drawn.toArrow()["embedding"].combine_chunks(), dimension)
     depth = max(min(candidates.count() // settings.leaf_rows, len(sample) // 4), 1).bit_length() - 1
     forest = Forest.grow(sample, settings.trees if depth else 1, depth, settings.seed)
