@@ -7,17 +7,20 @@ through every stage; a null text counts as an empty one.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.corpus import read_table, store
+from orderlake.llm.corpus import read_table, releasing_shuffles
 from orderlake.llm.language import identify_languages, learn_languages
 from orderlake.llm.near_duplicates import drop_near_duplicates
 from orderlake.llm.packing import pack_documents
 from orderlake.llm.quality import assess_quality, learn_references
 from orderlake.llm.repeats import remove_repeats
 from orderlake.llm.tokenizing import tokenizer_file
-from orderlake.session import configure
+from orderlake.session import build_session, configure
+from orderlake.sources.warehouse import Warehouse
 
 MIN_LANGUAGE_SCORE = 0.5
 # Fifty words of prose take more bytes than this, and a stock line such as a greeting or a licence fewer.
@@ -72,14 +75,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, keeping each result as a Parquet table in ``target``.
+
+    Stages that are finished there are not run again, so a run that stopped goes on where it was, and other
+    documents need another target. The default is a new folder in shared scratch space.
+    """
+    tables = Warehouse(spark, target) if target else Warehouse.scratch(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        if not tables.exists(name):
+            result = stage(spark, docs, sf_dir)
+            with releasing_shuffles(spark):
+                tables.replace(name, result)
+        docs = tables.read(name)
     return docs
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What an operator reads, beside the whole row, whose columns thus cannot clash with those that it adds."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="the folder for the table of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.target)

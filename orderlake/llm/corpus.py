@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,16 +55,20 @@ def bounded_sample(frame: DataFrame, limit: int) -> DataFrame:
 
 
 def store(frame: DataFrame, label: str) -> DataFrame:
-    """Compute ``frame`` once, into a table in the shared folder, which outlives the loss of any executor.
-
-    Nothing needs the shuffle files of that write afterwards, so Spark is told to release them at once.
-    """
+    """Compute ``frame`` once, into a table in the shared folder, which outlives the loss of any executor."""
     spark = frame.sparkSession
     location = scratch_folder(spark, label)
+    with releasing_shuffles(spark):
+        frame.write.parquet(location, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(location)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of a write as soon as it ends, since readers go to the written table."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        frame.write.parquet(location, compression="zstd")
+        yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-    return spark.read.schema(frame.schema).parquet(location)

@@ -46,7 +46,7 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"))
+    return near_duplicate_groups(read_table(spark, folder, "documents")).select("doc_id", "class_id")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

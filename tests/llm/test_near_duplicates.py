@@ -110,4 +110,5 @@ def test_an_empty_table_has_no_classes(spark):
 
 
 def test_the_classes_of_the_sample(spark, sample_folder, sample_texts):
-    assert rows_of(queries.near_duplicate_classes(spark, sample_folder)) == classes_by_brute_force(sample_texts)
+    expected = [(doc_id, class_id) for doc_id, class_id, _ in classes_by_brute_force(sample_texts)]
+    assert rows_of(queries.near_duplicate_classes(spark, sample_folder)) == expected

@@ -36,7 +36,10 @@ def test_each_stage_makes_its_own_decision_and_keeps_the_columns(spark, tmp_path
     assert {row["doc_id"] for row in records(corpus_pipeline.pack_sequences(spark, docs, str(tmp_path)))} == present
 
 
-def test_an_empty_corpus_runs_through(spark, tmp_path):
+def test_an_empty_corpus_runs_through_and_finished_stages_are_not_run_again(spark, tmp_path, monkeypatch):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    packed = corpus_pipeline.run(spark, str(tmp_path))
+    packed = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "target"))
     assert packed.collect() == [] and {"ids", "sequence_id", "offset"} <= set(packed.columns)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "target")).dtypes == packed.dtypes
