@@ -28,7 +28,8 @@ def whole_text(column: str = "text") -> Column:
 def row_key() -> list[Column]:
     """Two numbers, never null, by which a result finds its way back to a document whose id is null or repeated.
 
-    Rows share them only if they agree in ``doc_id`` and ``text``.
+    Rows share them only if they agree in ``doc_id`` and ``text``. Such results grow with the corpus and compress too
+    well for their file size to be a bound, so they are merged with the documents and not broadcast.
     """
     return [F.coalesce("doc_id", F.lit(0)).cast("long").alias("key_id"), F.xxhash64("doc_id", "text").alias("key_hash")]
 

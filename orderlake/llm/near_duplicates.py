@@ -67,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Exactly one row of each class, that with the smallest ``doc_id``, with all its columns."""
     keepers = store(_classes(docs, similarity).select(*(f"keeper.{name}" for name in ROW_KEY)).distinct(), "keepers")
     rows = without_repeats(docs.select(*row_key(), F.struct("*").alias("row")))
-    return rows.join(keepers, ROW_KEY, "left_semi").select("row.*")
+    return rows.join(keepers.hint("merge"), ROW_KEY, "left_semi").select("row.*")
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -59,7 +59,7 @@ def remove_repeats(docs: DataFrame, window_bytes: int = WINDOW_BYTES, bucket_pie
     the rest of any character that a cut goes through. ``bucket_pieces`` bounds memory and never changes the result.
     """
     spans = repeated_spans(docs, window_bytes, bucket_pieces)
-    rows = docs.select(*row_key(), F.struct("*").alias("row")).join(spans, ROW_KEY, "left")
+    rows = docs.select(*row_key(), F.struct("*").alias("row")).join(spans.hint("merge"), ROW_KEY, "left")
     text = whole_text("row.text")
     touched = F.col("spans").isNotNull()
     ddl = f"removed {_SPANS}, kept_bytes binary, kept_text string"
@@ -86,7 +86,7 @@ def repeated_spans(docs: DataFrame, window_bytes: int = WINDOW_BYTES, bucket_pie
     core = max(window_bytes // 4, 1)
     texts = docs.select(*row_key(), whole_text().cast("binary").alias("text"))
     chunks = F.ceil(F.count("*") / bucket_pieces).cast("int").alias("chunks")
-    candidates = without_repeats(texts).join(_shared_digits(texts, window_bytes, core, chunks), ROW_KEY)
+    candidates = without_repeats(texts).join(_shared_digits(texts, window_bytes, core, chunks).hint("merge"), ROW_KEY)
     first_pieces = partial(_first_pieces, depth=window_bytes, core=core)
     pieces = map_slices(candidates, first_pieces, f"{_PIECE}, is_copy boolean, chunks int", _SCAN_BYTES)
 
