@@ -29,6 +29,8 @@ Name = TypeVar("Name", bound=Hashable)
 STEP_PER_PASS = 0.4
 # Where there are fewer blocks than cores, the growing trees of a model are shared out among up to this many tasks.
 MAX_SHARES = 4
+# The share by which the held-out loss must fall to count, so that trees which change nothing end the fit.
+LEAST_FALL = 1e-5
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class Settings:
 
     A split must gain ``min_significance`` times what one on pure noise gains on average. ``held_out_percent`` of
     the training rows shape no tree: fitting stops once their loss has not fallen for ``patience`` rounds, and the
-    model ends where it was lowest. If none are held out, all ``max_rounds`` are run.
+    model ends where it was lowest. At 0 percent, all ``max_rounds`` are run.
     """
 
     learning_rate: float = 0.05
@@ -163,7 +165,7 @@ class _Fit:
     def take_in(self, held_out_loss: float, advanced: Sequence[Tree]) -> None:
         """Go on from the trees as a step left them. The loss is that of the trees finished before the step."""
         rounds = len(self.finished)
-        if rounds and held_out_loss <= self.best_loss:
+        if rounds and (held_out_loss < self.best_loss * (1 - LEAST_FALL) or not self.settings.held_out_percent):
             self.best_loss, self.best_rounds = held_out_loss, rounds
         self.is_running = rounds < min(self.settings.max_rounds, self.best_rounds + self.settings.patience)
         self.finished += [tree for tree in advanced if tree.values]
