@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlake.errors import TrainingDataError
 from orderlake.session import configure, scratch_folder
 
 ROW_KEY = ["key_id", "key_hash"]
@@ -40,10 +41,17 @@ def without_repeats(keyed: DataFrame) -> DataFrame:
     return keyed.withColumn("repeat", number).where("repeat = 1").drop("repeat")
 
 
-def labelled_languages(docs: DataFrame, limit: int = MAX_LANGUAGES) -> list[str]:
-    """The values of ``lang``, most frequent first. The ``limit`` bounds the models that are learned from them."""
+def labelled_languages(docs: DataFrame, max_languages: int) -> list[str]:
+    """All values of ``lang``, most frequent first.
+
+    ``max_languages`` bounds the models that are learned from them and broadcast. Beyond it this raises
+    ``TrainingDataError``, since the documents of a language that was left out would be judged as another's.
+    """
     counts = docs.where("lang IS NOT NULL").groupBy("lang").count()
-    return [row.lang for row in counts.orderBy(F.desc("count"), "lang").limit(limit).collect()]
+    languages = [row.lang for row in counts.orderBy(F.desc("count"), "lang").take(max_languages + 1)]
+    if len(languages) > max_languages:
+        raise TrainingDataError(f"lang has more than {max_languages} values. Clean it, or raise max_languages.")
+    return languages
 
 
 def bounded_sample(frame: DataFrame, limit: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import code_points, list_array, offsets_of, owners, places, struct_array
-from orderlake.llm.corpus import labelled_languages, whole_text
+from orderlake.llm.corpus import MAX_LANGUAGES, labelled_languages, whole_text
 from orderlake.llm.scripts import SCRIPTS, script_table
 from orderlake.llm.tasks import SLICE_BYTES, Columns, add_columns, map_slices
 from orderlake.llm.words import Words
@@ -44,9 +44,12 @@ class LanguageModel:
     uses_script: np.ndarray
 
 
-def learn_languages(docs: DataFrame) -> LanguageModel:
-    """Count the n-grams and scripts of every ``text`` that has a ``lang``. The model's size is fixed per language."""
-    languages = [lang for lang in labelled_languages(docs) if lang != UNDETERMINED]
+def learn_languages(docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
+    """Count the n-grams and scripts of every ``text`` that has a ``lang``.
+
+    The model takes 256 KB per language. More than ``max_languages`` of them raise ``TrainingDataError``.
+    """
+    languages = [lang for lang in labelled_languages(docs, max_languages) if lang != UNDETERMINED]
 
     def tallies(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         totals = defaultdict(int)

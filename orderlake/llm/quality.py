@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import code_points, dense_codes, owners
-from orderlake.llm.corpus import labelled_languages, whole_text
+from orderlake.llm.corpus import MAX_LANGUAGES, labelled_languages, whole_text
 from orderlake.llm.tasks import Columns, add_columns, map_slices
 from orderlake.llm.words import Words
 
@@ -61,13 +61,16 @@ class Reference:
     word_shares: np.ndarray
 
 
-def learn_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
+def learn_references(
+    docs: DataFrame, rules: QualityRules = QualityRules(), max_languages: int = MAX_LANGUAGES
+) -> list[Reference]:
     """A reference per value of ``lang``, from exact counts over all documents that pass the base rules.
 
     The share of a character class is its median over the documents, which junk among them barely moves. Documents
-    without a language are left out, unless none has one: then all make up a single reference.
+    without a language are left out, unless none has one: then all make up a single reference. More than
+    ``max_languages`` languages raise ``TrainingDataError``.
     """
-    languages = labelled_languages(docs) or [None]
+    languages = labelled_languages(docs, max_languages) or [None]
 
     def tallies(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in parts:

@@ -7,10 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from orderlake.errors import TrainingDataError
 from orderlake.llm import queries
 from orderlake.llm.arrays import offsets_of
 from orderlake.llm.corpus import read_table
 from orderlake.llm.language import identify_languages, learn_languages, viterbi
+from orderlake.llm.quality import learn_references
 from tests.llm.support import ODD_TEXTS, documents, prose, records
 from tests.support.frames import rows_of
 
@@ -42,6 +44,13 @@ def test_only_labels_with_letters_are_learned(model):
     assert model.languages == ("en", "de", "ru")
 
 
+@pytest.mark.parametrize("learn", [learn_languages, learn_references])
+def test_no_language_is_silently_left_out(spark, learn):
+    docs = documents(spark, ["one", "zwei", "три"], langs=["en", "de", "ru"])
+    with pytest.raises(TrainingDataError, match="more than 2 values"):
+        learn(docs, max_languages=2)
+
+
 def test_spans_follow_a_change_of_language_but_not_a_single_word(spark, model):
     texts = [
         f"{prose('a', 60)} {prose('b', 24, 'de')} {prose('c', 12, 'ru')}",
