@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 UNKNOWN = "unknown"
+RESERVED = "proprietary"
 
 NAMES = {
     "agpl": ["GNU Affero General Public License", "GNU AGPL", "AGPL-3.0", "AGPLv3"],
@@ -54,7 +55,7 @@ NOTICES = {
     "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "proprietary": [
+    RESERVED: [
         "All rights reserved.",
         "Proprietary and confidential.",
         "Unauthorized copying of this file is strictly prohibited.",

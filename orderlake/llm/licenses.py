@@ -1,13 +1,14 @@
 """Finding the licences that documents declare, with DataFrame functions alone and without a shuffle.
 
 A logistic regression over words and word pairs gives each paragraph a probability for every licence family and
-for ``unknown``. A prediction is confirmed if the paragraph also holds most of one of the family's templates.
+for ``unknown``. A prediction is confirmed if the paragraph also holds most of one of the family's templates. A
+paragraph that offers several licences is classified once for each, without the names of the others.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.corpus import bounded_sample, store, whole_text
-from orderlake.llm.license_texts import UNKNOWN, examples, templates
+from orderlake.llm.license_texts import RESERVED, UNKNOWN, examples, templates
 
 BACKGROUND_PARAGRAPHS = 2000
 MIN_PROBABILITY = 0.5
@@ -87,45 +88,95 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``findings``, ``licenses`` and ``license``, from every paragraph of each ``text``.
 
-    ``findings`` lists each ``paragraph`` (numbered from 0) for which a ``family`` has at least ``min_probability``,
-    with that ``probability``, its ``similarity`` (the share of the nearest template's n-grams that it holds) and
+    ``findings`` lists each ``paragraph`` (numbered from 0) and ``family`` with at least ``min_probability``: that
+    ``probability``, its ``similarity`` (the share of the nearest template's n-grams that the paragraph holds) and
     whether that has it ``confirmed``. ``licenses`` are the confirmed families in alphabetical order. ``license`` is
-    the most probable of them, the first on ties, or else ``unknown``, as for a null or empty text.
+    the most probable of them, the first on ties, or else ``unknown``, as for a null or empty text. It is
+    ``proprietary`` only if nothing is granted, since many open notices begin by reserving all rights.
     """
-    weights = _constant(model.weights, "map<string, array<double>>")
-    wordings = _constant(model.templates, "map<string, array<array<string>>>")
-
-    def with_logits(grams: Column, number: Column) -> Column:
-        logits = F.aggregate(
-            grams,
-            _constant(model.intercepts, "array<double>"),
-            lambda sums, gram: F.zip_with(sums, weights[gram], lambda total, weight: total + weight),
+    classifier = _Classifier(model)
+
+    def findings_in(paragraph: Column) -> Column:
+        return F.transform(classifier.readings(paragraph.grams), lambda reading: finding(paragraph, reading))
+
+    def finding(paragraph: Column, reading: Column) -> Column:
+        similarity = _nearest_template(classifier.templates[reading.family], paragraph.grams)
+        return F.struct(
+            paragraph.number.alias("paragraph"),
+            reading.family.alias("family"),
+            classifier.probability(reading.grams, reading.family).alias("probability"),
+            similarity.alias("similarity"),
+            (similarity >= min_similarity).alias("confirmed"),
         )
-        return F.struct(number.alias("paragraph"), grams.alias("grams"), logits.alias("logits"))
 
-    def classified(each: Column) -> Column:
-        top = F.array_max(each.logits)
-        family = F.element_at(F.lit(model.families), F.array_position(each.logits, top).cast("int"))
-        return each.withField("family", family).withField("probability", _softmax(each.logits, top))
+    def precedence(each: Column) -> Column:
+        return F.struct(each.family == RESERVED, -each.probability, each.family.alias("family"))
 
-    def compared(each: Column) -> Column:
-        similarity = _nearest_template(wordings[each.family], each.grams)
-        finding = each.withField("similarity", similarity).withField("confirmed", similarity >= min_similarity)
-        return finding.dropFields("grams", "logits")
-
-    grams = F.transform(F.transform(_paragraphs(), _words), lambda words: _known_grams(words, list(model.weights)))
-    licensed = F.filter(F.transform(grams, with_logits), lambda each: each.logits[0] < F.array_max(each.logits))
-    likely = F.filter(F.transform(licensed, classified), lambda each: each.probability >= min_probability)
+    paragraphs = F.transform(
+        F.transform(_paragraphs(), _words),
+        lambda words, number: F.struct(number.alias("number"), _known_grams(words, list(model.weights)).alias("grams")),
+    )
+    licensed = F.filter(paragraphs, lambda each: classifier.likeliest(each.grams) != UNKNOWN)
+    findings = F.filter(F.flatten(F.transform(licensed, findings_in)), lambda each: each.probability >= min_probability)
     confirmed = F.filter("findings", lambda each: each.confirmed)
-    best = F.array_min(F.transform(confirmed, lambda each: F.struct(-each.probability, each.family.alias("family"))))
-    return docs.withColumn("findings", F.transform(likely, compared)).withColumns(
+    return docs.withColumn("findings", findings).withColumns(
         {
             "licenses": F.sort_array(F.array_distinct(confirmed.family)),
-            "license": F.coalesce(best.family, F.lit(UNKNOWN)),
+            "license": F.coalesce(F.array_min(F.transform(confirmed, precedence)).family, F.lit(UNKNOWN)),
         }
     )
 
 
+class _Classifier:
+    """A model as expressions over the known n-grams of a paragraph."""
+
+    def __init__(self, model: LicenseModel):
+        self.families = F.lit(model.families)
+        self.intercepts = _constant(model.intercepts, "array<double>")
+        self.weights = _constant(model.weights, "map<string, array<double>>")
+        self.templates = _constant(model.templates, "map<string, array<array<string>>>")
+
+    def likeliest(self, grams: Column) -> Column:
+        place = _computed_once(self._logits(grams), lambda logits: F.array_position(logits, F.array_max(logits)))
+        return F.element_at(self.families, place.cast("int"))
+
+    def probability(self, grams: Column, family: Column) -> Column:
+        place = F.array_position(self.families, family).cast("int")
+        return _computed_once(self._logits(grams), lambda logits: _softmax(logits, F.element_at(logits, place)))
+
+    def readings(self, grams: Column) -> Column:
+        """Each ``family`` that a paragraph may offer, with its ``grams`` but for those that name one of the others.
+
+        These are the likeliest family and any whose template of several words is there in full. One word is too
+        little for a second family: "mit" is also German.
+        """
+
+        def is_spelled_out(template: Column) -> Column:
+            return (F.size(template) > 1) & F.forall(template, lambda gram: F.array_contains(grams, gram))
+
+        def reading(family: Column, offered: Column) -> Column:
+            of_all = F.flatten(F.transform(offered, lambda each: F.flatten(self.templates[each])))
+            of_others = F.array_except(of_all, F.flatten(self.templates[family]))
+            return F.struct(family.alias("family"), F.array_except(grams, of_others).alias("grams"))
+
+        named = F.map_keys(F.map_filter(self.templates, lambda _, own: F.exists(own, is_spelled_out)))
+        return _computed_once(
+            F.array_union(F.array(self.likeliest(grams)), named),
+            lambda offered: F.transform(offered, lambda family: reading(family, offered)),
+        )
+
+    def _logits(self, grams: Column) -> Column:
+        def add(sums: Column, gram: Column) -> Column:
+            return F.zip_with(sums, self.weights[gram], lambda total, weight: total + weight)
+
+        return F.aggregate(grams, self.intercepts, add)
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Within a lambda, Spark would otherwise compute the value anew wherever it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _one_paragraph_each(docs: DataFrame, limit: int) -> DataFrame:
     """The ``words`` of one paragraph from each of at most ``limit`` documents."""
     drawn = bounded_sample(docs.select("doc_id", "text"), limit)

@@ -56,6 +56,24 @@ def test_a_prediction_without_a_template_is_reported_but_not_confirmed(spark, mo
     assert [(finding["family"], finding["confirmed"]) for finding in row["findings"]] == [("mpl", False)]
 
 
+def test_every_licence_of_a_paragraph_is_found_but_not_a_name_within_a_name(spark, model):
+    notices = {
+        "Licensed under the MIT License or the Apache License, Version 2.0, at your option.": ["apache", "mit"],
+        "Licensed under the Mozilla Public License, the GNU GPL or the BSD License.": ["bsd", "gpl", "mpl"],
+        "Code is released under the ISC License, and text under CC BY-SA 4.0.": ["cc-by-sa", "isc"],
+        "Licensed under the GNU Lesser General Public License, version 2.": ["lgpl"],
+        "Bilder mit Text: licensed under CC BY-NC 4.0.": ["cc-by-nc"],
+    }
+    rows = records(scan_licenses(documents(spark, list(notices)), model))
+    assert dict(zip(notices, (row["licenses"] for row in rows))) == notices
+
+
+def test_a_grant_outranks_reserved_rights(spark, model):
+    header = "Copyright Example Widgets. All rights reserved. Use of this code is governed by a BSD-style license."
+    (row,) = records(scan_licenses(documents(spark, [header]), model))
+    assert (row["license"], row["licenses"]) == ("bsd", ["bsd", "proprietary"])
+
+
 def test_odd_rows_and_several_licences(spark, model):
     two = f"Released under the MIT License.\n{prose(1, 120_000)}\nLicensed under CC BY-ND 4.0."
     texts = [*ODD_TEXTS, two, two, "All rights reserved."]
