@@ -6,12 +6,12 @@ each query picks its leaves, and Spark brings the two together leaf by leaf, whe
 
 from __future__ import annotations
 
+import io
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import list_array
@@ -19,7 +19,9 @@ from orderlake.llm.corpus import bounded_sample, store
 from orderlake.llm.projection_forest import Forest
 from orderlake.llm.tasks import Columns, add_columns
 from orderlake.operators.joins import stack
+from orderlake.sources.literals import literal_frame
 
+_LEAVES = "leaves array<int>"
 _QUERIES_PER_PRODUCT = 128
 _ROUNDING = 1e-12
 
@@ -43,6 +45,65 @@ class SearchSettings:
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class VectorIndex:
+    """Stored ``rows`` with their leaf in each tree, built once to find the ``k`` nearest for any number of queries.
+
+    ``sampled`` counts the rows of the sample in each leaf, which therefore holds at least as many.
+    """
+
+    rows: DataFrame
+    forest: Forest
+    sampled: np.ndarray
+    n_visits: int
+    k: int
+
+    @classmethod
+    def build(cls, vectors: DataFrame, k: int = 5, settings: SearchSettings = SearchSettings()) -> VectorIndex:
+        candidates = store(_without_surplus_copies(_usable(vectors), k), "vectors")
+        forest, sampled, n_visits = _fit(candidates, k, settings)
+        shared = vectors.sparkSession.sparkContext.broadcast(forest)
+
+        def own_leaves(embeddings: pa.Array) -> Columns:
+            leaves = shared.value.leaves_of(_unit_rows(embeddings, shared.value.dimension))
+            return [list_array(leaves.ravel(), leaves.shape[1] * np.arange(len(leaves) + 1))]
+
+        rows = store(add_columns(candidates, own_leaves, _LEAVES, F.col("embedding")), "index")
+        return cls(rows, forest, sampled, n_visits, k)
+
+    def search(self, queries: DataFrame, block_rows: int = SearchSettings.block_rows) -> DataFrame:
+        """See ``nearest_neighbours``. A query in a thin region goes on to further leaves until it has ``k`` rows."""
+        shared = queries.sparkSession.sparkContext.broadcast((self.forest, self.sampled))
+        n_visits, k, dimension = self.n_visits, self.k, self.forest.dimension
+
+        def visited_leaves(embeddings: pa.Array) -> Columns:
+            forest, sampled = shared.value
+            return [[forest.search(query, n_visits, sampled, k + 1) for query in _unit_rows(embeddings, dimension)]]
+
+        probing = store(add_columns(_usable(queries), visited_leaves, _LEAVES, F.col("embedding")), "probes")
+        tiles = _tiles(self.rows, probing, block_rows).groupBy("leaf", "row_block", "query_block")
+        found = tiles.applyInArrow(lambda tile: _rerank(tile, dimension, k), "query_id long, vec_id long, score double")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        distinct = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder. The forest comes last, so an unfinished index cannot be loaded."""
+        self.rows.write.parquet(f"{folder}/rows")
+        arrays = io.BytesIO()
+        np.savez(arrays, **vars(self.forest), sampled=self.sampled)
+        row = arrays.getvalue(), self.n_visits, self.k
+        description = literal_frame(self.rows.sparkSession, [row], "arrays binary, n_visits int, k int")
+        description.write.parquet(f"{folder}/forest")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        description = spark.read.parquet(f"{folder}/forest").first()
+        with np.load(io.BytesIO(description.arrays)) as arrays:
+            forest, sampled = Forest(arrays["normals"], arrays["thresholds"]), arrays["sampled"]
+        return cls(spark.read.parquet(f"{folder}/rows"), forest, sampled, description.n_visits, description.k)
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 5, settings: SearchSettings = SearchSettings()
 ) -> DataFrame:
@@ -53,28 +114,7 @@ def nearest_neighbours(
     zero or has a null or non-finite component. Short vectors are padded with zeros. A repeated id is one query or
     one candidate, with the best score of its rows.
     """
-    candidates, asked = store(_without_surplus_copies(_usable(vectors), k), "vectors"), _usable(queries)
-    dimension = stack([candidates, asked]).agg(F.max(F.size("embedding"))).first()[0] or 1
-    forest, n_visits = _fit(candidates, dimension, k, settings)
-    shared = vectors.sparkSession.sparkContext.broadcast(forest)
-
-    def own_leaves(embeddings: pa.Array) -> Columns:
-        leaves = shared.value.leaves_of(_unit_rows(embeddings, dimension))
-        return [list_array(leaves.ravel(), leaves.shape[1] * np.arange(len(leaves) + 1))]
-
-    def visited_leaves(embeddings: pa.Array) -> Columns:
-        searches = map(shared.value.nearest_leaves, _unit_rows(embeddings, dimension))
-        return [[list(islice(search, n_visits)) for search in searches]]
-
-    indexed, probing = (
-        store(add_columns(side, choose, "leaves array<int>", F.col("embedding")), "leaves")
-        for side, choose in ((candidates, own_leaves), (asked, visited_leaves))
-    )
-    tiles = _tiles(indexed, probing, settings.block_rows).groupBy("leaf", "row_block", "query_block")
-    found = tiles.applyInArrow(lambda tile: _rerank(tile, dimension, k), "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    distinct = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    return distinct.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return VectorIndex.build(vectors, k, settings).search(queries, settings.block_rows)
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -101,15 +141,17 @@ def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
     return vectors.withColumn("turn", turn).where(F.col("turn") <= k + 1).drop("turn").distinct()
 
 
-def _fit(candidates: DataFrame, dimension: int, k: int, settings: SearchSettings) -> tuple[Forest, int]:
-    """The forest, and the number of leaves to visit per query."""
+def _fit(candidates: DataFrame, k: int, settings: SearchSettings) -> tuple[Forest, np.ndarray, int]:
+    """The forest, the rows of its sample in each leaf, and the number of leaves to visit per query."""
+    n_rows, dimension = candidates.agg(F.count("*"), F.max(F.size("embedding"))).first()
     drawn = bounded_sample(candidates, settings.sample_rows)
-    sample = _unit_rows(drawn.toArrow()["embedding"].combine_chunks(), dimension)
-    depth = max(min(candidates.count() // settings.leaf_rows, len(sample) // 4), 1).bit_length() - 1
+    sample = _unit_rows(drawn.toArrow()["embedding"].combine_chunks(), dimension or 1)
+    depth = max(min(n_rows // settings.leaf_rows, len(sample) // 4), 1).bit_length() - 1
     forest = Forest.grow(sample, settings.trees if depth else 1, depth, settings.seed)
+    sampled = np.bincount(forest.leaves_of(sample).ravel(), minlength=forest.thresholds.size)
     trials = sample[: settings.trial_queries]
     nearest = [sample[np.argsort(-(sample @ trial))[1 : k + 1]] for trial in trials]
-    return forest, forest.leaves_needed(trials, nearest, settings.recall)
+    return forest, sampled, forest.leaves_needed(trials, nearest, settings.recall)
 
 
 def _tiles(indexed: DataFrame, probing: DataFrame, block_rows: int) -> DataFrame:
@@ -153,11 +195,12 @@ def _rerank(tile: pa.Table, dimension: int, k: int) -> pa.Table:
 def _matrix(embeddings: pa.Array, dimension: int) -> np.ndarray:
     """Rows of doubles, each scaled by a power of two, which alters no cosine and keeps squares from overflowing."""
     lengths, values = embeddings.value_lengths().to_numpy(), embeddings.flatten().to_numpy()
-    matrix = np.zeros((len(lengths), dimension))
-    matrix[np.arange(dimension) < lengths[:, None]] = values
+    matrix = np.zeros((len(lengths), lengths.max(initial=dimension)))
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
 def _unit_rows(embeddings: pa.Array, dimension: int) -> np.ndarray:
+    """The directions of the vectors, as far as planes in ``dimension`` dimensions see them."""
     matrix = _matrix(embeddings, dimension)
-    return (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+    return (matrix[:, :dimension] / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)

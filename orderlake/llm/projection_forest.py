@@ -41,6 +41,10 @@ class Forest:
                 members[2 * node], members[2 * node + 1] = np.array_split(points[np.argsort(projections)], 2)
         return cls(normals, thresholds)
 
+    @property
+    def dimension(self) -> int:
+        return self.normals.shape[2]
+
     @property
     def leaves_per_tree(self) -> int:
         return self.thresholds.shape[1]
@@ -67,6 +71,16 @@ class Forest:
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield node + (tree - 1) * width
 
+    def search(self, query: np.ndarray, n_leaves: int, leaf_sizes: np.ndarray, n_rows: int) -> list[int]:
+        """The best ``n_leaves`` leaves, and as many more as it takes for those of one tree to hold ``n_rows`` rows."""
+        visited, rows_met = [], [0] * len(self.normals)
+        for leaf in self.nearest_leaves(query):
+            visited.append(leaf)
+            rows_met[leaf // self.leaves_per_tree] += int(leaf_sizes[leaf])
+            if len(visited) >= n_leaves and max(rows_met) >= n_rows:
+                break
+        return visited
+
     def leaves_needed(self, queries: np.ndarray, neighbours: np.ndarray, recall: float) -> int:
         """How many leaves a search must visit to meet the share ``recall`` of the given true ``neighbours``."""
         visits = []

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.llm import queries
-from orderlake.llm.neighbours import SearchSettings, exact_neighbours, nearest_neighbours, recall
+from orderlake.llm.neighbours import SearchSettings, VectorIndex, exact_neighbours, nearest_neighbours, recall
 from orderlake.llm.projection_forest import Forest
 from orderlake.sources.literals import literal_frame
 from tests.support.frames import assert_same_rows, rows_of
@@ -51,6 +51,23 @@ def test_a_third_of_equal_vectors_in_small_blocks(spark, many_tasks):
     assert recall(found, exact) >= 0.9
 
 
+def test_a_query_that_is_alone_in_its_leaf_still_gets_five_neighbours(spark):
+    crowd = [(vec_id, [float(vec_id), 0.0]) for vec_id in range(1, 200)]
+    vectors = embeddings(spark, [*crowd, (200, [0.0, 1.0]), (201, [0.0, -1.0]), (202, [-1.0, 0.0])])
+    found = nearest_neighbours(vectors, vectors.where("vec_id >= 200"), settings=SearchSettings(leaf_rows=8))
+    assert rows_of(found.groupBy("query_id").count()) == [(200, 5), (201, 5), (202, 5)]
+
+
+def test_a_saved_index_answers_new_queries_as_before(spark, tmp_path):
+    matrix = np.random.default_rng(3).standard_normal((300, 4))
+    index = VectorIndex.build(embeddings(spark, enumerate(matrix.tolist())), 2, SearchSettings(leaf_rows=16))
+    index.save(str(tmp_path))
+    asking = embeddings(spark, [(1000, matrix[7].tolist()), (1001, [*matrix[9].tolist(), 0.01])])
+    found = rows_of(VectorIndex.load(spark, str(tmp_path)).search(asking))
+    assert found == rows_of(index.search(asking))
+    assert [row[:3] for row in found[::2]] == [(1000, 1, 7), (1001, 1, 9)]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 0.0]), (4, [1e300]), (3, [2.0, 0.0]), (3, [2.0, 0.0]), (2, [-1.0, 0.0]), (None, [1.0, 0.0])]
