@@ -3,10 +3,12 @@
 No bucket is capped, and none is expanded into pairs:
 
 1. Copies of a text become one node, and the bands of its signature put it into buckets.
-2. Each node is verified against one leader, the most central node that it shares a bucket with. That settles a
-   group of near copies of any size in linear time, as one cluster.
-3. A bucket that still spans two clusters is open. A member leaves it if too few of its shingles occur in other
-   clusters to reach the threshold, which disposes of documents that merely share a passage.
+2. The most central node of a bucket is its head. Each node is verified against two leaders at most: the most
+   central of its heads, and the one that heads most of its buckets. That settles a group of near copies of any size
+   in linear time, as one cluster, even beside a larger group that it overlaps.
+3. A bucket that still spans two clusters is open. A member leaves it if the shingles that it has in common with
+   other clusters cannot reach the threshold. That disposes, in linear time, of documents that merely share a
+   passage, of copies that were edited too much, and of large groups that overlap without matching.
 4. What remains is compared exactly, in tiles of bounded size, and only the links that join clusters come out.
 """
 
@@ -17,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import list_array, owners
@@ -83,10 +85,13 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
     n_nodes = nodes.count()
 
-    clustered = store(_clustered(_with_leaders(nodes, texts), similarity), "clusters")
-    to_leaders = clustered.where("node <> cluster").select("node", F.col("cluster").alias("parent"))
+    candidates = _with_leaders(nodes, texts)
+    clusters = connected_components(_links_to_leaders(candidates, similarity), n_nodes)
+    clustered = candidates.join(clusters, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("cluster"), "buckets", "n_shingles", "text"
+    )
     between_clusters = _remaining_links(_contenders(clustered, similarity), n_nodes, similarity)
-    components = connected_components(stack([to_leaders, between_clusters]), n_nodes)
+    components = connected_components(stack([clusters.toDF("node", "parent"), between_clusters]), n_nodes)
 
     placed = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = placed.groupBy("component").agg(F.min("first").alias("keeper"), F.sum("copies").alias("class_size"))
@@ -105,32 +110,45 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _with_leaders(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, each with those ``buckets``, its ``leader`` and its ``text``."""
+    """The nodes that share a bucket, each with those ``buckets``, its ``leaders`` and its ``text``."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").count().where("count > 1")
     # The original of a group of near copies is in all their large buckets, so it meets the most other nodes.
     centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
     sharing = store(lookup(members, sizes, "bucket", "inner").select("node", "bucket", centrality), "buckets")
     heads = sharing.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("head"))
-    per_node = lookup(sharing, heads, "bucket").groupBy("node")
-    led = per_node.agg(F.max("head")["node"].alias("leader"), F.collect_list("bucket").alias("buckets"))
+    per_node = lookup(sharing, heads, "bucket").groupBy("node").agg(
+        F.collect_list("bucket").alias("buckets"),
+        F.collect_list("head.node").alias("heads"),
+        F.max("head")["node"].alias("most_central"),
+    )
+    leaders = F.array_distinct(F.array("most_central", _commonest(F.col("heads"))))
+    led = per_node.select("node", "buckets", leaders.alias("leaders"))
     keyed = led.join(nodes.select("node", "n_shingles", *(f"first.{name}" for name in ROW_KEY)), "node")
     return store(without_repeats(texts.drop("doc_id")).join(keyed, ROW_KEY).drop(*ROW_KEY), "candidates")
 
 
-def _clustered(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``cluster``: the leader if the node is a near duplicate of it, and otherwise the node itself."""
+def _commonest(values: Column) -> Column:
+    """The most frequent value of a short array, the smallest on ties."""
+
+    def ranked(value: Column) -> Column:
+        return F.struct(F.size(F.array_remove(values, value)).alias("others"), value.alias("value"))
+
+    return F.array_min(F.transform(F.array_distinct(values), ranked))["value"]
+
+
+def _links_to_leaders(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with those of its leaders, as ``parent``, that it is a near duplicate of."""
 
     def verify(own: pa.Array, leaders: pa.Array) -> Columns:
         distinct = leaders.dictionary_encode()
         left, right = (Shingles.of(texts, similarity.shingle_words) for texts in (own, distinct.dictionary))
         return [[probability_jaccard(left[row], right[code]) for row, code in enumerate(distinct.indices.to_pylist())]]
 
-    leaders = candidates.select(F.col("node").alias("leader"), F.col("text").alias("leader_text"))
-    paired = lookup(candidates, leaders, "leader")
+    followers = candidates.select("node", "text", F.explode("leaders").alias("parent")).where("node <> parent")
+    paired = lookup(followers, candidates.selectExpr("node AS parent", "text AS leader_text"), "parent")
     measured = add_columns(paired, verify, "similarity double", F.col("text"), F.col("leader_text"))
-    cluster = F.when(F.col("similarity") >= similarity.least, F.col("leader")).otherwise(F.col("node"))
-    return measured.select("node", cluster.alias("cluster"), "buckets", "n_shingles", "text")
+    return store(measured.where(F.col("similarity") >= similarity.least).select("node", "parent"), "leader-links")
 
 
 def _open_buckets(clustered: DataFrame) -> DataFrame:
@@ -144,7 +162,8 @@ def _open_buckets(clustered: DataFrame) -> DataFrame:
 def _contenders(clustered: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of open buckets that could match another cluster.
 
-    Two texts are never more similar than the share of either that lies in shingles of both.
+    Each is held against the best partner that it could have, by the formula of ``_upper_bounds``: a text with all
+    its shared shingles, each as heavy as in the text where it weighs most.
     """
 
     def shingle_rows(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -155,9 +174,11 @@ def _contenders(clustered: DataFrame, similarity: Similarity) -> DataFrame:
 
     members = store(clustered.join(_open_buckets(clustered), "node", "left_semi"), "open")
     rows = map_slices(members, shingle_rows, "node long, cluster long, shingle long, share double")
-    spread = rows.groupBy("shingle").agg((F.min("cluster") < F.max("cluster")).alias("is_shared")).where("is_shared")
-    shared = lookup(rows, spread, "shingle", "inner").groupBy("node").agg(F.sum("share").alias("share"))
-    return store(members.join(shared.where(F.col("share") >= similarity.least), "node", "left_semi"), "contenders")
+    is_shared = (F.min("cluster") < F.max("cluster")).alias("is_shared")
+    shared = rows.groupBy("shingle").agg(is_shared, F.max("share").alias("top_share")).where("is_shared")
+    bound = F.expr("1 / (1 / sum(share) + 1 / least(sum(top_share), 1) - 1) AS bound")
+    bounds = lookup(rows, shared, "shingle", "inner").groupBy("node").agg(bound)
+    return store(members.join(bounds.where(F.col("bound") >= similarity.least), "node", "left_semi"), "contenders")
 
 
 def _remaining_links(contenders: DataFrame, n_nodes: int, similarity: Similarity) -> DataFrame:

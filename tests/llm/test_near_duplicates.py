@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderlake.llm import queries
+from orderlake.llm import near_duplicates, queries
 from orderlake.llm.components import connected_components
 from orderlake.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from orderlake.llm.prob_minhash import Shingles, probability_jaccard, signatures
@@ -94,6 +95,15 @@ def test_crowded_buckets_lose_no_link_and_add_none(spark, many_tasks):
     assert rows_of(found) == classes_by_brute_force(texts)
 
 
+def test_groups_that_overlap_without_matching_are_never_compared_member_by_member(spark):
+    originals = [f"{prose('template', 340)} {prose(ending, 60)}" for ending in ("one", "other")]
+    texts = [f"{original} {number}" for original in originals for number in range(30)]
+    with patch.object(near_duplicates, "_remaining_links", wraps=near_duplicates._remaining_links) as compared:
+        found = near_duplicate_groups(documents(spark, texts))
+    assert rows_of(found) == [(doc_id, doc_id // 30 * 30, 30) for doc_id in range(60)]
+    assert compared.call_args.args[0].isEmpty()
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     long, other = prose("long", 100_000), prose("other", 50)
     rows = [(5, long), (None, long), (3, altered(long, 500)), (7, other), (7, other), (7, "two words")]
