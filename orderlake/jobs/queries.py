@@ -45,7 +45,8 @@ def gold_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Run and record all checks. A closed gate is logged as an error here, so that the rows can be returned."""
-    results = gate.run_checks(*_setup(spark, folder))
+    tables, warehouse = _setup(spark, folder)
+    results = gate.run_checks(tables.staged("silver_orders", "silver_customers", "review_scores"), warehouse)
     try:
         gate.enforce(results)
     except QualityGateError as closed:
