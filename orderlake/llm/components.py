@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.arrays import mix
@@ -36,9 +36,9 @@ def connected_components(links: DataFrame, n_nodes: int, nodes_per_home: int = N
             partial(_contract_home, homes=homes),
             f"{_LINKS}, component long, settled boolean",
         )
-        progress = Observation()
-        links = store(contracted.observe(progress, F.count_if(~F.col("settled")).alias("unsettled")), "links")
-        if not progress.get["unsettled"]:
+        links = store(contracted, "links")
+        # An Observation would save this scan, but leaves the session unserializable, and fitted MLlib models hold it.
+        if links.where("NOT settled").isEmpty():
             return links.where("component IS NOT NULL").select("node", "component")
         links = links.drop("component", "settled")
 
