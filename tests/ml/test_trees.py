@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -61,3 +63,26 @@ def test_a_tree_corrects_only_what_the_one_before_it_left(block):
         expected = -0.5 * np.bincount(leaves, slopes) / (np.bincount(leaves, curvatures) + 1)
         assert tree.values == pytest.approx(expected, rel=1e-4)
         slopes = slopes + curvatures * expected[leaves]
+
+
+@pytest.mark.parametrize("weight, separate_counts", [(1, False), (2**25, True)])
+def test_rows_are_counted_in_the_same_sweep_wherever_that_is_exact(block, weight, separate_counts):
+    codes, per_row = block
+    tree = grown(block, levels=2)
+    (plain,) = trees.histograms([tree], WIDTHS, *block)
+    with patch.object(np, "bincount", wraps=np.bincount) as counting:
+        (found,) = trees.histograms([tree], WIDTHS, codes, weight * per_row + trees.PRECISION)
+    assert counting.called == separate_counts
+    assert np.array_equal(found, [*(weight * plain[:2] + trees.PRECISION * plain[2]), plain[2]])
+
+
+@pytest.mark.parametrize("size", [1, 2, 33, 300])
+def test_each_row_follows_the_splits_in_turn(block, size):
+    random, codes = np.random.default_rng(size), block[0]
+    tree, expected = Tree([0, 1, 2]), np.zeros(codes.shape[1], int)
+    for new_leaf in range(1, size):
+        leaf, feature, high = random.choice(expected), random.integers(3), random.integers(3)
+        low = 0 if IS_ORDERED[feature] else high
+        tree.splits.append((leaf, feature, low, high))
+        expected[(expected == leaf) & (codes[feature] >= low) & (codes[feature] <= high)] = new_leaf
+    assert np.array_equal(tree.leaves(codes), expected)
