@@ -121,3 +121,11 @@ def test_all_models_of_a_cohort_share_one_stored_copy_of_its_rows(orders, monkey
     rows = fit_boosted(Examples(orders, FEATURES), recipes)[0].preparation.rows
     (only_copy,) = stored
     assert only_copy.agg(F.sum(F.length("content"))).first()[0] < rows * (len(FEATURES) + 3)
+
+
+def test_enough_models_fill_the_cores_without_exchanging_partial_sums(spark, orders, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 1000)
+    monkeypatch.setattr(blocks, "_group_summer", lambda *_, **__: pytest.fail("Partial sums were shuffled."))
+    seeds = range(2 * spark.sparkContext.defaultParallelism)
+    recipes = {seed: replace(RECIPE, settings=Settings(max_rounds=2, max_leaves=2, seed=seed)) for seed in seeds}
+    assert {len(model.trees) for model in fit_boosted(Examples(orders, FEATURES), recipes).values()} == {2}
