@@ -30,7 +30,7 @@ class SilverStore:
 
     def __init__(self, warehouse: Warehouse, entity: Entity):
         self.entity = entity
-        self.table = KeyedTable(configure(warehouse.spark), warehouse.path(entity.source), entity.keys)
+        self.table = KeyedTable(configure(warehouse.spark), warehouse.path(entity.source), entity.keys, in_place=True)
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the delivery's new keys, and replace the stored rows that one of its valid rows beats."""

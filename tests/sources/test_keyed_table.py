@@ -7,7 +7,7 @@ from orderlake.errors import SourceError
 from orderlake.sources.keyed_table import CHANGE, PREVIOUS, KeyedTable
 from orderlake.sources.literals import literal_frame
 from orderlake.sources.versions import MARKER
-from tests.support.frames import plan_of, rows_of
+from tests.support.frames import plan_of, recorded_writes, rows_of
 
 
 @pytest.fixture
@@ -93,3 +93,26 @@ def test_commits_are_found_across_generations(table, monkeypatch):
     for version in range(1, 6):
         merge(table, {f"new {version}": version} if version != 2 else {})
     assert (table.last_commit(), rows_of(table.read(), "version")) == (5, [(1,), (3,), (4,), (5,)])
+
+
+@pytest.mark.parametrize("hashes", [2, 100])
+def test_a_large_batch_is_first_matched_by_key_hashes(table, hashes, monkeypatch, capsys):
+    monkeypatch.setattr("orderlake.sources.keyed_table.SMALL_BATCH", 0)
+    monkeypatch.setattr("orderlake.sources.keyed_table.BROADCAST_HASHES", hashes)
+    table.commits_per_snapshot = 10
+    merge(table, {"a": 2, "b": 2, None: 2, "idle": 1})
+    merge(table, {"a": 4, "c": 1})
+    merge(table, {"a": 3, "b": 2, "c": 2, None: 3, "d": 1})
+    assert dict(rows_of(table.changes(3), "key", CHANGE)) == {None: "updated", "c": "updated", "d": "inserted"}
+    found = table.find(versions(table, {"a": 0, None: 0, "absent": 0}).select("key"))
+    assert re.search(r"BroadcastHashJoin \[xxhash64", plan_of(found, capsys))
+    assert rows_of(found) == [(None, 3), ("a", 4)]
+
+
+@pytest.mark.parametrize("partitions, shuffles", [(4, 0), (1000, 1)])
+def test_rows_are_written_in_place_unless_that_makes_too_many_files(spark, tmp_path, partitions, shuffles, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["key"], partitions=partitions, in_place=True)
+    with recorded_writes() as written:
+        merge(table, {"a": 1, "b": 2})
+    assert plan_of(written[0], capsys).count("Exchange") == shuffles
+    assert rows_of(table.find(versions(table, {"b": 0}).select("key"))) == [("b", 2)]

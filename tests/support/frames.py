@@ -1,9 +1,12 @@
 """Getting rows out of Spark and comparing them."""
 
+from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import duckdb
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from orderlake.sources.raw import SOURCE_COLUMNS
 
@@ -54,6 +57,14 @@ def plan_of(frame, capsys):
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_writes():
+    """Collects the frames that are written meanwhile, for a look at their plans."""
+    frames, writer = [], DataFrame.write
+    with patch.object(DataFrame, "write", property(lambda frame: frames.append(frame) or writer.fget(frame))):
+        yield frames
+
+
 def _without_zone(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
