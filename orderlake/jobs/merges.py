@@ -5,7 +5,7 @@ Deliveries may come in any order and more than once, and a merge that stopped ca
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,8 @@ from orderlake.sources.raw import raw_schema
 from orderlake.sources.warehouse import Warehouse
 
 ORDER_FACT_SOURCES = (silver.ORDERS, silver.CUSTOMERS, silver.ITEMS, silver.PAYMENTS, silver.REVIEW_SCORES)
+# The columns of those sources that play no part in the fact.
+NOT_IN_FACT = ("approved_ts", "estimated_delivery_ts", "zip_prefix", "city", "state", "product_id", "shipping_limit_ts")
 # What the monthly figures need to know of an order as it was, to take it back.
 KPI_INPUTS = ("customer_unique_id", "date_key", "order_status", "order_value", "is_late", "review_score")
 
@@ -36,9 +38,10 @@ class SilverStore:
         """Insert the delivery's new keys, and replace the stored rows that one of its valid rows beats."""
         self.table.merge_newer(self.entity.versioned(delivery), VERSION)
 
-    def read(self, ids: DataFrame | None = None) -> DataFrame:
-        """The table, or only its rows with the distinct ``ids``."""
-        return (self.table.read() if ids is None else self.table.find(ids)).drop(VERSION)
+    def read(self, ids: DataFrame | None = None, without: Sequence[str] = ()) -> DataFrame:
+        """The table, or only its rows with the distinct ``ids``. The columns it is read ``without`` never move."""
+        columns = [name for name in self.table.columns() if name not in (VERSION, *without)]
+        return self.table.read(columns=columns) if ids is None else self.table.find(ids, columns)
 
     def read_with_load_date(self) -> DataFrame:
         """The table, each row with the day on which it was loaded. Only rows that go by load time keep it."""
@@ -53,9 +56,10 @@ class OrderFactStore:
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
         self.sources = {entity.source: SilverStore(warehouse.area("sources"), entity) for entity in ORDER_FACT_SOURCES}
-        self.table = KeyedTable(self.spark, warehouse.path("fact_orders"), ["order_id"], remembered=KPI_INPUTS)
+        keyed = partial(KeyedTable, self.spark, in_place=True)
+        self.table = keyed(warehouse.path("fact_orders"), ["order_id"], remembered=KPI_INPUTS)
         # Every order that has ever named a customer, so that a changed customer finds its orders without a scan.
-        self.customer_orders = KeyedTable(self.spark, warehouse.path("customer_orders"), ["customer_id", "order_id"])
+        self.customer_orders = keyed(warehouse.path("customer_orders"), ["customer_id", "order_id"])
 
     def merge(self, delivery: Mapping[str, DataFrame]) -> None:
         """Take in raw rows, by source, and insert, update or delete the orders that they touch.
@@ -99,8 +103,10 @@ class OrderFactStore:
 
     def _recompute(self, order_ids: DataFrame | None) -> DataFrame:
         by_order = ("orders", "order_items", "order_payments", "order_reviews")
-        orders, *children = concurrently(self.spark, lambda source: self.sources[source].read(order_ids), by_order)
+        orders, *children = concurrently(
+            self.spark, lambda source: self.sources[source].read(order_ids, NOT_IN_FACT), by_order
+        )
         orders = orders if order_ids is None else materialize(orders)
         customer_ids = None if order_ids is None else orders.select("customer_id").distinct()
-        details = gold.order_details(orders, self.sources["customers"].read(customer_ids), *children)
+        details = gold.order_details(orders, self.sources["customers"].read(customer_ids, NOT_IN_FACT), *children)
         return details.select(*gold.FACT_ORDERS_COLUMNS)

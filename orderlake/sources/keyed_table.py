@@ -92,14 +92,18 @@ class KeyedTable:
         """The number of the newest finished commit, 0 for a table that does not exist yet."""
         return max((folder.commit for folder in self._live_folders()), default=0)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
+    def columns(self) -> list[str]:
+        """The names of all columns but the keys."""
+        return self._value_columns(self._scan(self._live_folders()[-1:]).drop(PREVIOUS, CHANGE, COMMIT))
+
+    def read(self, as_of: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
         """All rows after the commit ``as_of``, by default the last. Only the changed ones need to be shuffled."""
         live = self._live_folders(as_of)
-        rows = self._scan(live[:1]).drop(PREVIOUS)
+        rows = self._narrowed(self._scan(live[:1]), columns)
         if live[1:]:
-            changes = self._scan(live[1:]).drop(PREVIOUS)
+            changes = self._narrowed(self._scan(live[1:]), columns)
             unchanged = _match(rows, changes.select(*self.keys), self.keys, "left_anti")
-            rows = unchanged.unionByName(self._newest(changes))
+            rows = unchanged.unionByName(self._newest(changes) if live[2:] else changes)
         return _without_deleted(rows)
 
     def find(self, wanted: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -156,9 +160,8 @@ class KeyedTable:
         """Only the partitions of the ``wanted`` keys, and of commits that hold few of a large batch only those few."""
         rows = read_finished(self.spark, _paths(live, self.path), self.path)
         touched, size = wanted.agg(F.collect_set(self._partition(live[0].partitions)), F.count("*")).first()
-        rows = rows.where(f"{PARTITION} IN ({', '.join(map(str, sorted(touched) or [-1]))})").drop(PARTITION, PREVIOUS)
-        if columns is not None:
-            rows = rows.select(*self.keys, *columns, CHANGE, COMMIT)
+        rows = rows.where(f"{PARTITION} IN ({', '.join(map(str, sorted(touched) or [-1]))})").drop(PARTITION)
+        rows = self._narrowed(rows, columns)
         # Equal values of different types have different hashes.
         if size <= SMALL_BATCH or not set(wanted.dtypes) <= set(rows.dtypes):
             return _Candidates(rows)
@@ -173,6 +176,9 @@ class KeyedTable:
         few = _sift(rows.where(~is_crowded), wanted.columns, hashes, "left_semi")
         return _Candidates(stack([few, rows.where(is_crowded)])) if crowded else _Candidates(few, hashes)
 
+    def _narrowed(self, rows: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+        return rows.drop(PREVIOUS) if columns is None else rows.select(*self.keys, *columns, CHANGE, COMMIT)
+
     def _current(self, rows: DataFrame, live: Sequence[_Folder]) -> DataFrame:
         return _without_deleted(self._newest(rows) if live[1:] else rows)
 

@@ -10,7 +10,7 @@ from orderlake.plans import silver
 from orderlake.plans.periods import Periods
 from orderlake.sources.raw import LOAD_TIME
 from tests.support.exports import SECOND_LOAD, THIRD_LOAD, export
-from tests.support.frames import assert_same_frames, assert_same_rows, rows_of
+from tests.support.frames import assert_same_frames, assert_same_rows, plan_of, rows_of
 
 
 def test_deliveries_in_any_order_and_repeated_give_the_full_build(small_sample, warehouse):
@@ -85,3 +85,13 @@ def test_a_month_keeps_a_customer_while_any_order_remains_and_counts_no_change_t
 def test_reviews_say_that_they_keep_no_load_date(warehouse):
     with pytest.raises(ValueError, match="order_reviews do not go by load time"):
         SilverStore(warehouse, silver.REVIEWS).read_with_load_date()
+
+
+def test_versions_and_unwanted_columns_are_not_read_to_find_current_rows(spark, warehouse, capsys):
+    store = SilverStore(warehouse, silver.ITEMS)
+    for delivery in ({}, {"price": "7.00", LOAD_TIME: SECOND_LOAD}):
+        store.merge(export(spark, "order_items", delivery))
+    found = store.read(export(spark, "order_items", {}).select("order_id"), without=["product_id"])
+    plan = plan_of(found, capsys)
+    assert silver.VERSION + "#" not in plan and "product_id#" not in plan
+    assert rows_of(found, "price") == [(7,)]
