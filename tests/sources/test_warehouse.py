@@ -45,3 +45,8 @@ def test_a_period_reads_only_its_months(spark, warehouse, capsys):
     assert re.search(r"PartitionFilters: \[.*order_month#\d+ >= 2020-03-01", plan_of(spring, capsys))
     assert (spring.count(), warehouse.read("fact").count()) == (4, 366)
     assert warehouse.replace("fact", days.limit(0), by_month=True).dtypes == days.dtypes
+
+
+def test_ids_take_less_room_than_their_text(spark, warehouse, tmp_path):
+    warehouse.replace("ids", spark.range(5000, numPartitions=1).selectExpr("md5(string(id)) AS order_id"))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5000 * 32 * 0.7
