@@ -32,3 +32,11 @@ def test_null_and_unknown_keys_are_missing_and_repeated_parents_double_nothing(s
 def test_summaries_line_up_even_if_one_is_empty(spark):
     summaries = spark.range(3).selectExpr("count(*) AS size"), spark.range(0).selectExpr("id AS peak")
     assert only_row(side_by_side(*summaries)) == {"size": 3, "peak": None}
+
+
+def test_the_hash_of_a_key_routes_rows_without_travelling_with_them(spark, set_conf, capsys):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    facts = spark.range(3).selectExpr("-id AS amount", "id")
+    joined = lookup(facts, spark.range(2).selectExpr("id", "7 AS value"), "id")
+    assert plan_of(joined, capsys).count("Exchange hashpartitioning(xxhash64(") == 2
+    assert rows_of(joined) == [(0, 0, 7), (1, -1, 7), (2, -2, None)]

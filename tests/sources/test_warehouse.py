@@ -6,7 +6,7 @@ import pytest
 from orderlake.errors import SourceError
 from orderlake.sources.versions import MARKER
 from orderlake.sources.views import register_views
-from tests.support.frames import plan_of
+from tests.support.frames import plan_of, recorded_writes
 
 
 def test_tables_are_replaced_and_logs_grow(spark, warehouse):
@@ -50,3 +50,10 @@ def test_a_period_reads_only_its_months(spark, warehouse, capsys):
 def test_ids_take_less_room_than_their_text(spark, warehouse, tmp_path):
     warehouse.replace("ids", spark.range(5000, numPartitions=1).selectExpr("md5(string(id)) AS order_id"))
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 5000 * 32 * 0.7
+
+
+def test_storing_by_month_moves_no_row(spark, warehouse, capsys):
+    days = spark.range(60, numPartitions=2).selectExpr("date_add('2020-01-01', int(id)) AS date_key")
+    with recorded_writes() as written:
+        assert warehouse.replace("fact", days, by_month=True).count() == 60
+    assert "Exchange" not in plan_of(written[0], capsys)
