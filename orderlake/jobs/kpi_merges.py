@@ -29,7 +29,8 @@ class MonthlyKpiStore:
 
     def __init__(self, facts: OrderFactStore, warehouse: Warehouse):
         self.facts = facts.table
-        self.buyers = KeyedTable(warehouse.spark, warehouse.path("buyers"), ["customer_unique_id", "month"])
+        buyer_keys = ["customer_unique_id", "month"]
+        self.buyers = KeyedTable(warehouse.spark, warehouse.path("buyers"), buyer_keys, in_place=True)
         self.months = KeyedTable(warehouse.spark, warehouse.path("months"), ["month"], partitions=1, remembered=FIGURES)
 
     def catch_up(self) -> None:

@@ -10,7 +10,7 @@ from orderlake.plans import silver
 from orderlake.plans.periods import Periods
 from orderlake.sources.raw import LOAD_TIME
 from tests.support.exports import SECOND_LOAD, THIRD_LOAD, export
-from tests.support.frames import assert_same_frames, assert_same_rows, plan_of, rows_of
+from tests.support.frames import assert_same_frames, assert_same_rows, plan_of, recorded_writes, rows_of
 
 
 def test_deliveries_in_any_order_and_repeated_give_the_full_build(small_sample, warehouse):
@@ -95,3 +95,10 @@ def test_versions_and_unwanted_columns_are_not_read_to_find_current_rows(spark,
     plan = plan_of(found, capsys)
     assert silver.VERSION + "#" not in plan and "product_id#" not in plan
     assert rows_of(found, "price") == [(7,)]
+
+
+def test_buyers_are_not_shuffled_again_to_be_written(store, warehouse, capsys):
+    with recorded_writes() as written:
+        MonthlyKpiStore(store, warehouse).catch_up()
+    (buyers,) = (frame for frame in written if "customer_unique_id" in frame.columns)
+    assert "REBALANCE" not in plan_of(buyers, capsys)
