@@ -84,7 +84,7 @@ class KeyedTable:
     @classmethod
     def indexing(cls, rows: DataFrame, keys: Sequence[str]) -> KeyedTable:
         """A copy of a static table in scratch space, in which each batch of a stream can find its own rows."""
-        table = cls(rows.sparkSession, scratch_folder(rows.sparkSession, "index"), keys)
+        table = cls(rows.sparkSession, scratch_folder(rows.sparkSession, "index"), keys, in_place=True)
         table.replace(rows)
         return table
 

@@ -116,3 +116,10 @@ def test_rows_are_written_in_place_unless_that_makes_too_many_files(spark, tmp_p
         merge(table, {"a": 1, "b": 2})
     assert plan_of(written[0], capsys).count("Exchange") == shuffles
     assert rows_of(table.find(versions(table, {"b": 0}).select("key"))) == [("b", 2)]
+
+
+def test_a_static_table_is_indexed_without_a_shuffle(spark, capsys):
+    with recorded_writes() as written:
+        index = KeyedTable.indexing(spark.range(20, numPartitions=2).selectExpr("id", "-id AS value"), ["id"])
+    assert "Exchange" not in plan_of(written[0], capsys)
+    assert rows_of(index.find(spark.range(7, 8))) == [(7, -7)]
