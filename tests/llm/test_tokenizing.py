@@ -55,6 +55,22 @@ def test_forgetting_words_changes_no_id(encoder, monkeypatch):
         assert encoder.encode(pa.array([text]))[0].tolist() == encoder.tokenizer.encode(text).ids
 
 
+def test_remembered_words_take_little_room(monkeypatch):
+    monkeypatch.setattr("orderlake.llm.tokenizing.REMEMBERED_BYTES", 60 * 4000)
+    encoder = Encoder(Tokenizer.from_file(tokenizer_file(BYTE_LEVEL)))
+    texts = [pa.array(["".join(f" w{number}" for number in range(first, 4000, 8))]) for first in range(8)]
+    expected = [encoder.encode(text)[0].tolist() for text in texts]
+    monkeypatch.setattr(encoder, "_tokenize", lambda words: pytest.fail("A known word was tokenized again."))
+    assert [encoder.encode(text)[0].tolist() for text in texts] == expected
+
+
+def test_words_with_the_same_hash_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr("orderlake.llm.tokenizing._hashes", lambda words: np.zeros(len(words), np.uint64))
+    encoder = Encoder(Tokenizer.from_file(tokenizer_file(BYTE_LEVEL)))
+    for text in ["", prose(1, 100), prose(2, 100), prose(1, 100)]:
+        assert encoder.encode(pa.array([text]))[0].tolist() == encoder.tokenizer.encode(text).ids
+
+
 def test_a_tokenizer_that_looks_across_words_is_given_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_LEVEL))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
