@@ -56,3 +56,10 @@ def test_the_extended_features_need_few_shuffles_even_without_broadcasts(small_s
 
 def test_after_the_silver_build_features_do_not_go_back_to_the_exports(small_sample, warehouse):
     assert not [file for file in build_silver(small_sample, warehouse).journeys.inputFiles() if "/raw_" in file]
+
+
+def test_the_base_features_do_not_move_again_to_meet_their_product(small_sample, set_conf, capsys):
+    tables = small_sample.ready_for_extension()
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    extended = tables.using(state_rates=tables.state_rates.hint("broadcast")).features_extended
+    assert re.search(r"SortMergeJoin \[(\w+)", plan_of(extended, capsys))[1] == "order_id"
