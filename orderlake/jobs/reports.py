@@ -36,7 +36,7 @@ def build_insights(tables: Tables, warehouse: Warehouse) -> DataFrame:
 
 def orders_over_time(tables: Tables, area: Warehouse) -> DataFrame:
     """Replace the daily orders of the charted period and their peak; give their total and those of a typical day."""
-    daily = area.replace("daily_orders", insights.daily_orders(tables.fact_orders, tables.periods.charted))
+    daily = area.replace("daily_orders", insights.daily_orders(tables.order_outcomes, tables.periods.charted))
     peak = area.replace("peak_day", insights.peak_day(daily, tables.periods.typical))
     return side_by_side(daily.selectExpr("coalesce(sum(orders), 0) AS charted_orders"), peak.select("typical_orders"))
 
@@ -52,13 +52,13 @@ def _buying_hours(tables: Tables, area: Warehouse) -> DataFrame:
 
 
 def _delivery_map(tables: Tables, area: Warehouse) -> DataFrame:
-    points = insights.delivery_points(tables.fact_orders, tables.dim_customer)
+    points = insights.delivery_points(tables.order_outcomes, tables.dim_customer)
     area.replace("delivery_hexbin", insights.delivery_hexbin(points))
     return insights.delivery_time_summary(points)
 
 
 def _scores_by_delay(tables: Tables, area: Warehouse) -> DataFrame:
-    return insights.bad_shares(area.replace("delay_score_share", insights.delay_score_share(tables.fact_orders)))
+    return insights.bad_shares(area.replace("delay_score_share", insights.delay_score_share(tables.order_outcomes)))
 
 
 def _seller_curve(tables: Tables, area: Warehouse) -> DataFrame:
@@ -68,6 +68,6 @@ def _seller_curve(tables: Tables, area: Warehouse) -> DataFrame:
 
 
 def _category_bubbles(tables: Tables, area: Warehouse) -> DataFrame:
-    categories = insights.large_categories(tables.fact_sales, tables.fact_orders, tables.dim_product)
+    categories = insights.large_categories(tables.fact_sales, tables.order_outcomes, tables.dim_product)
     area.replace("category_quality", insights.category_quality(categories))
     return area.replace("category_correlation", insights.category_correlation(categories)).select("categories")

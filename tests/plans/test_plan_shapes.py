@@ -5,8 +5,9 @@ import re
 import pytest
 
 from orderlake.jobs.layers import build_silver
+from orderlake.jobs.reports import orders_over_time
 from orderlake.plans import kpis, queries
-from tests.support.frames import plan_of
+from tests.support.frames import plan_of, recorded_writes
 
 
 @pytest.fixture
@@ -63,3 +64,10 @@ def test_the_base_features_do_not_move_again_to_meet_their_product(small_sample,
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
     extended = tables.using(state_rates=tables.state_rates.hint("broadcast")).features_extended
     assert re.search(r"SortMergeJoin \[(\w+)", plan_of(extended, capsys))[1] == "order_id"
+
+
+def test_a_chart_reads_the_staged_orders_and_not_the_exports(small_sample, warehouse):
+    tables = small_sample.staged("reviewed_orders")
+    with recorded_writes() as written:
+        orders_over_time(tables, warehouse)
+    assert written and not [file for frame in written for file in frame.inputFiles() if "/raw_" in file]
