@@ -25,7 +25,8 @@ def refresh_periods(tables: Tables, warehouse: Warehouse) -> DataFrame:
     Returns one row of control figures. Raises ``TrainingDataError`` if the cutoff leaves a class without training
     rows. The released model, which raises the alerts, stays as it is.
     """
-    parts = concurrently(tables.spark, lambda refresh: refresh(tables, warehouse), (_reports, _model))
+    shared = tables.staged("silver_order_items", "dim_product", "zip_coordinates")
+    parts = concurrently(tables.spark, lambda refresh: refresh(shared, warehouse), (_reports, _model))
     return warehouse.area("runs").replace("period_figures", side_by_side(*parts))
 
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from orderlake.jobs import period_refresh
 from orderlake.jobs.layers import build_silver
 from orderlake.jobs.reports import orders_over_time
 from orderlake.plans import kpis, queries
@@ -71,3 +72,16 @@ def test_a_chart_reads_the_staged_orders_and_not_the_exports(small_sample, wareh
     with recorded_writes() as written:
         orders_over_time(tables, warehouse)
     assert written and not [file for frame in written for file in frame.inputFiles() if "/raw_" in file]
+
+
+def test_dated_reports_and_model_share_one_cleaning_of_the_items(small_sample, warehouse, monkeypatch):
+    items = []
+
+    def note_items(tables, _):
+        items.append(tables.silver_order_items.inputFiles())
+        return tables.spark.range(1)
+
+    for half in ("_reports", "_model"):
+        monkeypatch.setattr(period_refresh, half, note_items)
+    period_refresh.refresh_periods(small_sample, warehouse)
+    assert items[0] == items[1] and not [file for file in items[0] if "/raw_" in file]
