@@ -86,3 +86,16 @@ def test_each_row_follows_the_splits_in_turn(block, size):
         tree.splits.append((leaf, feature, low, high))
         expected[(expected == leaf) & (codes[feature] >= low) & (codes[feature] <= high)] = new_leaf
     assert np.array_equal(tree.leaves(codes), expected)
+
+
+def test_leaf_sums_are_exact_without_visiting_the_largest_leaf(block):
+    codes, (slopes, curvatures) = block
+    fitted = [grown(block, levels=2), grown(block, levels=0), grown(block, levels=1, features=[0, 1])]
+    with patch.object(np, "bincount", wraps=np.bincount) as counting:
+        found = trees.leaf_sums(fitted, *block)
+    members = [np.eye(tree.size)[tree.leaves(codes)] for tree in fitted]
+    for index, own in enumerate(members):
+        amounts = np.column_stack([slopes, curvatures, *(curvatures[:, None] * each for each in members[:index])])
+        assert np.array_equal(found[index], own.T @ amounts)
+    outside_largest = {len(slopes) - own.sum(axis=0).max() for own in members}
+    assert {len(call.args[0]) for call in counting.call_args_list} == outside_largest
