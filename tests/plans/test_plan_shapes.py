@@ -7,7 +7,7 @@ import pytest
 from orderlake.jobs import period_refresh
 from orderlake.jobs.layers import build_silver
 from orderlake.jobs.reports import orders_over_time
-from orderlake.plans import kpis, queries
+from orderlake.plans import features, kpis, queries
 from tests.support.frames import plan_of, recorded_writes
 
 
@@ -85,3 +85,13 @@ def test_dated_reports_and_model_share_one_cleaning_of_the_items(small_sample, w
         monkeypatch.setattr(period_refresh, half, note_items)
     period_refresh.refresh_periods(small_sample, warehouse)
     assert items[0] == items[1] and not [file for file in items[0] if "/raw_" in file]
+
+
+def test_items_move_once_to_be_cleaned_and_totalled_by_seller_and_by_order(small_sample, capsys):
+    plan = plan_of(small_sample.shipments.groupBy("order_id").sum("items_value"), capsys)
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id", plan)) == 1
+
+
+def test_seller_histories_do_not_join_shipments_and_orders_again(small_sample, capsys):
+    plan = plan_of(features.seller_events(small_sample.ready_for_history().journeys), capsys)
+    assert re.findall("Exchange|Join|FileScan", plan) == ["FileScan"]
