@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlake.errors import TrainingDataError
-from orderlake.ml import blocks, tuning
+from orderlake.ml import blocks, boosting, tuning
 from orderlake.ml.boosting import Recipe, Settings, fit_boosted
 from orderlake.ml.importance import permutation_importance
 from orderlake.ml.models import load_model
@@ -129,3 +129,22 @@ def test_enough_models_fill_the_cores_without_exchanging_partial_sums(spark, ord
     seeds = range(2 * spark.sparkContext.defaultParallelism)
     recipes = {seed: replace(RECIPE, settings=Settings(max_rounds=2, max_leaves=2, seed=seed)) for seed in seeds}
     assert {len(model.trees) for model in fit_boosted(Examples(orders, FEATURES), recipes).values()} == {2}
+
+
+def test_a_pass_applies_only_the_latest_trees_and_the_models_stay_the_same(orders, monkeypatch):
+    examples, applied, run = Examples(orders, FEATURES), [], blocks.Blocks.run
+    settings = Settings(learning_rate=0.02, max_rounds=200, max_leaves=4, held_out_percent=0)
+    recipes = {
+        "long": Recipe(IS_TRAIN, FEATURES, settings),
+        "short": Recipe(f"{IS_TRAIN} AND distance_km < 0.7", FEATURES[:2], replace(settings, max_rounds=100)),
+    }
+    expected = {name: model.trees for name, model in fit_boosted(examples, recipes).items()}
+
+    def note_trees(self, steps):
+        applied.extend(len(step.finished) for step in steps)
+        return run(self, steps)
+
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 600)
+    monkeypatch.setattr(blocks.Blocks, "run", note_trees)
+    assert {name: model.trees for name, model in fit_boosted(examples, recipes).items()} == expected
+    assert 0 < max(applied) < boosting.TREES_PER_STORE
