@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderlake.operators import cumulative
 from orderlake.operators.cumulative import running_totals, totals_before, with_position
 from orderlake.sources.literals import literal_frame
 from tests.support.frames import assert_same_frames, assert_same_rows, rows_of
@@ -63,3 +64,23 @@ def test_money_is_summed_exactly(spark):
 
 def test_no_rows_get_no_positions(spark):
     assert with_position(spark.range(5).where("id < 0"), ["id"]).count() == 0
+
+
+@pytest.mark.parametrize("busy_rows", [0, 200])
+def test_only_the_rows_of_busy_keys_are_shuffled_twice(spark, monkeypatch, busy_rows):
+    rows = [(number, -1 if number < busy_rows else number % 50, number % 7, number % 11) for number in range(500)]
+    events = literal_frame(spark, rows, "id int, key int, at int, amount int").withColumn("least", F.col("id"))
+    ranged = []
+
+    def note_rows(frame, *others):
+        ranged.append(frame.count())
+        return running_totals(frame, *others)
+
+    def answer(key, moment):
+        own = [row for row in rows if row[1] == key]
+        return sum(amount for _, _, at, amount in own if at < moment), own[0][0]
+
+    monkeypatch.setattr(cumulative, "running_totals", note_rows)
+    answered = totals_before(events.select("id", "key", "at"), events, ["key"], "at", "id", ["amount"], ["least"])
+    assert rows_of(answered) == [(number, key, at, *answer(key, at)) for number, key, at, _ in rows]
+    assert sum(ranged) == 2 * busy_rows
