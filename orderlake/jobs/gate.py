@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.errors import QualityGateError
+from orderlake.operators.joins import stack
 from orderlake.plans.quality import check_results
 from orderlake.plans.tables import Tables
 from orderlake.session import concurrently, materialize
 from orderlake.sources.warehouse import Warehouse
 
 HISTORY = "quality/history"
+# So many runs of a backfill are measured in one plan, in which they share the shuffles of the exports.
+RUNS_AT_A_TIME = 4
 
 
 def run_checks(tables: Tables, warehouse: Warehouse) -> DataFrame:
@@ -32,9 +35,12 @@ def enforce(results: DataFrame) -> None:
 
 def backfill_history(tables: Tables, warehouse: Warehouse, days: Sequence[date]) -> None:
     """Record a run for the data as it had been loaded before each of ``days``, and then one for all of it."""
-    snapshots = [*(tables.loaded_before(day) for day in sorted(days)), tables]
-    for results in concurrently(tables.spark, lambda snapshot: materialize(check_results(snapshot)), snapshots):
-        _record(results, warehouse)
+    snapshots = tables.snapshots(sorted(days))
+    for start in range(0, len(snapshots), RUNS_AT_A_TIME):
+        runs = concurrently(tables.spark, check_results, snapshots[start : start + RUNS_AT_A_TIME])
+        results = materialize(stack(run.withColumn("_run", F.lit(number)) for number, run in enumerate(runs)))
+        for number in range(len(runs)):
+            _record(results.where(F.col("_run") == number).drop("_run"), warehouse)
 
 
 def read_history(warehouse: Warehouse) -> DataFrame:

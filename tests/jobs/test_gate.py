@@ -1,9 +1,14 @@
+import re
+from datetime import date
+
 import pytest
 
 from orderlake.errors import QualityGateError
 from orderlake.jobs import gate
+from orderlake.plans.quality import check_results
+from orderlake.session import materialize
 from tests.support.exports import SECOND_LOAD, marketplace
-from tests.support.frames import rows_of
+from tests.support.frames import assert_same_frames, plan_of, rows_of
 
 
 def test_a_failing_run_is_recorded_in_full_and_names_every_failure(spark, warehouse):
@@ -20,3 +25,16 @@ def test_the_history_shows_a_parent_as_missing_until_it_arrives(spark, warehouse
     orphans = history.where("check_name = 'items_without_seller'")
     assert rows_of(orphans, "run_no", "value", "passed", "previous_value") == [(1, 1, False, None), (2, 0, True, 1)]
     assert [run for _, run in rows_of(history.select("run_ts", "run_no").distinct())] == [1, 2]
+
+
+def test_backfilled_runs_share_one_shuffle_of_the_items_and_equal_separate_runs(
+    small_sample, warehouse, monkeypatch, capsys
+):
+    measured, day = [], date(2018, 1, 1)
+    monkeypatch.setattr(gate, "materialize", lambda frame: measured.append(frame) or materialize(frame))
+    gate.backfill_history(small_sample, warehouse, [day])
+    plans = "".join(plan_of(frame, capsys) for frame in measured)
+    assert len(re.findall(r"FileScan parquet \[order_id#\d+,order_item_id", plans)) == 1
+    for number, tables in enumerate([small_sample.loaded_before(day), small_sample], 1):
+        recorded = warehouse.read(gate.HISTORY).where(f"run_no = {number}").drop("run_no", "run_ts")
+        assert_same_frames(recorded, check_results(tables))
