@@ -95,3 +95,8 @@ def test_items_move_once_to_be_cleaned_and_totalled_by_seller_and_by_order(small
 def test_seller_histories_do_not_join_shipments_and_orders_again(small_sample, capsys):
     plan = plan_of(features.seller_events(small_sample.ready_for_history().journeys), capsys)
     assert re.findall("Exchange|Join|FileScan", plan) == ["FileScan"]
+
+
+def test_payments_move_once_to_be_cleaned_totalled_and_attached(small_sample, capsys):
+    paid, unpaid = small_sample.journeys, small_sample.journeys.drop("main_payment_type", "max_installments")
+    assert plan_of(paid, capsys).count("Exchange") - plan_of(unpaid, capsys).count("Exchange") == 1
