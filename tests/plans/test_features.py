@@ -1,9 +1,11 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from orderlake.plans import features
+from orderlake.plans import feature_review, features
 from tests.support.exports import marketplace
-from tests.support.frames import assert_same_frames, only_row, rows_of
+from tests.support.frames import assert_same_frames, only_row, plan_of, rows_of
 
 # One seller's orders: when each was delivered, and when and how it was reviewed. All were promised for June 10.
 STORY = {
@@ -70,3 +72,16 @@ def test_reviews_from_the_future_change_no_feature(small_sample):
         for tables in (small_sample, rewritten)
     )
     assert_same_frames(after, before)
+
+
+@pytest.mark.parametrize("answered, checked_orders", [("2017-06-01", 0), ("2017-06-20", 1)])
+def test_the_audit_counts_answers_on_unknown_orders_and_joins_only_the_checked_ones(
+    spark, capsys, answered, checked_orders
+):
+    reviews = [{}, {"order_id": "unlisted", "review_answer_timestamp": answered}]
+    tables = marketplace(spark, order_items=[{}, {"order_id": "unlisted"}], order_reviews=reviews).ready_for_history()
+    leaking = spark.range(1).selectExpr("'o1' AS order_id", "1 AS seller_past_reviews").localCheckpoint()
+    audit = feature_review.leakage_audit(leaking, leaking, tables.order_records, tables.review_scores)
+    assert re.search(r"Join \[(\w+)", plan_of(audit, capsys))[1] == "order_id"
+    assert rows_of(audit, "checked_orders", "violations") == [(checked_orders, checked_orders)]
+    assert rows_of(tables.journeys, "order_id") == [("o1",)]
