@@ -148,3 +148,10 @@ def test_a_pass_applies_only_the_latest_trees_and_the_models_stay_the_same(order
     monkeypatch.setattr(blocks.Blocks, "run", note_trees)
     assert {name: model.trees for name, model in fit_boosted(examples, recipes).items()} == expected
     assert 0 < max(applied) < boosting.TREES_PER_STORE
+
+
+@pytest.mark.parametrize("shards, tasks", [(4, 1), (48, 2)])
+def test_large_cohorts_get_two_tasks_per_core_so_that_unequal_models_even_out(spark, shards, tasks):
+    frame = spark.range(shards).selectExpr("0 AS number", "binary('') AS content", "id AS shard")
+    dealt = blocks.Blocks(frame, [shards]).dealt_for(spark.sparkContext.defaultParallelism)
+    assert rows_of(dealt.frame.groupBy(F.spark_partition_id()).count(), "count") == [(shards // tasks,)] * tasks
