@@ -16,7 +16,7 @@ from orderlake.operators.joins import stack
 from orderlake.plans.tables import Tables
 from orderlake.session import concurrently, materialize
 from orderlake.sources.csv_files import AUDIT_COLUMNS, INGEST_TIME, naming_malformed_files, read_csv
-from orderlake.sources.files import matching_paths
+from orderlake.sources.files import file_stamps, matching_paths
 from orderlake.sources.raw import LOAD_TIME, SOURCE_COLUMNS
 from orderlake.sources.warehouse import Warehouse
 
@@ -29,21 +29,25 @@ def load_bronze(landing: str, warehouse: Warehouse, files: Mapping[str, str] = D
 
     ``files`` names each source's file, folder or glob pattern in ``landing``. Raises ``SourceError`` before
     anything is written if sources are missing or lack columns, and afterwards if a table is empty. A malformed
-    file raises it too, and leaves its table as it was.
+    file raises it too, and leaves its table as it was. Files that the warehouse's ``run`` has already loaded are not
+    read again while their names, sizes and times of last change are the same.
     """
-    spark = warehouse.spark
+    spark, area = warehouse.spark, warehouse.area(AREA)
     paths = {source: f"{landing}/{name}" for source, name in files.items()}
     if missing := [f"{source} ({path})" for source, path in paths.items() if not matching_paths(spark, path)]:
         raise SourceError(f"Missing sources: {', '.join(missing)}")
 
-    sources = dict(zip(paths, concurrently(spark, lambda path: read_csv(spark, path, audited=True), paths.values())))
+    listings = concurrently(spark, lambda path: file_stamps(spark, path) if area.run else [], paths.values())
+    stamps = dict(zip(paths, listings))
+    due = [source for source in paths if not area.is_current(source, stamps[source])]
+    sources = dict(zip(due, concurrently(spark, lambda source: read_csv(spark, paths[source], audited=True), due)))
     expected = ((source, column) for source in sources for column in SOURCE_COLUMNS[source])
     if absent := [f"{source}.{column}" for source, column in expected if column not in sources[source].columns]:
         raise SourceError(f"Missing columns: {', '.join(absent)}")
 
     with naming_malformed_files():
-        written = warehouse.area(AREA).replace_all(sources)
-    totals = materialize(control_totals(written))
+        concurrently(spark, lambda source: area.replace(source, sources[source], inputs=stamps[source]), due)
+    totals = materialize(control_totals(area.read_all(list(paths))))
     if empty := [row.table_name for row in totals.where("row_count = 0").collect()]:
         raise SourceError(f"Empty sources: {', '.join(empty)}")
     return totals

@@ -35,10 +35,13 @@ FACTS = {"fact_sales": "total_value", "fact_orders": "order_value", "fact_paymen
 KPIS = {"kpi_monthly": "gmv", "kpi_sellers": "gmv"}
 GOLD_TABLES = (*DIMENSIONS, *FACTS, *KPIS)
 KEYS_FILE = "keys.json"
+# Inside the gold area, what several of its tables are made from.
+STAGING = "staging"
 
 
 def build_silver(tables: Tables, warehouse: Warehouse) -> Tables:
     """Replace the eight silver tables. The orders keep ``carrier_ts``, so that no later job goes back to bronze."""
+    tables = tables.bucketed()
     return tables.using(silver_orders=tables.tracked_orders).written(warehouse.area("silver"), *SILVER_TABLES)
 
 
@@ -65,9 +68,12 @@ def silver_accounts(tables: Tables) -> DataFrame:
 def build_gold(tables: Tables, warehouse: Warehouse) -> Tables:
     """Replace the dimensions and the order fact, then the tables made from them, and record the keys.
 
-    The keys are there for tools and for the key audit; a broken one removes no row.
+    The keys are there for tools and for the key audit; a broken one removes no row. Over a silver layer in
+    buckets, the customers are first brought to the buckets of their orders, after which no fact needs a shuffle.
     """
     area = warehouse.area("gold")
+    if tables.buckets:
+        tables = tables.written(area.area(STAGING), "order_buyers")
     built = tables.written(area, *DIMENSIONS, "fact_orders").written(area, "fact_sales", "fact_payments", *KPIS)
     write_text(area.spark, area.path(KEYS_FILE), json.dumps([asdict(key) for key in gold.KEYS], indent=2))
     return built
@@ -88,7 +94,9 @@ def gold_totals(tables: Tables) -> DataFrame:
 
 def open_silver(warehouse: Warehouse, periods: Periods = Periods()) -> Tables:
     """Start from the stored silver layer."""
-    return open_bronze(warehouse).during(periods).using(**warehouse.area("silver").read_all(SILVER_TABLES))
+    area = warehouse.area("silver")
+    tables = open_bronze(warehouse).during(periods).using(**area.read_all(SILVER_TABLES))
+    return tables.bucketed(buckets.number) if (buckets := area.buckets("silver_orders")) else tables
 
 
 def open_gold(warehouse: Warehouse, periods: Periods = Periods()) -> Tables:

@@ -1,7 +1,8 @@
 """The whole run, from CSV files to dashboard and model.
 
 Nothing downstream is published unless the quality gate passes. After a stop, correct the source and call
-:func:`full_refresh` again: every table is replaced, and only histories and logs grow.
+:func:`full_refresh` again: it keeps the bronze, silver and gold tables that the correction does not reach, and
+replaces all others. After a run that succeeded, the next replaces every table. Only histories and logs grow.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from dataclasses import astuple, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake import __version__
 from orderlake.errors import OrderlakeError
 from orderlake.jobs import bronze, feature_tables, gate, layers, reports, training
 from orderlake.operators.joins import stack
@@ -79,13 +81,14 @@ def full_refresh(
 def _run_tasks(
     landing: str, files: Mapping[str, str], periods: Periods, warehouse: Warehouse, report: RunReport
 ) -> None:
+    resumed = Warehouse(warehouse.spark, warehouse.root, _run_name(warehouse, periods))
     with report.running("bronze") as task:
-        task.output_rows = bronze.load_bronze(landing, warehouse, files).selectExpr("sum(row_count)").first()[0]
+        task.output_rows = bronze.load_bronze(landing, resumed, files).selectExpr("sum(row_count)").first()[0]
     with report.running("silver") as task:
-        tables = layers.build_silver(bronze.open_bronze(warehouse).during(periods), warehouse)
+        tables = layers.build_silver(bronze.open_bronze(warehouse).during(periods), resumed)
         task.output_rows = _total_rows(tables.named(*layers.SILVER_TABLES))
     with report.running("gold") as task:
-        tables = layers.build_gold(tables, warehouse)
+        tables = layers.build_gold(tables, resumed)
         task.output_rows = _total_rows(tables.named(*layers.GOLD_TABLES))
     with report.running("quality") as task:
         results = gate.run_checks(tables, warehouse)
@@ -95,6 +98,15 @@ def _run_tasks(
     concurrently(warehouse.spark, lambda branch: branch(tables, warehouse, report), (_run_dashboard, _run_modelling))
 
 
+def _run_name(warehouse: Warehouse, periods: Periods) -> str:
+    """The same for all attempts up to one that succeeds, unless the library or the dates change between them."""
+    completed = 0
+    if warehouse.exists(TASK_LOG):
+        successes = warehouse.read(TASK_LOG).where("status = 'succeeded'").groupBy("run_ts").count()
+        completed = successes.where(f"count = {len(TASKS)}").count()
+    return f"refresh {completed + 1} by version {__version__} for {periods}"
+
+
 def _run_dashboard(tables: Tables, warehouse: Warehouse, report: RunReport) -> None:
     with report.running("dashboard"):
         reports.refresh_dashboard(tables, warehouse)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.joins import stack
+from orderlake.operators.joins import attach, stack
 from orderlake.operators.reshape import melt
 
 
@@ -91,3 +91,23 @@ def key_usage(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFrame
     )
     counts = (F.expr(f"count_if(origin = {number}) AS {table}") for number, table in enumerate(columns))
     return uses.groupBy("key", "value").agg(*counts)
+
+
+def bucketed_key_usage(tables: Mapping[str, DataFrame], keys: Sequence[Key], column: str) -> DataFrame:
+    """:func:`key_usage` of tables that lie in the same buckets by ``column``, whose values are counted where they are.
+
+    Each table's nulls in that column get a row of their own.
+    """
+    names = list(dict.fromkeys(table for key in keys if key.column == column for table in key.tables))
+    tallies = [tables[name].groupBy(column).agg(F.count("*").alias(name)) for name in names]
+    parts = []
+    # A value belongs to the first table that has it. Full outer joins would lose the buckets after the first.
+    for number, own in enumerate(tallies):
+        for earlier in tallies[:number]:
+            own = attach(own, earlier, column, "left_anti")
+        for later in tallies[number + 1 :]:
+            own = attach(own, later, column)
+        parts.append(own.selectExpr(f"'{column}' AS key", f"string({column}) AS value", *names[number:]))
+    if others := [key for key in keys if key.column != column]:
+        parts.append(key_usage(tables, others))
+    return stack(parts).fillna(0)

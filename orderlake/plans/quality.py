@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.parsing import to_degrees, to_int, to_money, to_time
 from orderlake.functions.text import ZIP_PREFIX_LENGTH
-from orderlake.operators.checks import Key, apply_rules, key_usage
+from orderlake.operators.checks import Key, apply_rules, bucketed_key_usage, key_usage
 from orderlake.operators.joins import flag_missing, side_by_side, stack
 from orderlake.plans import reconciliation, silver
 from orderlake.plans.reconciliation import ONE_CENT
@@ -81,8 +81,10 @@ def check_results(tables: Tables) -> DataFrame:
         reconciliation.order_totals(tables.fact_orders),
         reconciliation.payment_total(tables.fact_payments),
     )
+    keyed = tables.named(*(table for key in keys for table in key.tables))
+    usage = bucketed_key_usage(keyed, keys, "order_id") if tables.buckets else key_usage(keyed, keys)
     measurements = [
-        key_usage(tables.named(*(table for key in keys for table in key.tables)), keys).selectExpr(
+        usage.selectExpr(
             f"{ORDER_KEY.rows()} AS orders_not_empty",
             *(f"{key.faults()} AS {key.name}" for key in SILVER_KEYS),
             f"try_divide(100 * ({GEOCODING.rows()} - {GEOCODING.faults()}), {GEOCODING.rows()}) AS {GEOCODING.name}",

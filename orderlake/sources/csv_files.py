@@ -33,6 +33,7 @@ DIALECT = {
     "timeZone": "UTC",
 }
 STRICTNESS = {"mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR", "enforceSchema": False}
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def read_csv(spark: SparkSession, path: str, audited: bool = False) -> DataFrame:
@@ -98,9 +99,9 @@ def _parse(spark: SparkSession, paths: list[str], uses_crlf: bool) -> DataFrame:
     return rows.select(*others, trimmed.alias(rows.columns[-1].removesuffix("\r")))
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, compressed: bool = False) -> None:
     """Export a table to a new folder, so that :func:`read_csv` gives the same text back."""
-    rows.write.options(**DIALECT).csv(path)
+    rows.write.options(**DIALECT, **(FAST_GZIP if compressed else {})).csv(path)
 
 
 def with_audit_columns(rows: DataFrame) -> DataFrame:

@@ -66,3 +66,11 @@ def test_a_file_that_would_lose_text_is_refused_by_name(spark, tmp_path, content
     (tmp_path / "broken.csv").write_bytes(content.encode())
     with pytest.raises(SourceError, match="broken.csv"), naming_malformed_files():
         read_csv(spark, str(tmp_path)).write.format("noop").mode("append").save()
+
+
+def test_a_compressed_export_gives_the_same_text_back(spark, tmp_path):
+    # Made up for the test.
+    rows = [("1", 'a "quote",\r\nand é'), ("2", None)]
+    write_csv(spark.createDataFrame(rows, "id string, text string"), f"{tmp_path}/export", compressed=True)
+    assert {file.suffix for file in tmp_path.glob("export/part-*")} == {".gz"}
+    assert rows_of(read_csv(spark, f"{tmp_path}/export")) == rows
